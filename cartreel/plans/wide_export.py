@@ -1,0 +1,18 @@
+"""Exporting purchases as a matrix."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from cartreel.operators.wide import product_columns
+from cartreel.sources.scratch import store
+
+
+def export_wide(
+    purchases: DataFrame, widen: Callable[[DataFrame, DataFrame], DataFrame], output_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write and return the ``table`` that ``widen`` makes and the ``columns`` that explain it."""
+    columns = store(product_columns(purchases), f"{output_dir}/columns")
+    return store(widen(purchases, columns), f"{output_dir}/table"), columns
