@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +26,8 @@ def ngrams(words: Column, size: int) -> Column:
     for start in range(2, size + 1):
         runs = F.zip_with(runs, F.slice(words, start, count), lambda a, b: F.concat_ws(" ", a, b))
     return runs
+
+
+def sql_strings(values: Iterable[str]) -> str:
+    """A list of SQL literals. Built as one text, it spares several JVM calls for each value."""
+    return ", ".join("'" + re.sub(r"([\\'{])", r"\\\1", value) + "'" for value in values)

@@ -1,4 +1,4 @@
-"""Co-occurrence counts as the product of two sparse 0/1 matrices."""
+"""Counting the values that occur together in the rows of one tile."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from cartreel.kernels.layout import list_entries, list_lengths, runs, slices
+from cartreel.kernels.layout import list_entries, list_lengths, place_in_row, runs, slices
 
 _STRIP_BUDGET = 1_000_000
 
@@ -53,3 +53,39 @@ def count_together(rows: pa.Table, floor: int = 1) -> Iterator[pa.RecordBatch]:
             [left.dictionary.take(first[keep]), right.dictionary.take(second[keep]), counts[keep]],
             names=["left", "right", "together"],
         )
+
+
+def frequent_subsets(
+    lists: pa.ChunkedArray, weights: np.ndarray, floor: int
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Yield the subsets of sorted lists whose rows weigh at least ``floor``, with that weight.
+
+    Subsets grow by one value at a time, and only by values that were frequent one step before.
+    """
+    rows, values = list_entries(lists)
+    values = values.dictionary_encode()
+    width = len(values.dictionary)
+
+    def grow(stems: np.ndarray, stem: np.ndarray, row: np.ndarray, code: np.ndarray, weight):
+        """Each entry says that in some ``row``, the value ``code`` follows ``stems[stem]``."""
+        cells, cell = np.unique(stem * width + code, return_inverse=True)
+        counts = np.bincount(cell, weight).astype(np.int64)
+        frequent = counts >= floor
+        if not frequent.any():
+            return
+        grown = np.column_stack([stems[cells[frequent] // width], cells[frequent] % width])
+        yield grown, counts[frequent]
+
+        keep = frequent[cell]
+        stem = (np.cumsum(frequent) - 1)[cell[keep]]
+        row, code, weight = row[keep], code[keep], weight[keep]
+        later = np.bincount(row)[row] - place_in_row(row) - 1
+        for start, stop in slices(np.bincount(stem, later), _STRIP_BUDGET):
+            heads = np.flatnonzero((stem >= start) & (stem < stop))
+            head, tail = np.repeat(heads, later[heads]), runs(heads + 1, later[heads])
+            yield from grow(grown, stem[head], head, code[tail], weight[tail])
+
+    root = np.zeros((1, 0), dtype=np.int64)
+    for sets, counts in grow(root, rows * 0, rows, values.indices.to_numpy(), weights[rows]):
+        offsets = np.arange(0, sets.size + 1, sets.shape[1], dtype=np.int32)
+        yield pa.ListArray.from_arrays(offsets, values.dictionary.take(sets.ravel())), counts

@@ -1,79 +1,82 @@
 """MLlib's alternating least squares for 64-bit ids and very uneven data.
 
 ALS takes 32-bit ids and keeps all cells of an id in one task. Each id therefore gets one or more
-dense *slots*. A heavy id's cells are dealt out among its slots, whose factors are merged afterwards.
+small numbers, its *slots*. A heavy id's cells are dealt out among its slots, and their factors are
+merged afterwards.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartreel.functions.arrays import zeros
 from cartreel.operators.joins import lookup
-from cartreel.operators.ranking import total_before
 from cartreel.session import concurrently, task_entries
 from cartreel.sources.scratch import materialize
 
 # The number of blocks fixes the random start, so it depends on the data and not on the cluster.
 _FEWEST_BLOCKS = 4
 
+# Slots are numbered within this many hash buckets. ALS places a slot by its remainder, so a prime
+# spreads the slots of one id over its blocks.
+_BUCKETS = 4099
+
 
 def factorize(
-    cells: DataFrame, users: DataFrame, items: DataFrame, als: ALS
-) -> tuple[DataFrame, DataFrame]:
-    """Store ``users`` and ``items`` with the ``factors`` learned from ``user_id, item_id, value``.
+    cells: DataFrame, users: DataFrame, items: DataFrame, value: Column, als: ALS
+) -> list[DataFrame]:
+    """Store ``users`` and ``items`` with the ``factors`` that explain the cells' ``value``.
 
-    Both sides list their ``id`` and ``n_ratings``, which is at least the id's number of cells.
+    Cells are distinct in ``user_id, item_id``. Both sides list ``id`` and ``n_ratings``, which is
+    at least the id's number of cells. ``value`` may use their columns as ``user_X`` and ``item_X``.
     """
     spark = cells.sparkSession
-    budget = task_entries(spark)
-    sides = users.withColumn("kind", F.lit("user")).unionByName(items.withColumn("kind", F.lit("item")))
-    sides = sides.withColumn("ways", F.ceil(F.col("n_ratings") / budget))
-    slots, size = concurrently(
+    users, items = concurrently(spark, partial(_with_slots, users), partial(_with_slots, items))
+    slots = []
+    for kind, side in (("user", users), ("item", items)):
+        cells = lookup(cells, side.toDF(*(f"{kind}_{c}" for c in side.columns)), [f"{kind}_id"])
+        way = f"pmod(xxhash64('{kind}', user_id, item_id), {kind}_ways)"
+        slots.append(F.expr(f"int({kind}_first_slot + {_BUCKETS} * {way}) as {kind}"))
+    cells = materialize(cells.select(*slots, value.cast("float").alias("rating")))
+    size = cells.count()
+    if size == 0:
+        unlearned = zeros(als.getRank())
+        return [s.drop("first_slot", "ways").withColumn("factors", unlearned) for s in (users, items)]
+    blocks = max(_FEWEST_BLOCKS, math.ceil(size / task_entries(spark)))
+    model = als.copy().setNumBlocks(blocks).fit(cells)
+    return concurrently(
         spark,
-        lambda: materialize(total_before(sides, ["kind", "id"], F.col("ways"), "first_slot")),
-        lambda: items.agg(F.sum("n_ratings")).first()[0],
+        partial(_with_factors, users, model.userFactors, als),
+        partial(_with_factors, items, model.itemFactors, als),
     )
-    if not size:
-        return tuple(side.withColumn("factors", zeros(als.getRank())) for side in (users, items))
 
-    for kind in ("user", "item"):
-        own = slots.where(F.col("kind") == kind).selectExpr(f"id {kind}_id", "first_slot", "ways")
-        slot = F.col("first_slot") + F.pmod(F.xxhash64(F.lit(kind), "user_id", "item_id"), "ways")
-        cells = lookup(cells, own, [f"{kind}_id"]).withColumn(kind, slot.cast("int"))
-        cells = cells.drop("first_slot", "ways")
-    model = (
-        als.copy()
-        .setParams(userCol="user", itemCol="item", ratingCol="value")
-        .setNumBlocks(max(_FEWEST_BLOCKS, math.ceil(size / budget)))
-        .fit(cells.select("user", "item", "value"))
-    )
 
-    def merged(kind: str, learned: DataFrame) -> DataFrame:
-        own = slots.where(F.col("kind") == kind).selectExpr(
-            *users.columns, "explode(sequence(first_slot, first_slot + ways - 1)) as slot"
-        )
-        parts = F.col("parts")
-        total = F.aggregate(
-            parts, zeros(als.getRank()), lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
-        )
-        # With implicit feedback a slot sees only its share of the events, so the shares add up.
-        factors = total if als.getImplicitPrefs() else F.transform(total, lambda x: x / F.size(parts))
-        return materialize(
-            own.join(learned.withColumnRenamed("id", "slot"), "slot")
-            .groupBy(*users.columns)
-            .agg(F.collect_list("features").alias("parts"))
-            .select(*users.columns, factors.alias("factors"))
-        )
+def _with_slots(side: DataFrame) -> DataFrame:
+    """Give each id ``ways`` slots, which start at ``first_slot`` and lie ``_BUCKETS`` apart."""
+    bucket, ways = F.pmod(F.xxhash64("id"), F.lit(_BUCKETS)), F.col("ways")
+    taken = F.sum(ways).over(Window.partitionBy(bucket).orderBy("id")) - ways
+    sized = side.withColumn("ways", F.ceil(F.col("n_ratings") / task_entries(side.sparkSession)))
+    return materialize(sized.withColumn("first_slot", bucket + _BUCKETS * taken))
 
-    return tuple(
-        concurrently(
-            spark,
-            lambda: merged("user", model.userFactors),
-            lambda: merged("item", model.itemFactors),
-        )
+
+def _with_factors(side: DataFrame, learned: DataFrame, als: ALS) -> DataFrame:
+    """Average the factors of each id's slots. With implicit feedback they are shares, and add up."""
+    columns = side.drop("first_slot", "ways").columns
+    total = (
+        f"aggregate(parts, array_repeat(0D, {als.getRank()}), "
+        "(so_far, part) -> zip_with(so_far, part, (a, b) -> a + b))"
+    )
+    factors = total if als.getImplicitPrefs() else f"transform({total}, x -> x / size(parts))"
+    return materialize(
+        side.selectExpr("*", "explode(sequence(0, ways - 1)) as way")
+        .selectExpr(*columns, f"int(first_slot + {_BUCKETS} * way) as slot")
+        .join(learned.withColumnRenamed("id", "slot"), "slot")
+        .groupBy(*columns)
+        .agg(F.collect_list("features").alias("parts"))
+        .selectExpr(*columns, f"{factors} as factors")
     )

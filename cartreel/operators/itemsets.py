@@ -1,32 +1,32 @@
 """Sets of products that are often bought together.
 
-Sets grow one product at a time. Each basket is held as rows of a frequent ``prefix`` and the
-``tail`` of later products that may still extend it. Baskets never move between tasks: only partial
-counts are shuffled. FP-Growth instead gathers all baskets of a product in one task, which a best
-seller overwhelms.
+The search is held as *branches*: rows of a frequent ``prefix`` and the ``tail`` of later products
+in a basket that may still extend it. Once every prefix's rows fit a task, each task finishes its
+prefixes by itself, as in parallel FP-Growth (Li et al., 2008). Until then, and unlike MLlib's
+FP-Growth, which would send all baskets of a best seller to one task, prefixes are lengthened by
+ordinary aggregation. Each such step prunes the tails and merges equal rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartreel.functions.arrays import full_mask, subset
 from cartreel.functions.numbers import as_fraction, ratio_at_least
+from cartreel.functions.parsing import once
+from cartreel.kernels.counting import frequent_subsets
 from cartreel.operators.baskets import BASKET_KEY, CodedBaskets, basket_lines
 from cartreel.operators.joins import lookup
+from cartreel.session import task_entries
 from cartreel.sources.scratch import materialize
 
-# Once tails are this short, and all their subsets cost no more than a few ordinary steps, the
-# remaining sizes are counted together.
-_FINISH_TAIL = 12
-_FINISH_STEPS = 4
-
 # A sample is sized so that a set just at the threshold lies in this many sampled baskets. Half
 # the threshold is then about three and a half standard deviations.
 _SAMPLED_THRESHOLD = 48
@@ -69,35 +69,30 @@ def frequent_itemsets(
     ``baskets`` is a stored table whose ``items`` are sorted and distinct. With ``by``, each group
     is mined against its own total, all in the same passes.
     """
-    scope = [*by, "total"]
-    baskets = _with_total(baskets.select(*by, "items"), by)
-
-    def keep_frequent(rows: DataFrame, *keys: str) -> DataFrame:
-        counted = rows.groupBy(*scope, *keys).agg(F.count("*").alias("baskets"))
-        return materialize(counted.where(thresholds.is_frequent(F.col("baskets"), F.col("total"))))
-
-    def as_itemsets(rows: DataFrame, itemset: Column) -> DataFrame:
-        return rows.select(*by, itemset.alias("itemset"), "baskets", "total")
-
-    placed = baskets.select(*scope, "items", F.posexplode("items").alias("position", "item"))
-    singles = keep_frequent(placed, "item")
-    found = [as_itemsets(singles, F.array("item"))]
-    branches = lookup(
-        _branches(placed, scope, F.array("item")),
-        singles.select(*by, F.array("item").alias("prefix")),
-        [*by, "prefix"],
-        "left_semi",
+    scope, budget = [*by, "total"], task_entries(baskets.sparkSession)
+    is_frequent = thresholds.is_frequent(F.col("baskets"), F.col("total"))
+    count = F.sum("weight").alias("baskets")
+
+    def as_itemsets(rows: DataFrame, itemset: str) -> DataFrame:
+        return rows.selectExpr(*by, f"{itemset} as itemset", "baskets", "total")
+
+    whole = _with_total(baskets.selectExpr(*by, "items", "1L as weight"), by)
+    placed = whole.selectExpr("*", "posexplode(items) as (position, item)")
+    singles = materialize(
+        placed.groupBy(*scope, "item")
+        .agg(count, F.expr("sum(size(items) - position - 1) as load"))
+        .where(is_frequent)
     )
-    while True:
-        grown = keep_frequent(branches.withColumn("item", F.explode("tail")), "prefix", "item")
-        found.append(as_itemsets(grown, F.array_append("prefix", F.col("item"))))
+    found = [as_itemsets(singles, "array(item)")]
+    placed = lookup(placed, singles.select(*by, "item"), [*by, "item"], "left_semi")
+    branches, loads = _branches(placed, scope, "array(item)"), singles
+    while not loads.where(F.col("load") > budget).isEmpty():
+        steps = branches.withColumn("item", F.explode("tail")).groupBy(*scope, "prefix", "item")
+        grown = materialize(steps.agg(count).where(is_frequent))
+        found.append(as_itemsets(grown, "array_append(prefix, item)"))
         branches = materialize(_descend(branches, grown, by))
-        if _nearly_exhausted(branches):
-            break
-    tail = F.col("tail")
-    completions = branches.withColumn("mask", F.explode(F.sequence(F.lit(1), full_mask(tail))))
-    completions = completions.withColumn("itemset", F.concat("prefix", subset(tail, F.col("mask"))))
-    found.append(as_itemsets(keep_frequent(completions, "itemset"), F.col("itemset")))
+        loads = branches.groupBy(*by, "prefix").agg(F.sum(F.size("tail")).alias("load"))
+    found.append(as_itemsets(_finish(branches, scope, thresholds), "concat(prefix, tail)"))
     return reduce(DataFrame.unionByName, found)
 
 
@@ -107,31 +102,40 @@ def _with_total(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
     return lookup(baskets, materialize(baskets.groupBy(*by).agg(F.count("*").alias("total"))), by)
 
 
-def _branches(placed: DataFrame, scope: Sequence[str], prefix: Column) -> DataFrame:
+def _branches(placed: DataFrame, scope: Sequence[str], prefix: str) -> DataFrame:
     """For each item that is not the last of its ``items``, the prefix it ends and what follows."""
-    tail = F.slice("items", F.col("position") + 2, F.size("items"))
-    inner = placed.where(F.col("position") + 1 < F.size("items"))
-    return inner.select(*scope, prefix.alias("prefix"), tail.alias("tail"))
+    return placed.where("position + 1 < size(items)").selectExpr(
+        *scope, f"{prefix} as prefix", "slice(items, position + 2, size(items)) as tail", "weight"
+    )
 
 
 def _descend(branches: DataFrame, grown: DataFrame, by: Sequence[str]) -> DataFrame:
     """Lengthen every prefix by one product, keeping only products that extend it frequently."""
-    key = [*by, "prefix"]
+    key, scope = [*by, "prefix"], [*by, "total"]
     extensions = grown.groupBy(*key).agg(F.collect_list("item").alias("extensions"))
     placed = (
-        lookup(branches.where(F.size("tail") > 1), extensions.where(F.size("extensions") > 1), key)
-        .select(*key, "total", F.sort_array(F.array_intersect("tail", "extensions")).alias("items"))
-        .select("*", F.posexplode("items").alias("position", "item"))
+        lookup(branches.where("size(tail) > 1"), extensions.where("size(extensions) > 1"), key)
+        .withColumn("items", once(F.sort_array(F.array_intersect("extensions", "tail"))))
+        .selectExpr("*", "posexplode(items) as (position, item)")
     )
-    return _branches(placed, [*by, "total"], F.array_append("prefix", F.col("item")))
+    longer = _branches(placed, scope, "array_append(prefix, item)")
+    return longer.groupBy(*scope, "prefix", "tail").agg(F.sum("weight").alias("weight"))
+
+
+def _finish(branches: DataFrame, scope: Sequence[str], thresholds: Thresholds) -> DataFrame:
+    """Every frequent ``tail`` of every prefix with its ``baskets``, one prefix per kernel call."""
+    key = [*scope, "prefix"]
 
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        floor = thresholds.needed(rows["total"][0].as_py())
+        for tails, counts in frequent_subsets(rows["tail"], rows["weight"].to_numpy(), floor):
+            shared = rows.select(key).slice(0, 1).take(np.zeros_like(counts))
+            found = shared.append_column("tail", tails).append_column("weight", pa.array(counts))
+            yield from found.to_batches()
 
-def _nearly_exhausted(branches: DataFrame) -> bool:
-    length = F.size("tail")
-    longest, one_step, all_steps = branches.agg(
-        F.max(length), F.sum(length), F.sum(F.pow(F.lit(2), length) - 1)
-    ).first()
-    return longest is None or (longest <= _FINISH_TAIL and all_steps <= _FINISH_STEPS * one_step)
+    mined = branches.groupBy(*key).applyInArrow(mine, branches.schema.simpleString())
+    return mined.withColumnRenamed("weight", "baskets")
 
 
 def mine_itemsets(purchases: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

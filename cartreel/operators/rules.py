@@ -126,7 +126,7 @@ def check_rules_later(
     A rule ``holds`` if its lift there still reaches the threshold.
     """
     test = coded.baskets.where(~is_training)
-    itemsets = frequent_itemsets(coded.baskets.where(is_training), thresholds)
+    itemsets = materialize(frequent_itemsets(coded.baskets.where(is_training), thresholds))
     rules = materialize(
         association_rules(itemsets, thresholds).selectExpr(
             "itemset", *SIDES, "confidence as train_confidence", "lift as train_lift"
@@ -156,7 +156,7 @@ def suggest_products(coded: CodedBaskets, thresholds: Thresholds, k: int = 10) -
     Each rule is filed under the rarest product of its antecedent, so a basket meets few rules
     that do not fire.
     """
-    rules = association_rules(frequent_itemsets(coded.baskets, thresholds), thresholds)
+    rules = association_rules(materialize(frequent_itemsets(coded.baskets, thresholds)), thresholds)
     filed = materialize(rules.select(F.col("antecedent")[0].alias("trigger"), *SIDES, "confidence"))
     latest = first_per_group(coded.baskets, ["member_id"], [F.desc("purchase_date")])
     triggers = latest.select("member_id", "items", F.explode("items").alias("trigger"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartreel.functions.parsing import once
-from cartreel.functions.text import ngrams, tokens
+from cartreel.functions.text import ngrams, sql_strings, tokens
 from cartreel.operators.joins import lookup, partition_by
 from cartreel.session import concurrently
 from cartreel.sources.scratch import materialize, new_folder, store
@@ -56,7 +56,7 @@ class Analyzer:
             rows = self.stop_words.select("word").dropna().take(MAX_INLINE_STOP_WORDS + 1)
             listed = [row.word for row in rows]
         if len(listed) <= MAX_INLINE_STOP_WORDS:
-            kept = F.filter("words", lambda word: ~word.isin(listed))
+            kept = F.expr(f"filter(words, word -> word not in ({sql_strings(listed or [''])}))")
             return films.withColumn("words", once(kept))
         each = films.select(*FILM_KEY, F.posexplode("words").alias("position", "word"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]

@@ -51,57 +51,52 @@ def fit_rating_model(ratings: DataFrame, settings: ModelSettings = ModelSettings
 
 
 def fit_totals(totals: DataFrame, settings: ModelSettings) -> RatingModel:
-    """Fit on ``pair_totals``, which several fits can share."""
-    return add_factors(_fit_biases(totals, settings), totals, settings)
+    """Fit on ``pair_totals``, which several fits can share.
+
+    Every rating counts in the biases. For the factors, a pair rated repeatedly has its mean rating.
+    """
+    mean, users, items = _biases(totals, settings)
+    if settings.rank == 0:
+        sides = (side.withColumn("factors", zeros(0)) for side in (materialize(users), items))
+        return RatingModel(mean, *sides, settings)
+    als = ALS(
+        rank=settings.rank,
+        regParam=settings.regularization,
+        maxIter=settings.iterations,
+        seed=settings.seed,
+    )
+    residual = F.expr("total / n - user_bias - item_bias") - F.lit(mean)
+    return RatingModel(mean, *factorize(totals, users, items, residual, als), settings)
 
 
-def _fit_biases(totals: DataFrame, settings: ModelSettings) -> RatingModel:
+def _biases(totals: DataFrame, settings: ModelSettings) -> tuple[float, DataFrame, DataFrame]:
+    """The mean, the users and the items. Each pass fits the items and then the users."""
     sums = materialize(
         totals.groupBy("item_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     )
     mean = sums.agg(F.sum("total") / F.sum("n")).first()[0]
+    n = F.col("n")
+    excess = F.col("total") - n * F.lit(mean)
 
     def damped(rows: DataFrame, kind: str) -> DataFrame:
         """One side's biases, from rows that carry the other side's ``bias``."""
-        excess = F.sum(F.col("total") - F.col("n") * (F.lit(mean) + F.col("bias")))
-        return rows.groupBy(f"{kind}_id").agg(
-            F.sum("n").alias("n_ratings"),
-            (excess / (F.sum("n") + settings.damping(kind))).alias("bias"),
-        )
-
-    items = damped(sums.withColumn("bias", F.lit(0.0)), "item")
-    users = materialize(damped(lookup(totals, items, ["item_id"]), "user"))
+        bias = F.sum(excess - n * F.col("bias")) / (F.sum(n) + settings.damping(kind))
+        return rows.groupBy(f"{kind}_id").agg(F.sum(n).alias("n_ratings"), bias.alias("bias"))
+
+    first_bias = (excess / (n + settings.item_damping)).alias("bias")
+    items = sums.select("item_id", n.alias("n_ratings"), first_bias)
+    users = damped(lookup(totals, items, ["item_id"]), "user")
     if settings.bias_passes > 1:
+        users = materialize(users)
         with (
             repeated_lookup(totals, users, ["user_id"]) as with_users,
             repeated_lookup(totals, items, ["item_id"]) as with_items,
         ):
-            for _ in range(settings.bias_passes - 1):
-                items = materialize(damped(with_users(users), "item"))
+            for remaining in reversed(range(settings.bias_passes - 1)):
+                items = damped(with_users(users), "item")
+                items = items if remaining else materialize(items)
                 users = materialize(damped(with_items(items), "user"))
-    users, items = (
-        side.select(F.col(key).alias("id"), "n_ratings", "bias", zeros(0).alias("factors"))
-        for side, key in zip((users, items), PAIR)
-    )
-    return RatingModel(mean, users, items, replace(settings, rank=0))
-
-
-def add_factors(biases: RatingModel, totals: DataFrame, settings: ModelSettings) -> RatingModel:
-    """Extend a bias-only model by factors. A pair rated repeatedly enters with its mean rating."""
-    if settings.rank == 0:
-        return biases
-    expected = biases.baseline + F.col("user_bias") + F.col("item_bias")
-    residuals = biases.attach(biases.attach(totals, "item"), "user").select(
-        *PAIR, (F.col("total") / F.col("n") - expected).alias("value")
-    )
-    als = ALS(
-        rank=settings.rank,
-        regParam=settings.regularization,
-        maxIter=settings.iterations,
-        seed=settings.seed,
-    )
-    sides = biases.users.drop("factors"), biases.items.drop("factors")
-    return RatingModel(biases.mean, *factorize(residuals, *sides, als), settings)
+    return mean, users.withColumnRenamed("user_id", "id"), items.withColumnRenamed("item_id", "id")
 
 
 def fold_in_users(model: RatingModel, ratings: DataFrame) -> RatingModel:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartreel.functions.parsing import once
+from cartreel.functions.text import sql_strings
 from cartreel.operators.baskets import BASKET_KEY, with_parsed_dates
 from cartreel.operators.joins import lookup
 from cartreel.operators.profile import distinct_items
@@ -96,6 +97,6 @@ def hot_columns(wide: DataFrame, columns: DataFrame) -> DataFrame:
 
 def wide_to_baskets(wide: DataFrame, columns: DataFrame) -> DataFrame:
     """The names of each row's positive cells as ``items``. Rows of zeros are dropped."""
-    products = F.lit(_in_order(columns, "item")).cast("array<string>")
+    products = F.expr(f"array({sql_strings(_in_order(columns, 'item'))})").cast("array<string>")
     filled = sparse_rows(wide, columns).where(F.size("positions") > 0)
     return filled.select(*BASKET_KEY, F.transform("positions", lambda i: products[i]).alias("items"))

@@ -34,7 +34,7 @@ splits AS (
     FROM (SELECT *, unnest(range(1, (1 << len(itemset)) - 1)) AS mask FROM itemsets)
 ),
 led AS MATERIALIZED (
-    SELECT s.*, a.baskets AS left_count
+    SELECT s.* EXCLUDE (mask), a.baskets AS left_count
     FROM splits s JOIN itemsets a ON a.scope = s.scope AND a.itemset = antecedent
 ),
 rules AS MATERIALIZED (

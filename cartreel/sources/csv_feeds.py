@@ -158,6 +158,12 @@ def read_requests(spark: SparkSession, path: str, dialect: CsvDialect = CsvDiale
     )
 
 
+def read_pairs(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+    """Pairs to be scored as ``user_id, item_id``."""
+    ids = ["user_id", "item_id"]
+    return read_fields(spark, path, ids, dialect).withColumns({c: safe_int(F.col(c)) for c in ids})
+
+
 def read_words(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """A word list with the single column ``word``."""
     return read_fields(spark, path, ["word"], dialect)

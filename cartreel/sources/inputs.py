@@ -18,6 +18,7 @@ CSV_READERS = {
     "film_links": csv_feeds.read_links,
     "ratings": csv_feeds.read_ratings,
     "title_requests": csv_feeds.read_requests,
+    "score_pairs": csv_feeds.read_pairs,
     "stop_words": csv_feeds.read_words,
 }
 
