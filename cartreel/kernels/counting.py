@@ -7,9 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from cartreel.kernels.layout import list_entries, list_lengths, place_in_row, runs, slices
-
-_STRIP_BUDGET = 1_000_000
+from cartreel.kernels.layout import list_entries, list_lengths, place_in_row, runs, strips
 
 
 def count_together(rows: pa.Table, floor: int = 1) -> Iterator[pa.RecordBatch]:
@@ -39,7 +37,7 @@ def count_together(rows: pa.Table, floor: int = 1) -> Iterator[pa.RecordBatch]:
     ordinary = ordinary[np.argsort(left_codes[ordinary])]
     left_rows, left_codes = left_rows[ordinary], left_codes[ordinary]
 
-    for start, stop in slices(np.bincount(left_codes, sizes[left_rows], height), _STRIP_BUDGET):
+    for start, stop in strips(np.bincount(left_codes, sizes[left_rows], height)):
         span = slice(*np.searchsorted(left_codes, [start, stop]))
         visits = sizes[left_rows[span]]
         partners = right_codes[runs(starts[left_rows[span]], visits)]
@@ -80,7 +78,7 @@ def frequent_subsets(
         stem = (np.cumsum(frequent) - 1)[cell[keep]]
         row, code, weight = row[keep], code[keep], weight[keep]
         later = np.bincount(row)[row] - place_in_row(row) - 1
-        for start, stop in slices(np.bincount(stem, later), _STRIP_BUDGET):
+        for start, stop in strips(np.bincount(stem, later)):
             heads = np.flatnonzero((stem >= start) & (stem < stop))
             head, tail = np.repeat(heads, later[heads]), runs(heads + 1, later[heads])
             yield from grow(grown, stem[head], head, code[tail], weight[tail])

@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# How many scores or products a routine holds at once. It bounds the memory beyond the tile itself.
+STRIP_BUDGET = 1_000_000
+
 
 def list_lengths(column: pa.ChunkedArray) -> np.ndarray:
     """The length of each list; 0 for a null."""
@@ -25,6 +28,11 @@ def as_matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
 
 
+def as_lists(rows: np.ndarray, values: pa.Array, height: int) -> pa.ListArray:
+    """The reverse of ``list_entries``, for values sorted by row."""
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(height + 1)), values)
+
+
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of several runs of consecutive positions, one run after another."""
     shifts = starts - (np.cumsum(lengths) - lengths)
@@ -37,11 +45,11 @@ def place_in_row(rows: np.ndarray) -> np.ndarray:
     return np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
 
 
-def slices(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
-    """Cut a sequence into ranges that cost at most ``budget`` or hold a single element."""
+def strips(costs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut a sequence into ranges that cost at most ``STRIP_BUDGET`` or hold a single element."""
     spent = np.concatenate([[0], np.cumsum(costs)])
     start = 0
     while start < len(costs):
-        stop = max(start + 1, np.searchsorted(spent, spent[start] + budget, "right") - 1)
+        stop = max(start + 1, np.searchsorted(spent, spent[start] + STRIP_BUDGET, "right") - 1)
         yield start, stop
         start = stop

@@ -9,23 +9,12 @@ from cartreel.kernels.layout import place_in_row
 _LANES_PER_RESULT = 8
 
 
-def cells_reaching(
-    scores: np.ndarray, floor: np.ndarray | float, decimals: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of every score that, once rounded, is at least its row's floor."""
-    floor = np.broadcast_to(floor, len(scores))
-    near = scores >= (floor - 0.6 * 10.0**-decimals)[:, None]
-    rows, columns = np.divmod(np.flatnonzero(near), scores.shape[1])
-    keep = np.round(scores[rows, columns], decimals) >= floor[rows]
-    return rows[keep], columns[keep]
-
-
 def best_cells(
     scores: np.ndarray, k: int, floor: np.ndarray | float, decimals: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` highest rounded scores of each row that reach the floor; ties go to the left."""
     bar = np.maximum(floor, np.round(_kth_lower_bound(scores, k), decimals))
-    rows, columns = cells_reaching(scores, bar, decimals)
+    rows, columns = _cells_reaching(scores, bar, decimals)
     rounded = np.round(scores[rows, columns], decimals)
 
     # Any number of cells may tie at the bar, but only the first k of a row need sorting.
@@ -38,6 +27,25 @@ def best_cells(
     return rows[best], columns[best]
 
 
+def highest_per_row(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """For scores from 0 to 1, sorted by row, the indices of each row's ``k`` highest.
+
+    Scores are compared to six decimals, and ties keep their order.
+    """
+    return np.argsort(2 * rows - np.round(scores, 6), kind="stable")[place_in_row(rows) < k]
+
+
+def _cells_reaching(
+    scores: np.ndarray, floor: np.ndarray | float, decimals: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of every score that, once rounded, is at least its row's floor."""
+    floor = np.broadcast_to(floor, len(scores))
+    near = scores >= (floor - 0.6 * 10.0**-decimals)[:, None]
+    rows, columns = np.divmod(np.flatnonzero(near), scores.shape[1])
+    keep = np.round(scores[rows, columns], decimals) >= floor[rows]
+    return rows[keep], columns[keep]
+
+
 def _kth_lower_bound(scores: np.ndarray, k: int) -> np.ndarray:
     """A value that ``k`` scores of each row reach, at a fraction of the cost of a partial sort.
 

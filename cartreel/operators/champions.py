@@ -7,15 +7,18 @@ A film's candidates are the champions of its terms, and the most promising are s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartreel.functions.numbers import best_first
+from cartreel.kernels.layout import list_entries, list_lengths
 from cartreel.kernels.products import paired_scores
-from cartreel.operators.joins import lookup, partition_by
+from cartreel.kernels.selection import highest_per_row
+from cartreel.operators.joins import lookup
 from cartreel.operators.ranking import first_per_group
 from cartreel.operators.similarity import (
     collect_neighbors,
@@ -24,6 +27,8 @@ from cartreel.operators.similarity import (
     without_self,
 )
 from cartreel.operators.tfidf import TextModel
+from cartreel.operators.tiles import count_entries, per_tile
+from cartreel.session import cores, task_entries
 from cartreel.sources.scratch import materialize
 
 
@@ -32,17 +37,22 @@ def approximate_neighbor_lists(model: TextModel, k: int = 10, breadth: int = 16)
 
     ``breadth`` is the number of champions per term; more of them find more at a higher cost.
     """
-    vectors = first_copies(shared_terms(model.vectors), k + 1)
-    pairs = _candidates(vectors, max(breadth, k + 1), k)
-    own = vectors.selectExpr("catalog_id", "signature", "terms", "weights")
-    other = vectors.selectExpr(
-        "catalog_id neighbor_id", "row_no", "terms other_terms", "weights other_weights"
+    # Two terms of one pair of films never share a 64-bit hash in practice, and hashes are lighter.
+    hashed = shared_terms(model.vectors).withColumn(
+        "terms", F.transform("terms", lambda term: F.xxhash64(term))
     )
+    vectors = first_copies(hashed, k + 1)
+    pairs = _candidates(vectors, max(breadth, k + 1))
+    own = vectors.select("catalog_id", "signature", "terms", "weights")
+    other = vectors.selectExpr("catalog_id neighbor_id", "row_no", "struct(terms, weights) other")
 
     def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array(paired_scores(pa.table(batch)))
-            yield batch.select(["signature", "neighbor_id", "row_no"]).append_column("score", scores)
+            rows = np.arange(len(batch))
+            left = pa.table(batch.select(["terms", "weights"]))
+            scores = paired_scores(left, rows, pa.Table.from_struct_array(batch["other"]), rows)
+            pair = batch.select(["signature", "neighbor_id", "row_no"])
+            yield pair.append_column("score", pa.array(scores))
 
     scored = lookup(lookup(pairs, own, ["catalog_id"]), other, ["neighbor_id"]).mapInArrow(
         rescore, "signature string, neighbor_id bigint, row_no bigint, score double"
@@ -53,37 +63,43 @@ def approximate_neighbor_lists(model: TextModel, k: int = 10, breadth: int = 16)
 
 
 def _postings(vectors: DataFrame) -> DataFrame:
+    """Single precision hides rounding noise in the weights, so ties repeat from run to run."""
     entries = vectors.select("catalog_id", F.inline(F.arrays_zip("terms", "weights")))
-    return entries.toDF("catalog_id", "term", "weight")
+    return entries.selectExpr("catalog_id", "terms as term", "float(weights) as weight")
 
 
-def _candidates(vectors: DataFrame, breadth: int, k: int) -> DataFrame:
+def _candidates(vectors: DataFrame, breadth: int) -> DataFrame:
     """Stored ``catalog_id, neighbor_id`` pairs that are worth an exact score.
 
-    Among many near copies the same few champions lead on all the shared terms. Candidates are
-    therefore also picked by rare terms alone, which is where such copies differ.
+    Among many near copies the same few champions lead on all the shared terms. Some candidates
+    are therefore picked by rare terms alone, which is where such copies differ.
     """
-    champion = F.struct(F.col("catalog_id").alias("neighbor_id"), F.col("weight").alias("other"))
+    spark = vectors.sparkSession
     champions = materialize(
-        first_per_group(_postings(vectors), ["term"], [best_first("weight"), "catalog_id"], breadth)
+        first_per_group(_postings(vectors), ["term"], [F.desc("weight"), "catalog_id"], breadth)
         .groupBy("term")
-        .agg(F.collect_list(champion).alias("champions"))
+        .agg(F.collect_list(F.struct("catalog_id", "weight")).alias("best"))
+        .selectExpr("term", "best.catalog_id as champions", "best.weight as champion_weights")
     )
-    queries = _postings(partition_by(vectors.where("copy = 1"), "catalog_id"))
-    product = F.col("weight") * F.col("other")
-    partial = (
-        lookup(queries, champions, ["term"])
-        .select("*", (F.size("champions") < breadth).alias("rare"), F.inline("champions"))
-        .groupBy("catalog_id", "neighbor_id")
-        .agg(F.sum(product).alias("by_all"), F.sum(F.when(F.col("rare"), product)).alias("by_rare"))
-    )
-
-    def place(score: str):
-        # Single precision hides the order of summation, so the choice repeats from run to run.
-        order = [F.col(score).cast("float").desc(), "neighbor_id"]
-        return F.row_number().over(Window.partitionBy("catalog_id").orderBy(*order))
 
-    promising = (place("by_all") <= breadth) | (place("by_rare") <= k)
-    return materialize(
-        partial.withColumn("keep", promising).where("keep").select("catalog_id", "neighbor_id")
-    )
+    def choose(postings: pa.Table) -> Iterator[pa.Table]:
+        films, film = np.unique(postings["catalog_id"].to_numpy(), return_inverse=True)
+        source, met = list_entries(postings["champions"])
+        others, other = np.unique(met.to_numpy(), return_inverse=True)
+        cells, cell = np.unique(film[source] * len(others) + other, return_inverse=True)
+        rows, columns = np.divmod(cells, len(others))
+
+        weights = list_entries(postings["champion_weights"])[1].to_numpy()
+        products = postings["weight"].to_numpy()[source] * weights
+        rare = (list_lengths(postings["champions"]) < breadth)[source]
+        chosen = np.union1d(
+            highest_per_row(rows, np.bincount(cell, products), breadth),
+            highest_per_row(rows, np.bincount(cell, products * rare), breadth // 2),
+        )
+        yield pa.table({"catalog_id": films[rows[chosen]], "neighbor_id": others[columns[chosen]]})
+
+    work = count_entries(vectors, "weights") * breadth
+    tiles = max(cores(spark), math.ceil(work / task_entries(spark)))
+    met = lookup(_postings(vectors.where("copy = 1")), champions, ["term"]).drop("term")
+    tiled = met.withColumn("tile", F.pmod(F.xxhash64("catalog_id"), F.lit(tiles)))
+    return materialize(per_tile(tiled, tiles, choose, "catalog_id bigint, neighbor_id bigint"))

@@ -19,8 +19,8 @@ from cartreel.operators.joins import lookup
 from cartreel.session import concurrently, task_entries
 from cartreel.sources.scratch import materialize
 
-# The number of blocks fixes the random start, so it depends on the data and not on the cluster.
 _FEWEST_BLOCKS = 4
+_MOST_CELLS_PER_BLOCK = 20_000_000
 
 # Slots are numbered within this many hash buckets. ALS places a slot by its remainder, so a prime
 # spreads the slots of one id over its blocks.
@@ -47,8 +47,7 @@ def factorize(
     if size == 0:
         unlearned = zeros(als.getRank())
         return [s.drop("first_slot", "ways").withColumn("factors", unlearned) for s in (users, items)]
-    blocks = max(_FEWEST_BLOCKS, math.ceil(size / task_entries(spark)))
-    model = als.copy().setNumBlocks(blocks).fit(cells)
+    model = als.copy().setNumBlocks(_block_count(size)).fit(cells)
     return concurrently(
         spark,
         partial(_with_factors, users, model.userFactors, als),
@@ -56,6 +55,14 @@ def factorize(
     )
 
 
+def _block_count(cells: int) -> int:
+    """Blocks fix the random start, so their number depends on the data and not on the cluster.
+
+    Every two blocks exchange a message in each iteration, hence the square root.
+    """
+    return max(_FEWEST_BLOCKS, math.isqrt(cells) // 200, math.ceil(cells / _MOST_CELLS_PER_BLOCK))
+
+
 def _with_slots(side: DataFrame) -> DataFrame:
     """Give each id ``ways`` slots, which start at ``first_slot`` and lie ``_BUCKETS`` apart."""
     bucket, ways = F.pmod(F.xxhash64("id"), F.lit(_BUCKETS)), F.col("ways")

@@ -78,24 +78,30 @@ def frequent_itemsets(
 
     whole = _with_total(baskets.selectExpr(*by, "items", "1L as weight"), by)
     placed = whole.selectExpr("*", "posexplode(items) as (position, item)")
-    singles = materialize(
+    stems = _numbered(
         placed.groupBy(*scope, "item")
         .agg(count, F.expr("sum(size(items) - position - 1) as load"))
         .where(is_frequent)
+        .withColumn("prefix", F.array("item"))
     )
-    found = [as_itemsets(singles, "array(item)")]
-    placed = lookup(placed, singles.select(*by, "item"), [*by, "item"], "left_semi")
-    branches, loads = _branches(placed, scope, "array(item)"), singles
-    while not loads.where(F.col("load") > budget).isEmpty():
+    found = [as_itemsets(stems, "prefix")]
+    placed = lookup(placed, stems.select(*by, "item"), [*by, "item"], "left_semi")
+    branches = _branches(placed, scope, "array(item)")
+    while not stems.where(F.col("load") > budget).isEmpty():
         steps = branches.withColumn("item", F.explode("tail")).groupBy(*scope, "prefix", "item")
         grown = materialize(steps.agg(count).where(is_frequent))
         found.append(as_itemsets(grown, "array_append(prefix, item)"))
         branches = materialize(_descend(branches, grown, by))
-        loads = branches.groupBy(*by, "prefix").agg(F.sum(F.size("tail")).alias("load"))
-    found.append(as_itemsets(_finish(branches, scope, thresholds), "concat(prefix, tail)"))
+        stems = _numbered(branches.groupBy(*by, "prefix").agg(F.expr("sum(size(tail)) as load")))
+    found.append(as_itemsets(_finish(branches, stems, by, thresholds), "concat(prefix, tail)"))
     return reduce(DataFrame.unionByName, found)
 
 
+def _numbered(prefixes: DataFrame) -> DataFrame:
+    """Store prefixes under a ``stem`` number, which is far cheaper to group by than an array."""
+    return materialize(prefixes.withColumn("stem", F.monotonically_increasing_id()))
+
+
 def _with_total(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
     if not by:
         return baskets.withColumn("total", F.lit(baskets.count()).cast("long"))
@@ -122,20 +128,23 @@ def _descend(branches: DataFrame, grown: DataFrame, by: Sequence[str]) -> DataFr
     return longer.groupBy(*scope, "prefix", "tail").agg(F.sum("weight").alias("weight"))
 
 
-def _finish(branches: DataFrame, scope: Sequence[str], thresholds: Thresholds) -> DataFrame:
+def _finish(
+    branches: DataFrame, stems: DataFrame, by: Sequence[str], thresholds: Thresholds
+) -> DataFrame:
     """Every frequent ``tail`` of every prefix with its ``baskets``, one prefix per kernel call."""
-    key = [*scope, "prefix"]
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
-        floor = thresholds.needed(rows["total"][0].as_py())
-        for tails, counts in frequent_subsets(rows["tail"], rows["weight"].to_numpy(), floor):
-            shared = rows.select(key).slice(0, 1).take(np.zeros_like(counts))
-            found = shared.append_column("tail", tails).append_column("weight", pa.array(counts))
-            yield from found.to_batches()
-
-    mined = branches.groupBy(*key).applyInArrow(mine, branches.schema.simpleString())
-    return mined.withColumnRenamed("weight", "baskets")
+        stem, total = rows["stem"][0].as_py(), rows["total"][0].as_py()
+        weights = rows["weight"].to_numpy()
+        for tails, counts in frequent_subsets(rows["tail"], weights, thresholds.needed(total)):
+            shared = {"stem": np.full(len(counts), stem), "total": np.full(len(counts), total)}
+            yield pa.record_batch({**shared, "tail": tails, "weight": counts})
+
+    stems = stems.select(*by, "prefix", "stem")
+    rows = lookup(branches, stems, [*by, "prefix"]).select("stem", "total", "tail", "weight")
+    mined = rows.groupBy("stem").applyInArrow(mine, rows.schema.simpleString())
+    return mined.join(stems, "stem").withColumnRenamed("weight", "baskets")
 
 
 def mine_itemsets(purchases: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

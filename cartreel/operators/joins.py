@@ -100,8 +100,9 @@ class _Salting:
         return keyed.join(F.broadcast(self._hot), "_key", "left").fillna({"_ways": 1}).drop("_key")
 
     def deal(self, facts: DataFrame) -> DataFrame:
-        """Salt by content, so that a task that is run again sends its rows to the same place."""
-        salt = F.when(F.col("_ways") > 1, F.pmod(F.xxhash64(*facts.columns), F.col("_ways")))
+        """Salt by content and origin: equal rows spread too, and a rerun task deals the same."""
+        draw = F.xxhash64(F.spark_partition_id(), *facts.columns)
+        salt = F.when(F.col("_ways") > 1, F.pmod(draw, F.col("_ways")))
         return self._with_ways(facts).withColumn("_salt", salt.otherwise(0)).drop("_ways")
 
     def join(self, dealt: DataFrame, table: DataFrame, how: str) -> DataFrame:

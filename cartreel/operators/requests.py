@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from cartreel.functions.numbers import best_first
 from cartreel.operators.catalog import DETAILS, resolve_titles
 from cartreel.operators.joins import lookup
-from cartreel.operators.ranking import top_k
+from cartreel.operators.ranking import first_per_group, top_k
 from cartreel.operators.rating_model import RatingModel
-from cartreel.operators.similarity import neighbor_lists, neighbor_rows
+from cartreel.operators.similarity import film_families, neighbor_lists, neighbor_rows
 from cartreel.operators.tfidf import TextModel
+from cartreel.session import concurrently
 from cartreel.sources.scratch import materialize
 
 POOL_SIZE = 25
@@ -64,6 +65,25 @@ def recommend_similar(
     )
 
 
+def recommend_varied(
+    requests: DataFrame, model: TextModel, pool_size: int = 30, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Like ``recommend_similar``, but without the seed's own family and with one film per family."""
+    seeded = seed_requests(requests, model)
+    pools, families = concurrently(
+        requests.sparkSession,
+        lambda: seed_pools(seeded, model, pool_size),
+        lambda: materialize(film_families(model).drop("family_size")),
+    )
+    pools = lookup(pools, families.toDF("seed_id", "seed_family"), ["seed_id"])
+    others = lookup(pools, families, ["catalog_id"]).where("family_id != seed_family")
+    distinct = first_per_group(others, ["seed_id", "family_id"], ["text_rank"])
+    lists = materialize(top_k(distinct, ["seed_id"], ["text_rank"], k))
+    return lookup(seeded, lists, ["seed_id"]).select(
+        "request_id", "rank", "seed_id", "catalog_id", "title", "score"
+    )
+
+
 def rerank(pools: DataFrame, ratings: RatingModel, k: int = LIST_LENGTH) -> DataFrame:
     """Each request's ``k`` candidates with the highest estimate for its user.
 

@@ -24,6 +24,32 @@ Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 _TASKS_PER_CORE = 16
 
 
+def count_entries(rows: DataFrame, array: str) -> int:
+    """The total length of an array column, which is how tiles are sized."""
+    return rows.agg(F.sum(F.size(array))).first()[0] or 0
+
+
+def per_tile(
+    rows: DataFrame, tiles: int, work: Callable[[pa.Table], Iterator[pa.Table]], schema: str
+) -> DataFrame:
+    """Run ``work`` on the rows of each ``tile``, numbered from 0, with tiles dealt out evenly.
+
+    Hashing would put several tiles in one task and none in another, and adaptive execution would
+    merge tiles that are small in bytes but large in work.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in work(pa.Table.from_batches(batches).combine_chunks()):
+            yield from found.to_batches()
+
+    return (
+        rows.withColumn("tile", F.col("tile").cast("int"))
+        .repartitionById(min(tiles, _TASKS_PER_CORE * cores(rows.sparkSession)), "tile")
+        .groupBy("tile")
+        .applyInArrow(run, schema)
+    )
+
+
 def score_tiles(
     queries: DataFrame, targets: DataFrame, loads: Sequence[int], kernel: Kernel, schema: str
 ) -> DataFrame:
@@ -33,26 +59,19 @@ def score_tiles(
     cut into shards by ``query_id``, and its targets are copied to each shard.
     """
     spark = queries.sparkSession
-    per_tile = max(1, min(task_entries(spark), math.ceil(sum(loads) / cores(spark))))
-    shard_counts = [max(1, math.ceil(load / per_tile)) for load in loads]
+    tile_load = max(1, min(task_entries(spark), math.ceil(sum(loads) / cores(spark))))
+    shard_counts = [max(1, math.ceil(load / tile_load)) for load in loads]
     shards = pick(shard_counts, F.col("block"))
     first = pick(accumulate(shard_counts, initial=0), F.col("block"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        is_query = pc.field("is_query")
-        sides = tile.filter(is_query).combine_chunks(), tile.filter(~is_query).combine_chunks()
+    def score(tile: pa.Table) -> Iterator[pa.Table]:
+        sides = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
         if all(len(side) for side in sides):
-            for found in kernel(*sides):
-                yield from found.to_batches()
+            yield from kernel(*sides)
 
     queries = queries.withColumn("tile", first + F.pmod(F.xxhash64("query_id"), shards))
     targets = targets.withColumn("tile", F.explode(F.sequence(first, first + shards - 1)))
-    return (
-        queries.withColumn("is_query", F.lit(True))
-        .unionByName(targets.withColumn("is_query", F.lit(False)), allowMissingColumns=True)
-        .withColumn("tile", F.col("tile").cast("int"))
-        .repartitionById(min(sum(shard_counts), _TASKS_PER_CORE * cores(spark)), "tile")
-        .groupBy("tile")
-        .applyInArrow(run, schema)
+    both = queries.withColumn("is_query", F.lit(True)).unionByName(
+        targets.withColumn("is_query", F.lit(False)), allowMissingColumns=True
     )
+    return per_tile(both, sum(shard_counts), score, schema)

@@ -72,6 +72,23 @@ FILM_ID_MAP = f"WITH {WITH_FILMS} FROM id_map"
 
 RESOLVE_TITLES = f"WITH {WITH_FILMS}, {WITH_RESOLVED} SELECT * EXCLUDE (user_id) FROM resolved"
 
+
+def _spellings(table: str) -> str:
+    return rf"""(
+    SELECT *, plain[:place - 1] || plain[place + 1:] AS spelling, place <= len(plain) AS shortened
+    FROM (SELECT *, unnest(range(1, len(plain) + 2)) AS place
+          FROM (SELECT *, regexp_replace(lower(title), '[\s\pZ]+', '', 'g') AS plain FROM {table})))"""
+
+
+SUGGEST_TITLES = f"""
+WITH {WITH_FILMS}, {WITH_RESOLVED}
+SELECT request_id, r.title, f.catalog_id, f.title AS suggested_title,
+       CAST(r.shortened AS INT) + CAST(f.shortened AS INT) AS dropped
+FROM {_spellings("resolved")} r JOIN {_spellings("linked")} f USING (spelling)
+WHERE matches = 0 AND spelling <> ''
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY dropped, row_no) = 1
+"""
+
 MERGE_FILM_EDITS = f"WITH {WITH_FILMS}, {WITH_EDITED} FROM edited"
 
 RATING_LINK_AUDIT = f"""

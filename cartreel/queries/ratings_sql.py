@@ -1,4 +1,8 @@
-"""The bias-only rating model in DuckDB SQL."""
+"""The rating model in DuckDB SQL.
+
+SQL cannot learn factors. Statements whose names end in ``_FROM_MODEL`` take them from a table
+``model`` that holds the rows of a trained model.
+"""
 
 from cartreel.queries.catalog_sql import WITH_USABLE
 
@@ -6,6 +10,12 @@ ESTIMATE = """least(5, greatest(1,
     (FROM overall) + coalesce(user_biases.bias, 0) + coalesce(item_biases.bias, 0)))"""
 JOIN_BIASES = "LEFT JOIN user_biases USING (user_id) LEFT JOIN item_biases USING (item_id)"
 
+MODEL_SCORE = """(SELECT max(mean) FROM model) + coalesce(u.bias, 0) + coalesce(i.bias, 0)
+    + coalesce(list_dot_product(u.factors, i.factors), 0)"""
+MODEL_ESTIMATE = f"least(5, greatest(1, {MODEL_SCORE}))"
+JOIN_MODEL = """LEFT JOIN (FROM model WHERE kind = 'user') u ON u.id = user_id
+    LEFT JOIN (FROM model WHERE kind = 'item') i ON i.id = item_id"""
+
 
 def with_biases(condition: str = "true", passes: int = 1) -> str:
     """Clauses for ``overall``, ``user_biases`` and ``item_biases`` of the chosen usable ratings."""
@@ -55,3 +65,16 @@ FROM (SELECT error, unnest(['all', CASE WHEN new_user AND new_item THEN 'both_ne
                                         ELSE 'both_known' END]) AS segment FROM errors)
 GROUP BY segment
 """
+
+TRAINING_ERRORS_FROM_MODEL = f"""
+WITH {with_biases()}
+SELECT sqrt(avg(pow({MODEL_ESTIMATE} - rating, 2))) AS rmse,
+       sqrt(avg(pow({ESTIMATE} - rating, 2))) AS bias_rmse
+FROM usable {JOIN_BIASES} {JOIN_MODEL}
+"""
+
+ESTIMATES_FROM_MODEL = f"""
+SELECT user_id, item_id, u.id IS NOT NULL AS known_user, i.id IS NOT NULL AS known_item,
+       {MODEL_ESTIMATE} AS est
+FROM score_pairs {JOIN_MODEL}
+"""

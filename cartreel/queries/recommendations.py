@@ -16,7 +16,9 @@ from cartreel.operators.similarity import explain_pairs
 from cartreel.operators.training import fit_biases, fit_rating_model
 from cartreel.operators.vector_search import shortlisted_inner_products, top_inner_products
 from cartreel.plans import comparison
+from cartreel.plans.fallback import answer_every_request
 from cartreel.plans.recommenders import run_hybrid_recommendations, run_similar_titles
+from cartreel.queries.catalog import weighted_rating_chart
 from cartreel.queries.common import (
     HOLDOUT_START,
     before_holdout,
@@ -65,6 +67,25 @@ def hybrid_bias_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     return requests.rerank(pools, model).drop("text_rank")
 
 
+def varied_similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similar titles for each request that are no sequels or remakes of it or of each other."""
+    model = read_catalog(spark, data_dir).text_model()
+    return requests.recommend_varied(read_table(spark, data_dir, "title_requests"), model)
+
+
+def fallback_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A list for every request: hybrid if possible, else by the user's taste, else the chart."""
+    text, model, chart = concurrently(
+        spark,
+        read_catalog(spark, data_dir).text_model,
+        lambda: fit_rating_model(read_table(spark, data_dir, "ratings")),
+        lambda: weighted_rating_chart(spark, data_dir),
+    )
+    asked = read_table(spark, data_dir, "title_requests")
+    rated = read_film_ratings(spark, data_dir, text.films)
+    return answer_every_request(asked, text, model, rated, chart)
+
+
 def explain_similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three shared terms that add most to each text recommendation."""
     model = read_catalog(spark, data_dir).text_model()

@@ -1,8 +1,21 @@
-"""The recommenders that need no latent factors, in DuckDB SQL."""
+"""The recommenders in DuckDB SQL. Those that need factors read them from a table ``model``."""
 
-from cartreel.queries.catalog_sql import WITH_RESOLVED, WITH_USABLE
-from cartreel.queries.ratings_sql import ESTIMATE, JOIN_BIASES, with_biases
-from cartreel.queries.text_sql import WITH_NEIGHBORS
+from cartreel.queries.baskets_sql import WITH_BASKETS
+from cartreel.queries.catalog_sql import (
+    WEIGHTED_RATING_CHART,
+    WITH_FILMS,
+    WITH_RESOLVED,
+    WITH_USABLE,
+)
+from cartreel.queries.ratings_sql import (
+    ESTIMATE,
+    JOIN_BIASES,
+    JOIN_MODEL,
+    MODEL_ESTIMATE,
+    MODEL_SCORE,
+    with_biases,
+)
+from cartreel.queries.text_sql import WITH_FAMILIES, WITH_NEIGHBORS
 
 WITH_POOLS = f"""{WITH_NEIGHBORS}, {WITH_RESOLVED},
 pools AS MATERIALIZED (
@@ -45,17 +58,39 @@ lists AS (
 )"""
 
 
+def _reranked(estimate: str, joins: str) -> str:
+    return f"""
+SELECT request_id,
+       CAST(row_number() OVER (
+           PARTITION BY request_id ORDER BY round(est, 9) DESC, text_rank) AS INT) AS rank,
+       user_id, catalog_id, title, vote_count, vote_average, year, est
+FROM (SELECT pools.*, {estimate} AS est FROM pools {joins}) QUALIFY rank <= 10
+"""
+
+
 SIMILAR_TITLES_JOB = f"WITH {WITH_POOLS} FROM answers"
 
 HYBRID_CANDIDATES = f"WITH {WITH_POOLS} SELECT * EXCLUDE (seed_id) FROM pools"
 
 HYBRID_BIAS_RECOMMENDATIONS = f"""
-WITH {WITH_POOLS}, {with_biases()}
+WITH {WITH_POOLS}, {with_biases()} {_reranked(ESTIMATE, JOIN_BIASES)}
+"""
+
+HYBRID_LISTS_FROM_MODEL = f"WITH {WITH_POOLS} {_reranked(MODEL_ESTIMATE, JOIN_MODEL)}"
+
+VARIED_SIMILAR_TITLES = f"""
+WITH RECURSIVE {WITH_POOLS}, {WITH_FAMILIES},
+varied AS (
+    SELECT n.catalog_id AS seed_id, rank AS text_rank, neighbor_id, score
+    FROM neighbors n JOIN families own USING (catalog_id)
+    JOIN families other ON other.catalog_id = neighbor_id WHERE other.family_id <> own.family_id
+    QUALIFY row_number() OVER (PARTITION BY n.catalog_id, other.family_id ORDER BY rank) = 1
+)
 SELECT request_id,
-       CAST(row_number() OVER (
-           PARTITION BY request_id ORDER BY round(est, 9) DESC, text_rank) AS INT) AS rank,
-       user_id, catalog_id, title, vote_count, vote_average, year, est
-FROM (SELECT pools.*, {ESTIMATE} AS est FROM pools {JOIN_BIASES}) QUALIFY rank <= 10
+       CAST(row_number() OVER (PARTITION BY request_id ORDER BY text_rank) AS INT) AS rank,
+       seed_id, f.catalog_id, f.title, score
+FROM resolved r JOIN varied ON seed_id = r.catalog_id JOIN linked f ON f.catalog_id = neighbor_id
+QUALIFY rank <= 10
 """
 
 EXPLAIN_SIMILAR_TITLES = f"""
@@ -123,3 +158,51 @@ borrowed AS (
 SELECT catalog_id, n_sources, CASE WHEN raw < 1 THEN 1 WHEN raw > 5 THEN 5 ELSE raw END AS est
 FROM borrowed
 """
+
+TOP_FILMS_FROM_MODEL = f"""
+WITH {WITH_FILMS}, {WITH_USABLE},
+unrated AS (
+    FROM (SELECT DISTINCT user_id FROM usable)
+    JOIN (FROM id_map SEMI JOIN usable USING (item_id)) ON is_primary
+    ANTI JOIN (FROM usable JOIN id_map USING (item_id)) USING (user_id, catalog_id)
+),
+scored AS (
+    SELECT user_id, catalog_id, {MODEL_SCORE} AS score, {MODEL_ESTIMATE} AS est
+    FROM unrated {JOIN_MODEL}
+)
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY round(score, 11) DESC, catalog_id) AS rank,
+       catalog_id, score, est
+FROM scored QUALIFY rank <= 10
+"""
+
+FALLBACK_LISTS_FROM_MODEL = f"""
+WITH hybrid AS MATERIALIZED ({HYBRID_LISTS_FROM_MODEL}),
+taste AS MATERIALIZED ({TOP_FILMS_FROM_MODEL}),
+chart AS MATERIALIZED ({WEIGHTED_RATING_CHART}), {WITH_FILMS}, {WITH_RESOLVED},
+untitled AS (SELECT request_id, user_id FROM resolved WHERE matches = 0),
+chosen AS (
+    SELECT request_id, rank, catalog_id, 'hybrid' AS source FROM hybrid
+    UNION ALL
+    SELECT request_id, rank, catalog_id, 'taste' FROM untitled JOIN taste USING (user_id)
+    UNION ALL
+    SELECT request_id, rank, catalog_id, 'chart'
+    FROM untitled ANTI JOIN taste USING (user_id) JOIN chart ON chart.rank <= 10
+)
+SELECT request_id, rank, catalog_id, title, source FROM chosen JOIN clean USING (catalog_id)
+"""
+
+BEST_SELLER_HIT_RATE = f"""
+WITH {WITH_BASKETS},
+bought AS (
+    SELECT member_id, unnest(items) AS item, purchase_date < '2024-10-01' AS early FROM formed
+),
+offered AS (
+    FROM (SELECT DISTINCT member_id FROM bought WHERE early)
+    JOIN (SELECT item, count(*) AS n FROM bought WHERE early GROUP BY item) ON true
+    ANTI JOIN (FROM bought WHERE early) USING (member_id, item)
+    QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY n DESC, item) <= 10
+)
+SELECT count(*) AS offers, count(early) / count(*) AS bought_later
+FROM offered LEFT JOIN (SELECT DISTINCT * FROM bought WHERE NOT early) USING (member_id, item)
+"""

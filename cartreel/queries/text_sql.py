@@ -85,16 +85,18 @@ SELECT catalog_id AS left_id, neighbor_id AS right_id, score
 FROM scores WHERE catalog_id < neighbor_id AND round(score, 9) >= 0.2
 """
 
-FILM_FAMILIES = f"""
-WITH RECURSIVE {_WITH_SCORES},
+WITH_FAMILIES = """
 edges AS MATERIALIZED (FROM scores WHERE round(score, 9) >= 0.2),
 reach AS (
     SELECT catalog_id, catalog_id AS reached FROM linked
     UNION
     SELECT reach.catalog_id, neighbor_id FROM reach JOIN edges ON edges.catalog_id = reached
-)
-SELECT catalog_id, min(reached) AS family_id, count(*) AS family_size FROM reach GROUP BY catalog_id
-"""
+),
+families AS (
+    SELECT catalog_id, min(reached) AS family_id, count(*) AS family_size FROM reach GROUP BY ALL
+)"""
+
+FILM_FAMILIES = f"WITH RECURSIVE {_WITH_SCORES}, {WITH_FAMILIES} FROM families"
 
 FILM_NEIGHBORS = f"WITH {WITH_NEIGHBORS} FROM neighbors"
 

@@ -1,16 +1,37 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
+from cartreel.queries.listing import all_queries
 from cartreel.session import BROADCAST_BYTES, TASK_ENTRIES, build_session
 from cartreel.sources.scratch import scratch_scope
+from tests.support import data_dir
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
 settings.load_profile("repeatable")
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.001", help="the folder that whole analyses read")
+    parser.addoption("--as-if-large", action="store_true", help="run them without broadcasts")
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "needs(*names): the analyses whose result a test reads")
+
+
+def without_broadcasts(spark: SparkSession, task_entries: int) -> SparkSession:
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(TASK_ENTRIES, str(task_entries))
+    return session
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -35,14 +56,35 @@ def spark():
 @pytest.fixture(scope="session")
 def cramped(spark) -> SparkSession:
     """A session in which nothing is broadcast and tasks are tiny, as if the data were huge."""
-    session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES, "-1")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(TASK_ENTRIES, "60")
-    return session
+    return without_broadcasts(spark, task_entries=60)
 
 
 @pytest.fixture(params=["spark", "cramped"])
 def any_spark(request) -> SparkSession:
     """Runs a test on the paths for small data and again on those for large data."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def tables(pytestconfig) -> str:
+    return data_dir(pytestconfig.getoption("tables"))
+
+
+@pytest.fixture(scope="session")
+def result(spark, tables, request):
+    """A function from the name of an analysis to its rows.
+
+    All that the selected tests need are started at once, since each leaves most cores idle.
+    """
+    session = without_broadcasts(spark, 5000) if request.config.getoption("as_if_large") else spark
+
+    def run(name):
+        with scratch_scope(session):
+            return all_queries()[name](session, tables).toArrow()
+
+    marks = (mark for test in request.session.items for mark in test.iter_markers("needs"))
+    with ThreadPoolExecutor(6) as pool:
+        names = dict.fromkeys(name for mark in marks for name in mark.args)
+        futures = {name: pool.submit(run, name) for name in names}
+        yield lambda name: futures[name].result()
+        pool.shutdown(cancel_futures=True)

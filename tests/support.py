@@ -4,10 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Hashable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
-from contextvars import copy_context
 from pathlib import Path
 
 import duckdb
@@ -43,20 +39,6 @@ def write_tables(folder: Path, **rows) -> str:
     return str(folder)
 
 
-@contextmanager
-def in_background(jobs: Mapping[Hashable, Callable]) -> Iterator[dict[Hashable, Future]]:
-    """Start many small Spark jobs a few at a time; each alone would leave most cores idle."""
-    with ThreadPoolExecutor(4) as pool:
-        yield {key: pool.submit(copy_context().run, job) for key, job in jobs.items()}
-        pool.shutdown(cancel_futures=True)
-
-
-def selected(request, fixture: str) -> list[dict]:
-    """The parameters of the tests in this run that use a fixture of the requesting module."""
-    tests = (test for test in request.session.items if test.module is request.module)
-    return [test.callspec.params for test in tests if fixture in test.fixturenames]
-
-
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return list(zip(*(column.to_pylist() for column in table.columns)))

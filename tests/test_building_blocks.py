@@ -34,9 +34,10 @@ def test_salted_lookup_equals_a_plain_join(cramped, how):
     assert_same_rows(lookup(facts, table, ["key"], how), facts.join(table, "key", how))
 
 
-@pytest.mark.parametrize("hot_key", ["7", "null"])
-def test_salted_lookup_spreads_a_hot_key(unmerged, hot_key):
-    facts = unmerged.range(200_000).selectExpr(f"if(id % 3 > 0, {hot_key}, id) as key", "id")
+@pytest.mark.parametrize(("hot_key", "payload"), [("7", "id"), ("null", "id"), ("7", "0")])
+def test_salted_lookup_spreads_a_hot_key_even_of_equal_rows(unmerged, hot_key, payload):
+    ids = unmerged.range(200_000, numPartitions=64)
+    facts = ids.selectExpr(f"if(id % 3 > 0, {hot_key}, id) as key", f"{payload} as payload")
     table = materialize(unmerged.range(1000).selectExpr("id as key", "id as value"))
     per_task = lookup(facts, table, ["key"], "left").groupBy(F.spark_partition_id()).count()
     assert max(count for _, count in tuples(per_task)) < 200_000 / 3

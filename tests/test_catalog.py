@@ -8,8 +8,10 @@ import pytest
 
 from cartreel.operators import catalog, votes
 from cartreel.operators.rating_model import usable_ratings
+from cartreel.operators.titles import suggest_titles
 from cartreel.plans.catalog_edits import CatalogStore
 from cartreel.plans.ingest import store_clean_catalog
+from cartreel.sources.scratch import materialize
 from tests.films import LINKS, METADATA
 from tests.support import assert_same_rows, frame, tuples
 
@@ -55,6 +57,14 @@ def test_titles_match_exactly_and_resolve_to_the_first_film(spark, metadata, lin
     assert_same_rows(resolved.select("request_id", "matches", "catalog_id"), expected)
 
 
+def test_near_misses_get_the_closest_title(spark, metadata, links):
+    typed = ["One", " t WIN\xa0", "Fiv", "Twoo", "Fvie", "Tin", "Nothing", "", "x", None]
+    requests = frame(spark, [(i, 9, title) for i, title in enumerate(typed)], "title_requests")
+    found = suggest_titles(requests, materialize(catalog.linked_films(metadata, links)))
+    expected = [(1, 3, 0), (2, 5, 1), (3, 2, 1), (4, 5, 2), (5, 3, 1)]
+    assert_same_rows(found.select("request_id", "catalog_id", "dropped"), expected)
+
+
 def test_link_audit_names_each_way_to_fail(spark, metadata, links):
     rated = [(1, 101, 4.0), (1, 101, 2.0), (2, 106, 3.0), (2, 107, 3.0), (2, 999, 3.0)]
     ratings = frame(spark, [*rated, (None, 102, 3.0), (1, 103, float("nan"))], "ratings")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cartreel.kernels import counting, products
+from cartreel.kernels import counting, layout, products
 from cartreel.kernels.forests import merge_roots
 from cartreel.kernels.selection import best_cells
 
@@ -19,12 +19,10 @@ value_sets = st.sets(st.integers(0, 7)).map(sorted)
 INT_LISTS = pa.list_(pa.int64())
 
 
-def sparse_table(matrix: np.ndarray, prefix: str = "") -> dict:
-    terms = [[f"t{i}" for i in np.flatnonzero(row)] for row in matrix]
-    return {
-        f"{prefix}terms": pa.array(terms, pa.list_(pa.string())),
-        f"{prefix}weights": pa.array([row[row != 0] for row in matrix], pa.list_(pa.float64())),
-    }
+def sparse_table(matrix: np.ndarray) -> pa.Table:
+    terms = pa.array([list(map(str, np.flatnonzero(row))) for row in matrix], pa.list_(pa.string()))
+    weights = pa.array([row[row != 0] for row in matrix], pa.list_(pa.float64()))
+    return pa.table({"terms": terms, "weights": weights})
 
 
 def sparse_matrix(random: np.random.Generator, height: int) -> np.ndarray:
@@ -35,7 +33,7 @@ def sparse_matrix(random: np.random.Generator, height: int) -> np.ndarray:
 @given(st.lists(st.tuples(value_sets, value_sets), min_size=1), st.integers(1, 5), budgets)
 def test_count_together(rows, floor, budget):
     table = pa.table([pa.array(side, INT_LISTS) for side in zip(*rows)], names=["left", "right"])
-    with patch.object(counting, "_STRIP_BUDGET", budget):
+    with patch.object(layout, "STRIP_BUDGET", budget):
         cells = [row for batch in counting.count_together(table, floor) for row in batch.to_pylist()]
     counts = Counter(pair for left, right in rows for pair in product(left, right))
     expected = [(*pair, n) for pair, n in counts.items() if n >= floor]
@@ -45,7 +43,7 @@ def test_count_together(rows, floor, budget):
 @given(st.lists(st.tuples(value_sets, st.integers(1, 3)), min_size=1), st.integers(1, 6), budgets)
 def test_frequent_subsets(rows, floor, budget):
     lists, weights = zip(*rows)
-    with patch.object(counting, "_STRIP_BUDGET", budget):
+    with patch.object(layout, "STRIP_BUDGET", budget):
         mined = counting.frequent_subsets(
             pa.chunked_array([list(lists)], INT_LISTS), np.array(weights), floor
         )
@@ -61,18 +59,38 @@ def test_frequent_subsets(rows, floor, budget):
 def test_sparse_scores(seed, height, width, budget):
     random = np.random.default_rng(seed)
     queries, targets = sparse_matrix(random, height), sparse_matrix(random, width)
-    with patch.object(products, "_STRIP_BUDGET", budget):
-        tables = pa.table(sparse_table(queries)), pa.table(sparse_table(targets))
+    with patch.object(layout, "STRIP_BUDGET", budget):
+        tables = sparse_table(queries), sparse_table(targets)
         scores = np.vstack([strip for _, strip in products.sparse_scores(*tables)])
     np.testing.assert_allclose(scores, queries @ targets.T)
 
 
-@given(seeds, st.integers(1, 20))
-def test_paired_scores(seed, height):
+@given(seeds, st.integers(1, 20), budgets)
+def test_paired_scores(seed, height, budget):
     random = np.random.default_rng(seed)
     left, right = sparse_matrix(random, height), sparse_matrix(random, height)
-    pairs = pa.table(sparse_table(left) | sparse_table(right, "other_"))
-    np.testing.assert_allclose(products.paired_scores(pairs), (left * right).sum(axis=1))
+    rows, columns = random.integers(0, height, (2, 30))
+    with patch.object(layout, "STRIP_BUDGET", budget):
+        scores = products.paired_scores(sparse_table(left), rows, sparse_table(right), columns)
+    np.testing.assert_allclose(scores, (left @ right.T)[rows, columns])
+
+
+@given(seeds, st.integers(1, 80), st.floats(0.01, 1), budgets, st.sampled_from([0, 0.3, 99]))
+def test_the_prefix_filter_misses_no_pair(seed, width, floor, budget, crowded_share):
+    vectors = sparse_matrix(np.random.default_rng(seed), width + 20)
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
+    queries, targets = vectors[:25], vectors[20:]
+    with (
+        patch.object(layout, "STRIP_BUDGET", budget),
+        patch.object(products, "_CROWDED_SHARE", crowded_share),
+    ):
+        found = list(products.scores_near(sparse_table(queries), sparse_table(targets), floor))
+    rows, columns, scores = map(np.concatenate, zip(*found))
+    exact = queries @ targets.T
+    np.testing.assert_allclose(scores, exact[rows, columns])
+    reaching = scores >= floor - 1e-9
+    expected = zip(*np.nonzero(exact >= floor - 1e-9))
+    assert sorted(zip(rows[reaching], columns[reaching])) == list(expected)
 
 
 @given(seeds, st.integers(1, 90), st.integers(1, 6), st.sampled_from([-9.0, 0.25]))

@@ -1,33 +1,21 @@
 """Every analysis that SQL can state gives the same rows as its SQL does in DuckDB."""
 
-from functools import partial
 from importlib import import_module
 
 import pytest
 
 from cartreel.queries.listing import all_queries
-from tests.support import assert_same_rows, data_dir, in_background, selected, sql_connection
+from tests.support import assert_same_rows, sql_connection
 
-QUERIES = all_queries()
 SQL = {
     name: sql
-    for name, query in QUERIES.items()
+    for name, query in all_queries().items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
 
-@pytest.fixture(scope="module")
-def results(spark, request):
-    def run(name):
-        return QUERIES[name](spark, data_dir("sf0.001")).toArrow()
-
-    names = [params["name"] for params in selected(request, "results")]
-    with in_background({name: partial(run, name) for name in names}) as futures:
-        yield futures
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(results, name):
-    expected = sql_connection(data_dir("sf0.001")).sql(SQL[name]).to_arrow_table()
+@pytest.mark.parametrize("name", [pytest.param(n, marks=pytest.mark.needs(n)) for n in SQL])
+def test_query_matches_its_sql(result, tables, name):
+    expected = sql_connection(tables).sql(SQL[name]).to_arrow_table()
     assert len(expected) > 0
-    assert_same_rows(results[name].result(), expected)
+    assert_same_rows(result(name), expected)
