@@ -25,6 +25,7 @@ _MOST_CELLS_PER_BLOCK = 20_000_000
 # Slots are numbered within this many hash buckets. ALS places a slot by its remainder, so a prime
 # spreads the slots of one id over its blocks.
 _BUCKETS = 4099
+_SLOTS = ("first_slot", "ways")
 
 
 def factorize(
@@ -46,7 +47,7 @@ def factorize(
     size = cells.count()
     if size == 0:
         unlearned = zeros(als.getRank())
-        return [s.drop("first_slot", "ways").withColumn("factors", unlearned) for s in (users, items)]
+        return [side.drop(*_SLOTS).withColumn("factors", unlearned) for side in (users, items)]
     model = als.copy().setNumBlocks(_block_count(size)).fit(cells)
     return concurrently(
         spark,
@@ -72,8 +73,8 @@ def _with_slots(side: DataFrame) -> DataFrame:
 
 
 def _with_factors(side: DataFrame, learned: DataFrame, als: ALS) -> DataFrame:
-    """Average the factors of each id's slots. With implicit feedback they are shares, and add up."""
-    columns = side.drop("first_slot", "ways").columns
+    """Average the factors of each id's slots. Those of implicit feedback are shares, and add up."""
+    columns = side.drop(*_SLOTS).columns
     total = (
         f"aggregate(parts, array_repeat(0D, {als.getRank()}), "
         "(so_far, part) -> zip_with(so_far, part, (a, b) -> a + b))"

@@ -135,7 +135,10 @@ def pair_statistics(coded: CodedBaskets, thresholds: Thresholds = Thresholds())
     products = materialize(number_rows(coded.name(frequent, "item"), ["item"], "place"))
     grid = lookup(
         products.where("place > 1").selectExpr(
-            "code as right", "item as item_b", "own as b", "explode(sequence(1, place - 1)) as place"
+            "code as right",
+            "item as item_b",
+            "own as b",
+            "explode(sequence(1, place - 1)) as place",
         ),
         products.selectExpr("place", "code as left", "item as item_a", "own as a"),
         ["place"],

@@ -68,7 +68,7 @@ def recommend_similar(
 def recommend_varied(
     requests: DataFrame, model: TextModel, pool_size: int = 30, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Like ``recommend_similar``, but without the seed's own family and with one film per family."""
+    """Like ``recommend_similar``, but with one film per family and none of the seed's own."""
     seeded = seed_requests(requests, model)
     pools, families = concurrently(
         requests.sparkSession,
@@ -90,7 +90,8 @@ def rerank(pools: DataFrame, ratings: RatingModel, k: int = LIST_LENGTH) -> Data
     Similarity only picks the pool and breaks ties. Films the user has rated stay in.
     """
     ranked = top_k(ratings.predict(pools), ["request_id"], [best_first("est"), "text_rank"], k)
-    return ranked.select("request_id", "rank", "user_id", "text_rank", "catalog_id", *DETAILS, "est")
+    shown = ["text_rank", "catalog_id", *DETAILS, "est"]
+    return ranked.select("request_id", "rank", "user_id", *shown)
 
 
 def recommend_hybrid(

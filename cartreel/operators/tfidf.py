@@ -134,7 +134,8 @@ class TextModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextModel:
-        return cls(*(spark.read.parquet(f"{folder}/{t}") for t in ("films", "vocabulary", "vectors")))
+        tables = ("films", "vocabulary", "vectors")
+        return cls(*(spark.read.parquet(f"{folder}/{table}") for table in tables))
 
     def weights(self) -> DataFrame:
         """The vectors in long form: one row per film and term."""

@@ -99,4 +99,5 @@ def wide_to_baskets(wide: DataFrame, columns: DataFrame) -> DataFrame:
     """The names of each row's positive cells as ``items``. Rows of zeros are dropped."""
     products = F.expr(f"array({sql_strings(_in_order(columns, 'item'))})").cast("array<string>")
     filled = sparse_rows(wide, columns).where(F.size("positions") > 0)
-    return filled.select(*BASKET_KEY, F.transform("positions", lambda i: products[i]).alias("items"))
+    items = F.transform("positions", lambda position: products[position])
+    return filled.select(*BASKET_KEY, items.alias("items"))

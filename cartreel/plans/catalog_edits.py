@@ -36,7 +36,8 @@ class CatalogStore:
     """The texts of the catalog, in hash buckets of which a batch rewrites only those it edits."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16) -> None:
-        self.table = MergeTable(spark, path, EDIT_SCHEMA, by_hash(buckets, "catalog_id"), winning_edits)
+        bucket = by_hash(buckets, "catalog_id")
+        self.table = MergeTable(spark, path, EDIT_SCHEMA, bucket, winning_edits)
 
     def start_from(self, metadata: DataFrame) -> bool:
         """Store the clean films as edits that lose to any real one."""

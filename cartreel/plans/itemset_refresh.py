@@ -3,7 +3,7 @@
 Exact counts are stored for the frequent sets and for those somewhat below the threshold (Hong,
 Wang and Tao, 2001), with a ``ceiling`` on the count of every other set. A load moves the stored
 counts by its effect on the baskets that it touches, and raises the ceiling. The history is counted
-only for unwatched sets that rise quickly, and mined again only when the ceiling nears the threshold.
+only for unwatched sets that rise quickly, and mined again only once the ceiling is too high.
 """
 
 from __future__ import annotations

@@ -48,7 +48,8 @@ winners AS (
 edited AS (
     SELECT catalog_id, title, overview, tagline, edit_id FROM winners WHERE NOT removed
     UNION ALL
-    SELECT catalog_id, title, overview, tagline, NULL FROM clean ANTI JOIN winners USING (catalog_id)
+    SELECT catalog_id, title, overview, tagline, NULL
+    FROM clean ANTI JOIN winners USING (catalog_id)
 )"""
 
 _STATISTICS = """
@@ -77,7 +78,8 @@ def _spellings(table: str) -> str:
     return rf"""(
     SELECT *, plain[:place - 1] || plain[place + 1:] AS spelling, place <= len(plain) AS shortened
     FROM (SELECT *, unnest(range(1, len(plain) + 2)) AS place
-          FROM (SELECT *, regexp_replace(lower(title), '[\s\pZ]+', '', 'g') AS plain FROM {table})))"""
+          FROM (SELECT *, regexp_replace(lower(title), '[\s\pZ]+', '', 'g') AS plain
+                FROM {table})))"""
 
 
 SUGGEST_TITLES = f"""

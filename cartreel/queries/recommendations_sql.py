@@ -136,7 +136,8 @@ per_user AS (
           FROM relevant LEFT JOIN lists USING (user_id, catalog_id))
     GROUP BY user_id, k
 )
-SELECT CAST(k AS INT) AS k, count(user_id) AS users, CAST(coalesce(sum(found), 0) AS BIGINT) AS hits,
+SELECT CAST(k AS INT) AS k, count(user_id) AS users,
+       CAST(coalesce(sum(found), 0) AS BIGINT) AS hits,
        avg(found / k) AS "precision", avg(found / wanted) AS recall,
        avg(gain / list_sum([1 / log2(r + 1) FOR r IN range(1, least(k, wanted) + 1)])) AS ndcg
 FROM range(1, 11) AS depths(k) LEFT JOIN per_user USING (k) GROUP BY k

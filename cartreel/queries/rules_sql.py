@@ -5,13 +5,15 @@ from cartreel.queries.catalog_sql import WITH_FILMS, WITH_USABLE
 
 
 def _mining(scoped: str) -> str:
-    """Clauses that mine ``scope, basket, items`` into ``itemsets`` and ``rules``, scope by scope."""
+    """Clauses that mine ``scope, basket, items`` into each scope's ``itemsets`` and ``rules``."""
     return f"""
 WITH RECURSIVE {WITH_BASKETS},
 scoped AS MATERIALIZED ({scoped}),
 totals AS (SELECT scope, count(*) AS total FROM scoped GROUP BY scope),
 named AS (SELECT scope, basket, unnest(items) AS item FROM scoped),
-codes AS MATERIALIZED (SELECT item, row_number() OVER (ORDER BY item) AS code FROM named GROUP BY item),
+codes AS MATERIALIZED (
+    SELECT item, row_number() OVER (ORDER BY item) AS code FROM named GROUP BY item
+),
 members AS MATERIALIZED (SELECT scope, basket, code FROM named JOIN codes USING (item)),
 occurrences AS (
     SELECT scope, total, basket, CAST([] AS BIGINT[]) AS chosen, CAST(0 AS BIGINT) AS newest
@@ -114,7 +116,8 @@ candidates AS (
     FROM fired WHERE NOT list_contains(items, item) GROUP BY member_id, item
 )
 SELECT member_id,
-       CAST(row_number() OVER (PARTITION BY member_id ORDER BY confidence DESC, item) AS INT) AS rank,
+       CAST(row_number() OVER (
+           PARTITION BY member_id ORDER BY confidence DESC, item) AS INT) AS rank,
        item, confidence, n_rules
 FROM candidates QUALIFY rank <= 10
 """

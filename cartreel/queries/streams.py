@@ -68,7 +68,7 @@ def stream_hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFra
     text, ratings = concurrently(
         spark,
         lambda: read_catalog(spark, data_dir).text_model(f"{folder}/text_model"),
-        lambda: model_upkeep.train(spark, table_path(data_dir, "ratings"), f"{folder}/rating_model"),
+        lambda: model_upkeep.train(spark, table_path(data_dir, "ratings"), f"{folder}/model"),
     )
     job = HybridRecommendations(spark, folder, text, ratings)
     return job.replay(_halves(spark, data_dir, "title_requests"))

@@ -4,7 +4,7 @@ from cartreel.queries.catalog_sql import WITH_EDITED, WITH_FILMS
 
 
 def _counts(films: str) -> str:
-    """The term counts of a table of descriptions. DuckDB's ``lower`` needs help with two letters."""
+    """The term counts of a table of descriptions. DuckDB lower-cases two letters differently."""
     folded = r"""lower(regexp_replace(replace(description, 'İ', 'i' || chr(775)),
                                       '([\p{Lu}\p{Ll}])Σ([^\p{Lu}\p{Ll}]|$)', '\1ς\2', 'g'))"""
     return rf"""
@@ -25,7 +25,8 @@ def _vectors(counts: str, films: str) -> str:
     return f"""
     SELECT catalog_id, term, doc_freq,
            raw / sqrt(sum(raw * raw) OVER (PARTITION BY catalog_id)) AS weight
-    FROM (SELECT *, occurrences * (ln((SELECT 1 + count(*) FROM {films}) / (1 + doc_freq)) + 1) AS raw
+    FROM (SELECT *, ln((SELECT 1 + count(*) FROM {films}) / (1 + doc_freq)) + 1 AS idf,
+                 occurrences * idf AS raw
           FROM {counts} JOIN vocabulary USING (term))"""
 
 

@@ -75,7 +75,8 @@ class PairRules(StreamJob):
 
     def result(self) -> DataFrame:
         metrics = ", ".join(f"{name} double" for name in METRICS)
-        return self._latest("rules", f"antecedent string, consequent string, baskets long, {metrics}")
+        schema = f"antecedent string, consequent string, baskets bigint, {metrics}"
+        return self._latest("rules", schema)
 
     def _latest(self, name: str, schema: str) -> DataFrame:
         paths = [f"{folder}/{name}" for folder in self.states.folders()[-1:]]

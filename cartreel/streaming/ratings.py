@@ -63,7 +63,8 @@ class DailyErrors(StreamJob):
         self.model = model
         self.since = since
         schema = ", ".join(["rating_date date", *map(" ".join, _SUMS.items())])
-        self.sums = MergeTable(spark, f"{folder}/sums", schema, by_month("rating_date"), _daily_sums)
+        month = by_month("rating_date")
+        self.sums = MergeTable(spark, f"{folder}/sums", schema, month, _daily_sums)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         since = F.lit(self.since).cast("timestamp_ntz")

@@ -23,12 +23,12 @@ STOP_WORDS = ["the", "and"]
 
 
 def odd_descriptions(count: int = 60) -> dict[int, str]:
-    """Descriptions by id, in catalog order. A third are copies, and one word is nearly everywhere."""
+    """Descriptions by id, in catalog order. A third are copies; one word is nearly everywhere."""
     generator = random.Random(0)
     words = [f"w{i}" for i in range(150)]
     texts = [" ".join(["story", *generator.choices(words, k=6)]) for _ in range(count)]
     texts[1::3] = ["Plot not on file. Story"] * len(texts[1::3])
-    texts[3], texts[6], texts[9], texts[12] = "", "The and the", "unique words only", texts[0].upper()
+    texts[3:13:3] = "", "The and the", "unique words only", texts[0].upper()
     texts[15] = texts[0] + " sequel " + texts[2]
     return dict(zip(generator.sample(range(-(2**40), 2**40), count), texts))
 

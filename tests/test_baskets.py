@@ -200,7 +200,8 @@ def test_co_liked_rules_with_a_hot_user_and_a_hot_film(any_spark):
 
 def test_sampled_itemsets_stay_within_their_error(spark):
     folder, thresholds = data_dir("sf0.01"), Thresholds(min_support=0.006)
-    true = {tuple(row[0]): row[2] for row in sql_connection(folder).sql(FREQUENT_ITEMSETS).fetchall()}
+    exact = sql_connection(folder).sql(FREQUENT_ITEMSETS).fetchall()
+    true = {tuple(itemset): baskets for itemset, _, baskets, _ in exact}
     purchases = read_table(spark, folder, "purchases")
     needed = thresholds.needed(form_baskets(purchases).count())
     found = {tuple(s): n for s, n in tuples(estimate_itemsets(purchases, thresholds))}
@@ -223,7 +224,8 @@ def test_buyer_estimates_stay_within_their_error(spark):
 def test_a_late_row_extends_its_basket_and_a_replay_changes_nothing(spark, tmp_path):
     march, may = datetime(2024, 3, 5), datetime(2024, 5, 5)
     first = frame(spark, [(1, DAY_TEXT, "tea", march)] * 2, "purchases")
-    second = frame(spark, [(1, "03-04-2024", "jam", may), (2, "2024-05-04", "tea", may)], "purchases")
+    late, new = (1, "03-04-2024", "jam", may), (2, "2024-05-04", "tea", may)
+    second = frame(spark, [late, new], "purchases")
     loads = [("march", first), ("may", second), ("may", second), ("march", first)]
     merged = [BasketStore(spark, str(tmp_path)).merge_load(*load) for load in loads]
     assert merged == [True, True, False, False]

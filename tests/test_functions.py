@@ -43,8 +43,8 @@ def test_dates_are_read_by_the_first_format_that_fits(spark):
         "25-04-2024": date(2024, 4, 25),
         "29-02-2024": date(2024, 2, 29),
     }
-    junk = [None, "", "2023-02-29", "31-04-2024", "2024-3-4", " 2024-03-04", "2024-03-04\n", "45231"]
-    check(spark, parse_date, valid | dict.fromkeys([*junk, "00-00-0000", "0000-01-01"]))
+    junk = [None, "", "2023-02-29", "31-04-2024", "2024-3-4", " 2024-03-04", "2024-03-04\n"]
+    check(spark, parse_date, valid | dict.fromkeys([*junk, "45231", "00-00-0000", "0000-01-01"]))
 
 
 def test_other_date_formats_can_be_given(spark):
@@ -59,9 +59,9 @@ def test_release_year(spark):
 
 
 def test_genre_names(spark):
-    farce = "{'id': 1, 'name': 'Farce'}"
+    farce, kids = "{'id': 1, 'name': 'Farce'}", "{'id': 2, 'name': \"Kids' Hour\"}"
     valid = {
-        f"[{farce}, {{'id': 2, 'name': \"Kids' Hour\"}}, {farce}]": ["Farce", "Kids' Hour", "Farce"],
+        f"[{farce}, {kids}, {farce}]": ["Farce", "Kids' Hour", "Farce"],
         '[{"name": " None, {x} ", "id": 3}]': [" None, {x} "],
         r"[{'id': 1, 'name': 'a\'b\xa0c\\xd'}]": ["a'b\xa0c\\xd"],
         "[" + ", ".join([farce] * 3000) + "]": ["Farce"] * 3000,

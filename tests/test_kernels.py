@@ -34,7 +34,8 @@ def sparse_matrix(random: np.random.Generator, height: int) -> np.ndarray:
 def test_count_together(rows, floor, budget):
     table = pa.table([pa.array(side, INT_LISTS) for side in zip(*rows)], names=["left", "right"])
     with patch.object(layout, "STRIP_BUDGET", budget):
-        cells = [row for batch in counting.count_together(table, floor) for row in batch.to_pylist()]
+        batches = list(counting.count_together(table, floor))
+    cells = [cell for batch in batches for cell in batch.to_pylist()]
     counts = Counter(pair for left, right in rows for pair in product(left, right))
     expected = [(*pair, n) for pair, n in counts.items() if n >= floor]
     assert sorted(tuple(cell.values()) for cell in cells) == sorted(expected)

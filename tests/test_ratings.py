@@ -88,7 +88,8 @@ def test_errors_of_a_constant_estimate(spark):
 
 def test_folds_are_even_and_keep_a_pair_together(planted):
     again = planted.withColumn("rating", F.lit(1.0)).where("user_id > 9").repartition(5)
-    folds = set(tuples(evaluation.assign_folds(planted.union(again)).select("user_id", "item_id", "fold")))
+    assigned = evaluation.assign_folds(planted.union(again))
+    folds = set(tuples(assigned.select("user_id", "item_id", "fold")))
     assert len(folds) == len(PLANTED)
     sizes = Counter(fold for *_, fold in folds)
     assert sorted(sizes) == [0, 1, 2, 3, 4]
@@ -144,7 +145,8 @@ def test_folding_in_adds_users_and_moves_nothing_else(spark, planted, earlier_mo
 
 def test_continued_training_moves_only_the_ids_with_new_ratings(spark, earlier_model):
     user, item = PLANTED[0][:2]
-    updated = continue_training(earlier_model, frame(spark, [(user, item, 5.0), (user, 3, 1.0)], "ratings"))
+    arrived = frame(spark, [(user, item, 5.0), (user, 3, 1.0)], "ratings")
+    updated = continue_training(earlier_model, arrived)
     moved = updated.rows().subtract(earlier_model.rows()).select("kind", "id")
     assert_same_rows(moved, [("user", user), ("item", item), ("item", 3)])
 
@@ -159,7 +161,8 @@ def test_monthly_updates_help_and_keep_lists_steady(spark, tmp_path):
 
 
 def test_ranking_quality_counts_users_with_empty_lists(spark):
-    lists = frame(spark, [(1, 1, 7), (1, 2, 8), (3, 1, 7), (3, 2, 6)], "user_id int, rank int, catalog_id int")
+    listed = [(1, 1, 7), (1, 2, 8), (3, 1, 7), (3, 2, 6)]
+    lists = frame(spark, listed, "user_id int, rank int, catalog_id int")
     relevant = frame(spark, [(1, 8), (1, 9), (2, 7)], "user_id int, catalog_id int")
     gain = 1 / math.log2(3)
     expected = [(1, 2, 0, 0.0, 0.0, 0.0), (2, 2, 1, 0.25, 0.25, gain / (1 + gain) / 2)]

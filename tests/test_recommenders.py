@@ -63,7 +63,8 @@ def test_hybrid_job_orders_one_pool_by_each_users_estimates(spark, tmp_path):
         estimates = {}
         for film in pool:
             (user_bias, p), (item_bias, q) = learned["user", user], learned["item", item_of[film]]
-            estimates[film] = float(np.clip(model.mean + user_bias + item_bias + np.dot(p, q), 1, 5))
+            score = model.mean + user_bias + item_bias + np.dot(p, q)
+            estimates[film] = float(np.clip(score, 1, 5))
         best = sorted(pool, key=lambda film: -round(estimates[film], 9))[:10]
         expected += [(request, rank, film, estimates[film]) for rank, film in enumerate(best, 1)]
     found = spark.read.parquet(f"{tmp_path}/hybrid_recommendations")

@@ -17,7 +17,7 @@ from cartreel.sources.results import FILE_FORMATS, read_results, write_results
 from cartreel.sources.scratch import materialize, scratch_scope, shared_root
 from cartreel.sources.tables import table_path
 from cartreel.sources.versions import AppendTable, MergeTable, Versions
-from tests.support import assert_same_rows, data_dir, frame, tuples, write_tables
+from tests.support import assert_same_rows, data_dir, frame, write_tables
 
 
 def deliveries(tmp_path, feed, *bodies):

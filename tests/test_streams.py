@@ -1,6 +1,8 @@
 """Streaming jobs with late rows, repeats and crashes between writing and checkpointing."""
 
+import math
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -39,7 +41,8 @@ def replay_with_a_crash(spark, new_job, first, second):
 def test_late_rows_can_change_an_old_weeks_leaders(spark, tmp_path):
     first = [(1, "2024-01-01", item) for item in "aaabbc"] + [(None, "2024-12-30", "z")]
     second = [(1, "01-07-2024", "c")] * 2 + [(1, "junk", "b"), (1, "2024-01-02", None)]
-    found = replay_with_a_crash(spark, lambda: WeeklyTopProducts(spark, str(tmp_path), 2), first, second)
+    new_job = partial(WeeklyTopProducts, spark, str(tmp_path), k=2)
+    found = replay_with_a_crash(spark, new_job, first, second)
     week = date(2024, 1, 1)
     assert_same_rows(found, [(week, 1, "a", 3), (week, 2, "c", 3), (date(2024, 12, 30), 1, "z", 1)])
 
@@ -48,14 +51,15 @@ def test_pieces_of_a_basket_count_once(spark, tmp_path):
     first = [(1, "2024-03-04", "jam"), (2, "2024-03-04", "jam"), (2, "2024-03-04", "tea")]
     second = [*first, (1, "03-04-2024", "tea"), (3, "2024-05-04", "tea"), (4, "2024-05-04", "salt")]
     thresholds = Thresholds(min_count=2, min_lift=1.2)
-    found = replay_with_a_crash(spark, lambda: PairRules(spark, str(tmp_path), thresholds), first, second)
+    new_job = partial(PairRules, spark, str(tmp_path), thresholds)
+    found = replay_with_a_crash(spark, new_job, first, second)
     expected = [("jam", "tea", 2, 0.5, 1.0, 4 / 3), ("tea", "jam", 2, 0.5, 2 / 3, 4 / 3)]
     assert_same_rows(found, expected)
 
 
 def test_an_older_rating_never_replaces_a_newer_one(spark, tmp_path):
     first = [(1, 1, 2.0, LATE), (1, 2, 5.0, None), (1, 3, 3.0, EARLY), (None, 1, 3.0, LATE)]
-    second = [(1, 1, 5.0, EARLY), (1, 2, 1.0, EARLY), (1, 3, 4.0, EARLY), (1, 3, float("nan"), LATE)]
+    second = [(1, 1, 5.0, EARLY), (1, 2, 1.0, EARLY), (1, 3, 4.0, EARLY), (1, 3, math.nan, LATE)]
     found = replay_with_a_crash(spark, lambda: LatestRatings(spark, str(tmp_path)), first, second)
     assert_same_rows(found, [(1, 1, 2.0, LATE), (1, 2, 1.0, EARLY), (1, 3, 4.0, EARLY)])
 

@@ -61,7 +61,7 @@ def test_weights_and_lists_of_a_small_catalog(small_catalog):
 def test_a_long_stop_list_gives_the_same_terms(spark, monkeypatch):
     monkeypatch.setattr(tfidf, "MAX_INLINE_STOP_WORDS", 1)
     texts = {1: "Red and the fox, a red fox", 2: "the", 3: "word " * 5000 + "end"}
-    expected = [(film, *count) for film, text in texts.items() for count in term_counts(text).items()]
+    expected = [(film, *count) for film in texts for count in term_counts(texts[film]).items()]
     assert_same_rows(analyzer(spark).term_counts(films_of(spark, texts)).drop("row_no"), expected)
 
 
@@ -116,7 +116,8 @@ def assert_nearly_best(found, scores, k):
     best = {film: sorted(others.values())[-k:] for film, others in scores.items() if others}
     assert sum(row[3] for row in found) >= 0.95 * sum(map(sum, best.values()))
     first = {film: score for film, rank, _, score in found if rank == 1}
-    assert all(first[film] == pytest.approx(top[-1]) for film, top in best.items() if top[-1] >= 0.2)
+    for film, top in best.items():
+        assert top[-1] < 0.2 or first[film] == pytest.approx(top[-1])
 
 
 def test_approximate_neighbors_among_copies(model):
@@ -135,7 +136,7 @@ def test_edited_index_equals_a_fresh_fit(spark, small_catalog, tmp_path):
     def edit(number, film, overview, day, removed=False):
         return number, film, "Title", overview, None, removed, datetime(2025, 1, day)
 
-    first = [edit(1, "1", "x", 9, True), edit(2, "99", "blue fox", 9), edit(3, "500", "unlinked", 9)]
+    first = [edit(1, "1", "x", 9, True), edit(2, "99", "blue fox", 9), edit(3, "50", "unlinked", 9)]
     second = [edit(4, "1", "too late", 1), edit(5, "3", "blue whale", 9)]
     index = TextIndex(spark, str(tmp_path))
     index.build(small_catalog)
