@@ -1,4 +1,4 @@
-"""The film catalog, its crosswalk to ratings, and the lookup of titles.
+"""The film catalog and its crosswalk to the ratings.
 
 Films have two id spaces: ``catalog_id`` in the metadata and ``item_id`` in the ratings. Links
 translate between them. ``row_no``, the position in the source file, breaks every tie.
@@ -97,17 +97,6 @@ def film_ratings(usable: DataFrame, ids: DataFrame) -> DataFrame:
     return lookup(usable, materialize(ids.select("item_id", "catalog_id")), ["item_id"])
 
 
-def resolve_titles(requests: DataFrame, films: DataFrame) -> DataFrame:
-    """Each request once, with the number of films of exactly its title and the first of them."""
-    titles = materialize(
-        films.where(F.col("title").isNotNull())
-        .groupBy("title")
-        .agg(F.count("*").alias("matches"), F.min_by("catalog_id", "row_no").alias("catalog_id"))
-    )
-    distinct = requests.select("request_id", "user_id", "title").distinct()
-    return lookup(distinct, titles, ["title"], "left").fillna({"matches": 0})
-
-
 def audit_links(usable: DataFrame, links: DataFrame, metadata: DataFrame) -> DataFrame:
     """For every rated item, its ratings and raters and whether it leads to a film."""
     items = usable.groupBy("item_id").agg(

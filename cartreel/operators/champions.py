@@ -19,14 +19,9 @@ from cartreel.kernels.layout import list_entries, list_lengths
 from cartreel.kernels.products import paired_scores
 from cartreel.kernels.selection import highest_per_row
 from cartreel.operators.joins import lookup
+from cartreel.operators.neighbors import collect_neighbors, without_self
 from cartreel.operators.ranking import first_per_group
-from cartreel.operators.similarity import (
-    collect_neighbors,
-    first_copies,
-    shared_terms,
-    without_self,
-)
-from cartreel.operators.tfidf import TextModel
+from cartreel.operators.tfidf import TextModel, first_copies, shared_terms
 from cartreel.operators.tiles import count_entries, per_tile
 from cartreel.session import cores, task_entries
 from cartreel.sources.scratch import materialize

@@ -5,18 +5,20 @@ Each requested film is searched once, however many requests name it.
 
 from __future__ import annotations
 
-from typing import Literal
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartreel.functions.numbers import best_first
-from cartreel.operators.catalog import DETAILS, resolve_titles
+from cartreel.operators.catalog import DETAILS
 from cartreel.operators.joins import lookup
+from cartreel.operators.neighbors import Exclude, NeighborIndex, neighbor_rows
 from cartreel.operators.ranking import first_per_group, top_k
 from cartreel.operators.rating_model import RatingModel
-from cartreel.operators.similarity import film_families, neighbor_lists, neighbor_rows
+from cartreel.operators.similarity import film_families
 from cartreel.operators.tfidf import TextModel
+from cartreel.operators.titles import resolve_titles, title_index
 from cartreel.session import concurrently
 from cartreel.sources.scratch import materialize
 
@@ -24,43 +26,52 @@ POOL_SIZE = 25
 LIST_LENGTH = 10
 
 
-def seed_requests(requests: DataFrame, model: TextModel) -> DataFrame:
-    """Each request once, stored, with the film it names as ``seed_id``; null if there is none."""
-    resolved = resolve_titles(requests, model.films)
-    return materialize(resolved.selectExpr("request_id", "user_id", "catalog_id as seed_id"))
+@dataclass(frozen=True)
+class TitleSearch:
+    """A text model prepared once to answer any number of request tables.
 
+    A request's *seed* is the film that it names, and the seed's *pool* is its nearest films.
+    """
 
-def seed_pools(
-    seeded: DataFrame, model: TextModel, size: int, exclude: Literal["first", "seed"] = "first"
-) -> DataFrame:
-    """The ``size`` nearest films of each distinct ``seed_id``, stored, with their details."""
-    seeds = seeded.select(F.col("seed_id").alias("catalog_id")).dropna()
-    pools = neighbor_rows(neighbor_lists(model, size, seeds, exclude)).selectExpr(
-        "catalog_id as seed_id", "rank as text_rank", "neighbor_id as catalog_id", "score"
-    )
-    details = model.films.select("catalog_id", "item_id", *DETAILS)
-    return materialize(lookup(pools, details, ["catalog_id"]))
-
+    titles: DataFrame
+    index: NeighborIndex
+
+    @classmethod
+    def of(
+        cls, model: TextModel, pool_size: int = POOL_SIZE, exclude: Exclude = "first"
+    ) -> TitleSearch:
+        titles, index = concurrently(
+            model.films.sparkSession,
+            lambda: title_index(model.films),
+            lambda: NeighborIndex.of(model, pool_size, exclude),
+        )
+        return cls(titles, index)
+
+    def seed(self, requests: DataFrame) -> DataFrame:
+        """Each request once, stored, with its ``seed_id``; null if the title is unknown."""
+        resolved = resolve_titles(requests, self.titles)
+        return materialize(resolved.selectExpr("request_id", "user_id", "catalog_id as seed_id"))
+
+    def pools(self, seeded: DataFrame) -> DataFrame:
+        """The stored pool of each distinct ``seed_id``, by ``text_rank``, with film details."""
+        seeds = seeded.select(F.col("seed_id").alias("catalog_id")).dropna()
+        pools = neighbor_rows(self.index.lists(seeds)).selectExpr(
+            "catalog_id as seed_id", "rank as text_rank", "neighbor_id as catalog_id", "score"
+        )
+        details = self.index.model.films.select("catalog_id", "item_id", *DETAILS)
+        return materialize(lookup(pools, details, ["catalog_id"]))
 
-def candidates(
-    seeded: DataFrame,
-    model: TextModel,
-    size: int = POOL_SIZE,
-    exclude: Literal["first", "seed"] = "first",
-) -> DataFrame:
-    """One row per seeded request and film of its pool."""
-    known = seeded.where(F.col("seed_id").isNotNull())
-    return lookup(known, seed_pools(seeded, model, size, exclude), ["seed_id"])
+    def candidates(self, seeded: DataFrame) -> DataFrame:
+        """One row per seeded request and film of its pool."""
+        return lookup(seeded.where("seed_id is not null"), self.pools(seeded), ["seed_id"])
 
 
 def recommend_similar(
-    requests: DataFrame,
-    model: TextModel,
-    k: int = LIST_LENGTH,
-    exclude: Literal["first", "seed"] = "first",
+    requests: DataFrame, model: TextModel, k: int = LIST_LENGTH, exclude: Exclude = "first"
 ) -> DataFrame:
     """The ``k`` most similar titles for each request. Unknown titles give no rows."""
-    return candidates(seed_requests(requests, model), model, k, exclude).selectExpr(
+    search = TitleSearch.of(model, k, exclude)
+    return search.candidates(search.seed(requests)).selectExpr(
         "request_id", "text_rank as rank", "seed_id", "catalog_id", "title", "score"
     )
 
@@ -69,10 +80,11 @@ def recommend_varied(
     requests: DataFrame, model: TextModel, pool_size: int = 30, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Like ``recommend_similar``, but with one film per family and none of the seed's own."""
-    seeded = seed_requests(requests, model)
+    search = TitleSearch.of(model, pool_size)
+    seeded = search.seed(requests)
     pools, families = concurrently(
         requests.sparkSession,
-        lambda: seed_pools(seeded, model, pool_size),
+        lambda: search.pools(seeded),
         lambda: materialize(film_families(model).drop("family_size")),
     )
     pools = lookup(pools, families.toDF("seed_id", "seed_family"), ["seed_id"])
@@ -84,14 +96,15 @@ def recommend_varied(
     )
 
 
-def rerank(pools: DataFrame, ratings: RatingModel, k: int = LIST_LENGTH) -> DataFrame:
+def rerank(candidates: DataFrame, ratings: RatingModel, k: int = LIST_LENGTH) -> DataFrame:
     """Each request's ``k`` candidates with the highest estimate for its user.
 
     Similarity only picks the pool and breaks ties. Films the user has rated stay in.
     """
-    ranked = top_k(ratings.predict(pools), ["request_id"], [best_first("est"), "text_rank"], k)
-    shown = ["text_rank", "catalog_id", *DETAILS, "est"]
-    return ranked.select("request_id", "rank", "user_id", *shown)
+    order = [best_first("est"), "text_rank"]
+    return top_k(ratings.predict(candidates), ["request_id"], order, k).select(
+        "request_id", "rank", "user_id", "text_rank", "catalog_id", *DETAILS, "est"
+    )
 
 
 def recommend_hybrid(
@@ -102,14 +115,14 @@ def recommend_hybrid(
     k: int = LIST_LENGTH,
 ) -> DataFrame:
     """For each request, the films like its title that its user should rate highest."""
-    return rerank(candidates(seed_requests(requests, text), text, pool_size), ratings, k)
+    search = TitleSearch.of(text, pool_size)
+    return rerank(search.candidates(search.seed(requests)), ratings, k)
 
 
-def similar_title_lists(requests: DataFrame, model: TextModel, k: int = LIST_LENGTH) -> DataFrame:
-    """One row per request with its answer as arrays, which are empty for an unknown title."""
-    seeded = seed_requests(requests, model)
+def pools_as_lists(seeded: DataFrame, pools: DataFrame) -> DataFrame:
+    """One row per request with its pool as arrays, which are empty for an unknown title."""
     films = F.sort_array(F.collect_list(F.struct("text_rank", "catalog_id", "title")))
-    lists = seed_pools(seeded, model, k).groupBy("seed_id").agg(films.alias("films"))
+    lists = pools.groupBy("seed_id").agg(films.alias("films"))
     return lookup(seeded, lists, ["seed_id"], "left").selectExpr(
         "request_id",
         "seed_id",
@@ -120,11 +133,12 @@ def similar_title_lists(requests: DataFrame, model: TextModel, k: int = LIST_LEN
 
 def exposure(requests: DataFrame, model: TextModel, k: int = LIST_LENGTH) -> DataFrame:
     """How often each film is requested and recommended, from one list per requested film."""
-    seeded = seed_requests(requests, model)
+    search = TitleSearch.of(model, k)
+    seeded = search.seed(requests)
     demand = seeded.groupBy("seed_id").agg(F.count("*").alias("requested"))
     requested = F.col("requested")
     shown = materialize(
-        seed_pools(seeded, model, k)
+        search.pools(seeded)
         .join(demand, "seed_id")
         .groupBy("catalog_id")
         .agg(

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from cartreel.functions.parsing import once
 from cartreel.functions.text import ngrams, sql_strings, tokens
 from cartreel.operators.joins import lookup, partition_by
+from cartreel.operators.ranking import top_k
 from cartreel.session import concurrently
 from cartreel.sources.scratch import materialize, new_folder, store
 
 FILM_KEY = ["catalog_id", "row_no"]
+CATALOG_ORDER = ["row_no", "catalog_id"]
 
 # A stop list up to this length becomes part of the plan. A longer one is applied by a join.
 MAX_INLINE_STOP_WORDS = 5_000
@@ -90,6 +92,36 @@ def unit_vectors(counts: DataFrame, n_films: int) -> DataFrame:
     return packed.select(*FILM_KEY, "signature", scaled.alias("entries"))
 
 
+def all_terms(vectors: DataFrame) -> DataFrame:
+    """Vectors as parallel lists of ``terms`` and ``weights``, the form that searches take."""
+    return vectors.selectExpr(
+        *FILM_KEY, "signature", "entries.term as terms", "entries.weight as weights"
+    )
+
+
+def shared_terms(vectors: DataFrame) -> DataFrame:
+    """Like ``all_terms`` at half the size, for scores among the films of one model.
+
+    The terms that no other film has are folded into one, named ``#`` and the film's signature.
+    """
+    shared = vectors.withColumn("entries", once(F.expr("filter(entries, e -> e.doc_freq > 1)")))
+    own = "sqrt(greatest(0D, aggregate(entries, 1D, (rest, e) -> rest - e.weight * e.weight)))"
+    return shared.selectExpr(
+        *FILM_KEY,
+        "signature",
+        "array_append(entries.term, '#' || signature) as terms",
+        f"array_append(entries.weight, {own}) as weights",
+    )
+
+
+def first_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` films of each group of equal vectors, numbered as ``copy``.
+
+    Later copies tie with these and come after them, so no list of ``k`` films holds one.
+    """
+    return materialize(top_k(vectors, ["signature"], CATALOG_ORDER, k, "copy"))
+
+
 def matrix_shape(n_films: int, n_filled: int, vocabulary: DataFrame) -> DataFrame:
     """One row with the size of a film-by-term matrix of which ``n_filled`` rows have terms."""
     return vocabulary.agg(

@@ -12,7 +12,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartreel.functions.arrays import pick
@@ -29,6 +29,12 @@ def count_entries(rows: DataFrame, array: str) -> int:
     return rows.agg(F.sum(F.size(array))).first()[0] or 0
 
 
+def cut_into_blocks(spark: SparkSession, entries: int, key: str) -> tuple[int, Column]:
+    """How many blocks so many target entries need, and the block of each ``key``."""
+    count = max(1, math.ceil(entries / task_entries(spark)))
+    return count, F.pmod(F.xxhash64(key, F.lit("block")), F.lit(count))
+
+
 def per_tile(
     rows: DataFrame, tiles: int, work: Callable[[pa.Table], Iterator[pa.Table]], schema: str
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Suggestions for requests whose title matches no film exactly."""
+"""From the title in a request to the film that it names, or probably means."""
 
 from __future__ import annotations
 
@@ -6,12 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartreel.functions.parsing import once
-from cartreel.operators.catalog import resolve_titles
 from cartreel.operators.joins import lookup
 from cartreel.operators.ranking import first_per_group
 from cartreel.sources.scratch import materialize
 
 
+def title_index(films: DataFrame) -> DataFrame:
+    """Each title once, stored, with the number of films that have it and the first of them."""
+    return materialize(
+        films.where(F.col("title").isNotNull())
+        .groupBy("title")
+        .agg(F.count("*").alias("matches"), F.min_by("catalog_id", "row_no").alias("catalog_id"))
+    )
+
+
+def resolve_titles(requests: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each request once, with what the ``title_index`` holds for exactly its title."""
+    distinct = requests.select("request_id", "user_id", "title").distinct()
+    return lookup(distinct, titles, ["title"], "left").fillna({"matches": 0})
+
+
 def suggest_titles(requests: DataFrame, films: DataFrame) -> DataFrame:
     """The stored film that each unresolved request most likely means, where there is one.
 
@@ -22,7 +36,7 @@ def suggest_titles(requests: DataFrame, films: DataFrame) -> DataFrame:
     best = ["dropped", "row_no"]
     known = _spellings(films.select("catalog_id", "row_no", "title"))
     index = materialize(first_per_group(known.drop("title"), ["spelling"], best))
-    unresolved = materialize(resolve_titles(requests, films).where("matches = 0"))
+    unresolved = materialize(resolve_titles(requests, title_index(films)).where("matches = 0"))
     typed = _spellings(unresolved.select("title").distinct()).withColumnRenamed("dropped", "own")
     met = lookup(typed, index, ["spelling"]).withColumn("dropped", F.expr("dropped + own"))
     meant = materialize(

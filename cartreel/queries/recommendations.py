@@ -50,9 +50,8 @@ def hybrid_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's pool of 25 similar films, with their details and the id they are rated by."""
-    model = read_catalog(spark, data_dir).text_model()
-    seeded = requests.seed_requests(read_table(spark, data_dir, "title_requests"), model)
-    return requests.candidates(seeded, model).select(
+    search = requests.TitleSearch.of(read_catalog(spark, data_dir).text_model())
+    return search.candidates(search.seed(read_table(spark, data_dir, "title_requests"))).select(
         "request_id", "text_rank", "user_id", "catalog_id", "item_id", *DETAILS, "score"
     )
 
@@ -89,8 +88,9 @@ def fallback_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three shared terms that add most to each text recommendation."""
     model = read_catalog(spark, data_dir).text_model()
-    seeded = requests.seed_requests(read_table(spark, data_dir, "title_requests"), model)
-    return explain_pairs(model, requests.seed_pools(seeded, model, requests.LIST_LENGTH))
+    search = requests.TitleSearch.of(model, requests.LIST_LENGTH)
+    seeded = search.seed(read_table(spark, data_dir, "title_requests"))
+    return explain_pairs(model, search.pools(seeded))
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

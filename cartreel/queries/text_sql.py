@@ -22,11 +22,11 @@ def _counts(films: str) -> str:
 
 
 def _vectors(counts: str, films: str) -> str:
+    size = f"(SELECT count(*) FROM {films})"
     return f"""
     SELECT catalog_id, term, doc_freq,
            raw / sqrt(sum(raw * raw) OVER (PARTITION BY catalog_id)) AS weight
-    FROM (SELECT *, ln((SELECT 1 + count(*) FROM {films}) / (1 + doc_freq)) + 1 AS idf,
-                 occurrences * idf AS raw
+    FROM (SELECT *, occurrences * (ln(({size} + 1) / (doc_freq + 1)) + 1) AS raw
           FROM {counts} JOIN vocabulary USING (term))"""
 
 

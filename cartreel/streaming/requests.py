@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartreel.operators.rating_model import RatingModel
-from cartreel.operators.requests import recommend_hybrid, similar_title_lists
+from cartreel.operators.requests import LIST_LENGTH, POOL_SIZE, TitleSearch, pools_as_lists, rerank
 from cartreel.operators.tfidf import TextModel
 from cartreel.sources.scratch import materialize
 from cartreel.sources.versions import AppendTable
@@ -17,20 +17,22 @@ class _RequestJob(StreamJob):
 
     table = "title_requests"
     schema: str
+    pool_size: int
 
     def __init__(self, spark: SparkSession, folder: str, text: TextModel) -> None:
         super().__init__(spark, folder)
-        self.text = text
+        self.search = TitleSearch.of(text, self.pool_size)
         self.answers = AppendTable(spark, f"{folder}/answers", self.schema)
 
-    def answer(self, requests: DataFrame) -> DataFrame:
+    def answer(self, seeded: DataFrame) -> DataFrame:
         raise NotImplementedError
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["request_id"])
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.answers.append(label, self.answer(materialize(batch, self.spark)))
+        seeded = self.search.seed(materialize(batch, self.spark))
+        self.answers.append(label, self.answer(seeded))
 
     def result(self) -> DataFrame:
         return self.answers.read()
@@ -40,15 +42,17 @@ class SimilarTitles(_RequestJob):
     """One row per request with the most similar titles."""
 
     schema = "request_id bigint, seed_id bigint, catalog_ids array<bigint>, titles array<string>"
+    pool_size = LIST_LENGTH
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        return similar_title_lists(requests, self.text)
+    def answer(self, seeded: DataFrame) -> DataFrame:
+        return pools_as_lists(seeded, self.search.pools(seeded))
 
 
 class HybridRecommendations(_RequestJob):
     """For each request, the similar films that its user should rate highest."""
 
     schema = "request_id bigint, rank int, user_id bigint, catalog_id bigint, est double"
+    pool_size = POOL_SIZE
 
     def __init__(
         self, spark: SparkSession, folder: str, text: TextModel, ratings: RatingModel
@@ -56,6 +60,6 @@ class HybridRecommendations(_RequestJob):
         super().__init__(spark, folder, text)
         self.ratings = ratings
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        lists = recommend_hybrid(requests, self.text, self.ratings)
+    def answer(self, seeded: DataFrame) -> DataFrame:
+        lists = rerank(self.search.candidates(seeded), self.ratings)
         return lists.select("request_id", "rank", "user_id", "catalog_id", "est")

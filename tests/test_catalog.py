@@ -8,7 +8,7 @@ import pytest
 
 from cartreel.operators import catalog, votes
 from cartreel.operators.rating_model import usable_ratings
-from cartreel.operators.titles import suggest_titles
+from cartreel.operators.titles import resolve_titles, suggest_titles, title_index
 from cartreel.plans.catalog_edits import CatalogStore
 from cartreel.plans.ingest import store_clean_catalog
 from cartreel.sources.scratch import materialize
@@ -52,7 +52,7 @@ def test_links_multiply_the_id_map_but_not_the_catalog(metadata, links):
 def test_titles_match_exactly_and_resolve_to_the_first_film(spark, metadata, links):
     titles = ["Twin", "Twin", "twin", "One ", None, "One"]
     requests = frame(spark, [(i, 9, title) for i, title in enumerate(titles)] * 2, "title_requests")
-    resolved = catalog.resolve_titles(requests, catalog.linked_films(metadata, links))
+    resolved = resolve_titles(requests, title_index(catalog.linked_films(metadata, links)))
     expected = [(0, 2, 3), (1, 2, 3), (2, 0, None), (3, 0, None), (4, 0, None), (5, 1, 1)]
     assert_same_rows(resolved.select("request_id", "matches", "catalog_id"), expected)
 

@@ -7,7 +7,7 @@ import pytest
 
 from cartreel.operators import similarity, tfidf
 from cartreel.operators.champions import approximate_neighbor_lists
-from cartreel.operators.similarity import neighbor_lists, neighbor_rows
+from cartreel.operators.neighbors import NeighborIndex, neighbor_rows, outside_neighbor_lists
 from cartreel.operators.tfidf import Analyzer, TextModel
 from cartreel.plans.catalog_edits import TextIndex
 from cartreel.plans.catalog_inputs import Catalog
@@ -54,7 +54,7 @@ def test_weights_and_lists_of_a_small_catalog(small_catalog):
     assert_same_rows(weights, [("red", 0.538283), ("fox", 0.538283), ("red fox", 0.648463)], 1e-6)
     seed = model.films.where("catalog_id = 2")
     for exclude, expected in (("first", [2, 5, 3, 4]), ("seed", [1, 5, 3, 4])):
-        lists = neighbor_lists(model, 30, seed, exclude)
+        lists = NeighborIndex.of(model, exclude=exclude).lists(seed)
         assert tuples(lists.select("neighbors.neighbor_id")) == [(expected,)]
 
 
@@ -67,7 +67,7 @@ def test_a_long_stop_list_gives_the_same_terms(spark, monkeypatch):
 
 def test_neighbors_skip_the_first_film_and_fill_with_zeros(model):
     expected = [row for film in TEXTS for row in ranked(film, list(SCORES[film].items())[1:6])]
-    assert_same_rows(neighbor_rows(neighbor_lists(model, 5)), expected)
+    assert_same_rows(neighbor_rows(NeighborIndex.of(model, 5).lists()), expected)
 
 
 def test_no_similar_pair_is_missed(model):
@@ -97,7 +97,7 @@ def test_outside_films_are_scaled_after_unknown_terms_are_dropped(model):
         for row in ranked(film, list(scores_against(text, TEXTS).items())[:3])
         if row[3] > 0
     ]
-    assert_same_rows(neighbor_rows(similarity.outside_neighbor_lists(model, vectors, 3)), expected)
+    assert_same_rows(neighbor_rows(outside_neighbor_lists(model, vectors, 3)), expected)
 
 
 def test_explanations_add_up_to_the_score(model):
