@@ -75,8 +75,13 @@ class CodedBaskets:
     products: DataFrame
 
     @classmethod
-    def of(cls, purchases: DataFrame, min_count: int = 1) -> CodedBaskets:
-        """Encode all baskets. Products sold under ``min_count`` times are left out of ``items``."""
+    def of(
+        cls, purchases: DataFrame, min_count: int = 1, chosen: Column | None = None
+    ) -> CodedBaskets:
+        """Encode all baskets, or those ``chosen`` by a condition on their member and date.
+
+        Products sold fewer than ``min_count`` times are left out of ``items``.
+        """
         products = materialize(
             purchases.where(F.col("item").isNotNull())
             .groupBy("item")
@@ -85,7 +90,8 @@ class CodedBaskets:
             .withColumn("code", F.monotonically_increasing_id())
         )
         codes = products.where(F.col("purchase_rows") >= min_count).select("item", "code")
-        lines = lookup(basket_lines(purchases).select(*BASKET_KEY, "item"), codes, ["item"], "left")
+        lines = basket_lines(purchases).select(*BASKET_KEY, "item")
+        lines = lookup(lines if chosen is None else lines.where(chosen), codes, ["item"], "left")
         baskets = lines.groupBy(*BASKET_KEY).agg(F.sort_array(F.collect_set("code")).alias("items"))
         return cls(materialize(baskets), products)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cartreel.functions.numbers import as_fraction, ratio_at_least
 from cartreel.functions.parsing import once
 from cartreel.kernels.counting import frequent_subsets
-from cartreel.operators.baskets import BASKET_KEY, CodedBaskets, basket_lines
+from cartreel.operators.baskets import BASKET_KEY, CodedBaskets
 from cartreel.operators.joins import lookup
 from cartreel.session import task_entries
 from cartreel.sources.scratch import materialize
@@ -32,6 +32,9 @@ from cartreel.sources.scratch import materialize
 _SAMPLED_THRESHOLD = 48
 _SAMPLE_RESOLUTION = 2**48
 
+# More purchase rows than the average basket is likely to have.
+_LARGE_BASKET = 16
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -165,14 +168,26 @@ def estimate_itemsets(purchases: DataFrame, thresholds: Thresholds = Thresholds(
     The sample's size depends on the support threshold and not on the size of the table. Baskets
     are picked by a hash of their key before any shuffle, so the result repeats exactly.
     """
-    lines = basket_lines(purchases).select(*BASKET_KEY, "item")
-    basket_hash = F.xxhash64(*BASKET_KEY)
-    total = lines.agg(F.approx_count_distinct(basket_hash)).first()[0]
-    rate = min(1.0, _SAMPLED_THRESHOLD / thresholds.needed(total))
-    sample = lines.where(F.pmod(basket_hash, F.lit(_SAMPLE_RESOLUTION)) < rate * _SAMPLE_RESOLUTION)
+
+    def rate_for(total: float) -> float:
+        return min(1.0, _SAMPLED_THRESHOLD / thresholds.needed(round(total)))
+
+    def sampled(rate: float) -> Column:
+        draw = F.pmod(F.xxhash64(*BASKET_KEY), F.lit(_SAMPLE_RESOLUTION))
+        return draw < rate * _SAMPLE_RESOLUTION
+
+    # The rate depends on the number of baskets, which a generous first sample reveals.
+    drawn = rate_for(purchases.count() / _LARGE_BASKET)
+    while True:
+        coded = CodedBaskets.of(purchases, thresholds.min_count, sampled(drawn))
+        rate = rate_for(coded.baskets.count() / drawn)
+        if rate <= drawn:
+            break
+        drawn = min(1.0, 2 * rate)
+    sample = replace(coded, baskets=coded.baskets.where(sampled(rate)))
     scaled = replace(thresholds, min_count=math.ceil(thresholds.min_count * rate))
-    itemsets = mine_itemsets(materialize(sample), scaled)
-    return itemsets.select("itemset", (F.col("baskets") / rate).alias("est_baskets"))
+    estimate = (F.col("baskets") / rate).alias("est_baskets")
+    return named_itemsets(sample, scaled).select("itemset", estimate)
 
 
 def count_itemsets(

@@ -39,7 +39,8 @@ class BasketStore(MergeTable):
     """Baskets by month of purchase. A late row extends the basket of its own date."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, BASKET_SCHEMA, by_month("purchase_date"), _assemble)
+        month = by_month("purchase_date")
+        super().__init__(spark, path, BASKET_SCHEMA, BASKET_KEY, month, _assemble)
 
     def merge_load(self, load_id: str, purchases: DataFrame) -> bool:
         """Merge a load, unless a load with this id has been merged before."""

@@ -37,7 +37,7 @@ class CatalogStore:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16) -> None:
         bucket = by_hash(buckets, "catalog_id")
-        self.table = MergeTable(spark, path, EDIT_SCHEMA, bucket, winning_edits)
+        self.table = MergeTable(spark, path, EDIT_SCHEMA, ["catalog_id"], bucket, winning_edits)
 
     def start_from(self, metadata: DataFrame) -> bool:
         """Store the clean films as edits that lose to any real one."""

@@ -71,7 +71,7 @@ def baskets_from_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_basket_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket table after merging one load per quarter of arrival, the last of them twice."""
     table = BasketStore(spark, new_folder(spark, "basket-store"))
-    loads = periods(read_table(spark, data_dir, "purchases"), "received_at", months=3)
+    loads = periods(read_table(spark, data_dir, "purchases"), "received_at", "quarter")
     for load_id, load in loads + loads[-1:]:
         table.merge_load(load_id, load)
     return table.read()

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cartreel.operators.catalog import film_ratings, id_map
 from cartreel.operators.rating_model import usable_ratings
 from cartreel.plans.catalog_inputs import Catalog, CatalogInputs
+from cartreel.sources.files import list_names
+from cartreel.sources.scratch import new_folder
 from cartreel.sources.tables import read_table, table_path
 
 # Analyses that hold data out learn from what came before this day and are judged on the rest.
@@ -36,17 +38,15 @@ def read_film_ratings(spark: SparkSession, data_dir: str, films: DataFrame) -> D
     return film_ratings(usable_ratings(read_table(spark, data_dir, "ratings")), ids)
 
 
-def periods(rows: DataFrame, time: str, months: int) -> list[tuple[str, DataFrame]]:
-    """The rows of each calendar period of so many months, named by its first day, in time order."""
-    number = F.floor((F.year(time) * 12 + F.month(time) - 1) / months)
+def periods(rows: DataFrame, time: str, unit: str) -> list[tuple[str, DataFrame]]:
+    """The rows of each ``month`` or ``quarter`` of a time that is never null, oldest first.
 
-    def first_day(period: int) -> str:
-        year, month = divmod(period * months, 12)
-        return f"{year:04d}-{month + 1:02d}-01"
-
-    def within(period: int) -> Column:
-        start, end = (F.lit(first_day(p)).cast("timestamp_ntz") for p in (period, period + 1))
-        return (F.col(time) >= start) & (F.col(time) < end)
-
-    present = sorted(row[0] for row in rows.select(number).distinct().dropna().collect())
-    return [(first_day(period), rows.where(within(period))) for period in present]
+    A period is named by its first day. The rows are sorted into folders once, so that reading a
+    period does not scan all the others.
+    """
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "periods")
+    rows.withColumn("period", F.trunc(time, unit)).write.partitionBy("period").parquet(folder)
+    return [
+        (name.removeprefix("period="), spark.read.schema(rows.schema).parquet(f"{folder}/{name}"))
+        for name in list_names(spark, folder)
+    ]

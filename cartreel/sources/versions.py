@@ -7,7 +7,7 @@ overwritten, so readers never see half a result. A folder has one writer at a ti
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
@@ -16,6 +16,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartreel.operators.joins import fits_broadcast
 from cartreel.sources import files
 from cartreel.sources.scratch import materialize
 
@@ -97,9 +98,9 @@ def by_hash(buckets: int, *keys: str) -> Column:
 class MergeTable:
     """A partitioned table whose merges rewrite only the partitions that they touch.
 
-    ``partition`` is an integer expression with few values, such as a month or a hash bucket.
-    ``combine`` reduces stored rows and changes together to the rows that should be stored.
-    Changes must be fit to store as they are, with one row per key.
+    ``partition`` is an integer expression over the ``key`` with few values, such as a month or a
+    hash bucket. ``combine`` reduces the stored rows and changes of each key to the rows that should
+    be stored. Changes must be fit to store as they are.
     """
 
     def __init__(
@@ -107,18 +108,20 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: str,
+        key: Sequence[str],
         partition: Column,
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
         self.versions = Versions(spark, path)
         self._reader = spark.read.schema(schema)
+        self._key = list(key)
         self._partition = partition
         self._combine = combine
         self._version_of: dict[str, str] = self.versions.latest_notes()
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong."""
-        return [str(row[0]) for row in rows.select(self._partition).distinct().collect()]
+        return {str(row[0]) for row in rows.select(self._partition).distinct().collect()}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
@@ -131,19 +134,31 @@ class MergeTable:
         """Insert and update rows. Returns False, changing nothing, if ``label`` was merged."""
         if label in self.versions:
             return False
-        merged, touched = self._with_stored_rows(changes)
+        touched: set[str] = set()
+        if self._version_of:
+            changes = materialize(changes, self.versions.spark)
+            touched = self.partitions_of(changes)
+            rows = self._merged(self.read(touched), changes)
+        else:
+            rows = self._by_partition(changes)
         with self.versions.write(label) as draft:
-            by_part = merged.withColumn("part", self._partition).hint("rebalance", "part")
-            by_part.write.partitionBy("part").parquet(draft.path)
+            rows.write.partitionBy("part").parquet(draft.path)
             draft.notes = {p: name for p, name in self._version_of.items() if p not in touched}
             for folder in files.list_names(self.versions.spark, draft.path):
                 draft.notes[folder.removeprefix("part=")] = draft.name
         self._version_of = draft.notes
         return True
 
-    def _with_stored_rows(self, changes: DataFrame) -> tuple[DataFrame, set[str]]:
-        if not self._version_of:
-            return changes, set()
-        changes = materialize(changes, self.versions.spark)
-        touched = set(self.partitions_of(changes))
-        return self._combine(self.read(touched).unionByName(changes)), touched
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """When few keys change, the rows of all others are copied without a shuffle."""
+        keys = changes.select(*self._key)
+        if not fits_broadcast(keys):
+            return self._by_partition(self._combine(stored.unionByName(changes)))
+        changing = stored.join(F.broadcast(keys), self._key, "left_semi")
+        resting = stored.join(F.broadcast(keys), self._key, "left_anti")
+        merged = self._by_partition(self._combine(changing.unionByName(changes)))
+        return merged.unionByName(resting.withColumn("part", self._partition))
+
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """Gather rows for few, large files; Spark splits a partition too big for one task."""
+        return rows.withColumn("part", self._partition).hint("rebalance", "part")

@@ -29,9 +29,8 @@ class WeeklyTopProducts(StreamJob):
         super().__init__(spark, folder)
         self.k = k
         schema = "week_start date, rank int, item string, purchase_rows bigint"
-        self.leaders = MergeTable(
-            spark, f"{folder}/leaders", schema, by_month("week_start"), self._leading
-        )
+        week, month = ["week_start"], by_month("week_start")
+        self.leaders = MergeTable(spark, f"{folder}/leaders", schema, week, month, self._leading)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rows = with_parsed_dates(stream).dropna(subset=["purchase_date", "item"])

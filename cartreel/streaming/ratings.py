@@ -32,9 +32,8 @@ class LatestRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
         super().__init__(spark, folder)
-        self.current = MergeTable(
-            spark, f"{folder}/current", SCHEMAS["ratings"], by_hash(buckets, *PAIR), latest_ratings
-        )
+        schema, bucket = SCHEMAS["ratings"], by_hash(buckets, "user_id", "item_id")
+        self.current = MergeTable(spark, f"{folder}/current", schema, PAIR, bucket, latest_ratings)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_ratings(stream)
@@ -63,8 +62,8 @@ class DailyErrors(StreamJob):
         self.model = model
         self.since = since
         schema = ", ".join(["rating_date date", *map(" ".join, _SUMS.items())])
-        month = by_month("rating_date")
-        self.sums = MergeTable(spark, f"{folder}/sums", schema, month, _daily_sums)
+        day, month = ["rating_date"], by_month("rating_date")
+        self.sums = MergeTable(spark, f"{folder}/sums", schema, day, month, _daily_sums)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         since = F.lit(self.since).cast("timestamp_ntz")

@@ -212,6 +212,15 @@ def test_sampled_itemsets_stay_within_their_error(spark):
     assert sum(error <= 1 for error in errors) >= 0.95 * len(found)
 
 
+def test_a_basket_of_many_repeated_rows_does_not_thin_the_sample(spark):
+    baskets = random_baskets(6, 80)
+    repeats = spark.range(200_000).selectExpr("0L", f"'{DAY_TEXT}'", f"'{baskets[0][0]}'", "null")
+    thresholds = Thresholds(min_support=0.3)
+    found = estimate_itemsets(purchases_of(spark, baskets).union(repeats), thresholds)
+    exact = subset_counts(baskets, thresholds.needed(len(baskets)))
+    assert_same_rows(found, [(itemset, float(count)) for itemset, count in exact])
+
+
 def test_buyer_estimates_stay_within_their_error(spark):
     folder = data_dir("sf0.01")
     true = {row[:2]: row[2:] for row in sql_connection(folder).sql(EXACT_PRODUCT_BUYERS).fetchall()}

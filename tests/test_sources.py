@@ -134,14 +134,14 @@ def test_an_unfinished_write_is_never_read(spark, tmp_path):
     assert_same_rows(AppendTable(spark, path, "id bigint").read(), [(0,), (1,)])
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    schema = "key int, n bigint"
+def test_a_merge_rewrites_only_the_partitions_it_touches(any_spark, tmp_path):
+    spark, schema = any_spark, "key int, n bigint"
 
     def table():
         def add_up(rows):
             return rows.groupBy("key").agg(F.sum("n").alias("n")).where("n != 0")
 
-        return MergeTable(spark, str(tmp_path), schema, F.col("key") % 3, add_up)
+        return MergeTable(spark, str(tmp_path), schema, ["key"], F.col("key") % 3, add_up)
 
     assert table().merge("first", frame(spark, [(0, 1), (1, 1), (2, 1)], schema))
     untouched = table().read(["0"]).inputFiles()
