@@ -132,4 +132,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = build_session()
     with scratch_scope(spark):
-        args.run(spark, args).show(_SHOWN_ROWS, truncate=60)
+        stored = args.run(spark, args)
+        stored.orderBy(*stored.columns[:2]).show(_SHOWN_ROWS, truncate=60)

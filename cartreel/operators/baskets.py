@@ -97,11 +97,10 @@ class CodedBaskets:
 
     def name(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the code in each of ``columns`` by its product name."""
-        named = rows
         for column in columns:
             names = self.products.select(F.col("code").alias(column), F.col("item").alias("_name"))
-            named = lookup(named, names, [column]).withColumn(column, F.col("_name")).drop("_name")
-        return named.select(*rows.columns)
+            rows = lookup(rows, names, [column]).withColumn(column, F.col("_name")).drop("_name")
+        return rows
 
     def name_sets(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace a non-empty array of codes, in distinct rows, by the sorted array of names."""

@@ -1,4 +1,4 @@
-"""MLlib's alternating least squares for 64-bit ids and very uneven data.
+"""MLlib's alternating least squares for ids of any type and for very uneven data.
 
 ALS takes 32-bit ids and keeps all cells of an id in one task. Each id therefore gets one or more
 small numbers, its *slots*. A heavy id's cells are dealt out among its slots, and their factors are

@@ -50,12 +50,15 @@ def lookup(
 
     A table of checked, small size is broadcast. Otherwise the facts of each hot key are dealt
     out among several tasks, and the table's rows for that key are copied to each of them.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The facts' columns come first.
     """
     if fits_broadcast(table):
-        return facts.join(F.broadcast(table), list(keys), how)
-    salting = _Salting(facts, keys)
-    return salting.join(salting.deal(facts), table, how)
+        joined = facts.join(F.broadcast(table), list(keys), how)
+    else:
+        salting = _Salting(facts, keys)
+        joined = salting.join(salting.deal(facts), table, how)
+    added = [name for name in table.columns if name not in keys] if how in ("inner", "left") else []
+    return joined.selectExpr(*(f"`{name}`" for name in [*facts.columns, *added]))
 
 
 @contextmanager

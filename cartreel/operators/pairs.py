@@ -17,7 +17,7 @@ from cartreel.functions.numbers import exact_product
 from cartreel.kernels.counting import count_together
 from cartreel.operators.baskets import CodedBaskets
 from cartreel.operators.itemsets import Thresholds
-from cartreel.operators.joins import lookup
+from cartreel.operators.joins import lookup, spread
 from cartreel.operators.ranking import number_rows
 from cartreel.operators.rules import strong_rules
 from cartreel.session import cores, task_entries
@@ -134,7 +134,7 @@ def pair_statistics(coded: CodedBaskets, thresholds: Thresholds = Thresholds())
     ).selectExpr("left as code", "left as item", "together as own")
     products = materialize(number_rows(coded.name(frequent, "item"), ["item"], "place"))
     grid = lookup(
-        products.where("place > 1").selectExpr(
+        spread(products.where("place > 1"), "place").selectExpr(
             "code as right",
             "item as item_b",
             "own as b",

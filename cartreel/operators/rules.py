@@ -21,7 +21,7 @@ from cartreel.operators.itemsets import (
     frequent_itemsets,
     named_itemsets,
 )
-from cartreel.operators.joins import lookup
+from cartreel.operators.joins import lookup, spread
 from cartreel.operators.ranking import first_per_group, top_k
 from cartreel.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def association_rules(
     """Every strong two-way split of the stored frequent sets."""
     itemset, mask = F.col("itemset"), F.col("mask")
     splits = (
-        itemsets.where(F.size(itemset) > 1)
+        spread(itemsets.where(F.size(itemset) > 1), "itemset")
         .withColumn("mask", F.explode(F.sequence(F.lit(1), full_mask(itemset) - 1)))
         .withColumn("antecedent", subset(itemset, mask))
         .withColumn("consequent", subset(itemset, F.bitwise_not(mask)))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartreel.operators import histories, requests, tastes
-from cartreel.operators.baskets import CodedBaskets
+from cartreel.operators.baskets import basket_lines
 from cartreel.operators.catalog import DETAILS
 from cartreel.operators.evaluation import ranking_quality, split_by_time
 from cartreel.operators.rating_model import usable_ratings
@@ -153,12 +151,16 @@ def factor_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products that each member has not bought yet, and whether they bought them later."""
-    coded = CodedBaskets.of(read_table(spark, data_dir, "purchases"))
-    early = before_holdout("purchase_date")
-    lists = tastes.recommend_products(replace(coded, baskets=coded.baskets.where(early)))
-    later = coded.baskets.where(~early).selectExpr("member_id", "explode(items) as item").distinct()
-    bought = coded.name(later, "item").withColumn("bought_later", F.lit(True))
-    checked = lists.join(bought, ["member_id", "item"], "left").fillna({"bought_later": False})
+    lines = basket_lines(read_table(spark, data_dir, "purchases"))
+    early, pair = before_holdout("purchase_date"), ["member_id", "item"]
+    bought = materialize(
+        lines.groupBy(*pair).agg(
+            F.count_distinct(F.when(early, F.col("purchase_date"))).alias("baskets"),
+            F.bool_or(~early).alias("bought_later"),
+        )
+    )
+    lists = tastes.recommend_products(bought.where("baskets > 0"))
+    checked = lists.join(bought.where("baskets = 0"), pair, "left").fillna({"bought_later": False})
     return checked.select(*lists.columns, "bought_later")
 
 

@@ -130,6 +130,13 @@ class MergeTable:
         paths = [f"{self.versions.path}/{stored[part]}/part={part}" for part in sorted(wanted)]
         return self._reader.parquet(*paths)
 
+    def superseded(self) -> list[str]:
+        """The folders that later merges have replaced, for a retention job to remove."""
+        spark, path = self.versions.spark, self.versions.path
+        current = {f"{path}/{name}/part={part}" for part, name in self._version_of.items()}
+        written = (f"{v}/{p}" for v in self.versions.folders() for p in files.list_names(spark, v))
+        return [folder for folder in written if folder not in current]
+
     def merge(self, label: str, changes: DataFrame) -> bool:
         """Insert and update rows. Returns False, changing nothing, if ``label`` was merged."""
         if label in self.versions:

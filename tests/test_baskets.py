@@ -18,7 +18,7 @@ from cartreel.operators.itemsets import (
     mine_itemsets,
 )
 from cartreel.operators.pairs import co_liked_rules, pair_statistics
-from cartreel.operators.profile import null_profile
+from cartreel.operators.profile import buyer_estimates, monthly_buyer_sketches, null_profile
 from cartreel.operators.rules import association_rules, non_redundant_rules, rule_report
 from cartreel.plans.basket_store import BasketStore
 from cartreel.plans.itemset_refresh import ItemsetTracker
@@ -230,6 +230,13 @@ def test_buyer_estimates_stay_within_their_error(spark):
         assert found[key] == (rows, pytest.approx(buyers, rel=0.05, abs=1))
 
 
+def test_a_buyer_counts_once_across_months_and_loads(spark):
+    loads = (ODD_PURCHASES, [(2**41, "2024-04-01", "tea"), (2**41, "2024-05-01", "tea")])
+    first, second = (monthly_buyer_sketches(frame(spark, rows, "purchases")) for rows in loads)
+    expected = [("tea", "2024-04", 2, 1), ("tea", "2024-05", 1, 1), ("tea", "all", 3, 1)]
+    assert_same_rows(buyer_estimates(first.union(second)).where("item = 'tea'"), expected)
+
+
 def test_a_late_row_extends_its_basket_and_a_replay_changes_nothing(spark, tmp_path):
     march, may = datetime(2024, 3, 5), datetime(2024, 5, 5)
     first = frame(spark, [(1, DAY_TEXT, "tea", march)] * 2, "purchases")

@@ -3,6 +3,7 @@
 import csv
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from cartreel.operators.rating_model import SIDE_SCHEMA, ModelSettings, RatingMo
 from cartreel.operators.tastes import factor_neighbors, top_unrated_films
 from cartreel.queries import recommendations
 from tests.films import odd_descriptions, planted_ratings, scores_against
-from tests.support import assert_same_rows, data_dir, frame, tuples, write_tables
+from tests.support import assert_same_rows, frame, tuples, write_tables
 
 
 def write_csv(path, header, rows):
@@ -96,26 +97,53 @@ def test_factor_neighbors_use_direction_alone(fixed_model):
     assert_same_rows(factor_neighbors(fixed_model, k=1).drop("rank"), expected)
 
 
-def test_members_are_offered_what_members_like_them_buy(spark, tmp_path):
+def test_members_are_offered_what_similar_members_bought_earlier(spark, tmp_path):
     generator, rows, bought = random.Random(0), [], set()
     for member in range(300):
         *early, late = generator.sample([f"aisle {member % 10} no. {i}" for i in range(5)], 5)
         rows += [(member, "2024-09-30", item) for item in early]
         rows += [(member, "2024-10-01", late), (member, "2024-10-01", "only later")]
         bought |= {(member, item) for item in early}
-    folder = write_tables(tmp_path, purchases=[*rows, (None, "2024-01-01", "stray")])
-    lists = recommendations.member_product_recommendations(spark, folder).toPandas()
+    folder = write_tables(tmp_path / "all", purchases=[*rows, (None, "2024-01-01", "stray")])
+    found = recommendations.member_product_recommendations(spark, folder).toArrow()
+    lists = found.to_pandas()
     assert len(lists) == 3000 and not {"only later", "stray"} & set(lists["item"])
     assert not bought & set(zip(lists.member_id, lists["item"]))
     assert lists[lists["rank"] == 1].bought_later.mean() > 0.7
 
-
-def test_recommenders_are_compared_on_the_same_users(spark):
-    report = recommendations.compare_recommenders(spark, data_dir("sf0.01")).toPandas()
-    report = report.set_index("recommender")
-    assert set(report.index) == {"text", "rating_model", "hybrid", "chart"}
-    assert report.users.nunique() == 1 and report.users_served["chart"] == report.users["chart"]
-    assert list(report[report.chosen].index) == [report.ndcg.idxmax()]
-    assert report.personalization.idxmin() == report.coverage.idxmin() == "chart"
-    shares = report[["precision", "recall", "ndcg", "coverage", "request_share"]]
-    assert ((shares > 0) & (shares <= 1)).all(axis=None)
+    past = write_tables(tmp_path / "past", purchases=[row for row in rows if row[1] < "2024-10"])
+    blind = recommendations.member_product_recommendations(spark, past).drop("bought_later")
+    assert_same_rows(blind, found.drop_columns("bought_later"), 1e-6)
+
+
+def test_the_comparison_picks_the_rating_model_when_only_taste_matters(spark, tmp_path):
+    texts = list(odd_descriptions(50).values())
+    ratings = planted_ratings()
+    folder = write_tables(
+        tmp_path,
+        film_metadata=[
+            (film, str(film), f"Film {film}", text, None, None, None, 100.0, 9 - film / 10)
+            for film, text in enumerate(texts)
+        ],
+        film_links=[(2**33 + film, f"{film}.0") for film in range(50)] + [(5, None)],
+        ratings=[*ratings, (None, 2**33, 5.0, ratings[0][3]), (1, 2**33, 5.0, None)],
+        title_requests=[(1, None, "Film 3"), (2, ratings[0][0], "?"), (3, 1, None), (4, 1, "")],
+    )
+    report = recommendations.compare_recommenders(spark, folder).toPandas().set_index("recommender")
+    assert list(report[report.chosen].index) == ["rating_model"]
+    shares = {"text": 0.25, "hybrid": 0.25, "rating_model": 0.25, "chart": 1.0}
+    assert report.request_share.to_dict() == shares
+
+    rated, liked = defaultdict(set), defaultdict(set)
+    for user, item, rating, time in ratings:
+        if time.month < 10:
+            rated[user].add(item - 2**33)
+        elif rating >= 4:
+            liked[user].add(item - 2**33)
+    lists = {user: set(sorted(set(range(50)) - rated[user])[:10]) for user in liked}
+    overlaps = [len(a & b) / 10 for a, b in combinations(lists.values(), 2)]
+    chart = report.loc["chart"]
+    assert set(report.users) == {len(liked)}
+    assert chart.hits == sum(len(lists[user] & liked[user]) for user in liked)
+    assert chart.coverage == len(set().union(*lists.values())) / 50
+    assert chart.personalization == pytest.approx(1 - np.mean(overlaps))

@@ -151,6 +151,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(any_spark, tmp_path):
     assert table().merge("empty", second.limit(0))
     assert table().read(["0"]).inputFiles() == untouched
     assert_same_rows(table().read(), [(0, 1), (1, 6), (4, 1)])
+    first = table().versions.folders()[0]
+    assert table().superseded() == [f"{first}/part=1", f"{first}/part=2"]
 
 
 def test_a_scope_frees_only_its_own_tables(spark):
