@@ -16,7 +16,7 @@ SCORE_DECIMALS = 9
 
 def best_first(score: str) -> Column:
     """Descending order of a score, with differences below ``SCORE_DECIMALS`` left as ties."""
-    return F.round(score, SCORE_DECIMALS).desc()
+    return F.rint(F.col(score) * 10.0**SCORE_DECIMALS).desc()
 
 
 def as_fraction(value: float) -> Fraction:

@@ -35,6 +35,14 @@ def highest_per_row(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.argsort(2 * rows - np.round(scores, 6), kind="stable")[place_in_row(rows) < k]
 
 
+def contenders(rows: np.ndarray, scores: np.ndarray, k: int, decimals: int) -> np.ndarray:
+    """Which positive scores, sorted by row, can be among a row's top ``k`` however ties break."""
+    leading = highest_per_row(rows, scores / scores.max(initial=1), k)
+    bar = np.full(rows.max(initial=0) + 1, np.inf)
+    np.minimum.at(bar, rows[leading], scores[leading])
+    return scores >= bar[rows] - 2 * 10.0**-decimals
+
+
 def _cells_reaching(
     scores: np.ndarray, floor: np.ndarray | float, decimals: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,6 @@ A film's candidates are the champions of its terms, and the most promising are s
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +21,7 @@ from cartreel.operators.joins import lookup
 from cartreel.operators.neighbors import collect_neighbors, without_self
 from cartreel.operators.ranking import first_per_group
 from cartreel.operators.tfidf import TextModel, first_copies, shared_terms
-from cartreel.operators.tiles import count_entries, per_tile
-from cartreel.session import cores, task_entries
+from cartreel.operators.tiles import count_entries, per_tile, tile_count
 from cartreel.sources.scratch import materialize
 
 
@@ -69,7 +67,6 @@ def _candidates(vectors: DataFrame, breadth: int) -> DataFrame:
     Among many near copies the same few champions lead on all the shared terms. Some candidates
     are therefore picked by rare terms alone, which is where such copies differ.
     """
-    spark = vectors.sparkSession
     champions = materialize(
         first_per_group(_postings(vectors), ["term"], [F.desc("weight"), "catalog_id"], breadth)
         .groupBy("term")
@@ -93,8 +90,7 @@ def _candidates(vectors: DataFrame, breadth: int) -> DataFrame:
         )
         yield pa.table({"catalog_id": films[rows[chosen]], "neighbor_id": others[columns[chosen]]})
 
-    work = count_entries(vectors, "weights") * breadth
-    tiles = max(cores(spark), math.ceil(work / task_entries(spark)))
+    tiles = tile_count(vectors.sparkSession, count_entries(vectors, "weights") * breadth)
     met = lookup(_postings(vectors.where("copy = 1")), champions, ["term"]).drop("term")
     tiled = met.withColumn("tile", F.pmod(F.xxhash64("catalog_id"), F.lit(tiles)))
     return materialize(per_tile(tiled, tiles, choose, "catalog_id bigint, neighbor_id bigint"))

@@ -35,6 +35,11 @@ def cut_into_blocks(spark: SparkSession, entries: int, key: str) -> tuple[int, C
     return count, F.pmod(F.xxhash64(key, F.lit("block")), F.lit(count))
 
 
+def tile_count(spark: SparkSession, entries: int) -> int:
+    """Enough tiles to hold so many entries and to keep every core busy."""
+    return max(cores(spark), math.ceil(entries / task_entries(spark)))
+
+
 def per_tile(
     rows: DataFrame, tiles: int, work: Callable[[pa.Table], Iterator[pa.Table]], schema: str
 ) -> DataFrame:
@@ -48,8 +53,11 @@ def per_tile(
         for found in work(pa.Table.from_batches(batches).combine_chunks()):
             yield from found.to_batches()
 
+    # Spark takes quadratic time to convert a run of null lists to Arrow, so they are sent empty.
+    lists = [name for name, data_type in rows.dtypes if data_type.startswith("array")]
     return (
-        rows.withColumn("tile", F.col("tile").cast("int"))
+        rows.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+        .withColumn("tile", F.col("tile").cast("int"))
         .repartitionById(min(tiles, _TASKS_PER_CORE * cores(rows.sparkSession)), "tile")
         .groupBy("tile")
         .applyInArrow(run, schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartreel.operators.catalog import clean_films, malformed_rows
+from cartreel.operators.joins import spread
 from cartreel.session import concurrently
 from cartreel.sources.csv_feeds import CsvDialect
 from cartreel.sources.inputs import CSV_READERS
@@ -22,7 +23,8 @@ REQUIRED = {
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     """Write each ``body`` as a file of its own under ``folder/file_id=N``, from the executors."""
-    deliveries.select("file_id", "body").write.partitionBy("file_id").text(folder)
+    bodies = spread(deliveries.select("file_id", "body"), "file_id")
+    bodies.write.partitionBy("file_id").text(folder)
 
 
 def load_csv(

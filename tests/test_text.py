@@ -1,5 +1,6 @@
 """The text model and similarity, against brute force on a catalog full of copies."""
 
+from collections import defaultdict
 from datetime import datetime
 from itertools import combinations
 
@@ -7,6 +8,7 @@ import pytest
 
 from cartreel.operators import similarity, tfidf
 from cartreel.operators.champions import approximate_neighbor_lists
+from cartreel.operators.histories import recommend_from_history
 from cartreel.operators.neighbors import NeighborIndex, neighbor_rows, outside_neighbor_lists
 from cartreel.operators.tfidf import Analyzer, TextModel
 from cartreel.plans.catalog_edits import TextIndex
@@ -108,6 +110,24 @@ def test_explanations_add_up_to_the_score(model):
     assert_same_rows(parts.sum("contribution", "share"), expected)
 
 
+def test_liked_films_pass_their_scores_to_unrated_neighbors(model):
+    films = list(TEXTS)
+    rated = {1: films[:40], 2: films[:1], 3: films, -4: films[3:4], 2**41: films[10:16]}
+    history = [(user, film, i % 3 < 2) for user in rated for i, film in enumerate(rated[user])]
+    expected = []
+    for user in rated:
+        received = defaultdict(list)
+        for film in (film for owner, film, liked in history if owner == user and liked):
+            for neighbor, score in list(SCORES[film].items())[1:31]:
+                if score > 0 and neighbor not in rated[user]:
+                    received[neighbor].append(score)
+        best = sorted(received, key=lambda f: (-round(sum(received[f]), 9), films.index(f)))[:4]
+        expected += ranked(user, [(f, sum(received[f]), len(received[f])) for f in best])
+    schema = "user_id bigint, catalog_id bigint, liked boolean"
+    stored = frame(model.films.sparkSession, [*history, (9, films[0], False)], schema)
+    assert_same_rows(recommend_from_history(stored, model, k=4), expected)
+
+
 def assert_nearly_best(found, scores, k):
     """``scores`` maps each film to its true scores with other films."""
     assert len({(film, neighbor) for film, _, neighbor, _ in found}) == len(found)
