@@ -78,7 +78,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made analysis on a folder of tables."""
-    result = all_queries()[args.name](spark, args.data)
+    result = all_queries()[args.name](spark, args.data).withColumnRenamed("run", "source_run")
     return RunOutput(args.output, args.format).append(args.name, result)
 
 

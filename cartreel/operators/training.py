@@ -65,7 +65,10 @@ def fit_totals(totals: DataFrame, settings: ModelSettings) -> RatingModel:
         maxIter=settings.iterations,
         seed=settings.seed,
     )
+    # A rating far off the scale would swamp the factors, or overflow ALS's single precision.
+    limit = 2 * (settings.highest - settings.lowest)
     residual = F.expr("total / n - user_bias - item_bias") - F.lit(mean)
+    residual = F.greatest(F.lit(-limit), F.least(F.lit(limit), residual))
     return RatingModel(mean, *factorize(totals, users, items, residual, als), settings)
 
 

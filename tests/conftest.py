@@ -20,10 +20,6 @@ def pytest_addoption(parser):
     parser.addoption("--as-if-large", action="store_true", help="run them without broadcasts")
 
 
-def pytest_configure(config):
-    config.addinivalue_line("markers", "needs(*names): the analyses whose result a test reads")
-
-
 def without_broadcasts(spark: SparkSession, task_entries: int) -> SparkSession:
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, "-1")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from cartreel.kernels import counting, layout, products
 from cartreel.kernels.forests import merge_roots
-from cartreel.kernels.selection import best_cells
+from cartreel.kernels.selection import best_cells, contenders
 
 seeds = st.integers(0, 10**6)
 budgets = st.sampled_from([1, 7, 10**6])
@@ -104,6 +104,15 @@ def test_best_cells_treat_rounding_noise_as_ties(seed, width, k, floor):
         assert list(columns[rows == row]) == ranked[:k]
 
 
+@given(seeds, st.integers(0, 60), st.integers(1, 5))
+def test_contenders_include_every_tie_for_the_last_place(seed, size, k):
+    random = np.random.default_rng(seed)
+    rows, levels = np.sort(random.integers(0, 4, size)), random.integers(1, 9, size) * 3.5
+    found = contenders(rows, levels + random.normal(0, 1e-13, size), k, 9)
+    expected = [((rows == row) & (levels > level)).sum() < k for row, level in zip(rows, levels)]
+    assert list(found) == expected
+
+
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), min_size=1))
 def test_merge_roots(edges):
     labels = list(range(20))

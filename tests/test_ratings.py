@@ -81,6 +81,11 @@ def test_a_model_without_ratings_is_empty_but_still_answers(spark):
     assert tuples(model.predict(frame(spark, [(1, 1)], "score_pairs")).select("est")) == [(3.0,)]
 
 
+def test_a_wild_rating_leaves_the_factors_finite(spark):
+    model = fit_rating_model(frame(spark, [*FEW, (1, 103, 1e200)], "ratings"))
+    assert np.isfinite(tuples(model.rows().select("factors"))).all()
+
+
 def test_errors_of_a_constant_estimate(spark):
     predictions = frame(spark, FEW, "ratings").withColumn("est", F.lit(3.0))
     assert_same_rows(rating_errors(predictions), [(5, 1.516575, 1.2)], 1e-6)
