@@ -7,6 +7,7 @@ and Beyond", with the small-star step widened to join everything that one task c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartreel.kernels.forests import merge_roots
 from cartreel.operators.joins import lookup
+from cartreel.session import task_entries
 from cartreel.sources.scratch import materialize
 
 
@@ -26,25 +28,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where("node != other").select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
     )
+    local_stars = partial(_local_stars, budget=task_entries(edges.sparkSession))
     while True:
-        forest = materialize(
-            downward.repartition("node").mapInArrow(_local_stars, "node bigint, root bigint")
-        )
-        parents = forest.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("parent"))
+        by_node = downward.repartition("node").sortWithinPartitions("node")
+        forest = materialize(by_node.mapInArrow(local_stars, "node bigint, root bigint"))
         if _are_disjoint_stars(forest):
             return forest
+        parents = forest.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("parent"))
         downward = lookup(forest, parents, ["root"], "left").select(
             "node", F.coalesce("parent", "root").alias("root")
         )
 
 
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's edges by one edge from each node to the smallest node it reaches."""
-    ends = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if ends:
-        nodes, slots = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
-        roots = nodes[merge_roots(np.arange(len(nodes)), slots[0::2], slots[1::2])]
-        yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
+def _local_stars(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
+    """Turn edges that are sorted by node into stars, holding under twice ``budget`` at a time."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        edges = np.column_stack([column.to_numpy() for column in batch.columns])
+        for start in range(0, len(edges), budget):
+            held.append(edges[start : start + budget])
+            if sum(map(len, held)) >= budget:
+                stars = _stars(np.concatenate(held))
+                # More edges of the last node may follow, so its own waits for them.
+                held = [stars[-1:]]
+                yield pa.record_batch(list(stars[:-1].T), ["node", "root"])
+    if held:
+        yield pa.record_batch(list(_stars(np.concatenate(held)).T), ["node", "root"])
+
+
+def _stars(edges: np.ndarray) -> np.ndarray:
+    """One edge from each node to the smallest node that it reaches, in the order of the nodes."""
+    nodes, slots = np.unique(edges.ravel(), return_inverse=True)
+    roots = nodes[merge_roots(np.arange(len(nodes)), slots[0::2], slots[1::2])]
+    return np.column_stack([nodes, roots])[nodes != roots]
 
 
 def _are_disjoint_stars(forest: DataFrame) -> bool:
