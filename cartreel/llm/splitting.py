@@ -55,7 +55,7 @@ def pre_token_starts(texts: Ragged, classes: np.ndarray) -> np.ndarray:
     A text may begin or end inside a character, which affects only the boundaries next to it.
     """
     content = texts.values
-    kinds = _byte_classes(content, classes)
+    kinds = _byte_classes(texts, classes)
     edges = np.zeros(len(content) + 3, bool)
     edges[texts.offsets] = True
     starts = np.append(changes(kinds), True) | edges[:-2]
@@ -86,14 +86,15 @@ def cut_at(texts: Ragged, starts: np.ndarray) -> tuple[Ragged, np.ndarray]:
     return Ragged(texts.values, offsets), np.searchsorted(offsets, texts.offsets)
 
 
-def _byte_classes(content: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def _byte_classes(texts: Ragged, classes: np.ndarray) -> np.ndarray:
     """For every byte, the class of the character that it belongs to."""
-    ascii_classes = classes[:128].tobytes() + bytes([_OTHER] * 128)
+    content, ascii_classes = texts.values, classes[:128].tobytes() + bytes([_OTHER] * 128)
     kinds = np.frombuffer(bytearray(content).translate(ascii_classes), np.uint8)
     leads = np.flatnonzero(content >= 0xC0)
     sizes = 2 + (content[leads] >= 0xE0) + (content[leads] >= 0xF0)
+    complete = leads + sizes <= texts.offsets[texts.owner(leads) + 1]
     for size in (2, 3, 4):
-        at = leads[(sizes == size) & (leads + size <= len(content))]
+        at = leads[complete & (sizes == size)]
         points = (content[at] & (0x7F >> size)).astype(np.int64)
         for step in range(1, size):
             points = points << 6 | content[at + step] & 0x3F
