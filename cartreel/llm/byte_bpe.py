@@ -134,7 +134,7 @@ class _Codec:
         self._classes = classes
         # With this pattern the library splits nothing, and only merges the bytes of one piece.
         merge = _library(r"[\s\S]+", ranks).encode_ordinary
-        self._cache = PieceCache(lambda pieces: list(map(merge, pieces)), _CACHED_PIECES)
+        self._cache = PieceCache(lambda new: Ragged.from_lists([*map(merge, new)]), _CACHED_PIECES)
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = Ragged.from_binary(pa.array(map(tokens.get, range(max(tokens) + 1))))
         self._ids = np.array(list(tokens))

@@ -71,7 +71,7 @@ def _keys(pieces: Ragged) -> np.ndarray:
 class PieceCache:
     """Encodes pieces, and remembers about ``capacity`` of them before it starts afresh."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], capacity: int) -> None:
+    def __init__(self, encode: Callable[[list[str]], Ragged], capacity: int) -> None:
         self._encode, self._capacity = encode, capacity
         self._forget()
 
@@ -89,21 +89,23 @@ class PieceCache:
         fresh, ids = distinct.take(missing), Ragged.from_lists([])
         strings = fresh.to_strings()
         for part in slices(len(strings), _PIECES_PER_CALL):
-            ids += Ragged.from_lists(self._encode(strings[part]))
+            ids += self._encode(strings[part])
         self._table.add(fresh)
         self._ids += ids
         return self._ids.take(entries).take(codes)
 
 
-def library_encoder(tokenizer_json: str) -> Callable[[list[str]], list[list[int]]]:
-    """Encodes strings with a ``tokenizers`` model, adding, cutting and padding nothing."""
+def plain_tokenizer(definition: str) -> Tokenizer:
+    """A ``tokenizers`` model, from its JSON, that neither cuts nor pads."""
     # Spark runs a task on every core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
 
-    def encode(strings: list[str]) -> list[list[int]]:
-        return [each.ids for each in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    return encode
+def encode_each(tokenizer: Tokenizer, strings: list[str]) -> Ragged:
+    """The ids of each string, with no special tokens added."""
+    encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+    return Ragged.from_lists([encoding.ids for encoding in encodings])

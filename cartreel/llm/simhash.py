@@ -12,19 +12,19 @@ each choice of three bands defines a grid in which they share a cell.
 
 from __future__ import annotations
 
-from itertools import combinations, count, repeat
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from cartreel.kernels.forests import merge_roots
-from cartreel.llm.arrays import Ragged, expand, hash_rows, scramble, slices
+from cartreel.llm.arrays import Ragged, expand, hash_rows, scramble
 from cartreel.llm.corpus import Batches, RowKey, hide_columns, map_texts, whole_groups
 from cartreel.llm.groups import first_member, with_leaders
 from cartreel.llm.planes import byte_planes
+from cartreel.llm.slice_hashes import xxh64_slices
 from cartreel.llm.splitting import lower_ascii, split_words
 from cartreel.operators.joins import lookup
 from cartreel.sources.scratch import materialize
@@ -33,7 +33,6 @@ _HASH_SEED = 42
 _AGREEING_BANDS = 3
 _BAND_PIVOTS = np.uint64(3) << np.arange(0, 64, 2, dtype=np.uint64)
 _PIVOTS = np.concatenate([np.zeros(1, np.uint64), _BAND_PIVOTS, scramble(np.arange(1, 32))])
-_SHINGLES_PER_STEP = 1 << 16
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
@@ -111,11 +110,7 @@ def _fingerprints(texts: Ragged, shingle_words: int) -> np.ndarray:
     leading = firsts[owners] + steps
     starts = spaced.offsets[leading]
     stops = spaced.offsets[np.minimum(leading + shingle_words, firsts[owners + 1])] - 1
-
-    content, hashes = spaced.values.tobytes(), np.empty(len(owners), "<u8")
-    for part in slices(len(owners), _SHINGLES_PER_STEP):
-        shingles = [content[a:b] for a, b in zip(starts[part].tolist(), stops[part].tolist())]
-        hashes[part] = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+    hashes = xxh64_slices(spaced.values, starts, stops - starts, _HASH_SEED)
 
     # Count each byte value per text, then turn those counts into counts of set bits.
     bits_of = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")

@@ -9,18 +9,18 @@ from __future__ import annotations
 
 import json
 import re
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, normalizers
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from cartreel.llm.arrays import Ragged
 from cartreel.llm.corpus import Batches, PerWorker, map_texts, text_batches, valid_texts
-from cartreel.llm.pieces import PieceCache, PieceTable, library_encoder
+from cartreel.llm.pieces import PieceCache, PieceTable, encode_each, plain_tokenizer
 from cartreel.llm.splitting import character_classes, cut_at, pre_token_starts
 
 
@@ -113,7 +113,10 @@ class _Splitter:
 
 
 def _cached_encoder(definition: str, capacity: int) -> PieceCache:
-    return PieceCache(library_encoder(definition), capacity)
+    """An encoder of pre-tokens, which need not be split again."""
+    tokenizer = plain_tokenizer(definition)
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return PieceCache(partial(encode_each, tokenizer), capacity)
 
 
 def _special_strings(definition: dict) -> list[bytes]:

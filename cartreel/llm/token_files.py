@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartreel.llm.arrays import Ragged, offsets_of, run_offsets, weighted_slices
+from cartreel.llm.arrays import Ragged, offsets_of, run_offsets, slices, weighted_slices
 from cartreel.llm.blobs import create_blob, open_blob
 from cartreel.llm.corpus import Batches, PerWorker, settle, text_batches, valid_texts
-from cartreel.llm.pieces import PieceCache, library_encoder
+from cartreel.llm.pieces import PieceCache, encode_each, plain_tokenizer
 from cartreel.llm.plane_file import PlaneLayout, PlaneReader, PlaneWriter
 from cartreel.llm.splitting import split_words
 from cartreel.operators.joins import lookup
@@ -29,6 +29,7 @@ from cartreel.sources.files import qualified
 _DOCUMENTS = "doc_id bigint, file string, offset bigint, n_tokens bigint"
 _FILES = "file string, first bigint"
 _CACHED_WORDS = 1 << 20
+_WORDS_PER_LINE = 64
 _IDS_PER_BATCH = 1 << 20
 
 
@@ -115,15 +116,25 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
 class _Encoder:
     def __init__(self, definition: str, by_word: bool) -> None:
-        self._library = library_encoder(definition)
-        self._words = PieceCache(self._library, _CACHED_WORDS) if by_word else None
+        self._tokenizer = plain_tokenizer(definition)
+        self._words = PieceCache(self._encode_words, _CACHED_WORDS) if by_word else None
 
     def encode(self, texts: Ragged) -> Ragged:
         if self._words is None:
-            return Ragged.from_lists(self._library(texts.to_strings()))
+            return encode_each(self._tokenizer, texts.to_strings())
         words, firsts = split_words(texts)
         return self._words.encode(words).merge(firsts)
 
+    def _encode_words(self, words: list[str]) -> Ragged:
+        """Encode lines of many words, which halves the cost, and part the ids by their offsets."""
+        word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+        lines = [" ".join(words[part]) for part in slices(len(words), _WORDS_PER_LINE)]
+        encodings = self._tokenizer.encode_batch(lines, add_special_tokens=False)
+        ids = Ragged.from_lists([line.ids for line in encodings])
+        in_line = np.array([start for line in encodings for start, _ in line.offsets], np.int64)
+        starts = in_line + np.repeat(word_starts[:-1:_WORDS_PER_LINE], ids.lengths)
+        return Ragged(ids.values, np.searchsorted(starts, word_starts))
+
 
 def _file_starts(documents: DataFrame) -> DataFrame:
     """Where each file starts in the whole stream. One number per file is collected."""
