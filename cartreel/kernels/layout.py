@@ -28,6 +28,11 @@ def as_matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
 
 
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """The reverse of ``as_matrix``."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def as_lists(rows: np.ndarray, values: pa.Array, height: int) -> pa.ListArray:
     """The reverse of ``list_entries``, for values sorted by row."""
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(height + 1)), values)
@@ -45,6 +50,18 @@ def place_in_row(rows: np.ndarray) -> np.ndarray:
     return np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort`` for integers. Sorting keys with their positions attached is much faster."""
+    bits = len(keys).bit_length()
+    if not len(keys) or keys.min() < 0 or int(keys.max()).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    tagged = keys.astype(np.int64) << bits
+    tagged |= np.arange(len(keys))
+    tagged.sort()
+    tagged &= (1 << bits) - 1
+    return tagged
+
+
 def strips(costs: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut a sequence into ranges that cost at most ``STRIP_BUDGET`` or hold a single element."""
     spent = np.concatenate([[0], np.cumsum(costs)])

@@ -6,143 +6,30 @@ Sparse vectors are given as ``terms`` and ``weights`` lists, and dense ones as `
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartreel.kernels.layout import as_matrix, list_entries, list_lengths, runs, strips
-
-# A term in more than this share of the targets is cheaper as a column of a dense product.
-_DENSE_SHARE = 1 / 16
-
-# The part of a threshold that may come from terms the prefix filter does not look up.
-_UNSEEN_SHARE = 0.7
-
-# A query with more postings to visit than this share of the targets is cheaper to score in full.
-_CROWDED_SHARE = 1 / 16
-
-# Far above any rounding error in a bound, and far below any threshold.
-_SLACK = 1e-6
+from cartreel.kernels.layout import as_matrix, list_entries, list_lengths, strips
+from cartreel.kernels.postings import Entries
 
 Strips = Iterator[tuple[int, np.ndarray]]
-Cells = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
-
-
-class _Entries(NamedTuple):
-    """The non-zero cells of a sparse matrix, with terms as small codes."""
-
-    rows: np.ndarray
-    codes: np.ndarray
-    weights: np.ndarray
 
-    def at(self, index: np.ndarray | slice) -> _Entries:
-        return _Entries(self.rows[index], self.codes[index], self.weights[index])
 
-
-def _coded(queries: pa.Table, targets: pa.Table) -> tuple[_Entries, _Entries]:
+def coded_entries(queries: pa.Table, targets: pa.Table) -> tuple[Entries, Entries]:
     """Both sides in row order, over the targets' vocabulary. Other query terms add nothing."""
     (query_rows, query_terms), (target_rows, target_terms) = (
         list_entries(side["terms"]) for side in (queries, targets)
     )
     vocabulary = target_terms.dictionary_encode()
     query_codes = pc.index_in(query_terms, vocabulary.dictionary).fill_null(-1).to_numpy()
-    asked = _Entries(query_rows, query_codes, pc.list_flatten(queries["weights"]).to_numpy())
+    asked = Entries(query_rows, query_codes, pc.list_flatten(queries["weights"]).to_numpy())
     target_weights = pc.list_flatten(targets["weights"]).to_numpy()
-    held = _Entries(target_rows, vocabulary.indices.to_numpy(), target_weights)
+    held = Entries(target_rows, vocabulary.indices.to_numpy(), target_weights)
     return asked.at(query_codes >= 0), held
 
 
-def sparse_scores(queries: pa.Table, targets: pa.Table) -> Strips:
-    """Yield ``(first query row, scores against all targets)``.
-
-    Rare terms go through an inverted index of the targets, so only shared terms cost a product.
-    The few very common terms, whose postings would dominate, go through BLAS instead.
-    """
-    asked, held = _coded(queries, targets)
-    sizes = np.bincount(held.codes)
-    starts, postings = np.cumsum(sizes) - sizes, held.at(np.argsort(held.codes, kind="stable"))
-
-    width = len(targets)
-    common = sizes > max(width * _DENSE_SHARE, 1 / _DENSE_SHARE)
-    column_of, depth = np.cumsum(common) - 1, int(common.sum())
-
-    def dense_part(entries: _Entries, first_row: int, height: int) -> np.ndarray:
-        part, picked = np.zeros((depth, height)), entries.at(common[entries.codes])
-        part[column_of[picked.codes], picked.rows - first_row] = picked.weights
-        return part
-
-    dense_targets = dense_part(held, 0, width)
-    visits = np.where(common, 0, sizes)[asked.codes]
-    for start, stop in strips(width + depth + np.bincount(asked.rows, visits, len(queries))):
-        span = slice(*np.searchsorted(asked.rows, [start, stop]))
-        scores = dense_part(asked.at(span), start, stop - start).T @ dense_targets
-        cells, products = _products(asked.at(span), visits[span], postings, starts, width)
-        np.add.at(scores.reshape(-1), cells - start * width, products)
-        yield start, scores
-
-
-def _products(
-    asked: _Entries, visits: np.ndarray, postings: _Entries, starts: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Cell numbers and products of each query entry with the first postings of its term."""
-    visited = runs(starts[asked.codes], visits)
-    cells = np.repeat(asked.rows * width, visits) + postings.rows[visited]
-    return cells, np.repeat(asked.weights, visits) * postings.weights[visited]
-
-
-def scores_near(queries: pa.Table, targets: pa.Table, floor: float) -> Cells:
-    """Yield ``(rows, columns, scores)`` for all unit vectors that score ``floor`` or a hair less.
-
-    This is prefix filtering (Bayardo, Ma and Srikant, 2007) with the L2 bound of Anastasiu and
-    Karypis (2014). With terms ordered from rare to common, all that two vectors share from some
-    term on is at most the product of their remaining norms. Postings where that product is small
-    are skipped, which spares nearly all common terms, and only pairs that are still short of the
-    floor by less than the bound are scored in full.
-    """
-    asked, held = _coded(queries, targets)
-    sizes, width, unseen = np.bincount(held.codes), len(targets), floor * _UNSEEN_SHARE
-    rarity = np.argsort(np.argsort(sizes))
-
-    # A norm lies between 0 and 1, so one number orders postings by term and then by falling norm.
-    keys = 4.0 * held.codes - _remaining_norms(held, rarity)
-    order = np.argsort(keys)
-    starts, postings = np.cumsum(sizes) - sizes, held.at(order)
-    needed = unseen / np.maximum(_remaining_norms(asked, rarity), unseen / 2)
-    visits = np.searchsorted(keys[order], 4.0 * asked.codes - needed) - starts[asked.codes]
-
-    costs = np.bincount(asked.rows, visits, len(queries))
-    crowded = costs > width * _CROWDED_SHARE + 2 * list_lengths(queries["terms"])
-    visits[crowded[asked.rows]] = 0
-    for start, stop in strips(np.where(crowded, 0, costs)):
-        span = slice(*np.searchsorted(asked.rows, [start, stop]))
-        cells, products = _products(asked.at(span), visits[span], postings, starts, width)
-        cells, cell = np.unique(cells, return_inverse=True)
-        promising = np.bincount(cell, products) >= floor - unseen - 2 * _SLACK
-        rows, columns = np.divmod(cells[promising], width)
-        scores = paired_scores(queries, rows, targets, columns)
-        near = scores >= floor - _SLACK
-        yield rows[near], columns[near], scores[near]
-
-    if crowded.any():
-        remaining = np.flatnonzero(crowded)
-        for start, scores in sparse_scores(queries.take(remaining), targets):
-            rows, columns = np.nonzero(scores >= floor - _SLACK)
-            yield remaining[start + rows], columns, scores[rows, columns]
-
-
-def _remaining_norms(entries: _Entries, rarity: np.ndarray) -> np.ndarray:
-    """For each entry, the norm of its row over its own term and all more common ones."""
-    order = np.argsort(entries.rows * len(rarity) + rarity[entries.codes])
-    squares = entries.weights[order] ** 2
-    so_far = np.cumsum(squares)
-    row_ends = np.cumsum(np.bincount(entries.rows))[entries.rows] - 1
-    norms = np.empty_like(squares)
-    norms[order] = np.sqrt(so_far[row_ends] - so_far + squares)
-    return norms
-
-
 def paired_scores(
     queries: pa.Table, rows: np.ndarray, targets: pa.Table, columns: np.ndarray
 ) -> np.ndarray:
@@ -150,7 +37,8 @@ def paired_scores(
     lengths = list_lengths(queries["terms"])[rows] + list_lengths(targets["terms"])[columns]
     scores = np.zeros(len(rows))
     for start, stop in strips(lengths):
-        left, right = _coded(queries.take(rows[start:stop]), targets.take(columns[start:stop]))
+        pairs = queries.take(rows[start:stop]), targets.take(columns[start:stop])
+        left, right = coded_entries(*pairs)
         cells = (side.rows * len(right.codes) + side.codes for side in (left, right))
         _, in_left, in_right = np.intersect1d(*cells, assume_unique=True, return_indices=True)
         products = left.weights[in_left] * right.weights[in_right]

@@ -35,6 +35,22 @@ def highest_per_row(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.argsort(2 * rows - np.round(scores, 6), kind="stable")[place_in_row(rows) < k]
 
 
+def kth_highest(rows: np.ndarray, scores: np.ndarray, k: int, height: int) -> np.ndarray:
+    """For scores from 0 to 1, sorted by row, each row's ``k``-th highest; 0 if it has fewer."""
+    bounds = np.searchsorted(rows, np.arange(height + 1))
+    full, highest = np.flatnonzero(np.diff(bounds) >= k), np.zeros(height)
+    highest[full] = 2.0 * full - np.sort(2.0 * rows - scores)[bounds[full] + k - 1]
+    return highest
+
+
+def first_of_each(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """In their order, the indices of the first entry of each row and group."""
+    order = np.lexsort((groups, rows))
+    rows, groups = rows[order], groups[order]
+    repeats = (rows[1:] == rows[:-1]) & (groups[1:] == groups[:-1])
+    return np.sort(np.delete(order, 1 + np.flatnonzero(repeats)))
+
+
 def contenders(rows: np.ndarray, scores: np.ndarray, k: int, decimals: int) -> np.ndarray:
     """Which positive scores, sorted by row, can be among a row's top ``k`` however ties break."""
     leading = highest_per_row(rows, scores / scores.max(initial=1), k)

@@ -1,29 +1,30 @@
 """Each film's most similar films, exactly.
 
-A self-join on terms would make a row for every two films that share a word, which is about a
-quarter of all pairs. Instead the catalog is cut into blocks, each task indexes one block, and only
-each query's best scores leave the task. Blocks are cut by film, so a term that every film has is no
-heavier on one task than on another.
+A plain self-join on terms would make a row for every two films that share a word, which is about a
+quarter of all pairs. Instead whole lists of postings are joined (see ``term_join``), a task adds up
+only the scores that can still enter a list, and only each query's best ones leave it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal, get_args
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartreel.functions.numbers import SCORE_DECIMALS, best_first
 from cartreel.functions.parsing import once
-from cartreel.kernels.layout import as_lists
-from cartreel.kernels.products import sparse_scores
-from cartreel.kernels.selection import best_cells
+from cartreel.kernels.layout import as_lists, place_in_row
+from cartreel.kernels.postings import Scores, scores_reaching
+from cartreel.kernels.selection import first_of_each, kth_highest
 from cartreel.operators.joins import lookup
-from cartreel.operators.ranking import top_k
+from cartreel.operators.ranking import first_per_group, top_k
+from cartreel.operators.term_join import Side, join_on_terms
 from cartreel.operators.tfidf import (
     CATALOG_ORDER,
     FILM_KEY,
@@ -32,7 +33,6 @@ from cartreel.operators.tfidf import (
     first_copies,
     shared_terms,
 )
-from cartreel.operators.tiles import count_entries, cut_into_blocks, score_tiles
 from cartreel.session import concurrently
 from cartreel.sources.scratch import materialize
 
@@ -69,8 +69,7 @@ class NeighborIndex:
             lambda: first_copies(shared_terms(model.vectors), k + 1),
             lambda: model.films.orderBy(*CATALOG_ORDER).select(*FILM_KEY).take(k + 1),
         )
-        fillers = ", ".join(f"struct({film.catalog_id}L, {film.row_no}L, 0D)" for film in leading)
-        return cls(model, k, exclude, targets, F.expr(f"array({fillers})").cast(_LIST_TYPE))
+        return cls(model, k, exclude, targets, _zero_scores(leading))
 
     def lists(self, seeds: DataFrame | None = None) -> DataFrame:
         """The ordered ``neighbors`` of every film, or of the ``catalog_id`` values in ``seeds``."""
@@ -109,6 +108,39 @@ def outside_neighbor_lists(model: TextModel, vectors: DataFrame, k: int = 10) ->
     return lookup(signed, _best_matches(queries, targets, k), ["signature"]).drop("signature")
 
 
+def varied_neighbor_rows(
+    model: TextModel, families: DataFrame, seeds: DataFrame, k: int
+) -> DataFrame:
+    """Like ``neighbor_rows``, with the best film of each of the ``k`` families closest to a seed.
+
+    ``families`` is stored and gives every film its ``family_id``; a seed's own does not count.
+    Families that score 0 complete a short list, in the order of their first films.
+    """
+    vectors = first_copies(shared_terms(model.vectors), 1).join(families, "catalog_id")
+    targets = materialize(vectors.select(*FILM_KEY, "family_id", "signature", "terms", "weights"))
+    signatures = model.vectors.select("catalog_id", "signature")
+    signed = materialize(
+        families.join(seeds, "catalog_id", "left_semi").join(signatures, "catalog_id", "left")
+    )
+    queries = materialize(targets.join(signed, "signature", "left_semi"))
+    matches = materialize(_matches_by_tile(queries, targets, k, ["family_id"]))
+    scored = lookup(signed.select("catalog_id", "signature"), matches, ["signature"])
+
+    members = model.films.select(*FILM_KEY).join(families, "catalog_id")
+    eldest = first_per_group(members, ["family_id"], CATALOG_ORDER)
+    fillers = _zero_scores(eldest.orderBy(*CATALOG_ORDER).take(k + 1))
+    candidates = scored.select("catalog_id", F.inline("neighbors")).unionByName(
+        signed.select("catalog_id", F.inline(fillers))
+    )
+    for film, family in (("catalog_id", "own_family"), ("neighbor_id", "family_id")):
+        candidates = lookup(candidates, families.toDF(film, family), [film])
+    others = candidates.where("family_id != own_family")
+    order = [best_first("score"), "row_no", "neighbor_id"]
+    best = first_per_group(others, ["catalog_id", "family_id"], order)
+    ranked = top_k(best, ["catalog_id"], order, k)
+    return ranked.select("catalog_id", "rank", "neighbor_id", "score")
+
+
 def neighbor_rows(lists: DataFrame) -> DataFrame:
     """Neighbor lists as rows of ``catalog_id, rank, neighbor_id, score``."""
     each = lists.select("catalog_id", F.posexplode("neighbors").alias("position", "neighbor"))
@@ -131,34 +163,67 @@ def without_self(neighbors: Column, k: int) -> Column:
     return F.slice(others, 1, k)
 
 
-def _best_matches(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """For queries with distinct signatures, the ordered ``neighbors`` with a positive score."""
+def _zero_scores(films: list[Row]) -> Column:
+    """A list of neighbors that all score 0."""
+    entries = ", ".join(f"struct({film.catalog_id}L, {film.row_no}L, 0D)" for film in films)
+    return F.expr(f"array({entries})").cast(_LIST_TYPE)
 
-    def keep_best(queries: pa.Table, targets: pa.Table) -> Iterator[pa.Table]:
-        targets = targets.sort_by([(name, "ascending") for name in CATALOG_ORDER])
-        found = []
-        for start, scores in sparse_scores(queries, targets):
-            rows, columns = best_cells(scores, k, _SMALLEST_SCORE, SCORE_DECIMALS)
-            found.append((start + rows, columns, scores[rows, columns]))
-        rows, columns, scores = map(np.concatenate, zip(*found))
-        fields = [*(targets[name].to_numpy()[columns] for name in FILM_KEY), scores]
-        neighbors = pa.StructArray.from_arrays(fields, ["neighbor_id", "row_no", "score"])
-        lists = as_lists(rows, neighbors, len(queries))
-        yield pa.table({"signature": queries["query_id"], "neighbors": lists})
 
-    spark = queries.sparkSession
-    load, size = concurrently(
-        spark, lambda: count_entries(queries, "weights"), lambda: count_entries(targets, "weights")
+def _best_matches(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """For queries with distinct signatures, the ordered ``neighbors`` with a positive score."""
+    parts = _matches_by_tile(queries, targets, k).groupBy("signature")
+    ranking = F.transform(
+        F.flatten("parts"),
+        lambda film: F.struct(
+            -F.rint(film.score * 10.0**SCORE_DECIMALS),
+            film.row_no,
+            film.neighbor_id,
+            film.alias("film"),
+        ),
     )
-    blocks, block = cut_into_blocks(spark, size, "catalog_id")
-    every_block = f"explode(sequence(0, {blocks - 1})) as block"
-    lists = score_tiles(
-        queries.selectExpr("signature as query_id", "terms", "weights", every_block),
-        targets.select(*FILM_KEY, "terms", "weights", block.alias("block")),
-        [load] * blocks,
-        keep_best,
-        f"signature string, neighbors {_LIST_TYPE}",
+    merged = F.slice(F.sort_array(ranking)["film"], 1, k)
+    neighbors = F.when(F.size("parts") == 1, F.col("parts")[0]).otherwise(merged)
+    lists = parts.agg(F.collect_list("neighbors").alias("parts"))
+    return materialize(lists.select("signature", neighbors.alias("neighbors")))
+
+
+def _matches_by_tile(
+    queries: DataFrame, targets: DataFrame, k: int, extra: Sequence[str] = ()
+) -> DataFrame:
+    """``signature, neighbors``: each query's ``k`` best matches in each tile that it is in."""
+    lists = join_on_terms(
+        queries.select("catalog_id", *extra, "terms", "weights"),
+        targets.select(*FILM_KEY, *extra, "terms", "weights"),
+        partial(_keep_best, k=k),
+        f"catalog_id bigint, neighbors {_LIST_TYPE}",
     )
-    if blocks == 1:
-        return materialize(lists)
-    return collect_neighbors(lists.select("signature", F.inline("neighbors")), k)
+    return lists.join(queries.select("catalog_id", "signature"), "catalog_id").drop("catalog_id")
+
+
+def _keep_best(queries: Side, targets: Side, k: int) -> Iterator[pa.Table]:
+    """Where films have a ``family_id``, only the best of each foreign family can be a match."""
+    ids, row_nos = map(targets.column, FILM_KEY)
+    by_family = "family_id" in targets.films.column_names
+
+    def ranked(scores: Scores) -> Scores:
+        rounded = np.round(scores.values, SCORE_DECIMALS)
+        order = np.lexsort((ids[scores.columns], row_nos[scores.columns], -rounded, scores.rows))
+        scores = scores.at(order[rounded[order] >= _SMALLEST_SCORE])
+        if not by_family:
+            return scores
+        families = targets.column("family_id")[scores.columns]
+        best = first_of_each(scores.rows, families)
+        return scores.at(best[families[best] != queries.column("family_id")[scores.rows[best]]])
+
+    def floors(partial_scores: Scores, height: int) -> np.ndarray:
+        rows, _, values = ranked(partial_scores) if by_family else partial_scores
+        return kth_highest(rows, values, k, height)
+
+    found = map(ranked, scores_reaching(queries.entries, targets.entries, floors))
+    best = [scores.at(place_in_row(scores.rows) < k) for scores in found]
+    if best:
+        rows, columns, values = map(np.concatenate, zip(*best))
+        fields = [ids[columns], row_nos[columns], values]
+        neighbors = pa.StructArray.from_arrays(fields, ["neighbor_id", "row_no", "score"])
+        lists = as_lists(rows, neighbors, len(queries.films))
+        yield pa.table({"catalog_id": queries.films["catalog_id"], "neighbors": lists})

@@ -5,7 +5,9 @@ Each requested film is searched once, however many requests name it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 from cartreel.functions.numbers import best_first
 from cartreel.operators.catalog import DETAILS
 from cartreel.operators.joins import lookup
-from cartreel.operators.neighbors import Exclude, NeighborIndex, neighbor_rows
-from cartreel.operators.ranking import first_per_group, top_k
+from cartreel.operators.neighbors import Exclude, NeighborIndex, neighbor_rows, varied_neighbor_rows
+from cartreel.operators.ranking import top_k
 from cartreel.operators.rating_model import RatingModel
 from cartreel.operators.similarity import film_families
 from cartreel.operators.tfidf import TextModel
@@ -28,24 +30,40 @@ LIST_LENGTH = 10
 
 @dataclass(frozen=True)
 class TitleSearch:
-    """A text model prepared once to answer any number of request tables.
+    """A catalog prepared once to answer any number of request tables.
 
     A request's *seed* is the film that it names, and the seed's *pool* is its nearest films.
+    ``neighbors`` turns a table of seeds, named ``catalog_id``, into their ``neighbor_rows``.
     """
 
+    films: DataFrame
     titles: DataFrame
-    index: NeighborIndex
+    neighbors: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def of(
         cls, model: TextModel, pool_size: int = POOL_SIZE, exclude: Exclude = "first"
     ) -> TitleSearch:
+        """A search that compares the descriptions of the seeds when they are asked for."""
         titles, index = concurrently(
             model.films.sparkSession,
             lambda: title_index(model.films),
             lambda: NeighborIndex.of(model, pool_size, exclude),
         )
-        return cls(titles, index)
+        return cls(model.films, titles, lambda seeds: neighbor_rows(index.lists(seeds)))
+
+    @classmethod
+    def of_lists(cls, films: DataFrame, lists: DataFrame, pool_size: int) -> TitleSearch:
+        """A search that only looks up stored ``catalog_id, neighbor_ids, scores``."""
+        entries = F.arrays_zip(
+            F.col("neighbor_ids").alias("neighbor_id"), F.col("scores").alias("score")
+        )
+        pools = lists.select("catalog_id", F.slice(entries, 1, pool_size).alias("neighbors"))
+
+        def look_up(seeds: DataFrame) -> DataFrame:
+            return neighbor_rows(pools.join(seeds.distinct(), "catalog_id", "left_semi"))
+
+        return cls(films, title_index(films), look_up)
 
     def seed(self, requests: DataFrame) -> DataFrame:
         """Each request once, stored, with its ``seed_id``; null if the title is unknown."""
@@ -55,45 +73,39 @@ class TitleSearch:
     def pools(self, seeded: DataFrame) -> DataFrame:
         """The stored pool of each distinct ``seed_id``, by ``text_rank``, with film details."""
         seeds = seeded.select(F.col("seed_id").alias("catalog_id")).dropna()
-        pools = neighbor_rows(self.index.lists(seeds)).selectExpr(
+        pools = self.neighbors(seeds).selectExpr(
             "catalog_id as seed_id", "rank as text_rank", "neighbor_id as catalog_id", "score"
         )
-        details = self.index.model.films.select("catalog_id", "item_id", *DETAILS)
+        details = self.films.select("catalog_id", "item_id", *DETAILS)
         return materialize(lookup(pools, details, ["catalog_id"]))
 
     def candidates(self, seeded: DataFrame) -> DataFrame:
         """One row per seeded request and film of its pool."""
         return lookup(seeded.where("seed_id is not null"), self.pools(seeded), ["seed_id"])
 
+    def similar(self, requests: DataFrame) -> DataFrame:
+        """Each request's pool as its answer. Unknown titles give no rows."""
+        return self.candidates(self.seed(requests)).selectExpr(
+            "request_id", "text_rank as rank", "seed_id", "catalog_id", "title", "score"
+        )
+
 
 def recommend_similar(
     requests: DataFrame, model: TextModel, k: int = LIST_LENGTH, exclude: Exclude = "first"
 ) -> DataFrame:
     """The ``k`` most similar titles for each request. Unknown titles give no rows."""
-    search = TitleSearch.of(model, k, exclude)
-    return search.candidates(search.seed(requests)).selectExpr(
-        "request_id", "text_rank as rank", "seed_id", "catalog_id", "title", "score"
-    )
+    return TitleSearch.of(model, k, exclude).similar(requests)
 
 
-def recommend_varied(
-    requests: DataFrame, model: TextModel, pool_size: int = 30, k: int = LIST_LENGTH
-) -> DataFrame:
+def recommend_varied(requests: DataFrame, model: TextModel, k: int = LIST_LENGTH) -> DataFrame:
     """Like ``recommend_similar``, but with one film per family and none of the seed's own."""
-    search = TitleSearch.of(model, pool_size)
-    seeded = search.seed(requests)
-    pools, families = concurrently(
+    titles, families = concurrently(
         requests.sparkSession,
-        lambda: search.pools(seeded),
+        lambda: title_index(model.films),
         lambda: materialize(film_families(model).drop("family_size")),
     )
-    pools = lookup(pools, families.toDF("seed_id", "seed_family"), ["seed_id"])
-    others = lookup(pools, families, ["catalog_id"]).where("family_id != seed_family")
-    distinct = first_per_group(others, ["seed_id", "family_id"], ["text_rank"])
-    lists = materialize(top_k(distinct, ["seed_id"], ["text_rank"], k))
-    return lookup(seeded, lists, ["seed_id"]).select(
-        "request_id", "rank", "seed_id", "catalog_id", "title", "score"
-    )
+    neighbors = partial(varied_neighbor_rows, model, families, k=k)
+    return TitleSearch(model.films, titles, neighbors).similar(requests)
 
 
 def rerank(candidates: DataFrame, ratings: RatingModel, k: int = LIST_LENGTH) -> DataFrame:

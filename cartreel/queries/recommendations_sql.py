@@ -82,7 +82,7 @@ VARIED_SIMILAR_TITLES = f"""
 WITH RECURSIVE {WITH_POOLS}, {WITH_FAMILIES},
 varied AS (
     SELECT n.catalog_id AS seed_id, rank AS text_rank, neighbor_id, score
-    FROM neighbors n JOIN families own USING (catalog_id)
+    FROM all_neighbors n JOIN families own USING (catalog_id)
     JOIN families other ON other.catalog_id = neighbor_id WHERE other.family_id <> own.family_id
     QUALIFY row_number() OVER (PARTITION BY n.catalog_id, other.family_id ORDER BY rank) = 1
 )

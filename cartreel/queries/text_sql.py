@@ -46,15 +46,15 @@ scores AS (
 )"""
 
 WITH_NEIGHBORS = f"""{_WITH_SCORES},
-neighbors AS MATERIALIZED (
+all_neighbors AS NOT MATERIALIZED (
     SELECT a.catalog_id,
            CAST(row_number() OVER (PARTITION BY a.catalog_id
                ORDER BY round(coalesce(s.score, 0), 9) DESC, b.row_no) - 1 AS INT) AS rank,
            b.catalog_id AS neighbor_id, coalesce(s.score, 0) AS score
     FROM linked a JOIN linked b ON true
     LEFT JOIN scores s ON s.catalog_id = a.catalog_id AND s.neighbor_id = b.catalog_id
-    QUALIFY rank BETWEEN 1 AND 30
-)"""
+),
+neighbors AS MATERIALIZED (FROM all_neighbors WHERE rank BETWEEN 1 AND 30)"""
 
 TERM_COUNTS = f"WITH {_WITH_VECTORS} FROM counts"
 

@@ -9,12 +9,13 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cartreel.kernels import counting, layout, products
+from cartreel.kernels import counting, layout, postings, products
 from cartreel.kernels.forests import merge_roots
-from cartreel.kernels.selection import best_cells, contenders
+from cartreel.kernels.selection import best_cells, contenders, kth_highest
 
 seeds = st.integers(0, 10**6)
 budgets = st.sampled_from([1, 7, 10**6])
+shares = st.sampled_from([0, 0.3, 99])
 value_sets = st.sets(st.integers(0, 7)).map(sorted)
 INT_LISTS = pa.list_(pa.int64())
 
@@ -56,14 +57,34 @@ def test_frequent_subsets(rows, floor, budget):
     assert sorted(found) == sorted(entry for entry in expected.items() if entry[1] >= floor)
 
 
-@given(seeds, st.integers(1, 20), st.integers(1, 80), budgets)
-def test_sparse_scores(seed, height, width, budget):
+def scores_reaching(queries, targets, floors_of, budget, common_share):
+    entries = products.coded_entries(sparse_table(queries), sparse_table(targets))
+    with (
+        patch.object(layout, "STRIP_BUDGET", budget),
+        patch.object(postings, "_COMMON_SHARE", common_share),
+    ):
+        found = [np.zeros((3, 0), int), *postings.scores_reaching(*entries, floors_of)]
+    return map(np.concatenate, zip(*found))
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
+
+
+@given(seeds, st.integers(1, 20), st.integers(1, 80), st.sampled_from([1, 4, 99]), budgets, shares)
+def test_floors_from_rare_terms_lose_none_of_the_best(seed, height, width, k, budget, share):
     random = np.random.default_rng(seed)
-    queries, targets = sparse_matrix(random, height), sparse_matrix(random, width)
-    with patch.object(layout, "STRIP_BUDGET", budget):
-        tables = sparse_table(queries), sparse_table(targets)
-        scores = np.vstack([strip for _, strip in products.sparse_scores(*tables)])
-    np.testing.assert_allclose(scores, queries @ targets.T)
+    queries, targets = (unit_rows(sparse_matrix(random, size)) for size in (height, width))
+
+    def floors(partial, rows):
+        return kth_highest(partial.rows, partial.values, k, rows)
+
+    rows, columns, scores = scores_reaching(queries, targets, floors, budget, share)
+    exact, found = queries @ targets.T, np.zeros((height, width))
+    found[rows, columns] = scores
+    assert (scores > 0).all()
+    np.testing.assert_allclose(scores, exact[rows, columns])
+    np.testing.assert_allclose(np.sort(found)[:, -k:], np.sort(exact)[:, -k:])
 
 
 @given(seeds, st.integers(1, 20), budgets)
@@ -76,17 +97,12 @@ def test_paired_scores(seed, height, budget):
     np.testing.assert_allclose(scores, (left @ right.T)[rows, columns])
 
 
-@given(seeds, st.integers(1, 80), st.floats(0.01, 1), budgets, st.sampled_from([0, 0.3, 99]))
-def test_the_prefix_filter_misses_no_pair(seed, width, floor, budget, crowded_share):
-    vectors = sparse_matrix(np.random.default_rng(seed), width + 20)
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
+@given(seeds, st.integers(1, 80), st.floats(0.01, 1), budgets, shares)
+def test_the_prefix_filter_misses_no_pair(seed, width, floor, budget, share):
+    vectors = unit_rows(sparse_matrix(np.random.default_rng(seed), width + 20))
     queries, targets = vectors[:25], vectors[20:]
-    with (
-        patch.object(layout, "STRIP_BUDGET", budget),
-        patch.object(products, "_CROWDED_SHARE", crowded_share),
-    ):
-        found = list(products.scores_near(sparse_table(queries), sparse_table(targets), floor))
-    rows, columns, scores = map(np.concatenate, zip(*found))
+    found = scores_reaching(queries, targets, lambda _, rows: np.full(rows, floor), budget, share)
+    rows, columns, scores = found
     exact = queries @ targets.T
     np.testing.assert_allclose(scores, exact[rows, columns])
     reaching = scores >= floor - 1e-9
