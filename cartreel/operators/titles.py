@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartreel.functions.parsing import once
@@ -29,38 +29,38 @@ def resolve_titles(requests: DataFrame, titles: DataFrame) -> DataFrame:
 def suggest_titles(requests: DataFrame, films: DataFrame) -> DataFrame:
     """The stored film that each unresolved request most likely means, where there is one.
 
-    Case and spacing are ignored, and one character may be dropped from each title, which covers
-    a missing, extra, wrong or swapped letter. The fewest ``dropped`` characters win, and then the
-    earliest film. Titles meet through an equi-join on their shortened forms, never pair by pair.
+    Case and spacing are ignored, and one edit is allowed: a missing, extra or wrong character, or
+    two neighbors swapped. The fewest ``edits`` win, and then the earliest film. Titles meet through
+    an equi-join on their forms with one character dropped, never pair by pair.
     """
-    best = ["dropped", "row_no"]
-    known = _spellings(films.select("catalog_id", "row_no", "title"))
-    index = materialize(first_per_group(known.drop("title"), ["spelling"], best))
+    known = _plain(films).selectExpr("plain", "catalog_id", "row_no", "title as suggested_title")
+    index = _spellings(first_per_group(known, ["plain"], ["row_no"]))
     unresolved = materialize(resolve_titles(requests, title_index(films)).where("matches = 0"))
-    typed = _spellings(unresolved.select("title").distinct()).withColumnRenamed("dropped", "own")
-    met = lookup(typed, index, ["spelling"]).withColumn("dropped", F.expr("dropped + own"))
-    meant = materialize(
-        lookup(
-            first_per_group(met, ["title"], best).select("title", "catalog_id", "dropped"),
-            films.selectExpr("catalog_id", "title as suggested_title"),
-            ["catalog_id"],
-        )
-    )
-    return lookup(unresolved.select("request_id", "title"), meant, ["title"]).select(
-        "request_id", "title", "catalog_id", "suggested_title", "dropped"
-    )
+    typed = _spellings(_plain(unresolved.select("title").distinct()))
+    met = lookup(typed.withColumnRenamed("plain", "typed"), materialize(index), ["spelling"])
+    close = met.where(_within_one_edit(F.col("typed"), F.col("plain")))
+    edited = close.withColumn("edits", F.expr("int(typed != plain)"))
+    meant = first_per_group(edited, ["title"], ["edits", "row_no"])
+    suggestions = materialize(meant.select("title", "catalog_id", "suggested_title", "edits"))
+    return lookup(unresolved.select("request_id", "title"), suggestions, ["title"])
 
 
-def _spellings(titled: DataFrame) -> DataFrame:
-    """Each title in lower case and without spacing: whole, and with each character ``dropped``."""
+def _plain(titled: DataFrame) -> DataFrame:
+    """Add each title in lower case and without spacing, and leave out the blank ones."""
     plain = F.regexp_replace(F.lower("title"), r"[\s\p{Z}]+", "")
-    return (
-        titled.withColumn("plain", once(plain))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("plain"))))
-        .selectExpr(
-            *titled.columns,
-            "concat(left(plain, place - 1), substr(plain, place + 1)) as spelling",
-            "int(place > 0) as dropped",
-        )
-        .where("spelling != ''")
-    )
+    return titled.withColumn("plain", once(plain)).where("plain != ''")
+
+
+def _spellings(plain: DataFrame) -> DataFrame:
+    """A row for each ``plain`` title as it is, and for each way to drop a character from it."""
+    places = plain.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("plain"))))
+    spelling = "concat(left(plain, place - 1), substr(plain, place + 1)) as spelling"
+    return places.selectExpr(*plain.columns, spelling)
+
+
+def _within_one_edit(typed: Column, known: Column) -> Column:
+    def swapped_at(place: Column) -> Column:
+        return F.overlay(typed, F.reverse(F.substring(typed, place, 2)), place, 2) == known
+
+    one_swap = F.exists(F.sequence(F.lit(1), F.length(typed)), swapped_at)
+    return (F.levenshtein(typed, known, 1) >= 0) | one_swap

@@ -73,22 +73,27 @@ FILM_ID_MAP = f"WITH {WITH_FILMS} FROM id_map"
 
 RESOLVE_TITLES = f"WITH {WITH_FILMS}, {WITH_RESOLVED} SELECT * EXCLUDE (user_id) FROM resolved"
 
+_PLAIN_TITLE = r"regexp_replace(lower(title), '[\s\pZ]+', '', 'g') AS plain"
 
-def _spellings(table: str) -> str:
-    return rf"""(
-    SELECT *, plain[:place - 1] || plain[place + 1:] AS spelling, place <= len(plain) AS shortened
-    FROM (SELECT *, unnest(range(1, len(plain) + 2)) AS place
-          FROM (SELECT *, regexp_replace(lower(title), '[\s\pZ]+', '', 'g') AS plain
-                FROM {table})))"""
-
+# DuckDB counts edits in bytes, so each character of a pair of titles is first given a byte.
+_AS_BYTES = """list_reduce(
+    [chr(1 + list_position(alphabet, c) % 127) FOR c IN string_split({}, '')],
+    lambda a, b: a || b)"""
 
 SUGGEST_TITLES = f"""
-WITH {WITH_FILMS}, {WITH_RESOLVED}
-SELECT request_id, r.title, f.catalog_id, f.title AS suggested_title,
-       CAST(r.shortened AS INT) + CAST(f.shortened AS INT) AS dropped
-FROM {_spellings("resolved")} r JOIN {_spellings("linked")} f USING (spelling)
-WHERE matches = 0 AND spelling <> ''
-QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY dropped, row_no) = 1
+WITH {WITH_FILMS}, {WITH_RESOLVED},
+compared AS (
+    SELECT request_id, r.title, f.catalog_id, f.title AS suggested_title, row_no,
+           list_distinct(string_split(r.plain || f.plain, '')) AS alphabet,
+           r.plain AS typed, f.plain AS known
+    FROM (SELECT *, {_PLAIN_TITLE} FROM resolved WHERE matches = 0) r
+    JOIN (SELECT *, {_PLAIN_TITLE} FROM linked) f ON abs(len(r.plain) - len(f.plain)) <= 1
+    WHERE r.plain <> '' AND f.plain <> ''
+)
+SELECT request_id, title, catalog_id, suggested_title,
+       damerau_levenshtein({_AS_BYTES.format("typed")}, {_AS_BYTES.format("known")})::INT AS edits
+FROM compared WHERE edits <= 1
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY edits, row_no) = 1
 """
 
 MERGE_FILM_EDITS = f"WITH {WITH_FILMS}, {WITH_EDITED} FROM edited"

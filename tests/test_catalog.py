@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -61,8 +62,39 @@ def test_near_misses_get_the_closest_title(spark, metadata, links):
     typed = ["One", " t WIN\xa0", "Fiv", "Twoo", "Fvie", "Tin", "Nothing", "", "x", None]
     requests = frame(spark, [(i, 9, title) for i, title in enumerate(typed)], "title_requests")
     found = suggest_titles(requests, materialize(catalog.linked_films(metadata, links)))
-    expected = [(1, 3, 0), (2, 5, 1), (3, 2, 1), (4, 5, 2), (5, 3, 1)]
-    assert_same_rows(found.select("request_id", "catalog_id", "dropped"), expected)
+    expected = [(1, 3, 0), (2, 5, 1), (3, 2, 1), (4, 5, 1), (5, 3, 1)]
+    assert_same_rows(found.select("request_id", "catalog_id", "edits"), expected)
+
+
+def edit_distance(a: str, b: str) -> int:
+    """Insertions, deletions, replacements and swaps of neighbors."""
+    table = {}
+    for i, j in product(range(len(a) + 1), range(len(b) + 1)):
+        options = [max(i, j)]
+        if i and j:
+            changed = table[i - 1, j - 1] + (a[i - 1] != b[j - 1])
+            options += [changed, table[i - 1, j] + 1, table[i, j - 1] + 1]
+        if min(i, j) > 1 and a[i - 2 : i] == b[j - 2 : j][::-1]:
+            options.append(table[i - 2, j - 2] + 1)
+        table[i, j] = min(options)
+    return table[len(a), len(b)]
+
+
+def test_suggestions_agree_with_a_plain_edit_distance(spark):
+    words = ["".join(letters) for size in range(1, 6) for letters in product("abé", repeat=size)]
+    titles, typed = ["Taxi", "Star", *random.Random(0).sample(words, 25), "a"], ["Stax", "Tart"]
+    typed += [word.upper() for word in words]
+    expected = []
+    for request, text in enumerate(typed):
+        edits, film = min((edit_distance(text.lower(), t.lower()), i) for i, t in enumerate(titles))
+        if edits <= 1:
+            expected.append((request, film, edits))
+    assert expected[0] == (0, 1, 1) and expected[1][0] > 1
+    rows = [(film, film, title) for film, title in enumerate(titles)]
+    films = materialize(frame(spark, rows, "catalog_id bigint, row_no bigint, title string"))
+    requests = frame(spark, [(i, None, text) for i, text in enumerate(typed)], "title_requests")
+    found = suggest_titles(requests, films)
+    assert_same_rows(found.select("request_id", "catalog_id", "edits"), expected)
 
 
 def test_link_audit_names_each_way_to_fail(spark, metadata, links):
