@@ -1,59 +1,79 @@
-"""MLlib's alternating least squares for ids of any type and for very uneven data.
+"""Alternating least squares for ids of any type and for very uneven data.
 
-ALS takes 32-bit ids and keeps all cells of an id in one task. Each id therefore gets one or more
-small numbers, its *slots*. A heavy id's cells are dealt out among its slots, and their factors are
-merged afterwards.
+MLlib's ALS takes 32-bit ids and keeps all cells of an id in one task. Each id therefore gets one or
+more small numbers, its *slots*, and a heavy id's cells are dealt out among them. MLlib runs all
+iterations but the last on slots. The last is exact for whole ids: normal equations are sums, so
+they are formed slot by slot, added up by id, and solved.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartreel.functions.arrays import zeros
+from cartreel.kernels.layout import as_matrix, from_matrix
 from cartreel.operators.joins import lookup
-from cartreel.session import concurrently, task_entries
+from cartreel.operators.rating_model import KINDS
+from cartreel.session import concurrently
 from cartreel.sources.scratch import materialize
 
+# These sizes shape the model, so they are constants and not settings of the cluster.
+_CELLS_PER_SLOT = 2_000_000
 _FEWEST_BLOCKS = 4
 _MOST_CELLS_PER_BLOCK = 20_000_000
 
 # Slots are numbered within this many hash buckets. ALS places a slot by its remainder, so a prime
 # spreads the slots of one id over its blocks.
 _BUCKETS = 4099
-_SLOTS = ("first_slot", "ways")
+_PRODUCTS_PER_STEP = 1 << 20
 
 
-def factorize(
-    cells: DataFrame, users: DataFrame, items: DataFrame, value: Column, als: ALS
-) -> list[DataFrame]:
-    """Store ``users`` and ``items`` with the ``factors`` that explain the cells' ``value``.
+def with_slots(cells: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Store cells, which are distinct in ``user_id, item_id``, with their slots ``user, item``.
 
-    Cells are distinct in ``user_id, item_id``. Both sides list ``id`` and ``n_ratings``, which is
-    at least the id's number of cells. ``value`` may use their columns as ``user_X`` and ``item_X``.
+    ``occurrences`` has both ids of every cell at least once, and is read to size their slots.
     """
-    spark = cells.sparkSession
-    users, items = concurrently(spark, partial(_with_slots, users), partial(_with_slots, items))
-    slots = []
-    for kind, side in (("user", users), ("item", items)):
-        cells = lookup(cells, side.toDF(*(f"{kind}_{c}" for c in side.columns)), [f"{kind}_id"])
-        way = f"pmod(xxhash64('{kind}', user_id, item_id), {kind}_ways)"
-        slots.append(F.expr(f"int({kind}_first_slot + {_BUCKETS} * {way}) as {kind}"))
-    cells = materialize(cells.select(*slots, value.cast("float").alias("rating")))
-    size = cells.count()
-    if size == 0:
-        unlearned = zeros(als.getRank())
-        return [side.drop(*_SLOTS).withColumn("factors", unlearned) for side in (users, items)]
-    model = als.copy().setNumBlocks(_block_count(size)).fit(cells)
-    return concurrently(
-        spark,
-        partial(_with_factors, users, model.userFactors, als),
-        partial(_with_factors, items, model.itemFactors, als),
+    numbered = concurrently(
+        cells.sparkSession, *(partial(_number_ids, occurrences, f"{kind}_id") for kind in KINDS)
     )
+    for kind, ids in zip(KINDS, numbered):
+        way = f"pmod(xxhash64('{kind}', user_id, item_id), ways)"
+        slot = F.expr(f"int(first_slot + {_BUCKETS} * {way})")
+        cells = lookup(cells, ids, [f"{kind}_id"]).withColumn(kind, slot).drop("first_slot", "ways")
+    return materialize(cells)
+
+
+def factorize(cells: DataFrame, users: DataFrame, items: DataFrame, als: ALS) -> list[DataFrame]:
+    """Store ``users`` and ``items``, which list each ``id``, with ``factors`` that fit the cells.
+
+    Cells have their slots, a ``value`` and its weight ``n``. The items are solved last, so theirs
+    are the exact least-squares factors given those of the users. An explicit fit of values whose
+    mean size exceeds 1 is made in units of that size, so the penalty keeps pace with any scale.
+    """
+    cells = materialize(cells.select(*KINDS, "user_id", "item_id", "n", "value"))
+    size, unit = cells.agg(F.count("*"), F.avg(F.abs("value"))).first()
+    if size == 0:
+        return [side.withColumn("factors", zeros(als.getRank())) for side in (users, items)]
+    unit = 1.0 if als.getImplicitPrefs() else max(unit, 1.0)
+
+    # MLlib ends each iteration with its users, so the items take that role.
+    start = als.copy().setParams(userCol="item", itemCol="user", ratingCol="scaled")
+    start.setNumBlocks(_block_count(size)).setMaxIter(max(als.getMaxIter() - 1, 1))
+    learned = start.fit(cells.withColumn("scaled", (F.col("value") / unit).cast("float")))
+    factors = F.transform("features", lambda x: x.cast("double") * math.sqrt(unit))
+    item_slots = learned.userFactors.select(F.col("id").alias("item"), factors.alias("factors"))
+    users = _solve_side(cells, users, "user", materialize(item_slots), als, unit)
+    fixed = users.select(F.col("id").alias("user_id"), "factors")
+    return [users, _solve_side(cells, items, "item", fixed, als, unit)]
 
 
 def _block_count(cells: int) -> int:
@@ -64,27 +84,85 @@ def _block_count(cells: int) -> int:
     return max(_FEWEST_BLOCKS, math.isqrt(cells) // 200, math.ceil(cells / _MOST_CELLS_PER_BLOCK))
 
 
-def _with_slots(side: DataFrame) -> DataFrame:
+def _number_ids(occurrences: DataFrame, key: str) -> DataFrame:
     """Give each id ``ways`` slots, which start at ``first_slot`` and lie ``_BUCKETS`` apart."""
-    bucket, ways = F.pmod(F.xxhash64("id"), F.lit(_BUCKETS)), F.col("ways")
-    taken = F.sum(ways).over(Window.partitionBy(bucket).orderBy("id")) - ways
-    sized = side.withColumn("ways", F.ceil(F.col("n_ratings") / task_entries(side.sparkSession)))
+    bucket, ways = F.pmod(F.xxhash64(key), F.lit(_BUCKETS)), F.col("ways")
+    taken = F.sum(ways).over(Window.partitionBy(bucket).orderBy(key)) - ways
+    sized = occurrences.groupBy(key).agg(F.ceil(F.count("*") / _CELLS_PER_SLOT).alias("ways"))
     return materialize(sized.withColumn("first_slot", bucket + _BUCKETS * taken))
 
 
-def _with_factors(side: DataFrame, learned: DataFrame, als: ALS) -> DataFrame:
-    """Average the factors of each id's slots. Those of implicit feedback are shares, and add up."""
-    columns = side.drop(*_SLOTS).columns
-    total = (
-        f"aggregate(parts, array_repeat(0D, {als.getRank()}), "
-        "(so_far, part) -> zip_with(so_far, part, (a, b) -> a + b))"
-    )
-    factors = total if als.getImplicitPrefs() else f"transform({total}, x -> x / size(parts))"
-    return materialize(
-        side.selectExpr("*", "explode(sequence(0, ways - 1)) as way")
-        .selectExpr(*columns, f"int(first_slot + {_BUCKETS} * way) as slot")
-        .join(learned.withColumnRenamed("id", "slot"), "slot")
-        .groupBy(*columns)
-        .agg(F.collect_list("features").alias("parts"))
-        .selectExpr(*columns, f"{factors} as factors")
+def _solve_side(
+    cells: DataFrame, side: DataFrame, kind: str, fixed: DataFrame, als: ALS, unit: float
+) -> DataFrame:
+    """Store one side with its best factors, given a stored key and ``factors`` of the other."""
+    rank, n, value = als.getRank(), F.col("n").cast("double"), F.col("value")
+    weight, target, unseen = n, n * value, np.zeros((rank, rank))
+    if als.getImplicitPrefs():
+        # Every pair counts once as a zero, and a cell adds its confidence that it is a one.
+        weight = als.getAlpha() * value
+        target, unseen = weight + 1, _gram_matrix(fixed, rank)
+    penalty = als.getRegParam() * unit * np.eye(rank)
+
+    def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(_PRODUCTS_PER_STEP // rank**2, 1)
+        for part in (b[at : at + step] for b in batches for at in range(0, len(b), step)):
+            x, (ids, firsts) = as_matrix(part["factors"]).T.copy(), _runs(part["id"])
+            scaled = np.vstack([x * part["weight"].to_numpy(), part["target"].to_numpy()])
+            sums = np.add.reduceat(x[:, None] * scaled, firsts, axis=2).transpose(2, 0, 1)
+            counts = np.add.reduceat(part["n"].to_numpy(), firsts)
+            sums[:, :, :rank] += counts[:, None, None] * penalty
+            yield pa.record_batch({"id": ids, "sums": from_matrix(sums.reshape(len(ids), -1))})
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _add_up_by_id(batches):
+            sums = as_matrix(batch["sums"]).reshape(-1, rank, rank + 1)
+            solved = np.linalg.solve(sums[:, :, :rank] + unseen, sums[:, :, rank:])
+            yield pa.record_batch({"id": batch["id"], "factors": from_matrix(solved[:, :, 0])})
+
+    key, id_type = F.col(f"{kind}_id").alias("id"), dict(side.dtypes)["id"]
+    solved = (
+        lookup(cells, fixed, fixed.columns[:1])
+        .select(kind, key, "factors", "n", weight.alias("weight"), target.alias("target"))
+        .repartition(kind)
+        .sortWithinPartitions(kind)
+        .mapInArrow(form, f"id {id_type}, sums array<double>")
+        .repartition("id")
+        .sortWithinPartitions("id")
+        .mapInArrow(solve, f"id {id_type}, factors array<double>")
     )
+    return materialize(side.join(solved, "id"))
+
+
+def _runs(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The id of each run of equal ones, and where it starts."""
+    encoded = pc.run_end_encode(ids)
+    return encoded.values, np.append(0, encoded.run_ends.to_numpy()[:-1])
+
+
+def _add_up_by_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of ``sums`` for each id of sorted batches, whose last id may go on in the next."""
+    last = None
+    for batch in filter(len, batches):
+        batch = batch if last is None else pa.concat_batches([last.cast(batch.schema), batch])
+        ids, firsts = _runs(batch["id"])
+        sums = from_matrix(np.add.reduceat(as_matrix(batch["sums"]), firsts))
+        totals = pa.record_batch({"id": ids, "sums": sums})
+        last = totals[-1:]
+        if len(totals) > 1:
+            yield totals[:-1]
+    if last is not None:
+        yield last
+
+
+def _gram_matrix(side: DataFrame, rank: int) -> np.ndarray:
+    """The sum of the outer products of all ``factors``."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            x = as_matrix(batch["factors"])
+            yield pa.record_batch({"cell": np.arange(rank * rank), "part": (x.T @ x).ravel()})
+
+    parts = side.select("factors").mapInArrow(multiply, "cell bigint, part double")
+    cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
+    return cells["total"].to_numpy().reshape(rank, rank)

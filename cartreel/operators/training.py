@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartreel.functions.arrays import zeros
-from cartreel.kernels.layout import as_matrix
-from cartreel.operators.factorization import factorize
+from cartreel.kernels.layout import as_matrix, from_matrix
+from cartreel.operators.factorization import factorize, with_slots
 from cartreel.operators.joins import lookup, repeated_lookup
 from cartreel.operators.rating_model import (
     PAIR,
@@ -34,9 +34,13 @@ INERTIA = 0.5
 
 
 def pair_totals(ratings: DataFrame) -> DataFrame:
-    """A stored row per user and item with the number ``n`` and ``total`` of its usable ratings."""
-    grouped = usable_ratings(ratings).groupBy(*PAIR)
-    return materialize(grouped.agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
+    """A stored row per user and item with the number ``n`` and ``total`` of its usable ratings.
+
+    The ids are numbered here too, so that fits on any part of the rows can share that work.
+    """
+    usable = usable_ratings(ratings)
+    totals = usable.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    return with_slots(totals, usable)
 
 
 def fit_biases(ratings: DataFrame, settings: ModelSettings = ModelSettings()) -> RatingModel:
@@ -46,18 +50,20 @@ def fit_biases(ratings: DataFrame, settings: ModelSettings = ModelSettings()) ->
 
 
 def fit_rating_model(ratings: DataFrame, settings: ModelSettings = ModelSettings()) -> RatingModel:
-    """The model of all usable ratings. The same ratings give the same model on any cluster."""
+    """The model of all usable ratings. Up to rounding, it depends on nothing but the arguments."""
     return fit_totals(pair_totals(ratings), settings)
 
 
 def fit_totals(totals: DataFrame, settings: ModelSettings) -> RatingModel:
     """Fit on ``pair_totals``, which several fits can share.
 
-    Every rating counts in the biases. For the factors, a pair rated repeatedly has its mean rating.
+    Every rating counts in the biases. In the final, exact iteration of the factors, a pair that
+    was rated repeatedly has its mean rating and weighs as much as all its ratings.
     """
     mean, users, items = _biases(totals, settings)
+    users = materialize(users)
     if settings.rank == 0:
-        sides = (side.withColumn("factors", zeros(0)) for side in (materialize(users), items))
+        sides = (side.withColumn("factors", zeros(0)) for side in (users, items))
         return RatingModel(mean, *sides, settings)
     als = ALS(
         rank=settings.rank,
@@ -65,11 +71,11 @@ def fit_totals(totals: DataFrame, settings: ModelSettings) -> RatingModel:
         maxIter=settings.iterations,
         seed=settings.seed,
     )
-    # A rating far off the scale would swamp the factors, or overflow ALS's single precision.
-    limit = 2 * (settings.highest - settings.lowest)
-    residual = F.expr("total / n - user_bias - item_bias") - F.lit(mean)
-    residual = F.greatest(F.lit(-limit), F.least(F.lit(limit), residual))
-    return RatingModel(mean, *factorize(totals, users, items, residual, als), settings)
+    cells = totals
+    for kind, side in (("user", users), ("item", items)):
+        cells = lookup(cells, side.selectExpr(f"id {kind}_id", f"bias {kind}_bias"), [f"{kind}_id"])
+    residuals = cells.withColumn("value", F.expr("total / n - user_bias - item_bias") - F.lit(mean))
+    return RatingModel(mean, *factorize(residuals, users, items, als), settings)
 
 
 def _biases(totals: DataFrame, settings: ModelSettings) -> tuple[float, DataFrame, DataFrame]:
@@ -173,7 +179,7 @@ def _refit(model: RatingModel, usable: DataFrame, kind: str, inertia: float) ->
                     "id": batch["id"],
                     "n_ratings": (n_new + n_old)[:, 0],
                     "bias": solved[:, 0],
-                    "factors": pa.array(list(solved[:, 1:]), pa.list_(pa.float64())),
+                    "factors": from_matrix(solved[:, 1:]),
                 }
             )
 

@@ -6,6 +6,8 @@ the table's true size instead of an estimate.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,16 +21,21 @@ from cartreel.sources.files import OwnFolder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_output_root: ContextVar[str | None] = ContextVar("output_root", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without naming one."""
+    """The session's checkpoint folder. Only a local session may go without naming one.
+
+    It then gets a temporary folder, which is removed when the process ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cartreel-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -39,6 +46,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_open_scope.get() or shared_root(spark)}/cartreel-{purpose}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for a table or model that should last, inside any open ``outputs_under``."""
+    root = _output_root.get()
+    return f"{root}/{purpose}" if root else new_folder(spark, purpose)
+
+
+@contextmanager
+def outputs_under(folder: str) -> Iterator[None]:
+    """Keep what one ready-made analysis stores in a new folder, one subfolder per purpose."""
+    token = _output_root.set(folder)
+    try:
+        yield
+    finally:
+        _output_root.reset(token)
+
+
 def store(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Write a new Parquet table and return a scan of it, optionally in another session."""
     rows.write.parquet(path)

@@ -10,7 +10,7 @@ from cartreel.operators.components import connected_components
 from cartreel.operators.joins import lookup
 from cartreel.operators.ranking import number_rows, preview, top_k
 from cartreel.operators.vector_search import shortlisted_inner_products, top_inner_products
-from cartreel.session import BROADCAST_BYTES
+from cartreel.session import BROADCAST_BYTES, TASK_ENTRIES
 from cartreel.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, tuples
 
@@ -69,7 +69,9 @@ def test_preview_of_a_short_or_empty_table(spark):
     assert tuples(preview(spark.range(0), ["id"], 5)) == []
 
 
-def test_components_follow_long_chains_and_large_stars(unmerged):
+@pytest.mark.parametrize("task_entries", ["2000000", "16"])
+def test_components_follow_long_chains_and_large_stars(unmerged, task_entries):
+    unmerged.conf.set(TASK_ENTRIES, task_entries)
     chain = random.Random(1).sample(range(-500, 500), 600)
     edges = [*zip(chain, chain[1:]), *((2**40, leaf) for leaf in range(1000, 1300)), (7000, 7000)]
     expected = [(node, min(chain)) for node in chain if node != min(chain)]
@@ -117,3 +119,16 @@ def test_shortlist_finds_nearly_all_and_serves_heavy_excluders_exactly(spark):
     assert len(found) == len(exact)
     assert len({row[::2] for row in found} & {row[::2] for row in exact}) >= 0.9 * len(exact)
     assert_same_rows([row for row in found if row[0] < 3], exact[:15])
+
+
+def test_a_shortlist_from_too_few_scouts_is_widened(spark):
+    generator = np.random.default_rng(2)
+    queries, targets = generator.normal(size=(1500, 4)), generator.normal(size=(2000, 4))
+    inputs = search_inputs(spark, queries, targets, [])
+    exact = {row[::2] for row in brute_force_search(queries, targets, [], 5)}
+
+    def hit_rate(wanted):
+        found = shortlisted_inner_products(*inputs, 5, scouts=6, min_hit_rate=wanted)
+        return len({row[::2] for row in tuples(found)} & exact) / len(exact)
+
+    assert hit_rate(0.0) < 0.9 <= hit_rate(0.9) < 1

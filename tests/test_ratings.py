@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartreel.operators import evaluation
+from cartreel.operators import evaluation, factorization
 from cartreel.operators.evaluation import rating_errors, split_by_time
 from cartreel.operators.rating_model import SIDE_SCHEMA, ModelSettings, RatingModel
 from cartreel.operators.training import continue_training, fit_biases, fit_rating_model
@@ -106,12 +106,40 @@ def test_the_model_does_not_depend_on_the_order_of_rows(planted, earlier_model):
     assert_same_rows(fit_rating_model(shuffled).rows(), earlier_model.rows(), 1e-5)
 
 
-def test_splitting_heavy_ids_costs_little_accuracy(cramped, planted, earlier_model):
-    training, test = split_by_time(frame(cramped, PLANTED, "ratings"), CUTOFF)
+def test_the_model_does_not_depend_on_the_size_of_tasks(cramped, earlier_model):
+    training, _ = split_by_time(frame(cramped, PLANTED, "ratings"), CUTOFF)
+    assert_same_rows(fit_rating_model(training).rows(), earlier_model.rows(), 1e-5)
+
+
+def test_splitting_heavy_ids_costs_little_accuracy(planted, earlier_model, monkeypatch):
+    monkeypatch.setattr(factorization, "_CELLS_PER_SLOT", 60)
+    training, test = split_by_time(planted, CUTOFF)
     split = fit_rating_model(training)
     assert split.items.agg(F.max("n_ratings")).first()[0] > 60
     assert split.rows().count() == earlier_model.rows().count()
-    assert rmse_of(split, test) < 1.1 * rmse_of(earlier_model, split_by_time(planted, CUTOFF)[1])
+    assert rmse_of(split, test) < 1.1 * rmse_of(earlier_model, test)
+
+
+def test_even_split_items_get_the_least_squares_factors_of_all_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "_CELLS_PER_SLOT", 25)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    ratings = PLANTED + [(user, item, 1.0, None) for user, item, *_ in PLANTED[::7]] * 3
+    model = fit_rating_model(frame(session, ratings, "ratings"))
+    learned = {row[:2]: row[4:] for row in tuples(model.rows())}
+    for item in {row[1] for row in ratings}:
+        (bias, factors), own = learned["item", item], [row for row in ratings if row[1] == item]
+        x = np.array([learned["user", user][1] for user, *_ in own])
+        y = [rating - model.mean - bias - learned["user", user][0] for user, _, rating, _ in own]
+        penalty = model.settings.regularization * len(own) * np.eye(model.settings.rank)
+        np.testing.assert_allclose(factors, np.linalg.solve(x.T @ x + penalty, x.T @ y), atol=1e-9)
+
+
+def test_ratings_on_a_far_larger_scale_are_fitted_as_they_are(spark):
+    ratings = frame(spark, [(*row[:2], 100 * row[2]) for row in PLANTED], "ratings")
+    estimates = fit_rating_model(ratings).predict(ratings)
+    unclipped = estimates.withColumn("est", F.expr("mean + user_bias + item_bias + interaction"))
+    assert rating_errors(unclipped).first().rmse < 35
 
 
 def test_factors_beat_biases_in_cross_validation(planted):
