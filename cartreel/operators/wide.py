@@ -2,7 +2,10 @@
 
 Product names make poor column names: Spark folds their case, and they hold dots and backticks.
 Columns are named by position instead, and a separate table says which product each stands for.
-Mining never takes this route; it works on the long form.
+
+No table can have arbitrarily many columns, so products come in *column groups* of ``GROUP_WIDTH``.
+A row holds the cells of the group in its ``column_group``. Cells in groups for which it has no row
+are 0, and a row of nothing but zeros is in group 0. Mining never takes this route.
 """
 
 from __future__ import annotations
@@ -11,93 +14,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartreel.functions.parsing import once
-from cartreel.functions.text import sql_strings
 from cartreel.operators.baskets import BASKET_KEY, with_parsed_dates
 from cartreel.operators.joins import lookup
 from cartreel.operators.profile import distinct_items
-from cartreel.operators.ranking import preview
+from cartreel.operators.ranking import number_rows
 from cartreel.sources.scratch import materialize
 
-MAX_WIDTH = 10_000
+GROUP_WIDTH = 1_000
 
 
-def product_columns(purchases: DataFrame) -> DataFrame:
-    """``position`` (from 0), ``column_name`` and ``item`` of every product, in order of name."""
-    columns = materialize(
-        preview(distinct_items(purchases), ["item"], MAX_WIDTH + 1).selectExpr(
-            "rank - 1 as position", "concat('product_', rank - 1) as column_name", "item"
-        )
+def product_columns(purchases: DataFrame, group_width: int = GROUP_WIDTH) -> DataFrame:
+    """``position`` (from 0, in order of name), ``column_group``, ``column_name`` and ``item``."""
+    numbered = number_rows(materialize(distinct_items(purchases)), ["item"], "number")
+    return numbered.selectExpr(
+        "int(number - 1) as position",
+        f"int((number - 1) div {group_width}) as column_group",
+        f"concat('product_', (number - 1) % {group_width}) as column_name",
+        "item",
     )
-    if columns.count() > MAX_WIDTH:
-        raise ValueError(f"More than {MAX_WIDTH} products do not fit a wide table; use baskets")
-    return columns
 
 
-def _in_order(columns: DataFrame, field: str) -> list[str]:
-    """One field of a ``product_columns`` table, which holds at most ``MAX_WIDTH`` rows."""
-    return [value for _, value in sorted(columns.select("position", field).collect())]
+def _cell_names(columns: DataFrame) -> list[str]:
+    """The names of the columns that every group uses for its products, in order."""
+    return [f"product_{place}" for place in range(columns.where("column_group = 0").count())]
 
 
-def _positions(purchases: DataFrame, columns: DataFrame) -> DataFrame:
+def _cells(purchases: DataFrame, columns: DataFrame, width: int) -> DataFrame:
+    """Each purchase with the ``column_group`` of its product, and its ``place`` there or null."""
     rows = with_parsed_dates(purchases).select(*BASKET_KEY, "item")
-    return lookup(rows, columns.select("item", "position"), ["item"], "left")
+    places = columns.selectExpr("item", "column_group", f"position - column_group * {width} place")
+    return lookup(rows, places, ["item"], "left").fillna({"column_group": 0})
 
 
 def one_hot(purchases: DataFrame, columns: DataFrame) -> DataFrame:
-    """Every purchase row with a 0/1 column per product in place of its name."""
-    names = _in_order(columns, "column_name")
-    flags = (f"if(position <=> {i}, 1Y, 0Y) as {name}" for i, name in enumerate(names))
-    return _positions(purchases, columns).selectExpr(*BASKET_KEY, *flags)
+    """Every purchase row, once, with a 0/1 column per product in place of its name."""
+    names = _cell_names(columns)
+    flags = (f"if(place <=> {i}, 1Y, 0Y) as {name}" for i, name in enumerate(names))
+    return _cells(purchases, columns, len(names)).selectExpr(*BASKET_KEY, *flags, "column_group")
 
 
 def basket_matrix(purchases: DataFrame, columns: DataFrame) -> DataFrame:
-    """One row per member and date, counting its purchase rows in a column per product.
+    """For each member and date, the number of its purchase rows in a column per product.
 
     Rows stay sparse through the shuffles and are widened only at the end.
     """
-    cell = F.when(F.col("position").isNotNull(), F.struct("position", "count"))
+    names, cell = _cell_names(columns), F.expr("if(place is null, null, struct(place, count))")
     sparse = (
-        _positions(purchases, columns)
+        _cells(purchases, columns, len(names))
         .dropna(subset=BASKET_KEY)
-        .groupBy(*BASKET_KEY, "position")
+        .groupBy(*BASKET_KEY, "column_group", "place")
         .count()
-        .groupBy(*BASKET_KEY)
+        .groupBy(*BASKET_KEY, "column_group")
         .agg(F.collect_list(cell).alias("cells"))
         .withColumn("cells", once(F.map_from_entries("cells")))
     )
-    names = _in_order(columns, "column_name")
     counts = (f"coalesce(cells[{i}], 0L) as {name}" for i, name in enumerate(names))
-    return sparse.selectExpr(*BASKET_KEY, *counts)
+    return sparse.selectExpr(*BASKET_KEY, *counts, "column_group")
 
 
-def sparse_rows(wide: DataFrame, columns: DataFrame) -> DataFrame:
-    """Each wide row as its ``width`` and the ``positions`` and ``counts`` of its positive cells."""
-    names = _in_order(columns, "column_name")
-    every_position = f"slice(sequence(0, {len(names)}), 1, {len(names)})"
+def _positive_cells(wide: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each stored row with the ``position`` and ``count`` of its positive ``cells``."""
+    names = _cell_names(columns)
+    every_place = f"slice(sequence(0, {len(names)}), 1, {len(names)})"
+    cell = f"named_struct('position', column_group * {len(names)} + i, 'count', counts[i])"
     return (
-        wide.selectExpr(*BASKET_KEY, f"cast(array({', '.join(names)}) as array<bigint>) as cells")
-        .withColumn("positions", once(F.expr(f"filter({every_position}, i -> cells[i] > 0)")))
-        .selectExpr(
-            *BASKET_KEY,
-            f"{len(names)} as width",
-            "positions",
-            "transform(positions, i -> cells[i]) as counts",
-        )
+        wide.withColumn("counts", F.array(*names).cast("array<bigint>"))
+        .withColumn("places", once(F.expr(f"filter({every_place}, i -> counts[i] > 0)")))
+        .selectExpr(*BASKET_KEY, f"transform(places, i -> {cell}) as cells")
+    )
+
+
+def sparse_rows(wide: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each basket's ``width``, and the ``positions`` and ``counts`` of its positive cells."""
+    cells = F.sort_array(F.flatten(F.collect_list("cells"))).alias("cells")
+    whole = _positive_cells(wide, columns).groupBy(*BASKET_KEY).agg(cells)
+    return whole.selectExpr(
+        *BASKET_KEY, f"{columns.count()} width", "cells.position positions", "cells.count counts"
     )
 
 
 def hot_columns(wide: DataFrame, columns: DataFrame) -> DataFrame:
     """Each one-hot row as its ``width`` and the position that holds 1, or null."""
-    names = _in_order(columns, "column_name")
+    names = _cell_names(columns)
     found = f"array_position(array({', '.join([*names, '0Y'])}), 1Y)"
-    return wide.selectExpr(
-        *BASKET_KEY, f"{len(names)} as width", f"int(nullif({found}, 0) - 1) as hot_column"
-    )
+    hot = f"int(column_group * {len(names)} + nullif({found}, 0) - 1) as hot_column"
+    return wide.selectExpr(*BASKET_KEY, f"{columns.count()} as width", hot)
 
 
 def wide_to_baskets(wide: DataFrame, columns: DataFrame) -> DataFrame:
-    """The names of each row's positive cells as ``items``. Rows of zeros are dropped."""
-    products = F.expr(f"array({sql_strings(_in_order(columns, 'item'))})").cast("array<string>")
-    filled = sparse_rows(wide, columns).where(F.size("positions") > 0)
-    items = F.transform("positions", lambda position: products[position])
-    return filled.select(*BASKET_KEY, items.alias("items"))
+    """The names of each basket's positive cells as ``items``. Rows of zeros are dropped."""
+    cells = _positive_cells(wide, columns).select(*BASKET_KEY, F.inline("cells"))
+    named = lookup(cells, columns.select("position", "item"), ["position"])
+    return named.groupBy(*BASKET_KEY).agg(F.sort_array(F.collect_list("item")).alias("items"))

@@ -15,4 +15,6 @@ def export_wide(
 ) -> tuple[DataFrame, DataFrame]:
     """Write and return the ``table`` that ``widen`` makes and the ``columns`` that explain it."""
     columns = store(product_columns(purchases), f"{output_dir}/columns")
-    return store(widen(purchases, columns), f"{output_dir}/table"), columns
+    table, path = widen(purchases, columns), f"{output_dir}/table"
+    table.write.partitionBy("column_group").parquet(path)
+    return purchases.sparkSession.read.schema(table.schema).parquet(path), columns

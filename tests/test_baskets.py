@@ -89,15 +89,23 @@ def test_the_wide_route_gives_the_same_baskets(spark, tmp_path):
     purchases = frame(spark, ODD_PURCHASES, "purchases")
     matrix, columns = export_wide(purchases, wide.basket_matrix, str(tmp_path))
     assert_same_rows(wide.wide_to_baskets(matrix, columns), ODD_BASKETS)
-    assert (1, DAY, 1, 1, 1, 0, 2, 1, 0, 1, 1) in tuples(matrix)
-    flags = tuples(wide.one_hot(purchases, columns))
+    assert (1, DAY, 1, 1, 1, 0, 2, 1, 0, 1, 1) in tuples(matrix.drop("column_group"))
+    flags = tuples(wide.one_hot(purchases, columns).drop("column_group"))
     assert Counter(sum(row[2:]) for row in flags) == {1: 12, 0: 2}
 
 
-def test_too_many_products_for_a_wide_table_is_an_error(spark, monkeypatch):
-    monkeypatch.setattr(wide, "MAX_WIDTH", 8)
-    with pytest.raises(ValueError, match="wide table"):
-        wide.product_columns(frame(spark, ODD_PURCHASES, "purchases"))
+def test_more_products_than_one_column_group_holds(spark):
+    purchases = frame(spark, ODD_PURCHASES, "purchases")
+    columns = materialize(wide.product_columns(purchases, group_width=4))
+    matrix = materialize(wide.basket_matrix(purchases, columns))
+    assert len(matrix.columns) == 2 + 4 + 1
+    assert_same_rows(wide.wide_to_baskets(matrix, columns), ODD_BASKETS)
+    expected = [(1, 9, [0, 1, 2, 4, 5, 7, 8], [1, 1, 1, 2, 1, 1, 1]), (-5, 9, [], [])]
+    short = wide.sparse_rows(matrix, columns).drop("purchase_date")
+    assert_same_rows(short, [*expected, (2**41, 9, [6], [1])])
+    position = {name: place for place, name in enumerate(sorted([*ODD_NAMES, "jam", "tea"]))}
+    hot = wide.hot_columns(wide.one_hot(purchases, columns), columns).drop("purchase_date")
+    assert_same_rows(hot, [(member, 9, position.get(item)) for member, _, item in ODD_PURCHASES])
 
 
 def test_thresholds_are_exact_and_checked():
