@@ -21,7 +21,7 @@ from cartreel.operators.catalog import (
 from cartreel.operators.tfidf import Analyzer, TextModel
 from cartreel.plans.catalog_inputs import Catalog
 from cartreel.sources.scratch import materialize, scratch_scope, store
-from cartreel.sources.versions import MergeTable, Versions, by_hash
+from cartreel.sources.versions import LayeredTable, Versions
 
 EDIT_SCHEMA = (
     "catalog_id bigint, title string, overview string, tagline string, removed boolean, "
@@ -33,11 +33,10 @@ _APPENDED_ROW = 2**63 - 1
 
 
 class CatalogStore:
-    """The texts of the catalog, in hash buckets of which a batch rewrites only those it edits."""
+    """The texts of the catalog. A batch of edits writes only the films that it edits."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16) -> None:
-        bucket = by_hash(buckets, "catalog_id")
-        self.table = MergeTable(spark, path, EDIT_SCHEMA, ["catalog_id"], bucket, winning_edits)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = LayeredTable(spark, path, EDIT_SCHEMA, ["catalog_id"], winning_edits)
 
     def start_from(self, metadata: DataFrame) -> bool:
         """Store the clean films as edits that lose to any real one."""

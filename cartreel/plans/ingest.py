@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartreel.operators.catalog import clean_films, malformed_rows
 from cartreel.operators.joins import spread
 from cartreel.session import concurrently
-from cartreel.sources.csv_feeds import CsvDialect
+from cartreel.sources.csv_feeds import CsvDialect, Path
 from cartreel.sources.inputs import CSV_READERS
 from cartreel.sources.scratch import scratch_scope, store
 
@@ -24,11 +24,11 @@ REQUIRED = {
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> None:
     """Write each ``body`` as a file of its own under ``folder/file_id=N``, from the executors."""
     bodies = spread(deliveries.select("file_id", "body"), "file_id")
-    bodies.write.partitionBy("file_id").text(folder)
+    bodies.write.mode("append").partitionBy("file_id").text(folder)
 
 
 def load_csv(
-    spark: SparkSession, path: str, table: str, output_dir: str, dialect: CsvDialect = CsvDialect()
+    spark: SparkSession, path: Path, table: str, output_dir: str, dialect: CsvDialect = CsvDialect()
 ) -> DataFrame:
     """Parse CSV files once into ``status=accepted`` and ``status=quarantined`` of a new folder.
 

@@ -6,18 +6,23 @@ positions and joined to the file's records, so one scan serves every layout.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartreel.functions.parsing import DATE_FORMATS, parse_date, safe_double, safe_int
 from cartreel.operators.joins import lookup
+from cartreel.sources.files import locate_in_task
 from cartreel.sources.scratch import materialize
 
+# A file, a folder, a glob pattern, or a list of those.
+Path = str | list[str]
+
 CATALOG_TEXTS = ("title", "overview", "tagline", "genres", "release_date")
 
 # Where a record came from. Sorting by these columns restores the order of delivery.
@@ -37,13 +42,33 @@ class CsvDialect:
     multiline: bool = True
 
 
+def list_files(spark: SparkSession, path: Path) -> DataFrame:
+    """The ``path`` of each delivered file, and the URI that its records have as ``source_file``."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select("path", F.col("_metadata.file_path").alias("source_file"))
+
+
 def read_fields(
-    spark: SparkSession, path: str, names: Sequence[str], dialect: CsvDialect = CsvDialect()
+    spark: SparkSession, path: Path, names: Sequence[str], dialect: CsvDialect = CsvDialect()
 ) -> DataFrame:
     """The named fields of every record as text, null where absent, and the ``ORIGIN`` columns."""
-    layouts = materialize(_layouts(spark, path, names))
-    width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
-    records = lookup(_records(spark, path, width, dialect), layouts, ["source_file"], "left")
+    layouts = materialize(_layouts(list_files(spark, path), names))
+    width, any_crlf = layouts.agg(F.max(F.array_max("positions")), F.bool_or("crlf")).first()
+    width = width or 1
+    records = lookup(_records(spark, path, width, dialect, "\n"), layouts, ["source_file"], "left")
+
+    # Records were ended at LF, since the parser would rewrite the line breaks inside fields if it
+    # ended them at CRLF. That leaves the CR on an unquoted last field. A quoted field may end in a
+    # CR of its own, and only a second reading can tell which records have one.
+    stray = "crlf" if dialect.multiline else "true"
+    if dialect.multiline and any_crlf:
+        own = _records(spark, path, width, dialect, "\r\n").selectExpr(*ORIGIN, "final_cr own_cr")
+        records = lookup(records, materialize(own.dropna()), ORIGIN, "left")
+        stray = "crlf and not own_cr <=> final_cr"
+    fields = ", ".join(
+        f"if(final_cr = {i} and {stray}, left(c{i}, length(c{i}) - 1), c{i})" for i in range(width)
+    )
+    records = records.selectExpr(*ORIGIN, "positions", f"array({fields}) as fields")
 
     def field(index: int) -> Column:
         text = F.get("fields", F.col("positions")[index] - 1)
@@ -52,62 +77,68 @@ def read_fields(
     return records.select(*ORIGIN, *(field(i).alias(name) for i, name in enumerate(names)))
 
 
-def _layouts(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """For each file, the position of each name in its header: from 1, or 0 if it is missing."""
-    header = F.split(F.regexp_replace(F.min_by("value", "line"), r'["﻿]', ""), ",")
-    return (
-        spark.read.text(path)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .where(reduce(or_, (F.col("value").contains(name) for name in names)))
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.monotonically_increasing_id().alias("line"),
-            "value",
-        )
-        .groupBy("source_file")
-        .agg(_header_names(F.min_by("value", "line")).alias("header"))
-        .select(
-            "source_file",
-            F.array(*(F.array_position("header", name) for name in names))
-            .cast("array<int>")
-            .alias("positions"),
-        )
-    )
+def _layouts(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each file, whether its header ends in CRLF, and the position of each name in it.
 
+    Positions count from 1, and are 0 for a missing name.
+    """
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [_first_line(uri) for uri in batch["source_file"].to_pylist()]
+            headers = (next(csv.reader([line])) for line in lines)
+            found = [[own.index(n) + 1 if n in own else 0 for n in names] for own in headers]
+            yield pa.record_batch(
+                {
+                    "source_file": batch["source_file"],
+                    "crlf": [line.endswith("\r\n") for line in lines],
+                    "positions": pa.array(found, pa.list_(pa.int32())),
+                }
+            )
+
+    return files.mapInArrow(inspect, "source_file string, crlf boolean, positions array<int>")
 
-def _header_names(line: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(r'((?:"[^"]*"|[^,])*+),'), 1)
-    return F.transform(fields, lambda name: F.regexp_replace(name, r'["﻿]', ""))
 
+def _first_line(uri: str) -> str:
+    """A file's first line that is not blank, with its line end. No more of the file is read."""
+    system, path = locate_in_task(uri)
+    with system.open_input_stream(path) as stream:
+        lines = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
+        return next((line for line in lines if line.strip()), "")
 
-def _records(spark: SparkSession, path: str, width: int, dialect: CsvDialect) -> DataFrame:
-    """Each record's first ``width`` fields as an array.
 
-    Records end at LF, and the CR of a CRLF is cut off afterwards. Letting the parser detect CRLF
-    would also rewrite the line breaks inside quoted fields.
+def _records(
+    spark: SparkSession, path: Path, width: int, dialect: CsvDialect, line_end: str
+) -> DataFrame:
+    """Each record's ``ORIGIN``, and its first ``width`` fields as ``c0``, ``c1`` and so on.
+
+    ``final_cr`` is the number of the last field with any text, if that ends in a CR.
     """
+    cases = " ".join(
+        f"when c{i} is not null then if(endswith(c{i}, '\\r'), {i}, null)"
+        for i in reversed(range(width + 1))
+    )
     # The last declared column stays unread: with a pruned schema the parser pads short records
     # instead of sending each through its much slower path for malformed ones.
     schema = ", ".join(f"c{i} string" for i in range(width + 2))
-    fields = ", ".join(
-        f"if(c{i + 1} is null and endswith(c{i}, '\\r'), left(c{i}, length(c{i}) - 1), c{i})"
-        for i in range(width)
-    )
     return (
         spark.read.schema(schema)
-        .options(header=True, multiLine=dialect.multiline, escape='"', lineSep="\n")
+        .options(header=True, multiLine=dialect.multiline, escape='"', lineSep=line_end)
         .csv(path)
         .where("not (c0 <=> '\\r' and c1 is null)")
         .selectExpr(
             "_metadata.file_path as source_file",
             "_metadata.file_block_start as source_offset",
             "monotonically_increasing_id() as source_position",
-            f"array({fields}) as fields",
+            f"case {cases} end as final_cr",
+            *(f"c{i}" for i in range(width)),
         )
     )
 
 
-def read_purchases(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+def read_purchases(
+    spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()
+) -> DataFrame:
     """Purchases as ``member_id, purchase_date, item``. Names are never trimmed."""
     return read_fields(spark, path, ["Member_number", "Date", "itemDescription"], dialect).select(
         *ORIGIN,
@@ -117,7 +148,7 @@ def read_purchases(spark: SparkSession, path: str, dialect: CsvDialect = CsvDial
     )
 
 
-def read_catalog(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+def read_catalog(spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """Film metadata with its texts unchanged; ``catalog_id`` is null if ``id_text`` is no id."""
     votes = ("vote_count", "vote_average")
     return read_fields(spark, path, ["id", *CATALOG_TEXTS, *votes], dialect).select(
@@ -129,7 +160,7 @@ def read_catalog(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialec
     )
 
 
-def read_links(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+def read_links(spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """The crosswalk from the ``item_id`` of ratings to the ``catalog_id`` of films."""
     return read_fields(spark, path, ["movieId", "tmdbId"], dialect).select(
         *ORIGIN,
@@ -138,7 +169,7 @@ def read_links(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect(
     )
 
 
-def read_ratings(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+def read_ratings(spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """Ratings as ``user_id, item_id, rating``."""
     return read_fields(spark, path, ["userId", "movieId", "rating"], dialect).select(
         *ORIGIN,
@@ -148,7 +179,7 @@ def read_ratings(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialec
     )
 
 
-def read_requests(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+def read_requests(spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """Requests for recommendations as ``request_id, user_id, title``."""
     return read_fields(spark, path, ["request_id", "user_id", "title"], dialect).select(
         *ORIGIN,
@@ -158,12 +189,12 @@ def read_requests(spark: SparkSession, path: str, dialect: CsvDialect = CsvDiale
     )
 
 
-def read_pairs(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+def read_pairs(spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """Pairs to be scored as ``user_id, item_id``."""
     ids = ["user_id", "item_id"]
     return read_fields(spark, path, ids, dialect).withColumns({c: safe_int(F.col(c)) for c in ids})
 
 
-def read_words(spark: SparkSession, path: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+def read_words(spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """A word list with the single column ``word``."""
     return read_fields(spark, path, ["word"], dialect)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def locate_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a ``qualified`` URI, for code that has no session."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
     system, location = _locate(spark, folder)
@@ -51,12 +58,12 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
 
 
 class OwnFolder:
-    """A uniquely named folder that this process creates, and therefore may remove again."""
+    """A uniquely named folder that only this process fills, and therefore may remove again."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.path = f"{parent}/{prefix}-{uuid4().hex}"
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
 
     def remove(self) -> None:
         self._system.delete(self._location, True)

@@ -7,11 +7,10 @@ overwritten, so readers never see half a result. A folder has one writer at a ti
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +37,7 @@ class Versions:
         self.path = path
         self._marker_folder = f"{path}/finished"
         self._markers = files.list_names(spark, self._marker_folder)
+        self._written: list[files.OwnFolder] = []
 
     def __len__(self) -> int:
         return len(self._markers)
@@ -61,12 +61,23 @@ class Versions:
     @contextmanager
     def write(self, label: str) -> Iterator[Draft]:
         """Yield a new folder, and record it as finished if the block ends without an error."""
-        name = f"{len(self):08d}-{uuid4().hex[:12]}"
-        draft = Draft(name, f"{self.path}/{name}")
+        folder = files.OwnFolder(self.spark, self.path, f"{len(self):08d}")
+        draft = Draft(folder.name, folder.path)
         yield draft
-        marker = f"{name}.{quote(label, safe='')}"
+        marker = f"{draft.name}.{quote(label, safe='')}"
         files.publish_text(self.spark, self._marker_folder, marker, json.dumps(draft.notes))
         self._markers.append(marker)
+        self._written.append(folder)
+
+    def expire(self, in_use: Collection[str]) -> None:
+        """Remove the data of the versions that this object wrote, except the named ones.
+
+        Their markers stay, so their labels still count as delivered.
+        """
+        for folder in self._written:
+            if folder.name not in in_use:
+                folder.remove()
+        self._written = [folder for folder in self._written if folder.name in in_use]
 
 
 class AppendTable:
@@ -90,17 +101,12 @@ def by_month(date: str) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
-def by_hash(buckets: int, *keys: str) -> Column:
-    """Partitions of even size. Their number must stay the same for the life of a table."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
-
-
 class MergeTable:
     """A partitioned table whose merges rewrite only the partitions that they touch.
 
-    ``partition`` is an integer expression over the ``key`` with few values, such as a month or a
-    hash bucket. ``combine`` reduces the stored rows and changes of each key to the rows that should
-    be stored. Changes must be fit to store as they are.
+    ``partition`` is an integer expression over the ``key`` with few values, such as a month.
+    ``combine`` reduces the stored rows and changes of each key to the rows that should be stored.
+    Changes must be fit to store as they are.
     """
 
     def __init__(
@@ -137,6 +143,10 @@ class MergeTable:
         written = (f"{v}/{p}" for v in self.versions.folders() for p in files.list_names(spark, v))
         return [folder for folder in written if folder not in current]
 
+    def expire(self) -> None:
+        """Remove the versions that this object wrote and that later merges have wholly replaced."""
+        self.versions.expire(set(self._version_of.values()))
+
     def merge(self, label: str, changes: DataFrame) -> bool:
         """Insert and update rows. Returns False, changing nothing, if ``label`` was merged."""
         if label in self.versions:
@@ -169,3 +179,80 @@ class MergeTable:
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         """Gather rows for few, large files; Spark splits a partition too big for one task."""
         return rows.withColumn("part", self._partition).hint("rebalance", "part")
+
+
+class LayeredTable:
+    """A keyed table for changes that fall anywhere, in which a merge writes just its own batch.
+
+    Each batch becomes a layer, and ``combine`` settles between the rows of a key when the table is
+    read; it must not depend on their order. Once ``FAN_IN`` layers of like size have piled up they
+    are written as one, so a row is rewritten a logarithmic number of times and layers stay few.
+    """
+
+    FAN_IN = 8
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self.versions = Versions(spark, path)
+        self._reader = spark.read.schema(schema)
+        self._key = list(key)
+        self._combine = combine
+        self._rows_of: dict[str, int] = self.versions.latest_notes()
+
+    def read(self) -> DataFrame:
+        """The current rows. If the later layers are small, the first passes without a shuffle."""
+        names = list(self._rows_of)
+        base, changes = self._layers(names[:1]), self._layers(names[1:])
+        if len(names) < 2:
+            return base
+        keys = changes.select(*self._key)
+        if not fits_broadcast(keys):
+            return self._combine(self._layers(names))
+        changing = base.join(F.broadcast(keys), self._key, "left_semi")
+        resting = base.join(F.broadcast(keys), self._key, "left_anti")
+        return resting.unionByName(self._combine(changing.unionByName(changes)))
+
+    def merge(self, label: str, changes: DataFrame) -> bool:
+        """Add rows that are combined among themselves. Returns False if ``label`` was merged."""
+        if label in self.versions:
+            return False
+        self._write(label, changes, replacing=[])
+        while piled := self._piled_up():
+            self._write("compacted", self._combine(self._layers(piled)), replacing=piled)
+        return True
+
+    def superseded(self) -> list[str]:
+        """The folders that compaction has replaced, for a retention job to remove."""
+        spark, current = self.versions.spark, self._paths(self._rows_of)
+        replaced = (folder for folder in self.versions.folders() if folder not in current)
+        return [folder for folder in replaced if files.list_names(spark, folder)]
+
+    def expire(self) -> None:
+        """Remove those superseded folders that this object wrote."""
+        self.versions.expire(self._rows_of)
+
+    def _piled_up(self) -> list[str]:
+        """The most layers from the top whose oldest is no larger than the others together."""
+        names, sizes = list(self._rows_of), list(self._rows_of.values())
+        starts = range(len(names) - self.FAN_IN + 1)
+        return next((names[i:] for i in starts if sizes[i] <= sum(sizes[i + 1 :])), [])
+
+    def _write(self, label: str, rows: DataFrame, replacing: Sequence[str]) -> None:
+        with self.versions.write(label) as draft:
+            rows.write.parquet(draft.path)
+            draft.notes = {name: n for name, n in self._rows_of.items() if name not in replacing}
+            if count := self._layers([draft.name]).count():
+                draft.notes[draft.name] = count
+        self._rows_of = draft.notes
+
+    def _paths(self, names: Iterable[str]) -> list[str]:
+        return [f"{self.versions.path}/{name}" for name in names]
+
+    def _layers(self, names: Iterable[str]) -> DataFrame:
+        return self._reader.parquet(*self._paths(names))

@@ -11,9 +11,15 @@ from cartreel.sources.scratch import scratch_scope
 from cartreel.sources.tables import SCHEMAS
 
 
-def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that arrive in a folder, with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+def read_stream(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = 8 << 30
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, with the declared schema of ``table``.
+
+    A backlog is worked off in batches of at most ``batch_bytes``, or of one larger file.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder)
 
 
 class StreamJob:

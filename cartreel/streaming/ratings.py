@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartreel.operators.ranking import first_per_group
 from cartreel.operators.rating_model import PAIR, RatingModel, usable_ratings
 from cartreel.sources.tables import SCHEMAS
-from cartreel.sources.versions import MergeTable, by_hash, by_month
+from cartreel.sources.versions import LayeredTable, MergeTable, by_month
 from cartreel.streaming.batches import StreamJob
 
 _SUMS = {
@@ -26,20 +26,27 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 
 
 class LatestRatings(StreamJob):
-    """Each user's current rating of each item, in hash buckets of the pair."""
+    """Each user's current rating of each item.
+
+    With ``expire``, the files that this job has superseded are removed after each batch. Leave it
+    off if others may still be reading an earlier state of the table.
+    """
 
     table = "ratings"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, folder: str, expire: bool = False) -> None:
         super().__init__(spark, folder)
-        schema, bucket = SCHEMAS["ratings"], by_hash(buckets, "user_id", "item_id")
-        self.current = MergeTable(spark, f"{folder}/current", schema, PAIR, bucket, latest_ratings)
+        path, schema = f"{folder}/current", SCHEMAS["ratings"]
+        self.current = LayeredTable(spark, path, schema, PAIR, latest_ratings)
+        self.expire = expire
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_ratings(stream)
 
     def process(self, batch: DataFrame, label: str) -> None:
         self.current.merge(label, latest_ratings(batch))
+        if self.expire:
+            self.current.expire()
 
     def result(self) -> DataFrame:
         return self.current.read()

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartreel.operators.rating_model import RatingModel
 from cartreel.operators.requests import LIST_LENGTH, POOL_SIZE, TitleSearch, pools_as_lists, rerank
 from cartreel.operators.tfidf import TextModel
 from cartreel.sources.scratch import materialize
-from cartreel.sources.versions import AppendTable
+from cartreel.sources.versions import AppendTable, LayeredTable
 from cartreel.streaming.batches import StreamJob
 
+_POOLS = "catalog_id bigint, rank int, neighbor_id bigint, score double"
+
 
 class _RequestJob(StreamJob):
-    """Spark's state remembers every request id, since a repeat may come at any later time."""
+    """Spark's state remembers every request id, since a repeat may come at any later time.
+
+    The pools of requested films are stored, so descriptions are compared only for new seeds.
+    """
 
     table = "title_requests"
     schema: str
@@ -21,7 +29,12 @@ class _RequestJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, text: TextModel) -> None:
         super().__init__(spark, folder)
-        self.search = TitleSearch.of(text, self.pool_size)
+        # Pools belong to one text model, and a job may be resumed with another.
+        model_id = sha256("".join(sorted(text.vectors.inputFiles())).encode()).hexdigest()[:16]
+        path = f"{folder}/pools/{model_id}"
+        self.pools = LayeredTable(spark, path, _POOLS, ["catalog_id"], combine=lambda rows: rows)
+        self.comparing = TitleSearch.of(text, self.pool_size)
+        self.search = replace(self.comparing, neighbors=self._stored_neighbors)
         self.answers = AppendTable(spark, f"{folder}/answers", self.schema)
 
     def answer(self, seeded: DataFrame) -> DataFrame:
@@ -37,6 +50,13 @@ class _RequestJob(StreamJob):
     def result(self) -> DataFrame:
         return self.answers.read()
 
+    def _stored_neighbors(self, seeds: DataFrame) -> DataFrame:
+        seeds = materialize(seeds.distinct())
+        unseen = materialize(seeds.join(self.pools.read(), "catalog_id", "left_anti"))
+        if not unseen.isEmpty():
+            self.pools.merge(f"seeds-{len(self.pools.versions)}", self.comparing.neighbors(unseen))
+        return self.pools.read().join(seeds, "catalog_id", "left_semi")
+
 
 class SimilarTitles(_RequestJob):
     """One row per request with the most similar titles."""

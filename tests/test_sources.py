@@ -16,7 +16,7 @@ from cartreel.sources.inputs import Csv, read_input
 from cartreel.sources.results import FILE_FORMATS, read_results, write_results
 from cartreel.sources.scratch import materialize, scratch_scope, shared_root
 from cartreel.sources.tables import table_path
-from cartreel.sources.versions import AppendTable, MergeTable, Versions
+from cartreel.sources.versions import AppendTable, LayeredTable, MergeTable, Versions
 from tests.support import assert_same_rows, data_dir, frame, write_tables
 
 
@@ -67,6 +67,16 @@ def test_metadata_files_keep_their_text(spark, tmp_path):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_quoted_final_carriage_return_is_part_of_its_field(spark, tmp_path, end):
+    lines = ["a,b", '1,"tea\r"', "", "2,tea", '"jam\r"', '"jam\r",', '3,"\r\n\r"', '4,"\r"', "5,"]
+    (tmp_path / "first.csv").write_bytes("".join(line + end for line in lines).encode())
+    (tmp_path / "other.csv").write_bytes(b'b,a\nsalt,"6\r"\n')
+    expected = [("1", "tea\r"), ("2", "tea"), *[("jam\r", None)] * 2, ("3", "\r\n\r"), ("4", "\r")]
+    found = read_fields(spark, str(tmp_path), ["a", "b"]).select("a", "b")
+    assert_same_rows(found, [*expected, ("5", None), ("6\r", "salt")])
+
+
 def test_link_files(spark, tmp_path):
     body = "movieId,shelfCode,tmdbId\n1,x,4275.0\n2,x,4275.5\nNA,x,3\n4,x\n"
     found = loading.load_link_files(spark, deliveries(tmp_path, "links", body))
@@ -155,6 +165,34 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(any_spark, tmp_path):
     assert table().superseded() == [f"{first}/part=1", f"{first}/part=2"]
 
 
+def test_a_small_batch_writes_only_itself_and_layers_are_compacted(any_spark, tmp_path):
+    def open_table():
+        def newest(rows):
+            return rows.groupBy("key").agg(F.max("batch").alias("batch"))
+
+        return LayeredTable(any_spark, str(tmp_path), "key bigint, batch int", ["key"], newest)
+
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    def batch(number, *keys):
+        return f"batch-{number}", any_spark.range(*keys).selectExpr("id key", f"{number} batch")
+
+    open_table().merge(*batch(0, 20_000))
+    open_table().merge(*batch(1, 0, 20_000, 200))
+    assert rows_on_disk() == 20_100
+    table = open_table()
+    for number in range(2, LayeredTable.FAN_IN + 1):
+        table.merge(*batch(number, 0, 20_000, 200))
+    assert len(table.superseded()) == LayeredTable.FAN_IN
+    table.expire()
+    assert table.superseded() == table.versions.folders()[1:2]
+    assert rows_on_disk() == 20_200
+    assert not open_table().merge(*batch(2, 5))
+    counts = open_table().read().groupBy("batch").count()
+    assert_same_rows(counts, [(0, 19_900), (LayeredTable.FAN_IN, 100)])
+
+
 def test_a_scope_frees_only_its_own_tables(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -1,6 +1,7 @@
 """Streaming jobs with late rows, repeats and crashes between writing and checkpointing."""
 
 import math
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -12,9 +13,10 @@ from cartreel.operators.requests import recommend_hybrid
 from cartreel.operators.tfidf import Analyzer
 from cartreel.operators.training import fit_biases
 from cartreel.plans.catalog_inputs import Catalog
+from cartreel.streaming.batches import read_stream
 from cartreel.streaming.purchases import PairRules, WeeklyTopProducts
 from cartreel.streaming.ratings import DailyErrors, LatestRatings
-from cartreel.streaming.requests import HybridRecommendations
+from cartreel.streaming.requests import HybridRecommendations, SimilarTitles
 from tests.films import LINKS, METADATA
 from tests.support import assert_same_rows, frame
 
@@ -90,3 +92,23 @@ def test_each_request_is_answered_once_as_in_a_batch(spark, tmp_path):
     expected = recommend_hybrid(frame(spark, second, "title_requests"), text, model)
     assert found.count() == 8
     assert_same_rows(found, expected.select(*found.columns))
+
+
+def test_later_batches_repeat_neither_an_answer_nor_a_search(spark, tmp_path):
+    tables = frame(spark, METADATA, "film_metadata"), frame(spark, LINKS, "film_links")
+    text, first = Catalog(*tables, Analyzer()).text_model(), (1, 1, "Two", LATE)
+    SimilarTitles(spark, str(tmp_path), text).replay([frame(spark, [first], "title_requests")])
+    resumed = SimilarTitles(spark, str(tmp_path), text)
+    resumed.comparing = replace(resumed.comparing, neighbors=None)
+    found = resumed.replay([frame(spark, [first, (2, 7, "Two", EARLY)], "title_requests")])
+    assert_same_rows(found.drop("titles"), [(1, 2, [2, 5, 3, 4]), (2, 2, [2, 5, 3, 4])])
+
+
+def test_a_backlog_is_cut_into_batches_without_losing_rows(spark, tmp_path):
+    rows, inbox = [(user, 1, 3.0, EARLY) for user in range(3)], f"{tmp_path}/inbox"
+    for row in rows:
+        frame(spark, [row], "ratings").coalesce(1).write.mode("append").parquet(inbox)
+    job = LatestRatings(spark, f"{tmp_path}/job", expire=True)
+    job.start(read_stream(spark, inbox, "ratings", batch_bytes=1)).awaitTermination()
+    assert len(job.current.versions) == 3
+    assert_same_rows(job.result(), rows)
