@@ -1,4 +1,4 @@
-"""Command-line entry points for the jobs. Inputs are Parquet, or CSV if a path ends in .csv."""
+"""The jobs on the command line. Inputs are Parquet unless named *.csv or --csv is set."""
 
 from __future__ import annotations
 
@@ -8,42 +8,66 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartreel.functions.parsing import DATE_FORMATS
 from cartreel.operators.itemsets import Thresholds
 from cartreel.operators.rating_model import ModelSettings, RatingModel
-from cartreel.plans import model_upkeep
+from cartreel.plans import model_upkeep, serving
 from cartreel.plans.basket_analysis import run_basket_analysis
 from cartreel.plans.catalog_inputs import CatalogInputs
 from cartreel.plans.ingest import REQUIRED, load_csv
+from cartreel.plans.intake import Intake
 from cartreel.plans.neighbor_build import NeighborBuild
 from cartreel.plans.recommenders import run_hybrid_recommendations, run_similar_titles
 from cartreel.queries.listing import all_queries
 from cartreel.session import build_session
-from cartreel.sources.inputs import read_input
+from cartreel.sources.csv_feeds import CsvDialect
+from cartreel.sources.inputs import Csv, Input, read_input
 from cartreel.sources.results import FILE_FORMATS, RunOutput
-from cartreel.sources.scratch import scratch_scope
+from cartreel.sources.scratch import outputs_under, scratch_scope
 
 _SHOWN_ROWS = 20
 
+# The options that name an input, and the table that each is read as.
+_TABLE_OF = {
+    "purchases": "purchases",
+    "metadata": "film_metadata",
+    "links": "film_links",
+    "ratings": "ratings",
+    "requests": "title_requests",
+    "pairs": "score_pairs",
+}
+_STORE_HELP = {
+    "neighbors": "output of the neighbors job, in place of --metadata and --links",
+    "model": "output of the train job, in place of --ratings",
+}
+
 
 def _baskets(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find the products that sell together."""
     thresholds = Thresholds(args.min_support, args.min_count, args.min_confidence, args.min_lift)
-    return run_basket_analysis(spark, args.purchases, args.output, thresholds, args.format)
+    purchases = _input(args, "purchases")
+    return run_basket_analysis(spark, purchases, args.output, thresholds, args.format)
 
 
 def _similar(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer title requests with the most similar titles."""
-    inputs = _catalog(args)
-    return run_similar_titles(spark, inputs, args.requests, args.output, args.k, args.format)
+    requests = _input(args, "requests")
+    if args.neighbors:
+        return serving.serve_similar(spark, args.neighbors, requests, _output(args), args.k)
+    return run_similar_titles(spark, _catalog(args), requests, args.output, args.k, args.format)
 
 
 def _hybrid(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer user and title requests with personal lists."""
+    requests = _input(args, "requests")
+    if args.neighbors or args.model:
+        stores = _given(args, "neighbors"), _given(args, "model")
+        return serving.serve_hybrid(spark, *stores, requests, _output(args), args.pool_size, args.k)
     return run_hybrid_recommendations(
         spark,
         _catalog(args),
-        args.ratings,
-        args.requests,
+        _input(args, "ratings"),
+        requests,
         args.output,
         settings=_model_settings(args),
         pool_size=args.pool_size,
@@ -53,6 +77,12 @@ def _hybrid(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def _serve(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the requests that no earlier run has answered, from stored models."""
+    requests, stores = _read(spark, args, "requests"), (args.neighbors, args.model)
+    return serving.serve_new_requests(requests, *stores, args.output, args.pool_size, args.k)
+
+
 def _neighbors(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build, or go on building, the table of every film's most similar films."""
     build = NeighborBuild(spark, _catalog(args), args.output, args.k)
@@ -62,39 +92,97 @@ def _neighbors(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit the rating model and publish it in the output folder."""
-    return model_upkeep.train(spark, args.ratings, args.output, _model_settings(args)).rows()
+    ratings = _input(args, "ratings")
+    return model_upkeep.train(spark, ratings, args.output, _model_settings(args)).rows()
 
 
 def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Estimate ratings for user and item pairs with a published model."""
-    model, pairs = RatingModel.load(spark, args.model), read_input(spark, args.pairs, "score_pairs")
-    return RunOutput(args.output, args.format).append("estimates", model.predict(pairs))
+    model, pairs = RatingModel.load(spark, args.model), _read(spark, args, "pairs")
+    return _output(args).append("estimates", model.predict(pairs))
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load delivered CSV files into a typed table with a quarantine."""
-    return load_csv(spark, args.files, args.table, args.output).groupBy("usable").count()
+    records = load_csv(spark, args.files, args.table, args.output, _dialect(args, "files"))
+    return records.groupBy("usable").count()
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the new CSV files in each feed's folder, and show the ledger of all loaded ones."""
+    folders = {name: vars(args).get(name) for name in _TABLE_OF}
+    feeds = {_TABLE_OF[n]: Csv(path, _dialect(args, n)) for n, path in folders.items() if path}
+    if not feeds:
+        raise SystemExit("Name the folder of at least one feed")
+    intake = Intake(spark, feeds, args.output)
+    ledger = intake.run()
+    intake.verify()
+    return ledger
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made analysis on a folder of tables."""
-    result = all_queries()[args.name](spark, args.data).withColumnRenamed("run", "source_run")
-    return RunOutput(args.output, args.format).append(args.name, result)
+    """Run a ready-made analysis. The tables and models that it stores go to NAME_files."""
+    output = _output(args)
+    with outputs_under(f"{args.output}/{args.name}_files/{output.run}"):
+        result = all_queries()[args.name](spark, args.data)
+    return output.append(args.name, result.withColumnRenamed("run", "source_run"))
+
+
+def _given(args: Namespace, name: str) -> str:
+    if not vars(args)[name]:
+        raise SystemExit(f"This job needs --{name}")
+    return vars(args)[name]
+
+
+def _dialect(args: Namespace, name: str) -> CsvDialect:
+    formats = tuple(args.date_format or DATE_FORMATS)
+    return CsvDialect(date_formats=formats, multiline=name not in (args.single_line or ()))
+
+
+def _input(args: Namespace, name: str) -> Input:
+    path = _given(args, name)
+    is_csv = args.csv or path.rstrip("/").endswith(".csv")
+    return Csv(path, _dialect(args, name)) if is_csv else path
+
+
+def _read(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
+    return read_input(spark, _input(args, name), _TABLE_OF[name])
+
+
+def _output(args: Namespace) -> RunOutput:
+    return RunOutput(args.output, args.format)
 
 
 def _catalog(args: Namespace) -> CatalogInputs:
-    return CatalogInputs(args.metadata, args.links, args.stop_words)
+    stop_words = args.stop_words and _input(args, "stop_words")
+    return CatalogInputs(_input(args, "metadata"), _input(args, "links"), stop_words)
 
 
 def _model_settings(args: Namespace) -> ModelSettings:
     return ModelSettings(args.rank, args.regularization, args.iterations, args.seed)
 
 
+def _add_csv_options(job: ArgumentParser) -> None:
+    options = job.add_argument_group("CSV input")
+    options.add_argument("--csv", action="store_true", help="read all inputs as CSV")
+    options.add_argument(
+        "--date-format", action="append", metavar="PATTERN", help="to try; may be repeated"
+    )
+    options.add_argument(
+        "--single-line",
+        action="append",
+        choices=[*_TABLE_OF, "files"],
+        help="an input without line breaks in its fields, whose large files may be split",
+    )
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cartreel", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    def command(run: Callable, *paths: str, formats: bool = True, **options) -> ArgumentParser:
+    def command(
+        run: Callable, *paths: str, optional: Sequence[str] = (), formats: bool = True, **options
+    ) -> ArgumentParser:
         job = commands.add_parser(
             run.__name__.lstrip("_"),
             help=run.__doc__,
@@ -104,7 +192,10 @@ def build_parser() -> ArgumentParser:
         job.set_defaults(run=run)
         for name in (*paths, "output"):
             job.add_argument(f"--{name}", required=True, metavar="PATH")
-        if "metadata" in paths:
+        for name in optional:
+            job.add_argument(f"--{name}", metavar="PATH", help=_STORE_HELP.get(name))
+        _add_csv_options(job)
+        if run in (_similar, _hybrid, _neighbors):
             job.add_argument("--stop-words", metavar="PATH", help="in place of the English list")
         for name, default in options.items():
             flag, words = name.replace("_", "-"), name.replace("_", " ")
@@ -113,16 +204,19 @@ def build_parser() -> ArgumentParser:
             job.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of results")
         return job
 
-    films = ("metadata", "links")
+    films, stores = ("metadata", "links"), ("neighbors", "model")
     tunable = ("rank", "regularization", "iterations", "seed")
     model = {name: getattr(ModelSettings(), name) for name in tunable}
     command(_baskets, "purchases", **vars(Thresholds()))
-    command(_similar, *films, "requests", k=10)
-    command(_hybrid, *films, "ratings", "requests", k=10, pool_size=25, folds=5, **model)
+    command(_similar, "requests", optional=(*films, "neighbors"), k=10)
+    sources = (*films, "ratings", *stores)
+    command(_hybrid, "requests", optional=sources, k=10, pool_size=25, folds=5, **model)
+    command(_serve, *stores, "requests", formats=False, k=10, pool_size=25)
     command(_neighbors, *films, formats=False, k=30)
     command(_train, "ratings", formats=False, **model)
     command(_predict, "model", "pairs")
     command(_load, "files", formats=False).add_argument("table", choices=REQUIRED)
+    command(_ingest, optional=("purchases", *films, "ratings"), formats=False)
     command(_query, "data").add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     return parser
 

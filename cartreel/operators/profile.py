@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
+from cartreel.functions.parsing import parse_date
 from cartreel.operators.baskets import basket_lines
 from cartreel.operators.ranking import preview
 
@@ -34,6 +35,15 @@ def null_profile(table: DataFrame) -> DataFrame:
     )
 
 
+def first_purchases(purchases: DataFrame, k: int = 5) -> DataFrame:
+    """The first ``k`` raw rows in order of arrival, with their dates as delivered and as parsed."""
+    rows = purchases.withColumnRenamed("purchase_date", "date_text")
+    keys = ("received_at", "member_id", "date_text", "item")
+    first = preview(rows, [part for key in keys for part in (F.isnull(key), key)], k)
+    parsed = parse_date(F.col("date_text")).alias("purchase_date")
+    return first.select("rank", "member_id", "date_text", parsed, "item", "received_at")
+
+
 def distinct_items(purchases: DataFrame) -> DataFrame:
     """The product names, compared exactly."""
     return purchases.select("item").dropna().distinct()

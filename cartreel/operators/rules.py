@@ -150,19 +150,23 @@ def check_rules_later(
     return coded.name_sets(coded.name_sets(checked, "antecedent"), "consequent")
 
 
-def suggest_products(coded: CodedBaskets, thresholds: Thresholds, k: int = 10) -> DataFrame:
-    """Up to ``k`` products that the mined rules add to each member's latest basket.
+def fired_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each coded basket with every rule whose whole antecedent it holds.
 
     Each rule is filed under the rarest product of its antecedent, so a basket meets few rules
     that do not fire.
     """
-    rules = association_rules(materialize(frequent_itemsets(coded.baskets, thresholds)), thresholds)
     filed = materialize(rules.select(F.col("antecedent")[0].alias("trigger"), *SIDES, "confidence"))
+    met = lookup(baskets.withColumn("trigger", F.explode("items")), filed, ["trigger"])
+    return met.where(F.forall("antecedent", lambda item: F.array_contains("items", item)))
+
+
+def suggest_products(coded: CodedBaskets, thresholds: Thresholds, k: int = 10) -> DataFrame:
+    """Up to ``k`` products that the mined rules add to each member's latest basket."""
+    rules = association_rules(materialize(frequent_itemsets(coded.baskets, thresholds)), thresholds)
     latest = first_per_group(coded.baskets, ["member_id"], [F.desc("purchase_date")])
-    triggers = latest.select("member_id", "items", F.explode("items").alias("trigger"))
     candidates = (
-        lookup(triggers, filed, ["trigger"])
-        .where(F.forall("antecedent", lambda item: F.array_contains("items", item)))
+        fired_rules(latest, rules)
         .withColumn("item", F.explode(F.array_except("consequent", "items")))
         .groupBy("member_id", "item")
         .agg(F.max("confidence").alias("confidence"), F.count("*").alias("n_rules"))

@@ -1,6 +1,7 @@
 """Ready-made analyses of a folder that holds the input tables as ``NAME.parquet``.
 
 Every public function takes ``(spark, data_dir)`` and returns a DataFrame. Those that store
-something write to a new folder under the session's checkpoint folder. The ``*_sql`` modules state
-the same results in DuckDB SQL, and the tests compare the two.
+something write to an ``output_folder``: under the session's checkpoint folder, unless the caller
+names another with ``outputs_under``. The ``*_sql`` modules state the same results in DuckDB SQL,
+and the tests compare the two.
 """

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartreel.operators import baskets, profile, wide
+from cartreel.operators import baskets, profile, spellings, wide
 from cartreel.operators.ranking import preview
 from cartreel.plans.basket_store import BasketStore
 from cartreel.plans.wide_export import export_wide
 from cartreel.queries.common import periods
-from cartreel.sources.scratch import new_folder, store
+from cartreel.sources.scratch import output_folder, store
 from cartreel.sources.tables import read_table
 
 
+def purchase_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five purchase rows, with their dates as delivered and as parsed."""
+    return profile.first_purchases(read_table(spark, data_dir, "purchases"), k=5)
+
+
 def product_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product and how often it was sold."""
     return profile.item_frequency(read_table(spark, data_dir, "purchases"))
@@ -24,10 +29,15 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.top_items(product_frequency(spark, data_dir), k=10)
 
 
+def product_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which names are spellings of one product, and how they split its basket count."""
+    return spellings.spelling_audit(read_table(spark, data_dir, "purchases"))
+
+
 def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers of each product per month and overall, from stored sketches."""
     sketches = profile.monthly_buyer_sketches(read_table(spark, data_dir, "purchases"))
-    return profile.buyer_estimates(store(sketches, new_folder(spark, "buyer-sketches")))
+    return profile.buyer_estimates(store(sketches, output_folder(spark, "buyer-sketches")))
 
 
 def member_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +60,12 @@ def basket_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store purchases with a 0/1 column per product; return each stored row's hot column."""
     purchases = read_table(spark, data_dir, "purchases")
-    return wide.hot_columns(*export_wide(purchases, wide.one_hot, new_folder(spark, "one-hot")))
+    return wide.hot_columns(*export_wide(purchases, wide.one_hot, output_folder(spark, "one-hot")))
 
 
 def _stored_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     purchases = read_table(spark, data_dir, "purchases")
-    return export_wide(purchases, wide.basket_matrix, new_folder(spark, "basket-matrix"))
+    return export_wide(purchases, wide.basket_matrix, output_folder(spark, "basket-matrix"))
 
 
 def basket_count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +80,7 @@ def baskets_from_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_basket_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket table after merging one load per quarter of arrival, the last of them twice."""
-    table = BasketStore(spark, new_folder(spark, "basket-store"))
+    table = BasketStore(spark, output_folder(spark, "basket-store"))
     loads = periods(read_table(spark, data_dir, "purchases"), "received_at", "quarter")
     for load_id, load in loads + loads[-1:]:
         table.merge_load(load_id, load)

@@ -13,9 +13,11 @@ from cartreel.operators.rating_model import usable_ratings
 from cartreel.operators.similarity import explain_pairs
 from cartreel.operators.training import fit_biases, fit_rating_model
 from cartreel.operators.vector_search import shortlisted_inner_products, top_inner_products
-from cartreel.plans import comparison
+from cartreel.plans import comparison, model_upkeep
 from cartreel.plans.fallback import answer_every_request
+from cartreel.plans.neighbor_build import NeighborBuild
 from cartreel.plans.recommenders import run_hybrid_recommendations, run_similar_titles
+from cartreel.plans.serving import serve_new_requests
 from cartreel.queries.catalog import weighted_rating_chart
 from cartreel.queries.common import (
     HOLDOUT_START,
@@ -25,13 +27,13 @@ from cartreel.queries.common import (
     read_film_ratings,
 )
 from cartreel.session import concurrently
-from cartreel.sources.scratch import materialize, new_folder
+from cartreel.sources.scratch import materialize, output_folder
 from cartreel.sources.tables import read_table, table_path
 
 
 def similar_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole text recommender and return the ten most similar titles for each request."""
-    asked, folder = table_path(data_dir, "title_requests"), new_folder(spark, "similar-titles")
+    asked, folder = table_path(data_dir, "title_requests"), output_folder(spark, "similar-titles")
     return run_similar_titles(spark, catalog_inputs(data_dir), asked, folder)
 
 
@@ -42,10 +44,24 @@ def hybrid_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
         catalog_inputs(data_dir),
         table_path(data_dir, "ratings"),
         table_path(data_dir, "title_requests"),
-        new_folder(spark, "hybrid"),
+        output_folder(spark, "hybrid"),
     )
 
 
+def serve_stored_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the models once, then answer the requests from them in two runs."""
+    neighbors, model, answers = (output_folder(spark, n) for n in ("neighbors", "model", "answers"))
+    concurrently(
+        spark,
+        NeighborBuild(spark, catalog_inputs(data_dir), neighbors).run,
+        lambda: model_upkeep.train(spark, table_path(data_dir, "ratings"), model),
+    )
+    asked = read_table(spark, data_dir, "title_requests")
+    early = asked.where("requested_at < timestamp_ntz '2025-01-16'")
+    serve_new_requests(early, neighbors, model, answers)
+    return serve_new_requests(asked, neighbors, model, answers)
+
+
 def hybrid_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's pool of 25 similar films, with their details and the id they are rated by."""
     search = requests.TitleSearch.of(read_catalog(spark, data_dir).text_model())

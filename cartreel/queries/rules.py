@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartreel.operators import itemsets, pairs, rules
 from cartreel.operators.baskets import CodedBaskets
+from cartreel.operators.completion import completion_quality
 from cartreel.operators.histories import histories
 from cartreel.operators.itemsets import Thresholds
 from cartreel.operators.joins import lookup
@@ -23,7 +24,7 @@ from cartreel.queries.common import (
 )
 from cartreel.session import concurrently
 from cartreel.sources.results import FILE_FORMATS, read_results, write_results
-from cartreel.sources.scratch import materialize, new_folder
+from cartreel.sources.scratch import materialize, output_folder
 from cartreel.sources.tables import read_table, table_path
 
 
@@ -38,7 +39,7 @@ def _itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole basket job and return its report of one rule per itemset."""
     purchases = table_path(data_dir, "purchases")
-    return run_basket_analysis(spark, purchases, new_folder(spark, "basket-analysis"))
+    return run_basket_analysis(spark, purchases, output_folder(spark, "basket-analysis"))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sets enter or leave when the newest purchases are added to stored itemsets."""
     purchases, early = read_table(spark, data_dir, "purchases"), before_holdout("received_at")
-    tracker = ItemsetTracker(spark, new_folder(spark, "itemset-tracker"))
+    tracker = ItemsetTracker(spark, output_folder(spark, "itemset-tracker"))
     tracker.add_load("history", purchases.where(early))
     old = tracker.frequent()
     tracker.add_load("recent", purchases.where(~early))
@@ -82,7 +83,7 @@ def non_redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all rules and then the confident ones in every file format; read everything back."""
     mined = materialize(rules.association_rules(_itemsets(spark, data_dir)))
-    folder, columns = new_folder(spark, "rule-results"), [*SIDES, *METRICS]
+    folder, columns = output_folder(spark, "rule-results"), [*SIDES, *METRICS]
     runs = {"all": mined, "confident": rules.confident(mined, ACTIONABLE_CONFIDENCE)}
 
     def append_runs(file_format: str) -> DataFrame:
@@ -113,6 +114,13 @@ def basket_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.suggest_products(_coded_baskets(spark, data_dir), thresholds)
 
 
+def basket_completion_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often rules, and best sellers, recover a product that is hidden from a later basket."""
+    coded = CodedBaskets.of(read_table(spark, data_dir, "purchases"))
+    thresholds = Thresholds(min_confidence=ACTIONABLE_CONFIDENCE)
+    return completion_quality(coded, before_holdout("purchase_date"), thresholds)
+
+
 def product_pair_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two frequent products tested against chance."""
     return pairs.pair_statistics(_coded_baskets(spark, data_dir))

@@ -10,7 +10,7 @@ from cartreel.operators.training import fit_biases
 from cartreel.plans import model_upkeep
 from cartreel.queries.common import HOLDOUT_START, before_holdout, read_catalog
 from cartreel.session import concurrently
-from cartreel.sources.scratch import new_folder
+from cartreel.sources.scratch import output_folder
 from cartreel.sources.tables import read_table, table_path
 from cartreel.streaming.purchases import PairRules, WeeklyTopProducts
 from cartreel.streaming.ratings import DailyErrors, LatestRatings
@@ -32,39 +32,40 @@ def _halves(spark: SparkSession, data_dir: str, table: str) -> list[DataFrame]:
 
 def stream_weekly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten best sellers."""
-    job = WeeklyTopProducts(spark, new_folder(spark, "weekly-top-products"))
+    job = WeeklyTopProducts(spark, output_folder(spark, "weekly-top-products"))
     return job.replay(_purchase_deliveries(spark, data_dir))
 
 
 def stream_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules between two products."""
-    job = PairRules(spark, new_folder(spark, "pair-rules"))
+    job = PairRules(spark, output_folder(spark, "pair-rules"))
     return job.replay(_purchase_deliveries(spark, data_dir))
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each item."""
-    job = LatestRatings(spark, new_folder(spark, "latest-ratings"))
+    job = LatestRatings(spark, output_folder(spark, "latest-ratings"))
     return job.replay(_halves(spark, data_dir, "ratings"))
 
 
 def stream_rating_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily errors of the bias-only model on the ratings that came after it was fitted."""
     training, _ = split_by_time(read_table(spark, data_dir, "ratings"), HOLDOUT_START)
-    job = DailyErrors(spark, new_folder(spark, "daily-errors"), fit_biases(training), HOLDOUT_START)
+    folder = output_folder(spark, "daily-errors")
+    job = DailyErrors(spark, folder, fit_biases(training), HOLDOUT_START)
     return job.replay(_halves(spark, data_dir, "ratings"))
 
 
 def stream_similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer from the stored text model for every request."""
-    folder = new_folder(spark, "similar-titles-stream")
+    folder = output_folder(spark, "similar-titles-stream")
     text = read_catalog(spark, data_dir).text_model(f"{folder}/text_model")
     return SimilarTitles(spark, folder, text).replay(_halves(spark, data_dir, "title_requests"))
 
 
 def stream_hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A personal top ten from the two stored models for every request."""
-    folder = new_folder(spark, "hybrid-stream")
+    folder = output_folder(spark, "hybrid-stream")
     text, ratings = concurrently(
         spark,
         lambda: read_catalog(spark, data_dir).text_model(f"{folder}/text_model"),

@@ -40,6 +40,14 @@ def test_basket_job_appends_a_second_run_from_csv(spark, tmp_path, capsys):
     assert len(report("basket_preview")) == 20
 
 
+def test_a_folder_of_any_name_is_read_as_csv_with_the_given_dates(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    write_csv(tmp_path / "drop/day", "Member_number Date itemDescription", [(1, "03/04/24", "tea")])
+    options = ["--csv", "--date-format=dd/MM/yy", "--single-line=purchases"]
+    main(["baskets", f"--purchases={tmp_path}/drop", f"--output={tmp_path}", *options])
+    assert spark.read.parquet(f"{tmp_path}/basket_preview").first().purchase_date.month == 4
+
+
 def test_hybrid_job_orders_one_pool_by_each_users_estimates(spark, tmp_path):
     texts, ratings = odd_descriptions(), planted_ratings()
     item_of = {film: 2**33 + place for place, film in enumerate(texts)}
