@@ -8,6 +8,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,13 @@ class Ragged:
         values = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return Ragged(values, (offsets - offsets[0]) // values.itemsize)
 
+    @staticmethod
+    def from_slices(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
+        """Copies of slices of an array, which may overlap."""
+        starts, lengths = starts.astype(np.int64), lengths.astype(np.int64)
+        views = pa.LargeListViewArray.from_arrays(starts, lengths, values)
+        return Ragged.from_lengths(views.flatten().to_numpy(), lengths)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -89,6 +97,9 @@ class Ragged:
     def to_bytes(self) -> list[bytes]:
         return self.to_binary().to_numpy(zero_copy_only=False).tolist()
 
+    def hashes(self) -> np.ndarray:
+        return np.fromiter(map(xxh3_64_intdigest, self.to_bytes()), np.uint64, len(self))
+
     def to_strings(self) -> list[str]:
         return self.to_binary().cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
 

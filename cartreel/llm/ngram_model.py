@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from cartreel.llm import parcels
 from cartreel.llm.arrays import Ragged, factorize, records
@@ -30,7 +29,7 @@ from cartreel.llm.ngram_trie import (
     Smoothing,
     build_trie,
 )
-from cartreel.llm.parcels import Mail, bucket_of
+from cartreel.llm.parcels import Delivery, Mail, bucket_of
 from cartreel.llm.splitting import lower_ascii, split_words
 from cartreel.operators.joins import spread
 from cartreel.session import cores
@@ -125,11 +124,11 @@ class NgramModel:
         subtotals = int(docs.agg(F.sum(most)).first()[0] or 0)
         buckets = max(subtotals // self.shard_tokens + 1, cores(spark))
 
-        def answer(shard: int, grams: np.ndarray) -> Iterator[Mail]:
-            counts, steps = shards.read(files.value.get(shard)).query(grams)
+        def answer(asked: Delivery) -> Iterator[Mail]:
+            counts, steps = shards.read(files.value.get(asked.bucket)).query(asked.records)
             base = shards.lexicon.get().add_one_log10(counts)
-            sums = _sum_by_row(grams["value"], None, counts == 0, steps, base)
-            yield sums, bucket_of(sums["row"], buckets)
+            sums = _sum_by_row(asked.records["value"], None, counts == 0, steps, base)
+            yield Mail(sums, bucket_of(sums["row"], buckets))
 
         key = RowKey.of(docs)
         questions = parcels.send(spread(key.distinct(docs).drop("doc_id")), shards.ask)
@@ -182,14 +181,14 @@ class _Shards:
         grams = records(
             _GRAM, context=keys[context], word=short[word], older=short[older], value=values
         )
-        return grams, shards
+        return Mail(grams, shards)
 
-    def write(self, shard: int, grams: np.ndarray) -> pa.RecordBatch:
-        trie = build_trie(grams, self.lexicon.get(), self.smoothing)
-        name, stream = create_blob(f"{self.folder}/tries", shard, ".arrow")
+    def write(self, counted: Delivery) -> pa.RecordBatch:
+        trie = build_trie(counted.records, self.lexicon.get(), self.smoothing)
+        name, stream = create_blob(f"{self.folder}/tries", counted.bucket, ".arrow")
         with stream, pa.ipc.new_file(stream, trie.schema) as writer:
             writer.write_batch(trie)
-        return pa.record_batch({"shard": [shard], "file": [name]})
+        return pa.record_batch({"shard": [counted.bucket], "file": [name]})
 
     def read(self, name: str | None) -> NgramTrie:
         """Map a shard's file. A shard that training sent nothing to has none."""
@@ -205,9 +204,8 @@ def _tokenize(texts: Ragged) -> tuple[np.ndarray, Ragged]:
     """The hashes of a batch's distinct tokens, and each text as indices into them."""
     words, firsts = split_words(lower_ascii(texts))
     distinct, codes = words.distinct()
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct.to_bytes()), np.uint64, len(distinct))
     tokens = Ragged(codes.astype(np.int64) + 1, firsts).terminated(BOUNDARY)
-    return np.insert(hashes, 0, BOUNDARY), tokens
+    return np.insert(distinct.hashes(), 0, BOUNDARY), tokens
 
 
 def _trigrams(tokens: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -229,8 +227,8 @@ def _sum_by_row(rows: np.ndarray, *amounts: np.ndarray | None) -> np.ndarray:
     return records(_SUBTOTAL, row=rows[first], **sums)
 
 
-def _total(_: int, subtotals: np.ndarray) -> pa.RecordBatch:
-    sums = _sum_by_row(*(subtotals[name] for name in _SUBTOTAL.names))
+def _total(subtotals: Delivery) -> pa.RecordBatch:
+    sums = _sum_by_row(*(subtotals.records[name] for name in _SUBTOTAL.names))
     tokens = sums["tokens"].astype(np.int64)
     return pa.record_batch(
         {

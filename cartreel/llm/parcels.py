@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
+from functools import reduce
+from itertools import groupby, pairwise, repeat
+from operator import add, itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +20,37 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartreel.llm.arrays import run_offsets, scramble, stable_order
+from cartreel.llm.arrays import Ragged, run_offsets, scramble, stable_order
 from cartreel.llm.corpus import Batches
 from cartreel.llm.planes import byte_planes, from_byte_planes
 
-# A structured array of records, and the bucket of each.
-Mail = tuple[np.ndarray, np.ndarray]
-
-_PARCELS = "bucket bigint, planes binary"
+_PARCELS = "bucket bigint, planes binary, content binary"
 _BUFFER_BYTES = 16 << 20
 
 # From this length on, a plane repays an entropy table of its own.
 _LONG_PLANE = 1024
 
 
+class Mail(NamedTuple):
+    """A structured array of records, the bucket of each, and optionally a text for each."""
+
+    records: np.ndarray
+    buckets: np.ndarray
+    texts: Ragged | None = None
+
+
+class Delivery(NamedTuple):
+    """The records that have reached a bucket, and the bytes of their texts laid end to end."""
+
+    bucket: int
+    records: np.ndarray
+    content: np.ndarray
+
+
+# A bucket, its compressed records and their compressed texts.
+_Parcel = tuple[int, bytes, bytes]
+
+
 def bucket_of(keys: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
     """Deal integer keys evenly among ``buckets``."""
     return (scramble(keys) >> 1).astype(np.int64) % buckets
@@ -50,7 +69,7 @@ def send(rows: DataFrame, address: Callable[[Batches], Iterable[Mail]]) -> DataF
 def relay(
     parcels: DataFrame,
     dtype: np.dtype,
-    answer: Callable[[int, np.ndarray], Iterable[Mail]],
+    answer: Callable[[Delivery], Iterable[Mail]],
     divisible: bool = False,
 ) -> DataFrame:
     """Shuffle parcels, and post what ``answer`` makes of each bucket's records.
@@ -59,12 +78,12 @@ def relay(
     """
 
     def mail(batches: Batches) -> Iterator[Mail | pa.RecordBatch]:
-        for bucket, contents in _by_bucket(batches):
+        for bucket, arrived in _by_bucket(batches):
             if bucket < 0:
-                yield _parcel_rows([(~bucket, planes) for planes in contents])
+                yield _parcel_rows([(~bucket, planes, content) for _, planes, content in arrived])
             else:
-                for records in _unpack(contents, dtype, divisible):
-                    yield from answer(bucket, records)
+                for delivery in _unpack(arrived, dtype, divisible):
+                    yield from answer(delivery)
 
     return _shuffle(parcels, divisible).mapInArrow(lambda batches: _post(mail(batches)), _PARCELS)
 
@@ -72,15 +91,14 @@ def relay(
 def receive(
     parcels: DataFrame,
     dtype: np.dtype,
-    summarize: Callable[[int, np.ndarray], pa.RecordBatch],
+    summarize: Callable[[Delivery], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
     """Shuffle parcels, and return the rows that ``summarize`` makes of each bucket's records."""
 
     def rows(batches: Batches) -> Batches:
-        for bucket, contents in _by_bucket(batches):
-            for records in _unpack(contents, dtype, divisible=False):
-                yield summarize(bucket, records)
+        for _, arrived in _by_bucket(batches):
+            yield from map(summarize, _unpack(arrived, dtype, divisible=False))
 
     return _shuffle(parcels, divisible=False).mapInArrow(rows, schema)
 
@@ -91,35 +109,42 @@ def _shuffle(parcels: DataFrame, divisible: bool) -> DataFrame:
     return dealt.sortWithinPartitions(bucket)
 
 
-def _by_bucket(batches: Batches) -> Iterator[tuple[int, Iterator[bytes]]]:
-    rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["planes"]))
-    for bucket, group in groupby(rows, itemgetter(0)):
-        yield bucket, (planes.as_py() for _, planes in group)
+def _by_bucket(batches: Batches) -> Iterator[tuple[int, Iterator[_Parcel]]]:
+    rows = (tuple(v.as_py() for v in row) for batch in batches for row in zip(*batch.columns))
+    return groupby(rows, itemgetter(0))
 
 
 def _post(mail: Iterable[Mail | pa.RecordBatch]) -> Batches:
     """Gather records of each type until they make large parcels. Ready parcels pass through."""
     waiting: dict[np.dtype, list[Mail]] = defaultdict(list)
+    sizes: dict[np.dtype, int] = defaultdict(int)
     for item in mail:
         if isinstance(item, pa.RecordBatch):
             yield item
-        elif len(item[0]):
-            dtype = item[0].dtype
+        elif len(item.records):
+            dtype = item.records.dtype
             waiting[dtype].append(item)
-            if sum(records.nbytes for records, _ in waiting[dtype]) >= _BUFFER_BYTES:
+            sizes[dtype] += item.records.nbytes + (len(item.texts.values) if item.texts else 0)
+            if sizes[dtype] >= _BUFFER_BYTES:
+                del sizes[dtype]
                 yield _pack(waiting.pop(dtype))
     yield from map(_pack, waiting.values())
 
 
 def _pack(mail: list[Mail]) -> pa.RecordBatch:
-    records = _concatenate([records for records, _ in mail])
-    buckets = np.concatenate([buckets for _, buckets in mail])
+    records = _concatenate([item.records for item in mail])
+    buckets = np.concatenate([item.buckets for item in mail])
     order = stable_order(buckets - buckets.min())
+    bounds = run_offsets(buckets[order])
     compressor = zstandard.ZstdCompressor(level=1)
+    contents = repeat(b"")
+    if mail[0].texts:
+        texts = reduce(add, (item.texts for item in mail)).take(order).merge(bounds)
+        contents = (compressor.compress(texts[number]) for number in range(len(texts)))
     parcels = []
-    for start, stop in pairwise(run_offsets(buckets[order])):
+    for (start, stop), content in zip(pairwise(bounds), contents):
         planes = byte_planes(records.take(order[start:stop]))
-        parcels.append((buckets[order[start]], _compress(planes, compressor)))
+        parcels.append((buckets[order[start]], _compress(planes, compressor), content))
     return _parcel_rows(parcels)
 
 
@@ -131,23 +156,31 @@ def _compress(planes: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes
     return b"".join([*blocks, frame.flush()])
 
 
-def _parcel_rows(parcels: list[tuple[int, bytes]]) -> pa.RecordBatch:
-    buckets, planes = zip(*parcels)
-    return pa.record_batch({"bucket": pa.array(buckets, pa.int64()), "planes": list(planes)})
+def _parcel_rows(parcels: list[_Parcel]) -> pa.RecordBatch:
+    buckets, planes, contents = map(list, zip(*parcels))
+    return pa.record_batch(
+        {"bucket": pa.array(buckets, pa.int64()), "planes": planes, "content": contents}
+    )
+
+
+def _unpack(arrived: Iterator[_Parcel], dtype: np.dtype, divisible: bool) -> Iterator[Delivery]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    parts, contents, size = [], [], 0
 
+    def deliver(bucket: int) -> Delivery:
+        delivery = Delivery(bucket, _concatenate(parts), np.frombuffer(b"".join(contents), "u1"))
+        del parts[:], contents[:]
+        return delivery
 
-def _unpack(contents: Iterator[bytes], dtype: np.dtype, divisible: bool) -> Iterator[np.ndarray]:
-    decompressor = zstandard.ZstdDecompressor()
-    parts, size = [], 0
-    for planes in contents:
-        parts.append(from_byte_planes(np.frombuffer(decompressor.decompress(planes), "u1"), dtype))
-        size += parts[-1].nbytes
+    for bucket, planes, content in arrived:
+        parts.append(from_byte_planes(np.frombuffer(decompress(planes), "u1"), dtype))
+        contents.append(content and decompress(content))
+        size += parts[-1].nbytes + len(contents[-1])
         if divisible and size >= _BUFFER_BYTES:
-            records, parts, size = _concatenate(parts), [], 0
-            yield records
+            size = 0
+            yield deliver(bucket)
     if parts:
-        records, parts = _concatenate(parts), []
-        yield records
+        yield deliver(bucket)
 
 
 def _concatenate(parts: list[np.ndarray]) -> np.ndarray:

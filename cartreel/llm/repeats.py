@@ -1,20 +1,21 @@
 """Removing every passage that an earlier document has too, exactly (Lee et al., 2022).
 
-No task can index a whole corpus, so the search is cut by anchor (see ``snippets``):
+No task can index a whole corpus, so the text is first sorted into small groups:
 
-1. Only anchors are shuffled, to learn which occur more than once. Most text is ruled out here.
-2. The snippets with such anchors are shuffled. Those of earlier documents go into run-length
-   Burrows-Wheeler indexes, and the later ones are streamed against them (see ``run_index``).
+1. Only anchors are shuffled (see ``anchors``), which rules out most text. Each anchor that several
+   rows have is assigned to the stretch of text in which it first occurs, and that is its group.
+2. The snippets of text under those anchors are shuffled by group. Those of earlier documents go
+   into run-length Burrows-Wheeler indexes, and later ones are streamed against them.
 3. The long matches are merged by document, and cut out of its text.
 
-Both shuffles are reduced beforehand: a task sends an anchor, or a snippet, for only the first of
-its documents that has it. An anchor with too many snippets is replaced by hashes of whole windows.
+A *crowded* anchor, one in too many places for a task, is not shuffled at all. Copies of its
+snippets are matched where they are read, and the rest are grouped by hashes of whole windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,29 +23,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartreel.llm import parcels
+from cartreel.llm.anchors import anchor_runs
 from cartreel.llm.arrays import (
     Ragged,
     changes,
     factorize,
+    locate,
     records,
     run_offsets,
+    scramble,
     slices,
     stable_order,
+    weighted_slices,
 )
 from cartreel.llm.corpus import Batches, RowKey, hide_columns, settle, text_batches
-from cartreel.llm.parcels import Mail, bucket_of, past_relay
-from cartreel.llm.snippets import SPAN, Snipper
+from cartreel.llm.parcels import Delivery, Mail, bucket_of, past_relay
+from cartreel.llm.snippets import PLACE, SPAN, Snippets
 from cartreel.operators.joins import spread
 from cartreel.session import cores
 
-_PLACE = np.dtype([("anchor", "<u8"), ("start", "<u4"), ("size", "<u2")])
-_SIGHTING = np.dtype([*_PLACE.descr, ("row", "<i8"), ("count", "<u4"), ("crowded", "?")])
-_CANDIDATES = "row bigint, places binary, crowded array<bigint>"
+# A run of windows in a text. Its key is its anchor at first, and later its group.
+_RUN = np.dtype([("key", "<u8"), ("start", "<u4"), ("windows", "<u2"), ("crowded", "?")])
+_SIGHTING = np.dtype([*_RUN.descr, ("row", "<i8")])
+_CANDIDATES = "row bigint, runs binary, load bigint"
 _SPANS = "row bigint, starts array<int>, stops array<int>"
 
-# At most this many anchors count as crowded, which bounds their broadcast.
+# Longer stretches repeat fewer bytes where snippets overlap, but fewer of them are exact copies.
+_STRETCH_BYTES = 128
+
+# An anchor is crowded if a sample has it this often. The sample decides only how text is routed.
+_SAMPLED_CROWD = 32
 _MOST_CROWDED = 1 << 22
-_SNIPPETS_PER_STEP = 1 << 16
+_SNIPPETS_PER_STEP = 1 << 17
 _LAST_ID = 2**63 - 1
 
 
@@ -85,123 +95,142 @@ def _with_spans(rows: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame
     """Add the arrays ``starts`` and ``stops`` of each row's removed runs."""
     if not 2 <= min_bytes <= 1000:
         raise ValueError("min_bytes must be between 2 and 1000")
-    key, snipper = RowKey.of(rows), Snipper(min_bytes)
+    key = RowKey.of(rows)
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("order")
     texts = key.distinct(rows.select("doc_id", "text")).select("row", order, "text")
-    candidates = settle(_shared_anchors(texts, snipper, bucket_bytes))
-    spans = settle(_match_snippets(texts, candidates, snipper, bucket_bytes))
+    candidates = settle(_candidate_runs(texts, min_bytes, bucket_bytes))
+    spans = settle(_match_snippets(texts, candidates, min_bytes, bucket_bytes))
     none = F.array().cast("array<int>")
     joined = key.add(rows).join(spans, "row", "left")
     return joined.withColumns({name: F.coalesce(name, none) for name in ("starts", "stops")})
 
 
-def _shared_anchors(texts: DataFrame, snipper: Snipper, bucket_bytes: int) -> DataFrame:
-    """For each row, the ``places`` of its snippets whose anchor occurs elsewhere too.
+def _crowded_anchors(texts: DataFrame, length: int, crowd: int) -> np.ndarray:
+    """In ascending order, the anchors that occur about ``crowd`` times or more."""
 
-    Each anchor with too many snippets for one task is listed in some row's ``crowded``.
-    """
+    def anchors(batches: Batches) -> Batches:
+        for _, batch in text_batches(batches):
+            yield pa.record_batch({"anchor": anchor_runs(batch, length)[0].view(np.int64)})
+
+    sample = texts.select("text").sample(_SAMPLED_CROWD / crowd, seed=0)
+    counts = sample.mapInArrow(anchors, "anchor bigint").groupBy("anchor").count()
+    crowded = counts.where(F.col("count") >= _SAMPLED_CROWD).toArrow()
+    return np.sort(crowded["anchor"].to_numpy().view(np.uint64))
+
+
+def _candidate_runs(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
+    """For each row, the ``runs`` of windows that may be repeats, and their ``load`` in bytes."""
+    spark = texts.sparkSession
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(total // bucket_bytes + 1, cores(texts.sparkSession))
-    crowd = max(bucket_bytes // (16 * snipper.dtype.itemsize), total // _MOST_CROWDED, 1)
+    buckets = max(total // bucket_bytes + 1, cores(spark))
+    crowd = max(bucket_bytes // (16 * _STRETCH_BYTES), total // _MOST_CROWDED, _SAMPLED_CROWD)
+    crowded = spark.sparkContext.broadcast(_crowded_anchors(texts, length, crowd))
 
     def sight(batches: Batches) -> Iterator[Mail]:
         for rows, batch in text_batches(batches):
-            hashes, positions, sizes = snipper.runs(batch)
-            homes, owners = bucket_of(hashes, buckets), batch.owner(positions)
-            # Within a bucket 32 bits suffice, as a collision merely adds a candidate.
-            anchors = homes << 32 | (hashes >> 16).astype(np.uint32)
-            row, start = rows["row"].to_numpy()[owners], positions - batch.offsets[owners]
-            seen = records(_SIGHTING, anchor=anchors, start=start, size=sizes, row=row)
-            first, codes = factorize(anchors)
-            seen["count"][first] = np.bincount(codes)
-            # Later sightings in this batch are known to be shared without asking.
-            yield seen, np.where(seen["count"] > 0, homes, past_relay(bucket_of(row, buckets)))
-
-    def keep_shared(_: int, seen: np.ndarray) -> Iterator[Mail]:
-        first, codes = factorize(seen["anchor"].astype(np.uint32))
-        totals = np.bincount(codes, seen["count"])
-        seen["crowded"][first], seen["count"] = totals > crowd, 0
-        shared = seen.take(np.flatnonzero(totals[codes] > 1))
-        yield shared, bucket_of(shared["row"], buckets)
-
-    sightings = parcels.send(spread(texts.drop("order")), sight)
-    shared = parcels.relay(sightings, _SIGHTING, keep_shared)
-    return parcels.receive(shared, _SIGHTING, _list_by_row, _CANDIDATES)
+            anchors, positions, windows = anchor_runs(batch, length)
+            owners, homes = batch.owner(positions), bucket_of(anchors, buckets)
+            seen = records(
+                _SIGHTING,
+                # Within a bucket 32 bits suffice, as a collision merely adds a candidate.
+                key=(anchors >> 16).astype(np.uint32),
+                start=positions - batch.offsets[owners],
+                windows=windows,
+                crowded=locate(crowded.value, anchors) >= 0,
+                row=rows["row"].to_numpy()[owners],
+            )
+            homes[seen["crowded"]] = past_relay(bucket_of(seen["row"][seen["crowded"]], buckets))
+            yield Mail(seen, homes)
 
+    def assign_groups(arrived: Delivery) -> Iterator[Mail]:
+        shared = _with_groups(arrived.records)
+        yield Mail(shared, bucket_of(shared["row"], buckets))
 
-def _list_by_row(_: int, seen: np.ndarray) -> pa.RecordBatch:
+    sightings = parcels.send(spread(texts.drop("order")), sight)
+    grouped = parcels.relay(sightings, _SIGHTING, assign_groups)
+    return parcels.receive(grouped, _SIGHTING, partial(_runs_by_row, length=length), _CANDIDATES)
+
+
+def _with_groups(seen: np.ndarray) -> np.ndarray:
+    """The sightings of anchors that several rows have, keyed by the stretch that has them first."""
+    _, anchors = factorize(seen["key"])
+    repeated = np.flatnonzero(np.bincount(anchors)[anchors] > 1)
+    order = np.lexsort((seen["start"][repeated], seen["row"][repeated], anchors[repeated]))
+    seen = seen.take(repeated[order])
+    bounds = run_offsets(seen["key"])
+    first, last, counts = seen.take(bounds[:-1]), seen.take(bounds[1:] - 1), np.diff(bounds)
+    stretches = (scramble(first["row"]) >> 16) + first["start"] // _STRETCH_BYTES
+    seen["key"] = np.repeat(stretches, counts)
+    return seen.compress(np.repeat(first["row"] != last["row"], counts))
+
+
+def _runs_by_row(arrived: Delivery, length: int) -> pa.RecordBatch:
+    """Join the neighboring runs of a group, up to the length of two stretches, and list them."""
+    seen = arrived.records
     seen = seen.take(stable_order(factorize(seen["row"])[1] << 31 | seen["start"]))
-    bounds = run_offsets(seen["row"])
-    places = records(_PLACE, **{name: seen[name] for name in _PLACE.names})
-    crowded = np.flatnonzero(seen["crowded"])
-    anchors = Ragged(seen["anchor"][crowded].view(np.int64), np.searchsorted(crowded, bounds))
+    starts, stops = seen["start"], seen["start"] + seen["windows"]
+    apart = changes(seen["row"], seen["key"], seen["crowded"]) | (starts != np.roll(stops, 1))
+    laps = (starts - starts[apart][np.cumsum(apart) - 1]) // (2 * _STRETCH_BYTES)
+    firsts = np.flatnonzero(apart | changes(laps) | seen["crowded"])
+    runs = records(_RUN, **{name: seen[name][firsts] for name in _RUN.names})
+    runs["windows"] = windows = np.add.reduceat(seen["windows"], firsts, dtype=np.int64)
+    loads = windows + (length + PLACE.itemsize) * np.where(runs["crowded"], windows, 1)
+    bounds = run_offsets(seen["row"][firsts])
     return pa.record_batch(
         {
-            "row": seen["row"][bounds[:-1]],
-            "places": Ragged(places, bounds).to_binary(),
-            "crowded": anchors.to_lists(),
+            "row": seen["row"][firsts[bounds[:-1]]],
+            "runs": Ragged(runs, bounds).to_binary(),
+            "load": Ragged(loads, bounds).sums(),
         }
     )
 
 
 def _match_snippets(
-    texts: DataFrame, candidates: DataFrame, snipper: Snipper, bucket_bytes: int
+    texts: DataFrame, candidates: DataFrame, length: int, bucket_bytes: int
 ) -> DataFrame:
     """``row, starts, stops`` for the rows that have a repeated passage."""
-    spark = texts.sparkSession
-    listed = candidates.select(F.explode("crowded")).toArrow()[0].to_numpy()
-    crowded = spark.sparkContext.broadcast(listed.view(np.uint64))
-    count = (candidates.agg(F.sum(F.octet_length("places"))).first()[0] or 0) // _PLACE.itemsize
-    buckets = max(count * snipper.dtype.itemsize // bucket_bytes + 1, cores(spark))
-    span_buckets = max(count * SPAN.itemsize // bucket_bytes + 1, cores(spark))
-
-    def combine(snippets: np.ndarray) -> tuple[Mail, np.ndarray]:
-        """Match the copies within a task, and return the snippets whose fate is still open."""
-        snippets, contents = snipper.chain(snippets)
-        fresh = changes(contents)
-        groups = np.cumsum(fresh) - 1
-        later = snippets["order"] > snippets["order"][fresh][groups]
-        copied = np.flatnonzero(np.bincount(groups, later)[groups] > 0)
-        spans = snipper.repeated_spans(snippets.take(copied), contents[copied])
-        homes = past_relay(bucket_of(spans["row"], span_buckets))
-        return (spans, homes), snippets.take(np.flatnonzero(~later))
+    load = candidates.agg(F.sum("load")).first()[0] or 0
+    buckets = max(load // bucket_bytes + 1, cores(texts.sparkSession))
+
+    def addressed(snippets: Snippets) -> Mail:
+        return Mail(snippets.places, bucket_of(snippets.places["group"], buckets), snippets.texts)
 
     def deal(batches: Batches) -> Iterator[Mail]:
-        for snippets in _cut_snippets(batches, snipper):
-            settled, snippets = combine(snippets)
-            yield settled
-            in_crowd = np.isin(snippets["anchor"], crowded.value)
-            plain, split = snippets.compress(~in_crowd), snippets.compress(in_crowd)
-            yield plain, bucket_of(plain["anchor"], buckets)
-            for part in slices(len(split), 2 * _SNIPPETS_PER_STEP // snipper.length):
-                settled, windows = combine(snipper.single_windows(split[part]))
-                yield settled
-                yield windows, bucket_of(windows["anchor"], buckets)
-
-    def match(_: int, snippets: np.ndarray) -> Iterator[Mail]:
-        spans = snipper.repeated_spans(*snipper.chain(snippets))
-        yield spans, bucket_of(spans["row"], span_buckets)
-
-    snippets = parcels.send(texts.join(candidates.drop("crowded"), "row"), deal)
-    return parcels.receive(parcels.relay(snippets, snipper.dtype, match), SPAN, _merge, _SPANS)
-
-
-def _cut_snippets(batches: Batches, snipper: Snipper) -> Iterator[np.ndarray]:
+        for snippets, crowded in _cut_snippets(batches, length):
+            yield addressed(snippets.take(np.flatnonzero(~crowded)))
+            spans, unsettled = snippets.take(np.flatnonzero(crowded)).settle_copies()
+            yield Mail(spans, past_relay(bucket_of(spans["row"], buckets)))
+            for part in weighted_slices(unsettled.texts.offsets, 4 * _SNIPPETS_PER_STEP):
+                windows = unsettled.take(np.arange(part.start, part.stop)).single_windows()
+                spans, windows = windows.settle_copies()
+                yield Mail(spans, past_relay(bucket_of(spans["row"], buckets)))
+                yield addressed(windows)
+
+    def match(arrived: Delivery) -> Iterator[Mail]:
+        contents = Ragged.from_lengths(arrived.content, arrived.records["size"])
+        spans = Snippets(arrived.records, contents, length).repeated_spans()
+        yield Mail(spans, bucket_of(spans["row"], buckets))
+
+    snippets = parcels.send(texts.join(candidates.drop("load"), "row"), deal)
+    return parcels.receive(parcels.relay(snippets, PLACE, match), SPAN, _merge, _SPANS)
+
+
+def _cut_snippets(batches: Batches, length: int) -> Iterator[tuple[Snippets, np.ndarray]]:
+    """The text under each run, and whether its anchor is crowded."""
     for rows, texts in text_batches(batches):
-        lists = Ragged.from_binary(rows["places"], _PLACE)
+        lists = Ragged.from_binary(rows["runs"], _RUN)
         for part in slices(len(lists.values), _SNIPPETS_PER_STEP):
-            places, owners = lists.values[part], lists.owner(np.arange(part.start, part.stop))
-            positions = texts.offsets[owners] + places["start"]
-            yield records(
-                snipper.dtype,
-                **{name: places[name] for name in _PLACE.names},
-                **{name: rows[name].to_numpy()[owners] for name in ("order", "row")},
-                text=snipper.cut(texts.values, positions, places["size"]),
-            )
+            runs, owners = lists.values[part], lists.owner(np.arange(part.start, part.stop))
+            starts, sizes = runs["start"], runs["windows"] + (length - 1)
+            documents = {name: rows[name].to_numpy()[owners] for name in ("order", "row")}
+            places = records(PLACE, group=runs["key"], start=starts, size=sizes, **documents)
+            contents = Ragged.from_slices(texts.values, texts.offsets[owners] + starts, sizes)
+            yield Snippets(places, contents, length), runs["crowded"]
 
 
-def _merge(_: int, spans: np.ndarray) -> pa.RecordBatch:
+def _merge(arrived: Delivery) -> pa.RecordBatch:
     """Join the spans of each row that overlap or touch."""
+    spans = arrived.records
     first, rows = factorize(spans["row"])
     starts, stops = np.sort(rows << 32 | spans["start"]), np.sort(rows << 32 | spans["stop"])
     gaps = starts[1:] > stops[:-1]

@@ -14,12 +14,11 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cartreel.llm.arrays import Ragged, changes, offsets_of, run_offsets, stable_order
+from cartreel.llm.arrays import Ragged, changes, offsets_of, stable_order
 
 # Bytes are the letters 1 to 256, and 0 ends a string.
 _LETTERS = 257
 _FIRST_DEPTH = 4
-_COMPARED_AT_ONCE = 8
 
 
 class RunLengthIndex:
@@ -27,86 +26,99 @@ class RunLengthIndex:
 
     def __init__(self, strings: Ragged, collections: np.ndarray) -> None:
         text = _letters(strings)
-        symbols = np.repeat(collections * _LETTERS, text.lengths) + text.values
+        symbols = np.repeat((collections * _LETTERS).astype(np.int32), text.lengths) + text.values
         suffixes = _suffix_array(text, symbols)
         transform = symbols[suffixes - 1]
-        bounds = run_offsets(transform)
-        by_symbol = stable_order(transform[bounds[:-1]])
-        starts, stops = bounds[by_symbol], bounds[by_symbol + 1]
-
-        # Runs are sorted by symbol and row, between two sentinels. In that order, their lengths
-        # add up to the row that each run's first symbol leads back to.
-        self._rows, self._text = len(symbols), _windows(text.values)
-        keys = transform[starts] * self._rows + starts
-        self._keys = np.concatenate([[-1], keys, [np.iinfo(np.int64).max]])
-        self._lengths = np.pad(stops - starts, 1)
-        self._targets = offsets_of(self._lengths)
-        self._first_samples = np.pad(suffixes[starts], 1)
-        self._last_samples = np.pad(suffixes[stops - 1], 1)
+        self._rows, self._longest = len(symbols), int(text.lengths.max())
+        self._text = _Lookahead(text.values, self._longest)
+
+        # One bit per row marks where runs begin, and counting those bits finds a row's run.
+        marks = changes(transform)
+        bounds = np.append(np.flatnonzero(marks), self._rows)
+        padded = np.pad(marks, (0, -len(marks) % 64))
+        self._marks = np.packbits(padded, bitorder="little").view(np.uint64)
+        self._runs_before = offsets_of(np.bitwise_count(self._marks)) - 1
+        self._heads, self._bounds = transform[bounds[:-1]], bounds
+        self._first_samples, self._last_samples = suffixes[bounds[:-1]], suffixes[bounds[1:] - 1]
+
+        # Sorted by symbol, the runs' lengths add up to the rows that their symbols lead back to.
+        self._by_symbol = stable_order(self._heads)
+        starts = bounds[self._by_symbol]
+        self._keys = self._heads[self._by_symbol].astype(np.int64) * self._rows + starts
+        self._shifts = np.empty(len(starts), np.int32)
+        self._shifts[self._by_symbol] = offsets_of(np.diff(bounds)[self._by_symbol])[:-1] - starts
 
     @property
     def runs(self) -> int:
-        return len(self._keys) - 2
+        return len(self._heads)
 
     def matching_statistics(self, patterns: Ragged, collections: np.ndarray) -> Ragged:
         """For each byte of each pattern, the longest match in its collection that starts there.
 
         All patterns are streamed together, from their last bytes to their first.
         """
-        sizes = patterns.lengths
-        longest_first = np.argsort(-sizes, kind="stable")
-        ends, alphabets = patterns.offsets[1:][longest_first], collections[longest_first] * _LETTERS
         letters = patterns.values.astype(np.uint16) + 1
-        ahead = _windows(letters)
-        statistics = np.zeros(len(letters), np.int64)
+        ahead, statistics = _Lookahead(letters, self._longest), np.zeros(len(letters), np.int32)
+        firsts, at, alphabets = patterns.offsets[:-1], patterns.offsets[1:], collections * _LETTERS
         rows = matched = np.zeros(len(patterns), np.int64)
-        for step in range(1, int(sizes.max(initial=0)) + 1):
-            active = np.count_nonzero(sizes >= step)
-            at = ends[:active] - step
-            symbols = alphabets[:active] + letters[at]
-            rows, matched = self._prepend(symbols, rows[:active], matched[:active], ahead, at + 1)
+        while (going := at > firsts).any():
+            if not going.all():
+                state = (firsts, at, alphabets, rows, matched)
+                firsts, at, alphabets, rows, matched = (each[going] for each in state)
+            symbols, runs = alphabets + letters[at - 1], self._run_of(rows)
+            lost = np.flatnonzero(self._heads[runs] != symbols)
+            new_rows, new_matched = rows + self._shifts[runs], matched + 1
+            if len(lost):
+                stuck = symbols[lost], rows[lost], matched[lost]
+                new_rows[lost], new_matched[lost] = self._jump(*stuck, ahead, at[lost])
+            rows, matched, at = new_rows, new_matched, at - 1
             statistics[at] = matched
         return Ragged(statistics, patterns.offsets)
 
-    def _prepend(
+    def _run_of(self, rows: np.ndarray) -> np.ndarray:
+        words, later_bits = rows >> 6, (~rows & 63).view(np.uint64)
+        return self._runs_before[words] + np.bitwise_count(self._marks[words] << later_bits)
+
+    def _jump(
         self,
         symbols: np.ndarray,
         rows: np.ndarray,
         matched: np.ndarray,
-        pattern: np.ndarray,
+        pattern: _Lookahead,
         positions: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The row and length of each best match after one more symbol is put in front."""
-        origins = symbols * self._rows
-        runs = np.searchsorted(self._keys, origins + rows, "right") - 1
-        depths = origins + rows - self._keys[runs]
-        new_rows, new_matched = self._targets[runs] + depths, matched + 1
-
-        lost = np.flatnonzero(depths >= self._lengths[runs])
-        if len(lost):
-            above, below = runs[lost], runs[lost] + 1
-            samples = np.concatenate([self._last_samples[above], self._first_samples[below]])
-            both = np.concatenate([lost, lost])
-            shared = self._common(samples, pattern, positions[both], matched[both])
-            places = self._keys[np.concatenate([above, below])] - origins[both]
-            same_symbol = (places >= 0) & (places < self._rows)
-            upper, lower = np.where(same_symbol, shared, -1).reshape(2, -1)
-            new_matched[lost] = np.maximum(upper, lower) + 1
-            new_rows[lost] = np.minimum(self._targets[below] - (upper > lower), self._rows - 1)
-        return new_rows, new_matched
-
-    def _common(
-        self, samples: np.ndarray, pattern: np.ndarray, positions: np.ndarray, limits: np.ndarray
+        """The row and length of the best match that begins with a symbol which its row lacks."""
+        places = np.searchsorted(self._keys, symbols * self._rows + rows) + np.array([[-1], [0]])
+        above, below = runs = self._by_symbol.take(places, mode="clip")
+        samples = np.concatenate([self._last_samples[above], self._first_samples[below]])
+        limits = np.where(self._heads[runs] == symbols, matched, -1).ravel()
+        shared = self._text.common(samples, pattern, np.concatenate([positions, positions]), limits)
+        upper, lower = shared.reshape(2, -1)
+        run = np.where(upper > lower, above, below)
+        row = np.where(upper > lower, self._bounds[run + 1] - 1, self._bounds[run])
+        return row + self._shifts[run], np.maximum(upper, lower) + 1
+
+
+class _Lookahead:
+    """The letters from each position of a text on: the first four as one word, and all as a row."""
+
+    def __init__(self, letters: np.ndarray, longest: int) -> None:
+        padded = np.pad(letters, (0, longest + 4))
+        self._words = np.ndarray(len(letters) + 1, "<u8", padded, strides=padded.strides)
+        self._rows = sliding_window_view(padded, longest)
+
+    def common(
+        self, here: np.ndarray, other: _Lookahead, there: np.ndarray, limits: np.ndarray
     ) -> np.ndarray:
-        """How many letters, up to a limit, the text at each sample shares with the pattern."""
-        shared = np.zeros(len(samples), np.int64)
-        pending = np.flatnonzero(limits > 0)
-        while len(pending):
-            done = shared[pending]
-            unequal = self._text[samples[pending] + done] != pattern[positions[pending] + done]
-            differs = unequal.any(axis=1)
-            shared[pending] += np.where(differs, unequal.argmax(axis=1), _COMPARED_AT_ONCE)
-            pending = pending[~differs & (shared[pending] < limits[pending])]
+        """How many letters two texts share from some positions on, up to a limit for each."""
+        unequal = self._words[here] ^ other._words[there]
+        shared = (np.bitwise_count(~unequal & (unequal - np.uint64(1))) >> 4).astype(np.int64)
+        deep = np.flatnonzero((unequal == 0) & (limits > shared))
+        if len(deep):
+            width = limits[deep].max() + 1
+            differs = self._rows[here[deep], :width] != other._rows[there[deep], :width]
+            differs[:, -1] = True
+            shared[deep] = differs.argmax(axis=1)
         return np.minimum(shared, limits)
 
 
@@ -114,13 +126,10 @@ def _letters(strings: Ragged) -> Ragged:
     return Ragged(strings.values.astype(np.uint16) + 1, strings.offsets).terminated(0)
 
 
-def _windows(letters: np.ndarray) -> np.ndarray:
-    return sliding_window_view(np.pad(letters, (0, _COMPARED_AT_ONCE)), _COMPARED_AT_ONCE)
-
-
 def _suffix_array(text: Ragged, symbols: np.ndarray) -> np.ndarray:
     """Sort suffixes, up to the ends of their strings, by prefix doubling on those still tied."""
-    size, keys = len(symbols), symbols.copy()
+    size, keys = len(symbols), symbols.astype(np.int64)
+    ends = np.repeat(text.offsets[1:].astype(np.int32), text.lengths)
     padded = np.pad(text.values, (0, _FIRST_DEPTH))
     for depth in range(1, _FIRST_DEPTH):
         keys *= _LETTERS
@@ -132,7 +141,7 @@ def _suffix_array(text: Ragged, symbols: np.ndarray) -> np.ndarray:
         ranks[suffixes] = np.maximum.accumulate(rows * fresh)
         tied = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
         rows, suffixes = rows[tied], suffixes[tied]
-        unfinished = suffixes + depth < text.offsets[text.owner(suffixes) + 1]
+        unfinished = suffixes + depth < ends[suffixes]
         rows, suffixes = rows[unfinished], suffixes[unfinished]
         keys = ranks[suffixes] * size + ranks[suffixes + depth]
         refined = stable_order(keys)

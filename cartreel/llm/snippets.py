@@ -1,9 +1,4 @@
-"""Cutting texts into snippets such that equal windows always lie in snippets with equal anchors.
-
-A window's *anchor* is the least hash among its substrings of about half its length (its minimizer;
-Roberts et al., 2004). Neighboring windows mostly have the same one, and a *snippet* is the text
-under such a run of windows. Repeats can therefore be searched anchor by anchor.
-"""
+"""Matching the stretches of text that one task holds against those of earlier documents."""
 
 from __future__ import annotations
 
@@ -11,184 +6,129 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from cartreel.llm.arrays import (
     Ragged,
     changes,
-    eight_bytes_at,
     expand,
-    hash_rows,
+    offsets_of,
     records,
     run_offsets,
-    slices,
-    stable_order,
     weighted_slices,
 )
 from cartreel.llm.run_index import RunLengthIndex
 
 SPAN = np.dtype([("row", "<i8"), ("start", "<u4"), ("stop", "<u4")])
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_WINDOWS_PER_STEP = 1 << 15
-_INDEX_BYTES = 1 << 18
+# Where a snippet lies. Snippets meet within a ``group``, and ``order`` ranks their documents.
+PLACE = np.dtype(
+    {
+        "names": ["group", "order", "row", "start", "size", "reach"],
+        "formats": ["<u8", "<i8", "<i8", "<u4", "<u4", "<u4"],
+    }
+)
+
+_INDEX_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
-class Snipper:
-    """Cuts and matches the snippets for windows of ``length`` bytes."""
+class Snippets:
+    """Stretches of text and their ``places``, to be searched for matches of ``length`` bytes.
 
+    Any two snippets that share a window of that length must be in the same group.
+    """
+
+    places: np.ndarray
+    texts: Ragged
     length: int
 
-    @property
-    def _anchor_bytes(self) -> int:
-        return max((self.length - 1) // 2, 1)
-
-    @property
-    def _most_windows(self) -> int:
-        return self.length - self._anchor_bytes + 1
-
-    @property
-    def dtype(self) -> np.dtype:
-        """A snippet record. ``order`` ranks its document; for ``reach``, see ``chain``."""
-        width = -(-(self.length + self._most_windows - 1) // 8) * 8
-        place = [("order", "<i8"), ("row", "<i8"), ("start", "<u4"), ("reach", "<u4")]
-        return np.dtype([("anchor", "<u8"), *place, ("size", "<u2"), ("text", "u1", (width,))])
-
-    def runs(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The anchor, position in the batch and size in bytes of every snippet."""
-        starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        windows = max(len(texts.values) - self.length + 1, 0)
-        previous = None
-        for part in slices(windows, _WINDOWS_PER_STEP):
-            least = self._anchors(texts.values[part.start : part.stop + self.length - 1])
-            fresh = np.flatnonzero(changes(least))[int(least[0] == previous) :]
-            starts.append(part.start + fresh)
-            anchors.append(least[fresh])
-            previous = least[-1]
-        starts, anchors = np.concatenate(starts), np.concatenate(anchors)
-
-        # No snippet crosses from one text into the next, and periodic text is cut into several.
-        openings = texts.offsets[texts.offsets < windows]
-        places = np.searchsorted(starts, openings, "right")
-        starts = np.insert(starts, places, openings)
-        anchors = np.insert(anchors, places, anchors[places - 1])
-        limits = texts.offsets[texts.owner(starts) + 1] - self.length + 1
-        counts = np.maximum(np.minimum(np.append(starts[1:], windows), limits) - starts, 0)
-        run, part = expand(-(-counts // self._most_windows))
-        skipped = part * self._most_windows
-        sizes = np.minimum(counts[run] - skipped, self._most_windows) + self.length - 1
-        return anchors[run], starts[run] + skipped, sizes
-
-    def _anchors(self, content: np.ndarray) -> np.ndarray:
-        """The anchor of every window."""
-        size = self._anchor_bytes
-        words = eight_bytes_at(content) & np.uint64((1 << 8 * min(size, 8)) - 1)
-        words *= _ODD_MULTIPLIER
-        words ^= words >> 32
-        hashes = np.zeros(len(content) - size + 1, np.uint64)
-        for offset in (*range(0, size - 8, 8), max(size - 8, 0)):
-            hashes += words[offset : offset + len(hashes)]
-            hashes *= _ODD_MULTIPLIER
-        covered = 1
-        while covered < self._most_windows:
-            step = min(covered, self._most_windows - covered)
-            hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-        return hashes
-
-    def cut(self, content: np.ndarray, positions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The ``text`` field of the snippets at these positions."""
-        width = self.dtype["text"].shape[0]
-        first, last = positions.min(), positions.max()
-        padded = np.pad(content[first : last + width], (0, width))
-        keep = np.tri(width + 1, width, -1, np.uint8).take(sizes, axis=0)
-        return sliding_window_view(padded, width)[positions - first] * keep
-
-    def single_windows(self, snippets: np.ndarray) -> np.ndarray:
-        """A snippet for each window, anchored by the hash of all its bytes."""
-        owners, steps = expand(snippets["size"].astype(np.int64) - self.length + 1)
-        windows = snippets.take(owners)
-        positions = owners * self.dtype["text"].shape[0] + steps
-        text = self.cut(snippets["text"].ravel(), positions, np.full(len(steps), self.length))
-        windows["start"] += steps.astype(np.uint32)
-        windows["size"], windows["text"] = self.length, text
-        windows["anchor"] = hash_rows(text.view(np.uint64))
-        return windows
-
-    def chain(self, snippets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sort snippets by content and then by document, and number their contents.
+    def take(self, indices: np.ndarray) -> Snippets:
+        return Snippets(self.places.take(indices), self.texts.take(indices), self.length)
+
+    def single_windows(self) -> Snippets:
+        """A snippet for each window, grouped by the hash of all its bytes."""
+        owners, steps = expand(self.texts.lengths - self.length + 1)
+        sizes = np.full(len(steps), self.length)
+        texts = Ragged.from_slices(self.texts.values, self.texts.offsets[owners] + steps, sizes)
+        places = self.places.take(owners)
+        places["start"] += steps.astype(np.uint32)
+        places["group"], places["size"] = texts.hashes(), self.length
+        return Snippets(places, texts, self.length)
+
+    def repeated_spans(self) -> np.ndarray:
+        """All long matches in snippets of earlier documents, as ``SPAN`` records."""
+        chained, contents, later = self._chain()
+        return chained._spans(contents, later)
+
+    def settle_copies(self) -> tuple[np.ndarray, Snippets]:
+        """The spans of snippets that an earlier document has whole, and all other snippets."""
+        chained, contents, later = self._chain()
+        copied = np.flatnonzero(np.bincount(contents, later)[contents] > 0)
+        spans = chained.take(copied)._spans(contents[copied], later[copied])
+        return spans, chained.take(np.flatnonzero(~later))
+
+    def _chain(self) -> tuple[Snippets, np.ndarray, np.ndarray]:
+        """Sort by content and document, number the contents, and mark their later documents.
 
         Equal snippets that follow each other within a window's length, as in periodic text, become
         one whose matches all ``reach`` that much further.
         """
-        _, contents = _strings(snippets).distinct()
-        order = np.lexsort((snippets["start"], snippets["row"], snippets["order"], contents))
-        starts, contents = snippets["start"][order].astype(np.int64), contents[order]
-        lasts = starts + snippets["reach"][order]
-        apart = changes(contents, snippets["row"][order])
-        apart |= starts > np.roll(lasts, 1) + self.length
-        chained = snippets.take(order[apart])
-        chained["reach"] = np.maximum.reduceat(lasts, np.flatnonzero(apart)) - starts[apart]
-        return chained, contents[apart]
-
-    def repeated_spans(self, snippets: np.ndarray, contents: np.ndarray) -> np.ndarray:
-        """The long matches of chained snippets in those of earlier documents with their anchor.
-
-        Each content is streamed at most twice: for its first document, and for all later ones.
-        """
-        fresh = changes(contents)
-        later = snippets["order"] > snippets["order"][fresh][np.cumsum(fresh) - 1]
+        places, (_, contents) = self.places, self.texts.distinct()
+        order = np.lexsort((places["start"], places["row"], places["order"], contents))
+        starts, contents = places["start"][order].astype(np.int64), contents[order]
+        lasts = starts + places["reach"][order]
+        apart = changes(contents, places["row"][order]) | (starts > np.roll(lasts, 1) + self.length)
+        chained, contents = self.take(order[apart]), contents[apart]
+        chained.places["reach"] = np.maximum.reduceat(lasts, np.flatnonzero(apart)) - starts[apart]
+        ranks = chained.places["order"]
+        return chained, contents, ranks > ranks[changes(contents)][contents]
+
+    def _spans(self, contents: np.ndarray, later: np.ndarray) -> np.ndarray:
+        """Stream each content once for its first document, and once for all later ones."""
         members = run_offsets(contents, later)
-        found = list(self._matches(snippets.take(members[:-1])))
+        found = list(self.take(members[:-1])._matches(later[members[:-1]]))
         streamed, starts, stops = np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
         match, member = expand(np.diff(members)[streamed])
-        holders = members[streamed][match] + member
-        rows, origins = snippets["row"][holders], snippets["start"][holders]
-        stops = origins + stops[match] + snippets["reach"][holders]
-        return records(SPAN, row=rows, start=origins + starts[match], stop=stops)
+        holders = self.places.take(members[streamed][match] + member)
+        starts, stops = holders["start"] + starts[match], holders["start"] + stops[match]
+        return records(SPAN, row=holders["row"], start=starts, stop=stops + holders["reach"])
 
-    def _matches(self, snippets: np.ndarray) -> Iterator[np.ndarray]:
+    def _matches(self, copies: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of snippet number, start and stop for the maximal matches of a window or more."""
-        strings = _strings(snippets)
-        sizes = strings.lengths
-        for members, collections, streams in _earlier_and_later(snippets):
-            bounds = run_offsets(collections)
-            indexed_bytes = np.append(0, np.cumsum((sizes[members] + 1) * ~streams))[bounds]
-            for part in weighted_slices(indexed_bytes, _INDEX_BYTES - 1):
-                chosen = slice(bounds[part.start], bounds[part.stop])
-                numbers = np.cumsum(changes(collections[chosen])) - 1
-                who, late = members[chosen], streams[chosen]
-                index = RunLengthIndex(strings.take(who[~late]), numbers[~late])
-                statistics = index.matching_statistics(strings.take(who[late]), numbers[late])
-                lengths = statistics.values
-                at = np.flatnonzero(lengths >= self.length)
-                at = at[lengths[at - 1] != lengths[at] + 1]
-                patterns = statistics.owner(at)
-                starts = at - statistics.offsets[patterns]
-                yield np.stack([who[late][patterns], starts, starts + lengths[at]])
-
-
-def _strings(snippets: np.ndarray) -> Ragged:
-    width = snippets.dtype["text"].shape[0]
-    filled = np.tri(width + 1, width, -1, bool).take(snippets["size"], axis=0)
-    return Ragged.from_lengths(np.ascontiguousarray(snippets["text"])[filled], snippets["size"])
-
-
-def _earlier_and_later(snippets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Halve the documents of each anchor again and again: snippets, collections, who streams.
+        members, collections, streams = _earlier_and_later(self.places, copies)
+        bounds = run_offsets(collections)
+        indexed_bytes = offsets_of((self.texts.lengths[members] + 1) * ~streams)[bounds]
+        for part in weighted_slices(indexed_bytes, _INDEX_BYTES - 1):
+            chosen = slice(bounds[part.start], bounds[part.stop])
+            who, late = members[chosen], streams[chosen]
+            numbers = collections[chosen] - collections[chosen.start]
+            index = RunLengthIndex(self.texts.take(who[~late]), numbers[~late])
+            statistics = index.matching_statistics(self.texts.take(who[late]), numbers[late])
+            lengths = statistics.values
+            at = np.flatnonzero((lengths >= self.length) & (np.roll(lengths, 1) != lengths + 1))
+            patterns = statistics.owner(at)
+            starts = at - statistics.offsets[patterns]
+            yield np.stack([who[late][patterns], starts, starts + lengths[at]])
+
+
+def _earlier_and_later(places: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Halve the documents of each group again and again: snippets, collections, who streams.
 
     The later half of every collection is streamed against an index of the earlier half. Each
-    snippet thus meets all earlier documents, and no other, in a logarithmic number of searches.
+    snippet thus meets all earlier documents, and no other, in a logarithmic number of searches. The
+    ``copies`` need just one, in the snippet listed before them.
     """
-    members = np.lexsort((snippets["order"], snippets["anchor"]))
-    anchors = snippets["anchor"][members]
-    groups = np.cumsum(changes(anchors)) - 1
-    documents = np.cumsum(changes(anchors, snippets["order"][members]))
-    bounds = run_offsets(anchors)
+    members = np.lexsort((places["order"], places["group"]))
+    members = members[~copies[members]]
+    groups = np.cumsum(changes(places["group"][members])) - 1
+    documents = np.cumsum(changes(groups, places["order"][members]))
+    bounds = run_offsets(groups)
     ranks = documents - documents[bounds[:-1]][groups]
     last_ranks = ranks[bounds[1:] - 1][groups]
-    for level in range(int(ranks.max(initial=0)).bit_length()):
-        halves = ranks >> level
-        paired = np.flatnonzero(halves | 1 <= last_ranks >> level)
-        collections = np.cumsum(changes(groups[paired], halves[paired] >> 1))
-        yield members[paired], collections, halves[paired] & 1 == 1
+    levels = np.arange(int(ranks.max(initial=0)).bit_length())[:, None]
+    level, paired = np.nonzero(ranks >> levels | 1 <= last_ranks >> levels)
+    halves = ranks[paired] >> level
+    couples = (np.flatnonzero(copies)[:, None] + [-1, 0]).ravel()
+    opening = np.append(changes(level, groups[paired], halves >> 1), ~copies[couples])
+    streams = np.append(halves & 1 == 1, copies[couples])
+    return np.append(members[paired], couples), np.cumsum(opening), streams
