@@ -1,4 +1,4 @@
-"""Flat NumPy layouts for many texts or lists at once, and the sorting that groups them."""
+"""Flat NumPy layouts for many texts or lists at once, and the index arithmetic on them."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
+from cartreel.kernels.layout import stable_order
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -144,18 +146,6 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
 
 
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """``argsort`` for integers. Sorting keys with their positions attached is much faster."""
-    bits = len(keys).bit_length()
-    if not len(keys) or keys.min() < 0 or int(keys.max()).bit_length() + bits > 63:
-        return np.argsort(keys, kind="stable")
-    tagged = keys.astype(np.int64) << bits
-    tagged |= np.arange(len(keys))
-    tagged.sort()
-    tagged &= (1 << bits) - 1
-    return tagged
-
-
 def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first position of each distinct key, in key order, and every key's rank among them."""
     order = stable_order(keys)

@@ -6,20 +6,16 @@ committed names it, so lost and speculative attempts do no harm.
 
 from __future__ import annotations
 
-import re
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+from cartreel.sources.files import locate_in_task
 
 
 def create_blob(folder: str, number: int, suffix: str) -> tuple[str, pa.NativeFile]:
     """The name of a new file in the folder with the given URI, and a stream that fills it."""
-    system, path = _locate(folder)
+    system, path = locate_in_task(folder)
     system.create_dir(path)
     name = f"{number:06d}-{uuid4().hex}{suffix}"
     return name, system.open_output_stream(f"{path}/{name}", compression=None)
@@ -27,7 +23,7 @@ def create_blob(folder: str, number: int, suffix: str) -> tuple[str, pa.NativeFi
 
 def open_blob(folder: str, name: str) -> pa.NativeFile:
     """A file for random access: memory-mapped on a mounted disk, else read range by range."""
-    system, path = _locate(f"{folder}/{name}")
+    system, path = locate_in_task(f"{folder}/{name}")
     if isinstance(system, fs.LocalFileSystem):
         return pa.memory_map(path)
     return system.open_input_file(path)

@@ -41,7 +41,7 @@ def encode_texts(
     that the ids decode to.
 
     A null text is empty and has no ids. Repeated rows are each returned, and an empty table gives
-    no rows.
+    no rows. Texts of any length are encoded whole, and other columns are ignored.
     """
     codec = _shared_codec(docs, ranks_path)
     columns = "ids array<int>" + (", decoded binary" if with_decoded else "")

@@ -60,7 +60,8 @@ def find_contamination(
     is broadcast in blocks of about ``block_bytes``, and the corpus is read once for each block.
 
     Null and empty texts match nothing on either side. Null ids are passed on. Repeated documents
-    are each reported, repeated items once. If either table is empty, there are no rows.
+    are each reported, repeated items once. If either table is empty, there are no rows. Texts of
+    any length are searched whole, and other columns are ignored.
     """
 
     def report(matcher: PerWorker, batches: Batches) -> Batches:

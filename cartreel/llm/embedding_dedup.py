@@ -65,7 +65,8 @@ def group_embeddings(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Rows with a repeated id are separate vectors, and repeated rows link
-    with each other. A null id is the largest. An empty table gives no rows.
+    with each other. A null id is the largest. An empty table gives no rows, and other columns are
+    ignored.
     """
     vectors = vectors.select("vec_id", "embedding", "label")
     rows = RowKey.of(vectors, "vec_id", ("embedding", "label")).add(vectors)

@@ -72,7 +72,7 @@ class LanguageModel:
         ``score`` is the winner's posterior probability if all languages are equally likely, and a
         tie goes to the first in the alphabet. A text that is null or has no letter is ``und`` with
         score 0 and no code length, as is every text if nothing was learned. Repeated rows are each
-        returned, and an empty table gives no rows.
+        returned, an empty table gives no rows, and other columns are ignored.
         """
         names, classifier = [*self.languages, UNDETERMINED], self.classifier
 

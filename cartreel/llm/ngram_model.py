@@ -114,7 +114,7 @@ class NgramModel:
         add-one unigram model. ``n_known`` counts the tokens that training has seen.
 
         A null text is empty, and so has the end token alone. Repeated rows are each returned, and
-        an empty table gives no rows.
+        an empty table gives no rows. No text is too long, and other columns are ignored.
         """
         spark, shards, docs = docs.sparkSession, self.shards, docs.select("doc_id", "text")
         listed = spark.read.schema(_SHARDS).parquet(f"{shards.folder}/shards")

@@ -20,7 +20,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from cartreel.llm.arrays import factorize, locate, offsets_of, slices, stable_order
+from cartreel.kernels.layout import stable_order
+from cartreel.llm.arrays import factorize, locate, offsets_of, slices
 from cartreel.llm.elias_fano import EliasFano, PackedInts
 
 # The key of the token that ends a text, and that also stands before its first word.

@@ -20,7 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartreel.llm.arrays import Ragged, run_offsets, scramble, stable_order
+from cartreel.kernels.layout import stable_order
+from cartreel.llm.arrays import Ragged, run_offsets, scramble
 from cartreel.llm.corpus import Batches
 from cartreel.llm.planes import byte_planes, from_byte_planes
 

@@ -17,7 +17,7 @@ from cartreel.llm.simhash import simhash_groups
 from cartreel.llm.tables import read_corpus_table, tokenizer_file
 from cartreel.llm.token_counts import count_tokens
 from cartreel.llm.token_files import read_token_files, write_token_files
-from cartreel.sources.scratch import new_folder
+from cartreel.sources.scratch import output_folder
 
 CONTEXT_TOKENS = 512
 
@@ -33,7 +33,7 @@ def _held_out(folds: int) -> Column:
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files; return each one's place and checksum as read back."""
-    folder, tokenizer = new_folder(spark, "tokens"), tokenizer_file("word_bpe_49k.json")
+    folder, tokenizer = output_folder(spark, "tokens"), tokenizer_file("word_bpe_49k.json")
     write_token_files(_documents(spark, data_dir), folder, tokenizer, end_id=1, by_word=True)
     stored = read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -42,7 +42,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a trigram model of six sevenths of the corpus."""
     docs = _documents(spark, data_dir)
-    model = NgramModel.fit(docs.where(~_held_out(7)), new_folder(spark, "trigrams"))
+    model = NgramModel.fit(docs.where(~_held_out(7)), output_folder(spark, "trigrams"))
     return model.score(docs).select(
         "doc_id",
         _held_out(7).alias("held_out"),

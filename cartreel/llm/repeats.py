@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartreel.kernels.layout import stable_order
 from cartreel.llm import parcels
 from cartreel.llm.anchors import anchor_runs
 from cartreel.llm.arrays import (
@@ -33,7 +34,6 @@ from cartreel.llm.arrays import (
     run_offsets,
     scramble,
     slices,
-    stable_order,
     weighted_slices,
 )
 from cartreel.llm.corpus import Batches, RowKey, hide_columns, settle, text_batches
@@ -68,6 +68,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 12 <<
 
     A null text is empty. Repeats within a document, or between rows with the same id, stay. A null
     id counts as the largest. Repeated rows are each returned, and an empty table gives no rows.
+    Texts of any length are searched whole, and other columns are ignored.
     """
     marked = _with_spans(docs.select("doc_id", "text"), min_bytes, bucket_bytes)
     return marked.select(

@@ -14,7 +14,8 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cartreel.llm.arrays import Ragged, changes, offsets_of, stable_order
+from cartreel.kernels.layout import stable_order
+from cartreel.llm.arrays import Ragged, changes, offsets_of
 
 # Bytes are the letters 1 to 256, and 0 ends a string.
 _LETTERS = 257

@@ -37,16 +37,14 @@ def assign_shards(
 
     A row's size is the UTF-8 bytes of its text plus one, and a null text is empty. Slots number a
     shard's rows from 0 by ``doc_id``, null ids last; repeated rows get a slot each. Groups of equal
-    size are placed in the order of their keys. An empty table gives no rows.
+    size are placed in the order of their keys. An empty table gives no rows, and other columns are
+    ignored.
     """
-    if (shards is None) == (capacity is None) or (shards or capacity or 0) < 1:
-        raise ValueError("Give either a positive number of shards or a positive capacity")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = materialize(
         docs.select(
             "doc_id",
-            (F.octet_length(text).cast("long") + 1).alias("size"),
-            F.struct(F.unhex(F.sha2(text, 256)) if group is None else group).alias("_group"),
+            _size().alias("size"),
+            _group_key(group).alias("_group"),
             F.monotonically_increasing_id().alias("_row"),
             *keep,
         )
@@ -61,8 +59,42 @@ def assign_shards(
     return located.select("doc_id", "size", "shard", slot, *rows.columns[4:])
 
 
+def write_shards(
+    docs: DataFrame,
+    folder: str,
+    shards: int | None = None,
+    capacity: int | None = None,
+    group: Column | None = None,
+) -> None:
+    """Write whole rows as Parquet, in a subfolder ``shard=N`` for each of ``assign_shards``.
+
+    A column of the rows that is named ``shard`` is replaced.
+    """
+    key = _group_key(group).alias("_group")
+    groups = materialize(docs.groupBy(key).agg(F.sum(_size()).alias("bytes")))
+    kept = [docs[place] for place, name in enumerate(docs.columns) if name.lower() != "shard"]
+    rows = docs.select(key, F.struct(*kept).alias("row"))
+    placed = lookup(rows, _place(groups, shards, capacity), ["_group"]).hint("rebalance", "shard")
+    placed.select("row.*", "shard").write.partitionBy("shard").parquet(folder)
+
+
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def _size() -> Column:
+    return F.octet_length(_text()).cast("long") + 1
+
+
+def _group_key(group: Column | None) -> Column:
+    """The group as a struct, in which a null joins like any other value."""
+    return F.struct((F.unhex(F.sha2(_text(), 256)) if group is None else group).alias("value"))
+
+
 def _place(groups: DataFrame, shards: int | None, capacity: int | None) -> DataFrame:
     """``_group, shard`` for stored rows ``_group, bytes``."""
+    if (shards is None) == (capacity is None) or (shards or capacity or 0) < 1:
+        raise ValueError("Give either a positive number of shards or a positive capacity")
     counts = groups.groupBy("bytes").count().toArrow().sort_by([("bytes", "descending")])
     histogram = list(zip(counts["bytes"].to_pylist(), counts["count"].to_pylist()))
     runs = best_fit_decreasing(histogram, capacity or smallest_capacity(histogram, shards))

@@ -45,7 +45,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 
     A null or blank text has fingerprint zero and links like any other. Rows with a repeated id are
     separate documents. A group whose ids are all null has a null ``component_id``. An empty table
-    gives no rows.
+    gives no rows. Texts of any length count whole, and other columns are ignored.
     """
     prints, classes = _classes(docs, RowKey.of(docs), shingle_words, radius)
     leaders = materialize(classes.select("node", F.col("leader.id").alias("component_id")))

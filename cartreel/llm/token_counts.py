@@ -38,7 +38,7 @@ def count_tokens(
     each worker caches ``cache_size`` more. These three settings affect speed only.
 
     A null text is empty and has no tokens. Repeated rows are each counted, and an empty table gives
-    no rows.
+    no rows. Texts of any length are counted whole, and other columns are ignored.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text("utf-8")

@@ -49,7 +49,8 @@ def write_token_files(
 
     A null text is empty, and so has the end id alone. Null ids come last, rows with the same id
     are ordered by a hash of their text, and repeated rows are all written. An empty table gives a
-    folder without documents.
+    folder without documents. A long text spans as many blocks as it needs, and other columns are
+    ignored.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text("utf-8")
