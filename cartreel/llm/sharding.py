@@ -72,8 +72,7 @@ def write_shards(
     """
     key = _group_key(group).alias("_group")
     groups = materialize(docs.groupBy(key).agg(F.sum(_size()).alias("bytes")))
-    kept = [docs[place] for place, name in enumerate(docs.columns) if name.lower() != "shard"]
-    rows = docs.select(key, F.struct(*kept).alias("row"))
+    rows = docs.select(key, F.struct("*").dropFields("shard").alias("row"))
     placed = lookup(rows, _place(groups, shards, capacity), ["_group"]).hint("rebalance", "shard")
     placed.select("row.*", "shard").write.partitionBy("shard").parquet(folder)
 
