@@ -2,7 +2,8 @@
 
 The model is as large as the corpus, so it is never broadcast. It is cut by context word into
 shards, each an Elias-Fano trie in a file of its own (see ``ngram_trie``), and a text's trigrams
-are shuffled to their shards. A hot context is split among several shards by the word that follows.
+are shuffled to their shards. A hot context is split among several shards by the word that follows,
+and a hot pair of words further by the word before it.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartreel.llm import parcels
-from cartreel.llm.arrays import Ragged, factorize, records
+from cartreel.llm.arrays import Ragged, expand, factorize, records
 from cartreel.llm.blobs import create_blob, open_blob
 from cartreel.llm.corpus import Batches, PerWorker, RowKey, settle, text_batches
 from cartreel.llm.ngram_trie import (
     BOUNDARY,
     LOG10_STEP,
     NEIGHBOR_BITS,
+    HotPairs,
     Lexicon,
     NgramTrie,
     Smoothing,
@@ -41,10 +44,11 @@ _SUBTOTAL = np.dtype(
     [("row", "<i8"), ("tokens", "<u4"), ("unknown", "<u4"), ("steps", "<i8"), ("base", "<f8")]
 )
 _WORDS = "hash bigint, count bigint"
+_PAIRS = "pair bigint, count bigint"
 _SHARDS = "shard bigint, file string"
 _SCORES = "row bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
-# A context is split until each part is at most this share of a shard.
+# A context or pair is split until each part is at most this share of a shard.
 _CONTEXT_SHARE = 1 / 16
 
 
@@ -74,38 +78,46 @@ class NgramModel:
         counted = texts.mapInArrow(_count_words, _WORDS).groupBy("hash")
         words = settle(counted.agg(F.sum("count").alias("count")), f"{folder}/words")
         types, tokens = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+        count = max(-(-tokens // shard_tokens), cores(spark))
         settings = {
             "smoothing": asdict(smoothing),
             "tokens": tokens,
             "types": types,
-            "shards": max(-(-tokens // shard_tokens), cores(spark)),
+            "shards": count,
             "shard_tokens": shard_tokens,
+            # This floor also keeps the hot pairs, which are broadcast, to 1 / rare_share.
+            "part_tokens": int(tokens * max(_CONTEXT_SHARE / count, smoothing.rare_share)) + 1,
         }
-        model = NgramModel._open(spark, folder, settings)
+        lexicon, floor = _load_lexicon(spark, folder, settings), settings["part_tokens"]
+        paired = texts.mapInArrow(partial(_count_pairs, lexicon, floor), _PAIRS).groupBy("pair")
+        totals = paired.agg(F.sum("count").alias("count"))
+        hot_pairs = settle(totals.where(F.col("count") >= floor), f"{folder}/pairs")
+
+        model = NgramModel._open(spark, folder, settings, lexicon)
         counts = parcels.send(texts, model.shards.count_trigrams)
-        settle(parcels.receive(counts, _GRAM, model.shards.write, _SHARDS), f"{folder}/shards")
+        counts = counts.union(parcels.send(hot_pairs, model.shards.reserve_pairs))
+        files = parcels.receive(counts, _GRAM, model.shards.write, _SHARDS, combine=_add_up_grams)
+        settle(files, f"{folder}/shards")
         publish_text(spark, folder, "model.json", json.dumps(settings))
         return model
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> NgramModel:
-        return NgramModel._open(spark, folder, json.loads(read_text(spark, f"{folder}/model.json")))
+        settings = json.loads(read_text(spark, f"{folder}/model.json"))
+        return NgramModel._open(spark, folder, settings, _load_lexicon(spark, folder, settings))
 
     @staticmethod
-    def _open(spark: SparkSession, folder: str, settings: dict) -> NgramModel:
-        smoothing, tokens = Smoothing(**settings["smoothing"]), settings["tokens"]
-        words = spark.read.schema(_WORDS).parquet(f"{folder}/words")
-        wanted = (F.col("count") >= tokens * smoothing.rare_share) | (F.col("hash") == BOUNDARY)
-        table = words.where(wanted).toArrow()
-        hashes, counts = table["hash"].to_numpy().view(np.uint64), table["count"].to_numpy()
-        if not tokens:
-            hashes, counts = np.array([BOUNDARY], np.uint64), np.array([0])
-        order = np.lexsort((hashes, -counts, hashes != BOUNDARY))
-        lexicon = PerWorker(spark, Lexicon, hashes[order], counts[order], tokens, settings["types"])
-        count = settings["shards"]
-        part_tokens = max(int(tokens / count * _CONTEXT_SHARE), 1)
-        shards = _Shards(qualified(spark, folder), count, part_tokens, smoothing, lexicon)
-        return NgramModel(tokens, settings["shard_tokens"], shards)
+    def _open(spark: SparkSession, folder: str, settings: dict, lexicon: PerWorker) -> NgramModel:
+        pairs = spark.read.schema(_PAIRS).parquet(f"{folder}/pairs").toArrow()
+        shards = _Shards(
+            qualified(spark, folder),
+            settings["shards"],
+            settings["part_tokens"],
+            Smoothing(**settings["smoothing"]),
+            lexicon,
+            PerWorker(spark, HotPairs, pairs["pair"].to_numpy(), pairs["count"].to_numpy()),
+        )
+        return NgramModel(settings["tokens"], settings["shard_tokens"], shards)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_tokens, n_known, base_score, score, perplexity`` for every row.
@@ -147,6 +159,15 @@ class _Shards:
     part_tokens: int
     smoothing: Smoothing
     lexicon: PerWorker
+    hot_pairs: PerWorker
+
+    def reserve_pairs(self, batches: Batches) -> Iterator[Mail]:
+        """A trigram of count 0 for each part of every hot pair, so that all parts have the pair."""
+        for batch in batches:
+            pair, way = expand(batch["count"].to_numpy() // self.part_tokens + 1)
+            ranks = np.concatenate(np.divmod(batch["pair"].to_numpy()[pair], 1 << 32))
+            hashes = np.concatenate([way.astype(np.uint64) << 2, self.lexicon.get().hashes[ranks]])
+            yield self._address(hashes, *np.arange(len(hashes)).reshape(3, -1), np.zeros_like(way))
 
     def count_trigrams(self, batches: Batches) -> Iterator[Mail]:
         for _, texts in text_batches(batches):
@@ -177,14 +198,18 @@ class _Shards:
         short = keys & np.uint64((1 << NEIGHBOR_BITS) - 1)
         ways = lexicon.count(keys, 0) // self.part_tokens + 1
         draws = (hashes >> 2).view(np.int64)
-        shards = (draws[context] + draws[word] % ways[context]) % self.count
+        context_ways, ranks = ways[context], lexicon.rank(keys)
+        shards = draws[context] + draws[word] % context_ways
+        both = np.flatnonzero((context_ways > 1) & (ways > 1)[word])
+        counts = self.hot_pairs.get().count(ranks[context[both]], ranks[word[both]])
+        shards[both] += draws[older[both]] % (counts // self.part_tokens + 1)
         grams = records(
             _GRAM, context=keys[context], word=short[word], older=short[older], value=values
         )
-        return Mail(grams, shards)
+        return Mail(grams, shards % self.count)
 
     def write(self, counted: Delivery) -> pa.RecordBatch:
-        trie = build_trie(counted.records, self.lexicon.get(), self.smoothing)
+        trie = self._build(counted.records)
         name, stream = create_blob(f"{self.folder}/tries", counted.bucket, ".arrow")
         with stream, pa.ipc.new_file(stream, trie.schema) as writer:
             writer.write_batch(trie)
@@ -193,12 +218,27 @@ class _Shards:
     def read(self, name: str | None) -> NgramTrie:
         """Map a shard's file. A shard that training sent nothing to has none."""
         if name is None:
-            stored = build_trie(np.zeros(0, _GRAM), self.lexicon.get(), self.smoothing)
+            stored = self._build(np.zeros(0, _GRAM))
         else:
             with open_blob(f"{self.folder}/tries", name) as source:
                 stored = pa.ipc.open_file(source).get_batch(0)
         return NgramTrie(stored, self.lexicon.get(), self.smoothing)
 
+    def _build(self, grams: np.ndarray) -> pa.RecordBatch:
+        return build_trie(grams, self.lexicon.get(), self.hot_pairs.get(), self.smoothing)
+
+
+def _load_lexicon(spark: SparkSession, folder: str, settings: dict) -> PerWorker:
+    """The stored words that are not rare, by falling count after the end token."""
+    tokens, words = settings["tokens"], spark.read.schema(_WORDS).parquet(f"{folder}/words")
+    common = F.col("count") >= tokens * settings["smoothing"]["rare_share"]
+    table = words.where(common | (F.col("hash") == BOUNDARY)).toArrow()
+    hashes, counts = table["hash"].to_numpy().view(np.uint64), table["count"].to_numpy()
+    if not tokens:
+        hashes, counts = np.array([BOUNDARY], np.uint64), np.array([0])
+    order = np.lexsort((hashes, -counts, hashes != BOUNDARY))
+    return PerWorker(spark, Lexicon, hashes[order], counts[order], tokens, settings["types"])
+
 
 def _tokenize(texts: Ragged) -> tuple[np.ndarray, Ragged]:
     """The hashes of a batch's distinct tokens, and each text as indices into them."""
@@ -220,6 +260,26 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"hash": hashes.view(np.int64), "count": np.bincount(tokens.values)})
 
 
+def _count_pairs(lexicon: PerWorker, floor: int, batches: Batches) -> Batches:
+    """Partial counts of the bigrams whose two words each occur at least ``floor`` times."""
+    for _, texts in text_batches(batches):
+        hashes, tokens = _tokenize(texts)
+        keys = lexicon.get().keys(hashes)
+        ranks, counts = lexicon.get().rank(keys), lexicon.get().count(keys, 0)
+        hot = (counts >= floor)[tokens.values]
+        at = np.flatnonzero(hot & np.roll(hot, 1))
+        pairs = HotPairs.pair(ranks[tokens.values[at - 1]], ranks[tokens.values[at]])
+        yield pa.record_batch(list(np.unique(pairs, return_counts=True)), ["pair", "count"])
+
+
+def _add_up_grams(grams: np.ndarray) -> np.ndarray:
+    words = np.column_stack([grams["context"], grams["word"], grams["older"]])
+    distinct, codes = Ragged(words.ravel(), 3 * np.arange(len(grams) + 1)).distinct()
+    context, word, older = distinct.values.reshape(-1, 3).T
+    counts = np.bincount(codes, grams["value"])
+    return records(_GRAM, context=context, word=word, older=older, value=counts)
+
+
 def _sum_by_row(rows: np.ndarray, *amounts: np.ndarray | None) -> np.ndarray:
     """One subtotal per row of amounts in the order of its fields, where None counts records."""
     first, codes = factorize(rows)

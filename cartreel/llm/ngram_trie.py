@@ -58,16 +58,16 @@ class Lexicon:
     """
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, tokens: int, types: int) -> None:
-        self.size, self.counts = len(counts), counts
+        self.size, self.hashes, self.counts = len(counts), hashes, counts
         self._ranks = np.argsort(hashes).astype(np.uint64)
-        self._hashes = hashes[self._ranks]
+        self._ascending = hashes[self._ranks]
         self._mass = tokens + types + 1
         rare_mass = max(self._mass - int(counts.sum()) - self.size, 1)
         self._priors = np.append(counts + 1, rare_mass / max(types + 1 - self.size, 1)) / self._mass
         self._prior_steps = quantize(self._priors)
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        found = locate(self._hashes, hashes)
+        found = locate(self._ascending, hashes)
         return np.where(found >= 0, self._ranks[found], hashes | _RARE_FLAG)
 
     def rank(self, keys: np.ndarray) -> np.ndarray:
@@ -89,11 +89,29 @@ class Lexicon:
         return np.log10((counts + 1) / self._mass)
 
 
+class HotPairs:
+    """The counts of the bigrams that are split among shards, which no shard can count itself."""
+
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray) -> None:
+        order = np.argsort(pairs)
+        self._pairs, self._counts = pairs[order], np.append(counts[order], 0)
+
+    @staticmethod
+    def pair(context_ranks: np.ndarray, word_ranks: np.ndarray) -> np.ndarray:
+        return context_ranks << 32 | word_ranks
+
+    def count(self, context_ranks: np.ndarray, word_ranks: np.ndarray) -> np.ndarray:
+        """The count of each bigram, or 0 unless it is hot."""
+        return self._counts[locate(self._pairs, self.pair(context_ranks, word_ranks))]
+
+
 def quantize(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) / LOG10_STEP).astype(np.int64)
 
 
-def build_trie(grams: np.ndarray, lexicon: Lexicon, smoothing: Smoothing) -> pa.RecordBatch:
+def build_trie(
+    grams: np.ndarray, lexicon: Lexicon, hot: HotPairs, smoothing: Smoothing
+) -> pa.RecordBatch:
     """The arrays of a trie over records ``context, word, older, value``; the value is a count."""
     weights, parts = grams["value"], {}
     neighbors = np.concatenate([grams["word"], grams["older"]]).view(np.int64)
@@ -112,7 +130,8 @@ def build_trie(grams: np.ndarray, lexicon: Lexicon, smoothing: Smoothing) -> pa.
 
     examples, bigram = factorize(unigram * vocabulary + words)
     parents, ids = unigram[examples], words[examples]
-    pair_counts = np.bincount(bigram, weights)
+    whole_counts = hot.count(lexicon.rank(contexts)[parents], lexicon.rank(ids))
+    pair_counts = np.maximum(np.bincount(bigram, weights), whole_counts)
     chances = (pair_counts + strength[parents] * lexicon.prior(ids)) / (counts + strength)[parents]
     backoffs = smoothing.trigram_prior / (smoothing.trigram_prior + pair_counts * (ids != BOUNDARY))
     parts |= _Level.encode("bigram", parents, ids, chances)

@@ -94,12 +94,18 @@ def receive(
     dtype: np.dtype,
     summarize: Callable[[Delivery], pa.RecordBatch],
     schema: str,
+    combine: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
-    """Shuffle parcels, and return the rows that ``summarize`` makes of each bucket's records."""
+    """Shuffle parcels, and return the rows that ``summarize`` makes of each bucket's records.
+
+    If many senders may post the same record, ``combine`` should merge such records into one. It is
+    applied whenever a large bucket has doubled.
+    """
 
     def rows(batches: Batches) -> Batches:
         for _, arrived in _by_bucket(batches):
-            yield from map(summarize, _unpack(arrived, dtype, divisible=False))
+            parts = _unpack(arrived, dtype, divisible=combine is not None)
+            yield summarize(_combined(parts, combine) if combine else next(parts))
 
     return _shuffle(parcels, divisible=False).mapInArrow(rows, schema)
 
@@ -184,6 +190,16 @@ def _unpack(arrived: Iterator[_Parcel], dtype: np.dtype, divisible: bool) -> Ite
         yield deliver(bucket)
 
 
+def _combined(parts: Iterator[Delivery], combine: Callable[[np.ndarray], np.ndarray]) -> Delivery:
+    held, limit = [], 4 * _BUFFER_BYTES
+    for part in parts:
+        held.append(part.records)
+        if sum(records.nbytes for records in held) > limit:
+            held = [combine(_concatenate(held))]
+            limit = max(limit, 2 * held[0].nbytes)
+    return part._replace(records=_concatenate(held))
+
+
 def _concatenate(parts: list[np.ndarray]) -> np.ndarray:
     """Join structured arrays as bytes, since NumPy would copy them field by field."""
     if len(parts) == 1:

@@ -7,10 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cartreel.llm import parcels
 from cartreel.llm.elias_fano import EliasFano, PackedInts
 from cartreel.llm.ngram_model import NgramModel
 from cartreel.llm.ngram_trie import LOG10_STEP, Smoothing
@@ -113,6 +115,18 @@ def test_odd_rows_score_as_in_the_plain_model(spark, tmp_path, shard_tokens, rar
     assert_same_rows(scores, [(doc_id, *plain.row(text)) for doc_id, text in scored])
 
 
+def test_a_pair_in_most_of_the_corpus_is_spread_over_the_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parcels, "_BUFFER_BYTES", 500)
+    rows = [(i, " ".join(f"w{i}x{j} of the" for j in range(100))) for i in range(30)]
+    model = NgramModel.fit(documents(spark, rows), str(tmp_path / "model"), shard_tokens=1000)
+    tries = (pa.ipc.open_file(path).get_batch(0) for path in (tmp_path / "model/tries").iterdir())
+    sizes = [len(EliasFano(trie["trigram_ids"].values.to_numpy())) for trie in tries]
+    assert max(sizes) < 1.3 * np.mean(sizes)
+    plain, scored = PlainModel([text for _, text in rows]), [rows[0], (99, "new of the of the")]
+    expected = [(doc_id, *plain.row(text)) for doc_id, text in scored]
+    assert_same_rows(model.score(documents(spark, scored)).drop("perplexity"), expected)
+
+
 def test_empty_tables(spark, tmp_path):
     model = NgramModel.fit(documents(spark, []), str(tmp_path / "model"))
     assert tuples(model.score(documents(spark, []))) == []
