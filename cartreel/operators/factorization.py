@@ -1,9 +1,9 @@
 """Alternating least squares for ids of any type and for very uneven data.
 
 MLlib's ALS takes 32-bit ids and keeps all cells of an id in one task. Each id therefore gets one or
-more small numbers, its *slots*, and a heavy id's cells are dealt out among them. MLlib runs all
-iterations but the last on slots. The last is exact for whole ids: normal equations are sums, so
-they are formed slot by slot, added up by id, and solved.
+more small numbers, its *slots*, and a heavy id's cells are dealt out among them. The last
+iteration is exact for whole ids: normal equations are sums, so they are formed slot by slot, added
+up by id, and solved. If every id has one slot, that is just what MLlib's own last iteration does.
 """
 
 from __future__ import annotations
@@ -40,15 +40,18 @@ _PRODUCTS_PER_STEP = 1 << 20
 def with_slots(cells: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Store cells, which are distinct in ``user_id, item_id``, with their slots ``user, item``.
 
-    ``occurrences`` has both ids of every cell at least once, and is read to size their slots.
+    ``occurrences`` has both ids of every cell at least once, and is read to size their slots. A
+    cell is ``split`` if one of its ids has several.
     """
     numbered = concurrently(
         cells.sparkSession, *(partial(_number_ids, occurrences, f"{kind}_id") for kind in KINDS)
     )
+    cells = cells.withColumn("split", F.lit(False))
     for kind, ids in zip(KINDS, numbered):
         way = f"pmod(xxhash64('{kind}', user_id, item_id), ways)"
-        slot = F.expr(f"int(first_slot + {_BUCKETS} * {way})")
-        cells = lookup(cells, ids, [f"{kind}_id"]).withColumn(kind, slot).drop("first_slot", "ways")
+        slot, split = F.expr(f"int(first_slot + {_BUCKETS} * {way})"), F.expr("split or ways > 1")
+        cells = lookup(cells, ids, [f"{kind}_id"]).withColumns({kind: slot, "split": split})
+        cells = cells.drop("first_slot", "ways")
     return materialize(cells)
 
 
@@ -59,19 +62,33 @@ def factorize(cells: DataFrame, users: DataFrame, items: DataFrame, als: ALS) ->
     are the exact least-squares factors given those of the users. An explicit fit of values whose
     mean size exceeds 1 is made in units of that size, so the penalty keeps pace with any scale.
     """
-    cells = materialize(cells.select(*KINDS, "user_id", "item_id", "n", "value"))
-    size, unit = cells.agg(F.count("*"), F.avg(F.abs("value"))).first()
+    cells = materialize(cells.select(*KINDS, "user_id", "item_id", "split", "n", "value"))
+    size, unit, split = cells.agg(F.count("*"), F.avg(F.abs("value")), F.bool_or("split")).first()
     if size == 0:
         return [side.withColumn("factors", zeros(als.getRank())) for side in (users, items)]
     unit = 1.0 if als.getImplicitPrefs() else max(unit, 1.0)
 
     # MLlib ends each iteration with its users, so the items take that role.
     start = als.copy().setParams(userCol="item", itemCol="user", ratingCol="scaled")
-    start.setNumBlocks(_block_count(size)).setMaxIter(max(als.getMaxIter() - 1, 1))
-    learned = start.fit(cells.withColumn("scaled", (F.col("value") / unit).cast("float")))
-    factors = F.transform("features", lambda x: x.cast("double") * math.sqrt(unit))
-    item_slots = learned.userFactors.select(F.col("id").alias("item"), factors.alias("factors"))
-    users = _solve_side(cells, users, "user", materialize(item_slots), als, unit)
+    start.setNumBlocks(_block_count(size)).setMaxIter(max(als.getMaxIter() - split, 1))
+    # It knows no weights, so a cell is repeated; as often as a slot holds, if its ids are split.
+    scaled = (F.col("value") / unit).cast("float")
+    repeats = F.array_repeat(scaled, F.least("n", F.lit(_CELLS_PER_SLOT)).cast("int"))
+    learned = start.fit(cells.select(*KINDS, F.explode(repeats).alias("scaled")))
+
+    def by_slot(kind: str) -> DataFrame:
+        found = learned.itemFactors if kind == "user" else learned.userFactors
+        factors = F.transform("features", lambda x: x.cast("double") * math.sqrt(unit))
+        return found.select(F.col("id").alias(kind), factors.alias("factors"))
+
+    def adopt(side: DataFrame, kind: str) -> DataFrame:
+        slots = cells.select(F.col(f"{kind}_id").alias("id"), kind).repartition(kind).distinct()
+        return materialize(side.join(slots.join(by_slot(kind), kind).drop(kind), "id"))
+
+    if not split:
+        spark = cells.sparkSession
+        return concurrently(spark, partial(adopt, users, "user"), partial(adopt, items, "item"))
+    users = _solve_side(cells, users, "user", materialize(by_slot("item")), als, unit)
     fixed = users.select(F.col("id").alias("user_id"), "factors")
     return [users, _solve_side(cells, items, "item", fixed, als, unit)]
 

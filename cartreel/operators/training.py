@@ -57,8 +57,7 @@ def fit_rating_model(ratings: DataFrame, settings: ModelSettings = ModelSettings
 def fit_totals(totals: DataFrame, settings: ModelSettings) -> RatingModel:
     """Fit on ``pair_totals``, which several fits can share.
 
-    Every rating counts in the biases. In the final, exact iteration of the factors, a pair that
-    was rated repeatedly has its mean rating and weighs as much as all its ratings.
+    Every rating counts, in the biases and in the factors, even where a pair was rated repeatedly.
     """
     mean, users, items = _biases(totals, settings)
     users = materialize(users)

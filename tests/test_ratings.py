@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from cartreel.operators import evaluation, factorization
 from cartreel.operators.evaluation import rating_errors, split_by_time
 from cartreel.operators.rating_model import SIDE_SCHEMA, ModelSettings, RatingModel
-from cartreel.operators.training import continue_training, fit_biases, fit_rating_model
+from cartreel.operators.training import (
+    continue_training,
+    fit_biases,
+    fit_rating_model,
+    fit_totals,
+    pair_totals,
+)
 from cartreel.plans import model_upkeep
 from cartreel.queries.ratings import warm_start_rating_model
 from tests.films import planted_ratings
@@ -135,6 +141,12 @@ def test_even_split_items_get_the_least_squares_factors_of_all_their_rows(spark,
         np.testing.assert_allclose(factors, np.linalg.solve(x.T @ x + penalty, x.T @ y), atol=1e-9)
 
 
+def test_the_last_iteration_is_the_same_whoever_runs_it(spark):
+    totals = pair_totals(frame(spark, PLANTED + PLANTED[::7] * 3, "ratings"))
+    own = fit_totals(totals.withColumn("split", F.lit(True)), ModelSettings())
+    assert_same_rows(own.rows(), fit_totals(totals, ModelSettings()).rows(), 1e-5)
+
+
 def test_ratings_on_a_far_larger_scale_are_fitted_as_they_are(spark):
     ratings = frame(spark, [(*row[:2], 100 * row[2]) for row in PLANTED], "ratings")
     estimates = fit_rating_model(ratings).predict(ratings)
