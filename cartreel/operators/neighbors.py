@@ -123,7 +123,7 @@ def varied_neighbor_rows(
         families.join(seeds, "catalog_id", "left_semi").join(signatures, "catalog_id", "left")
     )
     queries = materialize(targets.join(signed, "signature", "left_semi"))
-    matches = materialize(_matches_by_tile(queries, targets, k, ["family_id"]))
+    matches = materialize(_matches_by_tile(queries, targets, k, ["family_id"])[0])
     scored = lookup(signed.select("catalog_id", "signature"), matches, ["signature"])
 
     members = model.films.select(*FILM_KEY).join(families, "catalog_id")
@@ -171,33 +171,24 @@ def _zero_scores(films: list[Row]) -> Column:
 
 def _best_matches(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """For queries with distinct signatures, the ordered ``neighbors`` with a positive score."""
-    parts = _matches_by_tile(queries, targets, k).groupBy("signature")
-    ranking = F.transform(
-        F.flatten("parts"),
-        lambda film: F.struct(
-            -F.rint(film.score * 10.0**SCORE_DECIMALS),
-            film.row_no,
-            film.neighbor_id,
-            film.alias("film"),
-        ),
-    )
-    merged = F.slice(F.sort_array(ranking)["film"], 1, k)
-    neighbors = F.when(F.size("parts") == 1, F.col("parts")[0]).otherwise(merged)
-    lists = parts.agg(F.collect_list("neighbors").alias("parts"))
-    return materialize(lists.select("signature", neighbors.alias("neighbors")))
+    lists, tiles = _matches_by_tile(queries, targets, k)
+    if tiles == 1:
+        return materialize(lists)
+    return collect_neighbors(lists.select("signature", F.inline("neighbors")), k)
 
 
 def _matches_by_tile(
     queries: DataFrame, targets: DataFrame, k: int, extra: Sequence[str] = ()
-) -> DataFrame:
-    """``signature, neighbors``: each query's ``k`` best matches in each tile that it is in."""
-    lists = join_on_terms(
+) -> tuple[DataFrame, int]:
+    """Each query's ``signature`` and ``k`` best ``neighbors`` per tile, and its number of tiles."""
+    lists, tiles = join_on_terms(
         queries.select("catalog_id", *extra, "terms", "weights"),
         targets.select(*FILM_KEY, *extra, "terms", "weights"),
         partial(_keep_best, k=k),
         f"catalog_id bigint, neighbors {_LIST_TYPE}",
     )
-    return lists.join(queries.select("catalog_id", "signature"), "catalog_id").drop("catalog_id")
+    signed = lists.join(queries.select("catalog_id", "signature"), "catalog_id")
+    return signed.drop("catalog_id"), tiles
 
 
 def _keep_best(queries: Side, targets: Side, k: int) -> Iterator[pa.Table]:

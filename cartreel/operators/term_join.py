@@ -45,12 +45,12 @@ TileKernel = Callable[[Side, Side], Iterator[pa.Table]]
 
 def join_on_terms(
     queries: DataFrame | None, targets: DataFrame, kernel: TileKernel, schema: str
-) -> DataFrame:
-    """Run ``kernel(queries, targets)`` on every tile. Two vectors meet in at most one.
+) -> tuple[DataFrame, int]:
+    """The rows of ``kernel(queries, targets)`` on every tile, and how many tiles a query may be in.
 
     Both sides are stored, and have a unique ``catalog_id``, ``terms``, ``weights`` and any further
-    numbers that the kernel needs. Without ``queries`` the targets are joined with each other, and
-    two films from different blocks meet in one order only.
+    numbers that the kernel needs. Two vectors meet in one tile at most. Without ``queries`` the
+    targets are joined with each other, and films from different blocks meet in one order only.
     """
     spark, mirrored = targets.sparkSession, queries is None
     queries = targets if mirrored else queries
@@ -61,7 +61,8 @@ def join_on_terms(
     if blocks == 1:
         asking = queries.withColumns({"query_id": F.col("catalog_id"), "block": F.lit(0)})
         held = targets.withColumn("block", F.lit(0))
-        return score_tiles(asking, held, [load], lambda *tile: kernel(*_whole_sides(*tile)), schema)
+        rows = score_tiles(asking, held, [load], lambda *tile: kernel(*_whole_sides(*tile)), schema)
+        return rows, blocks
 
     shards, shard = cut_into_blocks(spark, load, "catalog_id")
     asked, held = concurrently(
@@ -75,7 +76,7 @@ def join_on_terms(
     def work(tile: pa.Table) -> Iterator[pa.Table]:
         return kernel(_listed_side(tile["asked"]), _listed_side(tile["held"]))
 
-    return per_tile(tiles, shards * blocks, work, schema)
+    return per_tile(tiles, shards * blocks, work, schema), blocks
 
 
 def _posting_lists(vectors: DataFrame, part: Column) -> DataFrame:
