@@ -101,7 +101,10 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
-    """``lang, text``: the texts with the lowest hashes, until each language's share is full."""
+    """``lang, text``: the texts with the lowest hashes, until each language's share is full.
+
+    Very long texts come last, so that one of them cannot crowd out all the others.
+    """
     size = F.octet_length("text")
     usable = labelled.select(
         F.col("lang").cast("string"),
@@ -115,7 +118,7 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     # About twice the share passes this filter, so that the window below sorts little.
     likely = F.col("draw") <= F.greatest("lowest", 2 * share / F.col("bytes"))
     drawn = lookup(usable, sizes, ["lang"]).where(likely).select(usable.columns).distinct()
-    so_far = Window.partitionBy("lang").orderBy("draw", "text")
+    so_far = Window.partitionBy("lang").orderBy(size > share // 16, "draw", "text")
     filling = drawn.withColumn("room", share - F.sum(size).over(so_far) + size).where("room > 0")
     fitting = F.substring(F.col("text").cast("binary"), 1, F.col("room").cast("int"))
     return filling.select("lang", fitting.alias("text"))

@@ -78,6 +78,13 @@ def test_ties_go_to_the_first_language_and_the_sample_is_bounded(spark):
     assert tuples(model.predict(documents(spark, [(1, "ccc")])))[0][:3] == (1, "first", 0.5)
 
 
+def test_very_long_texts_do_not_crowd_out_the_sample(spark):
+    rows = [(letter * 2000, "ka") for letter in "0123"] + [(prose(i, 8), "ka") for i in range(9)]
+    model = LanguageModel.fit(documents(spark, rows, LABELLED), order=6, sample_bytes=4500)
+    predicted = model.predict(documents(spark, [(i, prose(i, 8)) for i in range(9)]))
+    assert all(bits_per_byte < 1.4 for *_, bits_per_byte in tuples(predicted))
+
+
 def test_texts_in_no_learned_language_are_rejected(spark):
     known = [(1, prose(7, 30)), (1, prose(7, 30)), (None, "the thing")]
     docs = documents(spark, [*known, (2, None), (3, "12 !"), (4, "日本語のテキスト")])
