@@ -11,6 +11,7 @@ join. The tiles hold the same postings either way.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ from cartreel.kernels.postings import Entries
 from cartreel.kernels.products import coded_entries
 from cartreel.operators.joins import lookup
 from cartreel.operators.tiles import count_entries, cut_into_blocks, per_tile, score_tiles
-from cartreel.session import concurrently
+from cartreel.session import concurrently, cores, task_entries
 from cartreel.sources.scratch import materialize
 
 _VECTOR = ("terms", "weights")
@@ -57,14 +58,16 @@ def join_on_terms(
     load, size = concurrently(
         spark, lambda: count_entries(queries, "weights"), lambda: count_entries(targets, "weights")
     )
-    blocks, block = cut_into_blocks(spark, size, "catalog_id")
-    if blocks == 1:
+    if size <= task_entries(spark):
         asking = queries.withColumns({"query_id": F.col("catalog_id"), "block": F.lit(0)})
         held = targets.withColumn("block", F.lit(0))
         rows = score_tiles(asking, held, [load], lambda *tile: kernel(*_whole_sides(*tile)), schema)
-        return rows, blocks
+        return rows, 1
 
-    shards, shard = cut_into_blocks(spark, load, "catalog_id")
+    # With this many parts on each side, there is a tile for every core.
+    fewest = math.isqrt(2 * cores(spark))
+    blocks, block = cut_into_blocks(spark, size, "catalog_id", fewest)
+    shards, shard = cut_into_blocks(spark, load, "catalog_id", fewest)
     asked, held = concurrently(
         spark,
         lambda: _posting_lists(queries, shard).toDF("term", "shard", "asked"),

@@ -29,9 +29,11 @@ def count_entries(rows: DataFrame, array: str) -> int:
     return rows.agg(F.sum(F.size(array))).first()[0] or 0
 
 
-def cut_into_blocks(spark: SparkSession, entries: int, key: str) -> tuple[int, Column]:
+def cut_into_blocks(
+    spark: SparkSession, entries: int, key: str, fewest: int = 1
+) -> tuple[int, Column]:
     """How many blocks so many target entries need, and the block of each ``key``."""
-    count = max(1, math.ceil(entries / task_entries(spark)))
+    count = max(fewest, math.ceil(entries / task_entries(spark)))
     return count, F.pmod(F.xxhash64(key, F.lit("block")), F.lit(count))
 
 
