@@ -1,7 +1,8 @@
 """Binary files that tasks write to a shared folder and map into memory again.
 
 Every task attempt writes under a new name. A file counts only once a table that Spark has
-committed names it, so lost and speculative attempts do no harm.
+committed names it, or once it is whole and has been given its final name. So lost and speculative
+attempts do no harm.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ def create_blob(folder: str, number: int, suffix: str) -> tuple[str, pa.NativeFi
     return name, system.open_output_stream(f"{path}/{name}", compression=None)
 
 
+def publish_blob(folder: str, draft: str, name: str) -> None:
+    """Give a finished file its final name. Any attempt's file must serve as well as another's."""
+    system, path = locate_in_task(folder)
+    system.move(f"{path}/{draft}", f"{path}/{name}")
+
+
 def open_blob(folder: str, name: str) -> pa.NativeFile:
     """A file for random access: memory-mapped on a mounted disk, else read range by range."""
     system, path = locate_in_task(f"{folder}/{name}")

@@ -3,7 +3,8 @@
 The model is as large as the corpus, so it is never broadcast. It is cut by context word into
 shards, each an Elias-Fano trie in a file of its own (see ``ngram_trie``), and a text's trigrams
 are shuffled to their shards. A hot context is split among several shards by the word that follows,
-and a hot pair of words further by the word before it.
+and a hot pair of words further by the word before it. A shard's number is the name of its file, so
+tasks need no list of files either.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cartreel.llm import parcels
 from cartreel.llm.arrays import Ragged, expand, factorize, records
-from cartreel.llm.blobs import create_blob, open_blob
+from cartreel.llm.blobs import create_blob, open_blob, publish_blob
 from cartreel.llm.corpus import Batches, PerWorker, RowKey, settle, text_batches
 from cartreel.llm.ngram_trie import (
     BOUNDARY,
@@ -45,7 +46,7 @@ _SUBTOTAL = np.dtype(
 )
 _WORDS = "hash bigint, count bigint"
 _PAIRS = "pair bigint, count bigint"
-_SHARDS = "shard bigint, file string"
+_SHARDS = "shard bigint"
 _SCORES = "row bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 # A context or pair is split until each part is at most this share of a shard.
@@ -96,8 +97,9 @@ class NgramModel:
         model = NgramModel._open(spark, folder, settings, lexicon)
         counts = parcels.send(texts, model.shards.count_trigrams)
         counts = counts.union(parcels.send(hot_pairs, model.shards.reserve_pairs))
-        files = parcels.receive(counts, _GRAM, model.shards.write, _SHARDS, combine=_add_up_grams)
-        settle(files, f"{folder}/shards")
+        filled = parcels.receive(counts, _GRAM, model.shards.write, _SHARDS, combine=_add_up_grams)
+        unused = spark.range(count).toDF("shard").join(settle(filled), "shard", "left_anti")
+        settle(unused.mapInArrow(model.shards.write_empty, _SHARDS))
         publish_text(spark, folder, "model.json", json.dumps(settings))
         return model
 
@@ -129,15 +131,13 @@ class NgramModel:
         an empty table gives no rows. No text is too long, and other columns are ignored.
         """
         spark, shards, docs = docs.sparkSession, self.shards, docs.select("doc_id", "text")
-        listed = spark.read.schema(_SHARDS).parquet(f"{shards.folder}/shards")
-        files = spark.sparkContext.broadcast(dict(listed.collect()))
         # A row gets at most one subtotal from each shard, and one for every two bytes of its text.
         most = F.least(F.coalesce(F.octet_length("text"), F.lit(0)) / 2 + 1, F.lit(shards.count))
         subtotals = int(docs.agg(F.sum(most)).first()[0] or 0)
         buckets = max(subtotals // self.shard_tokens + 1, cores(spark))
 
         def answer(asked: Delivery) -> Iterator[Mail]:
-            counts, steps = shards.read(files.value.get(asked.bucket)).query(asked.records)
+            counts, steps = shards.read(asked.bucket).query(asked.records)
             base = shards.lexicon.get().add_one_log10(counts)
             sums = _sum_by_row(asked.records["value"], None, counts == 0, steps, base)
             yield Mail(sums, bucket_of(sums["row"], buckets))
@@ -210,24 +210,31 @@ class _Shards:
 
     def write(self, counted: Delivery) -> pa.RecordBatch:
         trie = self._build(counted.records)
-        name, stream = create_blob(f"{self.folder}/tries", counted.bucket, ".arrow")
+        draft, stream = create_blob(f"{self.folder}/tries", counted.bucket, ".draft")
         with stream, pa.ipc.new_file(stream, trie.schema) as writer:
             writer.write_batch(trie)
-        return pa.record_batch({"shard": [counted.bucket], "file": [name]})
-
-    def read(self, name: str | None) -> NgramTrie:
-        """Map a shard's file. A shard that training sent nothing to has none."""
-        if name is None:
-            stored = self._build(np.zeros(0, _GRAM))
-        else:
-            with open_blob(f"{self.folder}/tries", name) as source:
-                stored = pa.ipc.open_file(source).get_batch(0)
+        publish_blob(f"{self.folder}/tries", draft, _trie_name(counted.bucket))
+        return pa.record_batch({"shard": [counted.bucket]})
+
+    def write_empty(self, batches: Batches) -> Batches:
+        """Files for shards that training sent nothing to, so that a missing file is an error."""
+        for batch in batches:
+            for shard in batch["shard"].to_pylist():
+                yield self.write(Delivery(shard, np.zeros(0, _GRAM), np.zeros(0, np.uint8)))
+
+    def read(self, shard: int) -> NgramTrie:
+        with open_blob(f"{self.folder}/tries", _trie_name(shard)) as source:
+            stored = pa.ipc.open_file(source).get_batch(0)
         return NgramTrie(stored, self.lexicon.get(), self.smoothing)
 
     def _build(self, grams: np.ndarray) -> pa.RecordBatch:
         return build_trie(grams, self.lexicon.get(), self.hot_pairs.get(), self.smoothing)
 
 
+def _trie_name(shard: int) -> str:
+    return f"{shard:06d}.arrow"
+
+
 def _load_lexicon(spark: SparkSession, folder: str, settings: dict) -> PerWorker:
     """The stored words that are not rare, by falling count after the end token."""
     tokens, words = settings["tokens"], spark.read.schema(_WORDS).parquet(f"{folder}/words")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from cartreel.llm import parcels
 from cartreel.llm.elias_fano import EliasFano, PackedInts
@@ -127,6 +128,23 @@ def test_a_pair_in_most_of_the_corpus_is_spread_over_the_shards(spark, tmp_path,
     assert_same_rows(model.score(documents(spark, scored)).drop("perplexity"), expected)
 
 
+def test_a_lost_attempt_does_no_harm_and_a_lost_shard_is_an_error(spark, tmp_path):
+    docs, tries = documents(spark, [(1, "a b a")]), tmp_path / "model/tries"
+    model = NgramModel.fit(docs, str(tmp_path / "model"), shard_tokens=1)
+    finished = list(tries.iterdir())
+    assert len(finished) == model.shards.count
+
+    # Made up for the test: what an executor leaves behind if it is lost while writing.
+    (tries / "000000-lost.draft").write_bytes(b"ARROW1")
+    expected = [(1, *PlainModel(["a b a"]).row("a b a"))]
+    assert_same_rows(model.score(docs).drop("perplexity"), expected)
+
+    for path in finished:
+        path.unlink()
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        model.score(docs).collect()
+
+
 def test_empty_tables(spark, tmp_path):
     model = NgramModel.fit(documents(spark, []), str(tmp_path / "model"))
     assert tuples(model.score(documents(spark, []))) == []
