@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cartreel.functions.numbers import SCORE_DECIMALS, best_first
 from cartreel.functions.parsing import once
-from cartreel.kernels.layout import as_lists, place_in_row
+from cartreel.kernels.layout import as_lists, list_entries, place_in_row
 from cartreel.kernels.postings import Scores, scores_reaching
 from cartreel.kernels.selection import first_of_each, kth_highest
 from cartreel.operators.joins import lookup
@@ -123,7 +123,7 @@ def varied_neighbor_rows(
         families.join(seeds, "catalog_id", "left_semi").join(signatures, "catalog_id", "left")
     )
     queries = materialize(targets.join(signed, "signature", "left_semi"))
-    matches = materialize(_matches_by_tile(queries, targets, k, ["family_id"])[0])
+    matches = _by_signature(_matches_by_tile(queries, targets, k, ["family_id"])[0], queries)
     scored = lookup(signed.select("catalog_id", "signature"), matches, ["signature"])
 
     members = model.films.select(*FILM_KEY).join(families, "catalog_id")
@@ -172,23 +172,46 @@ def _zero_scores(films: list[Row]) -> Column:
 def _best_matches(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """For queries with distinct signatures, the ordered ``neighbors`` with a positive score."""
     lists, tiles = _matches_by_tile(queries, targets, k)
-    if tiles == 1:
-        return materialize(lists)
-    return collect_neighbors(lists.select("signature", F.inline("neighbors")), k)
+    if tiles > 1:
+        gathered = lists.repartition("catalog_id").sortWithinPartitions("catalog_id")
+        lists = gathered.mapInArrow(partial(_merge_lists, k=k), lists.schema)
+    return _by_signature(lists, queries)
+
+
+def _by_signature(lists: DataFrame, queries: DataFrame) -> DataFrame:
+    """Store lists under the ``signature`` of their query instead of its id."""
+    signed = lists.join(queries.select("catalog_id", "signature"), "catalog_id")
+    return materialize(signed.drop("catalog_id"))
+
+
+def _merge_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best of all lists of each id in sorted batches, whose last id may go on."""
+    last = pa.table({})
+    for batch in filter(len, batches):
+        lists = pa.Table.from_batches([*last.to_batches(), batch])
+        ids, owners = np.unique(lists["catalog_id"].to_numpy(), return_inverse=True)
+        origins, films = list_entries(lists["neighbors"])
+        rows = owners[origins]
+        neighbor_ids, row_nos, scores = (field.to_numpy() for field in films.flatten())
+        order = np.lexsort((neighbor_ids, row_nos, -np.round(scores, SCORE_DECIMALS), rows))
+        best = order[place_in_row(rows) < k]
+        neighbors = as_lists(rows[best], films.take(best), len(ids))
+        merged = pa.table([ids, neighbors], schema=batch.schema)
+        last = merged[-1:]
+        yield from merged[:-1].to_batches()
+    yield from last.to_batches()
 
 
 def _matches_by_tile(
     queries: DataFrame, targets: DataFrame, k: int, extra: Sequence[str] = ()
 ) -> tuple[DataFrame, int]:
-    """Each query's ``signature`` and ``k`` best ``neighbors`` per tile, and its number of tiles."""
-    lists, tiles = join_on_terms(
+    """Each query's id and ``k`` best ``neighbors`` per tile, and its number of tiles."""
+    return join_on_terms(
         queries.select("catalog_id", *extra, "terms", "weights"),
         targets.select(*FILM_KEY, *extra, "terms", "weights"),
         partial(_keep_best, k=k),
         f"catalog_id bigint, neighbors {_LIST_TYPE}",
     )
-    signed = lists.join(queries.select("catalog_id", "signature"), "catalog_id")
-    return signed.drop("catalog_id"), tiles
 
 
 def _keep_best(queries: Side, targets: Side, k: int) -> Iterator[pa.Table]:

@@ -11,12 +11,14 @@ from cartreel.operators.champions import approximate_neighbor_lists
 from cartreel.operators.histories import recommend_from_history
 from cartreel.operators.neighbors import NeighborIndex, neighbor_rows, outside_neighbor_lists
 from cartreel.operators.tfidf import Analyzer, TextModel
+from cartreel.operators.tiles import count_entries
 from cartreel.plans.catalog_edits import TextIndex
 from cartreel.plans.catalog_inputs import Catalog
 from cartreel.plans.neighbor_build import NeighborBuild
 from cartreel.queries.common import catalog_inputs
 from cartreel.queries.text import approx_film_neighbors
 from cartreel.queries.text_sql import POSITIVE_SCORES
+from cartreel.session import TASK_ENTRIES
 from tests.films import LINKS, METADATA, STOP_WORDS, odd_descriptions, scores_against, term_counts
 from tests.support import assert_same_rows, data_dir, frame, sql_connection, tuples, write_tables
 
@@ -72,6 +74,16 @@ def test_neighbors_skip_the_first_film_and_fill_with_zeros(model):
     assert_same_rows(neighbor_rows(NeighborIndex.of(model, 5).lists()), expected)
 
 
+def test_lists_from_several_tiles_are_merged_across_arrow_batches(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ENTRIES, "200")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    index = NeighborIndex.of(TextModel.fit(films_of(session, TEXTS), analyzer(session)), 5)
+    assert count_entries(index.targets, "weights") > 200
+    expected = [row for film in TEXTS for row in ranked(film, list(SCORES[film].items())[1:6])]
+    assert_same_rows(neighbor_rows(index.lists()), expected)
+
+
 def test_no_similar_pair_is_missed(model):
     pairs = ((a, b, SCORES[a][b]) for a, b in combinations(sorted(TEXTS), 2))
     expected = [pair for pair in pairs if round(pair[2], 9) >= 0.1]
