@@ -61,7 +61,8 @@ def scores_reaching(asked: Entries, held: Entries, floors_of: Floors) -> Iterato
         strip = rare_asked.at(slice(*np.searchsorted(rare_asked.rows, [start, stop])))
         partial = _added_up(rare.products(strip, sizes[strip.codes]), width)
         floors = floors_of(partial, height) - _SLACK
-        hopeful = partial.at(partial.values + tails.bounds(partial) >= floors[partial.rows])
+        ceilings = partial.values + tails.bounds(partial)
+        hopeful = partial.at(np.flatnonzero(ceilings >= floors[partial.rows]))
         further = tails.candidates(start, stop, floors)
         cells = _added_up(Scores(*map(np.concatenate, zip(hopeful, further))), width)
         cells = cells._replace(values=cells.values + tails.scores(cells))
@@ -104,9 +105,13 @@ class _Tails:
         self._slots = np.searchsorted(terms, asked.codes) * width
         self._dense = np.zeros(len(terms) * width)
         self._dense[np.searchsorted(terms, held.codes) * width + held.rows] = held.weights
+        self._asked_masks = _term_masks(asked, terms, height)
+        self._held_masks = _term_masks(held, terms, width)
 
     def bounds(self, cells: Scores) -> np.ndarray:
-        return self._asked_norms[cells.rows] * self._held_norms[cells.columns]
+        """The most that common terms can add to each cell: nothing if the masks do not overlap."""
+        overlap = (self._asked_masks[cells.rows] & self._held_masks[cells.columns]) != 0
+        return self._asked_norms[cells.rows] * self._held_norms[cells.columns] * overlap
 
     def candidates(self, start: int, stop: int, floors: np.ndarray) -> Scores:
         """With values of 0, the cells of some rows that common terms alone may lift high enough."""
@@ -128,11 +133,22 @@ class _Tails:
 
 def _added_up(products: Scores, width: int) -> Scores:
     """One score for each cell that has any products."""
-    cells = (products.rows - products.rows.min(initial=2**62)) * width + products.columns
+    if not len(products.rows):
+        return products
+    top, bits = products.rows.min(), int(width).bit_length()
+    cells = (products.rows - top).astype(np.int64, copy=False) << bits | products.columns
     order = stable_order(cells)
-    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-    sums = np.add.reduceat(products.values[order], firsts)
-    return Scores(products.rows[order[firsts]], products.columns[order[firsts]], sums)
+    cells = cells[order]
+    fresh = np.append(True, cells[1:] != cells[:-1])
+    sums, cells = np.bincount(np.cumsum(fresh), products.values[order])[1:], cells[fresh]
+    return Scores((cells >> bits) + top, cells & ((1 << bits) - 1), sums)
+
+
+def _term_masks(entries: Entries, terms: np.ndarray, height: int) -> np.ndarray:
+    """For each row, a bit for each of the sorted ``terms`` that it has. Terms may share a bit."""
+    masks = np.zeros(height, np.int64)
+    np.bitwise_or.at(masks, entries.rows, 1 << (np.searchsorted(terms, entries.codes) % 64))
+    return masks
 
 
 def _remaining_norms(entries: Entries, sizes: np.ndarray) -> np.ndarray:

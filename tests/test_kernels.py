@@ -110,6 +110,19 @@ def test_the_prefix_filter_misses_no_pair(seed, width, floor, budget, share):
     assert sorted(zip(rows[reaching], columns[reaching])) == list(expected)
 
 
+@given(seeds, st.floats(0.05, 0.5))
+def test_no_pair_is_missed_when_common_terms_outnumber_the_bits_of_a_mask(seed, floor):
+    random = np.random.default_rng(seed)
+    vectors = unit_rows(random.random((90, 300)) * (random.random((90, 300)) < 0.04))
+    queries, targets = vectors[:30], vectors[30:]
+    assert (np.count_nonzero(targets, axis=0) > 2).sum() > 64
+    found = scores_reaching(queries, targets, lambda _, rows: np.full(rows, floor), 10**6, 0.04)
+    rows, columns, scores = found
+    exact = queries @ targets.T
+    np.testing.assert_allclose(scores, exact[rows, columns])
+    assert set(zip(rows, columns)) >= set(zip(*np.nonzero(exact >= floor)))
+
+
 @given(seeds, st.integers(1, 90), st.integers(1, 6), st.sampled_from([-9.0, 0.25]))
 def test_best_cells_treat_rounding_noise_as_ties(seed, width, k, floor):
     random = np.random.default_rng(seed)
