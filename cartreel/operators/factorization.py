@@ -82,7 +82,7 @@ def factorize(cells: DataFrame, users: DataFrame, items: DataFrame, als: ALS) ->
         return found.select(F.col("id").alias(kind), factors.alias("factors"))
 
     def adopt(side: DataFrame, kind: str) -> DataFrame:
-        slots = cells.select(F.col(f"{kind}_id").alias("id"), kind).repartition(kind).distinct()
+        slots = cells.select(F.col(f"{kind}_id").alias("id"), kind).distinct()
         return materialize(side.join(slots.join(by_slot(kind), kind).drop(kind), "id"))
 
     if not split:
