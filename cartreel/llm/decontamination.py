@@ -27,6 +27,7 @@ from cartreel.llm.edit_distance import WORD_BITS, substring_distance, substring_
 from cartreel.operators.joins import spread
 
 _MATCHES = "doc_id bigint, item_id bigint, distance bigint, error_budget bigint"
+_ITEMS = "item_id bigint, text string"
 _GROUP_SIZES = (2, 6)
 _HITS_PER_STEP = 1 << 14
 
@@ -84,13 +85,36 @@ def drop_contaminated(
     """The rows, unchanged, in which ``find_contamination`` finds nothing."""
 
     def is_clean(matcher: PerWorker, texts: Ragged) -> np.ndarray:
-        return np.bincount(matcher.get().search(texts)[0], minlength=len(texts)) == 0
+        owners, _ = matcher.get().search(texts, first_only=True)
+        return np.bincount(owners, minlength=len(texts)) == 0
 
     for matcher in _matchers(benchmark, tolerance, block_bytes):
         docs = filter_texts(docs, partial(is_clean, matcher))
     return docs
 
 
+def with_segments(benchmark: DataFrame, words: int = 13) -> DataFrame:
+    """``item_id, text`` of every item, and of every run of ``words`` words within a longer one.
+
+    Searching for these also finds an item that is quoted in part, or has had a passage cut out.
+    Each segment has the error budget of its own length. Clean texts share short phrases with items
+    by chance, so ``words`` should not be much lower than its default.
+    """
+    if words < 1:
+        raise ValueError("A segment needs at least one word")
+
+    def cut(batches: Batches) -> Batches:
+        for rows, texts in text_batches(batches):
+            for item_id, text in zip(rows["item_id"], texts.to_bytes()):
+                if len(parts := text.split()) > words:
+                    runs = [b" ".join(parts[i : i + words]) for i in range(len(parts) - words + 1)]
+                    columns = [pa.repeat(item_id, len(runs)), pa.array(runs).view(pa.string())]
+                    yield pa.record_batch(columns, ["item_id", "text"])
+
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    return items.unionByName(items.mapInArrow(cut, _ITEMS))
+
+
 def _matchers(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> Iterator[PerWorker]:
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -129,9 +153,14 @@ class _Matcher:
         """Where the piece with each number starts within its item."""
         return numbers * self._lengths[items] // (self._budgets[items] + 1)
 
-    def search(self, batch: Ragged) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
-        """For every match in a batch, the index of its text and the other columns of its row."""
-        texts = _normalized(batch)
+    def search(
+        self, batch: Ragged, first_only: bool = False
+    ) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
+        """For every match in a batch, the index of its text and the other columns of its row.
+
+        ``first_only`` leaves a text at its first match, which is enough to tell that it has any.
+        """
+        texts, settled = _normalized(batch), [False] * len(batch)
         closest: dict[tuple[int, int], int] = {}
         for pieces, ends in self._hits(texts):
             origins = ends - self._stops[pieces]
@@ -140,10 +169,12 @@ class _Matcher:
                 pieces, origins, ends = pieces[passed], origins[passed], ends[passed]
             hits = texts.owner(ends - 1), self._item_of[pieces], origins
             for owner, item, window in self._windows(texts, *hits):
+                if settled[owner]:
+                    continue
                 if limit := closest.get((owner, item), self._budgets[item] + 1):
                     distance = substring_distance(self._items[item].tobytes(), window)
                     if distance < limit:
-                        closest[owner, item] = distance
+                        closest[owner, item], settled[owner] = distance, first_only
         owners, items = np.array(list(closest), np.int64).reshape(-1, 2).T
         return owners, {
             "item_id": self._ids.take(items),

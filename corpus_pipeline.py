@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartreel.llm.byte_bpe import encode_texts
 from cartreel.llm.corpus import settle
-from cartreel.llm.decontamination import drop_contaminated
+from cartreel.llm.decontamination import drop_contaminated, with_segments
 from cartreel.llm.language_id import LanguageModel
 from cartreel.llm.repeats import remove_repeats
 from cartreel.llm.simhash import drop_near_duplicates
@@ -44,8 +44,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's ``benchmark``. Null texts stay."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold an item of the folder's ``benchmark``, or 13 words of one in a row.
+
+    Parts count because the stage before may have cut a passage out of an item. Null texts stay.
+    """
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, with_segments(benchmark, words=13))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

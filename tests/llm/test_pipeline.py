@@ -24,8 +24,8 @@ def as_documents(rows):
     ]
 
 
-def write_folder(folder, rows) -> str:
-    benchmark = arrow_table([(0, ITEM), (None, None)], "item_id bigint, text string")
+def write_folder(folder, rows, item=ITEM) -> str:
+    benchmark = arrow_table([(0, item), (None, None)], "item_id bigint, text string")
     pq.write_table(benchmark, table_path(str(folder), "benchmark"))
     pq.write_table(arrow_table(as_documents(rows), DOCUMENTS), table_path(str(folder), "documents"))
     return str(folder)
@@ -50,6 +50,17 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, write_folder(tmp_path, rows)), expected)
 
 
+def test_an_item_is_found_after_fifty_bytes_were_cut_from_its_middle(spark, tmp_path):
+    item = prose(98, 40).replace("é", "e")
+    start, stop = len(item) // 2 - 25, len(item) // 2 + 25
+    clean = (1, f"{prose(1, 30)}:{item[start:stop]}:{prose(2, 30)}")
+    folder = write_folder(tmp_path, [], item)
+    docs = documents(spark, [clean, (2, f"{prose(3, 30)} {item}")]).select("doc_id", "text")
+    cut = materialize(corpus_pipeline.cut_repeated_passages(spark, docs, folder))
+    assert_same_rows(cut, [clean, (2, f"{prose(3, 30)} {item[:start]}{item[stop:]}")])
+    assert_same_rows(corpus_pipeline.drop_benchmark_leaks(spark, cut, folder), [clean])
+
+
 def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, tmp_path):
     folder, rows = write_folder(tmp_path, []), odd_rows(5000)
     docs = materialize(documents(spark, as_documents(rows), DOCUMENTS))
