@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartreel.llm import parcels
@@ -46,6 +46,7 @@ _SUBTOTAL = np.dtype(
 )
 _WORDS = "hash bigint, count bigint"
 _PAIRS = "pair bigint, count bigint"
+_RARE_PAIRS = "context bigint, hash bigint"
 _SHARDS = "shard bigint"
 _SCORES = "row bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -97,6 +98,11 @@ class NgramModel:
         model = NgramModel._open(spark, folder, settings, lexicon)
         counts = parcels.send(texts, model.shards.count_trigrams)
         counts = counts.union(parcels.send(hot_pairs, model.shards.reserve_pairs))
+        rare_words = words.where(~_is_frequent(settings))
+        if not rare_words.isEmpty():
+            rare_pairs = texts.mapInArrow(partial(_rare_pairs, lexicon), _RARE_PAIRS)
+            noted = rare_pairs.join(rare_words.hint("merge"), "hash")
+            counts = counts.union(parcels.send(noted, model.shards.note_counts))
         filled = parcels.receive(counts, _GRAM, model.shards.write, _SHARDS, combine=_add_up_grams)
         unused = spark.range(count).toDF("shard").join(settle(filled), "shard", "left_anti")
         settle(unused.mapInArrow(model.shards.write_empty, _SHARDS))
@@ -169,6 +175,15 @@ class _Shards:
             hashes = np.concatenate([way.astype(np.uint64) << 2, self.lexicon.get().hashes[ranks]])
             yield self._address(hashes, *np.arange(len(hashes)).reshape(3, -1), np.zeros_like(way))
 
+    def note_counts(self, batches: Batches) -> Iterator[Mail]:
+        """For each bigram that ends in a rare word, a note of that word's count to its shard."""
+        for batch in batches:
+            hashes = np.concatenate([batch["context"], batch["hash"]]).view(np.uint64)
+            context, word = np.arange(len(hashes)).reshape(2, -1)
+            notes = self._address(hashes, word, context, word, np.zeros_like(word))
+            notes.records["older"] = batch["count"].to_numpy()
+            yield notes
+
     def count_trigrams(self, batches: Batches) -> Iterator[Mail]:
         for _, texts in text_batches(batches):
             hashes, tokens = _tokenize(texts)
@@ -235,11 +250,16 @@ def _trie_name(shard: int) -> str:
     return f"{shard:06d}.arrow"
 
 
+def _is_frequent(settings: dict) -> Column:
+    """Whether a stored word belongs in the lexicon. The end token always does."""
+    floor = settings["tokens"] * settings["smoothing"]["rare_share"]
+    return (F.col("count") >= floor) | (F.col("hash") == BOUNDARY)
+
+
 def _load_lexicon(spark: SparkSession, folder: str, settings: dict) -> PerWorker:
     """The stored words that are not rare, by falling count after the end token."""
     tokens, words = settings["tokens"], spark.read.schema(_WORDS).parquet(f"{folder}/words")
-    common = F.col("count") >= tokens * settings["smoothing"]["rare_share"]
-    table = words.where(common | (F.col("hash") == BOUNDARY)).toArrow()
+    table = words.where(_is_frequent(settings)).toArrow()
     hashes, counts = table["hash"].to_numpy().view(np.uint64), table["count"].to_numpy()
     if not tokens:
         hashes, counts = np.array([BOUNDARY], np.uint64), np.array([0])
@@ -279,6 +299,17 @@ def _count_pairs(lexicon: PerWorker, floor: int, batches: Batches) -> Batches:
         yield pa.record_batch(list(np.unique(pairs, return_counts=True)), ["pair", "count"])
 
 
+def _rare_pairs(lexicon: PerWorker, batches: Batches) -> Batches:
+    """The hashes of both words of the bigrams that end in a rare word, once for each batch."""
+    for _, texts in text_batches(batches):
+        hashes, tokens = _tokenize(texts)
+        rare = lexicon.get().keys(hashes) >= lexicon.get().size
+        at = np.flatnonzero(rare[tokens.values])
+        pairs = np.unique(tokens.values[at - 1] * len(hashes) + tokens.values[at])
+        context, word = hashes.view(np.int64)[np.stack(np.divmod(pairs, len(hashes)))]
+        yield pa.record_batch({"context": context, "hash": word})
+
+
 def _add_up_grams(grams: np.ndarray) -> np.ndarray:
     words = np.column_stack([grams["context"], grams["word"], grams["older"]])
     distinct, codes = Ragged(words.ravel(), 3 * np.arange(len(grams) + 1)).distinct()

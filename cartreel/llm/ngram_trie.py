@@ -11,6 +11,10 @@ The count ``c(older context)`` belongs to another shard. But the second formula
 weight ``b / (c(older context) + b)`` times a term that needs no such count. So each bigram pays
 that weight in advance for the word after it, and trigrams store their probability without it
 (Heafield et al., 2012). A text's total is unchanged, and shards never consult each other.
+
+``P(word)`` moves in the same way, since a shard knows nothing of a rare word that has not followed
+its contexts. Every token of a text is a context once, and pays its own ``P`` there, where its count
+is known. Bigrams and trigrams store only what they gain over it.
 """
 
 from __future__ import annotations
@@ -42,8 +46,10 @@ class Smoothing:
     """How much the lower orders weigh.
 
     ``a`` is ``bigram_prior * sqrt(c(context))``, as frequent contexts have more kinds of followers,
-    and ``b`` is ``trigram_prior``. ``P(word)`` is the add-one estimate, except that the words with
-    less than ``rare_share`` of the tokens, and the unknown word, all get their mean estimate.
+    and ``b`` is ``trigram_prior``. ``P(word)`` is the add-one estimate from the word's own count.
+
+    ``rare_share`` does not affect scores. The counts of words with less than that share of the
+    tokens are shuffled to the shards that need them, and the others are broadcast.
     """
 
     bigram_prior: float = 40.0
@@ -52,7 +58,7 @@ class Smoothing:
 
 
 class Lexicon:
-    """The lowest order of the model, which every task holds: at most ``1 / rare_share`` words.
+    """The frequent words and their counts, which every task holds: at most ``1 / rare_share``.
 
     A word's *key* is its rank if it is among these, which is cheap to shuffle, and else its hash.
     """
@@ -62,9 +68,6 @@ class Lexicon:
         self._ranks = np.argsort(hashes).astype(np.uint64)
         self._ascending = hashes[self._ranks]
         self._mass = tokens + types + 1
-        rare_mass = max(self._mass - int(counts.sum()) - self.size, 1)
-        self._priors = np.append(counts + 1, rare_mass / max(types + 1 - self.size, 1)) / self._mass
-        self._prior_steps = quantize(self._priors)
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         found = locate(self._ascending, hashes)
@@ -79,14 +82,11 @@ class Lexicon:
         ranks = self.rank(keys)
         return np.where(ranks < self.size, self.counts.take(ranks, mode="clip"), rare_counts)
 
-    def prior(self, keys: np.ndarray) -> np.ndarray:
-        return self._priors[self.rank(keys)]
-
-    def prior_steps(self, keys: np.ndarray) -> np.ndarray:
-        return self._prior_steps[self.rank(keys)]
+    def add_one(self, counts: np.ndarray) -> np.ndarray:
+        return (counts + 1) / self._mass
 
     def add_one_log10(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 1) / self._mass)
+        return np.log10(self.add_one(counts))
 
 
 class HotPairs:
@@ -112,14 +112,19 @@ def quantize(probabilities: np.ndarray) -> np.ndarray:
 def build_trie(
     grams: np.ndarray, lexicon: Lexicon, hot: HotPairs, smoothing: Smoothing
 ) -> pa.RecordBatch:
-    """The arrays of a trie over records ``context, word, older, value``; the value is a count."""
+    """The arrays of a trie over records ``context, word, older, value``; the value is a count.
+
+    Each bigram that ends in a rare word needs a *note* among the records: one of value 0 that has
+    the count of that word in place of ``older``. Notes may be repeated.
+    """
     weights, parts = grams["value"], {}
-    neighbors = np.concatenate([grams["word"], grams["older"]]).view(np.int64)
+    notes = (weights == 0) & (grams["word"] >= lexicon.size)
+    neighbors = np.concatenate([grams["word"], grams["older"][~notes]]).view(np.int64)
     rare = np.flatnonzero(neighbors >= lexicon.size)
     examples, ranks = factorize(neighbors[rare])
     parts["rare_words"] = EliasFano.encode(neighbors[rare[examples]])
     neighbors[rare] = lexicon.size + ranks
-    (words, olders), vocabulary = np.split(neighbors, 2), lexicon.size + len(examples)
+    (words, olders), vocabulary = np.split(neighbors, [len(grams)]), lexicon.size + len(examples)
 
     parts["contexts"] = contexts = np.unique(grams["context"])
     unigram = np.searchsorted(contexts, grams["context"])
@@ -132,17 +137,23 @@ def build_trie(
     parents, ids = unigram[examples], words[examples]
     whole_counts = hot.count(lexicon.rank(contexts)[parents], lexicon.rank(ids))
     pair_counts = np.maximum(np.bincount(bigram, weights), whole_counts)
-    chances = (pair_counts + strength[parents] * lexicon.prior(ids)) / (counts + strength)[parents]
+    noted_counts = np.zeros(len(ids), np.int64)
+    noted_counts[bigram[notes]] = grams["older"][notes]
+    priors = lexicon.add_one(lexicon.count(ids, noted_counts))
+    prior_steps = quantize(priors)
+    chances = (pair_counts + strength[parents] * priors) / (counts + strength)[parents]
     backoffs = smoothing.trigram_prior / (smoothing.trigram_prior + pair_counts * (ids != BOUNDARY))
-    parts |= _Level.encode("bigram", parents, ids, chances)
+    parts |= _Level.encode("bigram", parents, ids, quantize(chances) - prior_steps)
     parts["backoffs"] = PackedInts.encode(quantize(backoffs))
 
     # The first word of a text has no older word, and so keeps the probability of its bigram.
     gain = (contexts != BOUNDARY)[parents] / smoothing.trigram_prior
+    bigram, weights = bigram[~notes], weights[~notes]
     examples, trigram = factorize(bigram * vocabulary + olders)
     parents = bigram[examples]
     chances = chances[parents] + gain[parents] * np.bincount(trigram, weights)
-    parts |= _Level.encode("trigram", parents, olders[examples], chances)
+    lifts = quantize(chances) - prior_steps[parents]
+    parts |= _Level.encode("trigram", parents, olders[examples], lifts)
     return pa.record_batch(
         {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()}
     )
@@ -169,7 +180,7 @@ class NgramTrie:
         counts = self._lexicon.count(grams["context"], counts)
         prior = self._smoothing.bigram_prior
         words, olders = self._ids(grams["word"]), self._ids(grams["older"])
-        steps = quantize(prior / (prior + np.sqrt(counts))) + self._lexicon.prior_steps(words)
+        steps = quantize(prior / (prior + np.sqrt(counts)))
 
         # In trie order, each step of queries touches one short stretch of every level.
         known = known[stable_order(nodes[known] * (self._unknown + 1) + words[known])]
@@ -177,11 +188,11 @@ class NgramTrie:
             rows = known[part]
             found, bigrams = self._bigrams.find(nodes[rows], words[rows])
             rows = rows[found]
-            longest = self._bigrams.steps[bigrams]
+            longest = self._bigrams.lifts[bigrams]
             found, trigrams = self._trigrams.find(bigrams, olders[rows])
-            longest[found] = self._trigrams.steps[trigrams]
+            longest[found] = self._trigrams.lifts[trigrams]
             steps[rows] = longest + self._backoffs[bigrams]
-        return counts, steps
+        return counts, steps + quantize(self._lexicon.add_one(counts))
 
     def _ids(self, keys: np.ndarray) -> np.ndarray:
         ids = keys.astype(np.int64)
@@ -192,7 +203,7 @@ class NgramTrie:
 
 
 class _Level:
-    """The children of all nodes of the level above, and their quantized probabilities.
+    """The children of all nodes of the level above, and their *lifts*: steps above ``P(word)``.
 
     Pointers delimit each node's children. Their ids are counted on from the last value of the node
     before, which makes the whole level one ascending sequence.
@@ -201,11 +212,11 @@ class _Level:
     def __init__(self, name: str, parts: dict[str, np.ndarray]) -> None:
         self._pointers = EliasFano(parts[f"{name}_pointers"])
         self._ids = EliasFano(parts[f"{name}_ids"])
-        self.steps = PackedInts(parts[f"{name}_steps"])
+        self.lifts = PackedInts(parts[f"{name}_lifts"])
 
     @staticmethod
     def encode(
-        name: str, parents: np.ndarray, ids: np.ndarray, chances: np.ndarray
+        name: str, parents: np.ndarray, ids: np.ndarray, lifts: np.ndarray
     ) -> dict[str, np.ndarray]:
         pointers = offsets_of(np.bincount(parents))
         gaps = np.diff(ids, prepend=0)
@@ -213,7 +224,7 @@ class _Level:
         return {
             f"{name}_pointers": EliasFano.encode(pointers),
             f"{name}_ids": EliasFano.encode(offsets_of(gaps)),
-            f"{name}_steps": PackedInts.encode(quantize(chances)),
+            f"{name}_lifts": PackedInts.encode(lifts),
         }
 
     def find(self, parents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -36,13 +36,9 @@ class PlainModel:
         self.triples, self.pairs = Counter(grams), Counter(gram[1:] for gram in grams)
         self.words = Counter(gram[2] for gram in grams)
         self.mass = len(grams) + len(self.words) + 1
-        floor = len(grams) * smoothing.rare_share
-        self.common = {w for w, count in self.words.items() if count >= floor or w is END}
-        rare = [count + 1 for word, count in self.words.items() if word not in self.common]
-        self.rare_weight = np.mean([*rare, 1])
 
     def unigram(self, word):
-        return (self.words[word] + 1 if word in self.common else self.rare_weight) / self.mass
+        return (self.words[word] + 1) / self.mass
 
     def bigram(self, context, word):
         count = self.words[context]
@@ -116,6 +112,18 @@ def test_odd_rows_score_as_in_the_plain_model(spark, tmp_path, shard_tokens, rar
     assert_same_rows(scores, [(doc_id, *plain.row(text)) for doc_id, text in scored])
 
 
+@pytest.mark.parametrize("rare_share", [0.1, 1.0])
+def test_words_too_rare_to_broadcast_keep_their_own_probability(spark, tmp_path, rare_share):
+    texts = ["a b " * 100, *["a often"] * 20, *["often seldom"] * 3, "a once"]
+    smoothing, folder = Smoothing(rare_share=rare_share), str(tmp_path / "model")
+    model = NgramModel.fit(documents(spark, list(enumerate(texts))), folder, smoothing)
+    scored = list(enumerate(["b unseen", "b once", "b seldom", "b often", *sorted(set(texts))]))
+    found = sorted(tuples(model.score(documents(spark, scored)).drop("perplexity")))
+    unseen, once, seldom, often = (row[-1] for row in found[:4])
+    assert unseen < once < seldom < often
+    assert_same_rows(found, [(doc_id, *PlainModel(texts).row(text)) for doc_id, text in scored])
+
+
 def test_a_pair_in_most_of_the_corpus_is_spread_over_the_shards(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(parcels, "_BUFFER_BYTES", 500)
     rows = [(i, " ".join(f"w{i}x{j} of the" for j in range(100))) for i in range(30)]
