@@ -10,31 +10,42 @@ from __future__ import annotations
 
 import math
 import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartreel.llm.arrays import slices
+from cartreel.llm.arrays import run_offsets, slices
 from cartreel.llm.corpus import Batches, RowKey, settle
 from cartreel.llm.groups import first_member, with_leaders
 from cartreel.llm.neighbor_graph import Descent, NeighborGraph
-from cartreel.llm.vectors import by_cell, by_dimension
+from cartreel.llm.vectors import Block, by_cell, by_dimension
 from cartreel.operators.joins import lookup
 from cartreel.sources.scratch import materialize
 
 _TALLY = "node bigint, links bigint"
 _TILE_ROWS = 2048
 
+# Each block of the audit is so many times the last, while its broadcast stays within these bytes.
+_DRAW_GROWTH = 8
+_DRAW_BYTES = 16 << 20
+
 # Keeps rounding errors out of a proof by the triangle inequality.
 _SAFETY = 1e-9
 
 
 @dataclass(frozen=True)
 class Audit:
-    """The recall to reach on a ``sample`` of distinct vectors, each compared with all rows.
+    """The recall to reach on a sample of distinct vectors, each compared with all rows.
+
+    Only a vector with a true link is evidence. After the first ``sample`` vectors, further blocks
+    are drawn until ``min_linked`` have a link or none is left. So the rarer links are, the more the
+    audit costs: up to all pairs within each label.
 
     Every attempt after the first doubles the sets of hyperplanes that seed the lists.
     """
@@ -42,17 +53,23 @@ class Audit:
     min_recall: float = 0.95
     sample: int = 1024
     attempts: int = 5
+    min_linked: int = 100
+
+    def __post_init__(self) -> None:
+        if self.sample < 1:
+            raise ValueError(f"Unsupported audit: {self}")
 
 
 @dataclass(frozen=True)
 class EmbeddingGroups:
     """``rows`` has ``vec_id, n_links, component_id, kept``.
 
-    ``recall`` is the mean share of their links that the audited vectors found, copies aside.
+    ``recall`` is the mean share of their links that the audited vectors found, copies aside. It is
+    None if no two distinct vectors are linked, which leaves nothing to find.
     """
 
     rows: DataFrame
-    recall: float
+    recall: float | None
 
 
 def group_embeddings(
@@ -80,14 +97,14 @@ def group_embeddings(
     )
 
     graph = NeighborGraph(nodes, settings)
-    sample = _exact_links(nodes, settings.threshold, audit.sample)
+    sample = _linked_sample(nodes, settings.threshold, audit)
     for attempt in range(audit.attempts):
         graph.refine(settings.trees << max(attempt - 1, 0))
         linked = _count_links(nodes, graph, settings.threshold)
         share = F.least(F.col("links") / F.col("exact"), F.lit(1.0))
         audited = linked.join(F.broadcast(sample), "node")
-        recall = audited.agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
-        if recall >= audit.min_recall:
+        recall = audited.agg(F.avg(share)).first()[0]
+        if recall is None or recall >= audit.min_recall:
             break
     else:
         warnings.warn(f"The audited recall is only {recall:.3f}", stacklevel=2)
@@ -190,26 +207,59 @@ def _tile_tallies(
     return pa.record_batch({"node": nodes, "links": links})
 
 
-def _exact_links(nodes: DataFrame, threshold: float, sample: int) -> DataFrame:
-    """``node, exact``: the true links of those of ``sample`` pseudo-random nodes that have any."""
+def _linked_sample(nodes: DataFrame, threshold: float, audit: Audit) -> DataFrame:
+    """``node, exact``: the true links of enough pseudo-random nodes that have any, or of all."""
     vectors = nodes.select("node", "space", "copies", "embedding")
-    drawn = vectors.orderBy(F.xxhash64("node")).limit(sample).toArrow().combine_chunks()
-    blocks = [block for batch in drawn.to_batches() for block in by_dimension(batch)]
-    queries = nodes.sparkSession.sparkContext.broadcast({m.shape[1]: (c, m) for c, m in blocks})
+    # This hash of a 64-bit integer is one-to-one, so no block ends within a tie.
+    undrawn = numbered = vectors.withColumn("draw", F.xxhash64("node"))
+    blocks, size, linked = [], audit.sample, 0
+    while True:
+        drawn = undrawn.orderBy("draw").limit(size).toArrow().combine_chunks()
+        blocks.append(_exact_links(vectors, drawn, threshold))
+        linked += blocks[-1].count()
+        if linked >= audit.min_linked or len(drawn) < size:
+            return reduce(DataFrame.unionByName, blocks)
+        undrawn = numbered.where(F.col("draw") > drawn["draw"][-1].as_py())
+        size *= min(max(_DRAW_BYTES // drawn.nbytes, 1), _DRAW_GROWTH)
+
+
+def _exact_links(vectors: DataFrame, drawn: pa.Table, threshold: float) -> DataFrame:
+    """``node, exact``: the true links of those of the ``drawn`` vectors that have any."""
+    spaces = dict(space for batch in drawn.to_batches() for space in _by_space(batch))
+    queries = vectors.sparkSession.sparkContext.broadcast(spaces)
 
     def count(batches: Batches) -> Batches:
-        parts = (batch[part] for batch in batches for part in slices(len(batch), _TILE_ROWS))
-        for columns, matrix in (block for part in parts for block in by_dimension(part)):
-            if matrix.shape[1] in queries.value:
-                asking, directions = queries.value[matrix.shape[1]]
-                linked = directions @ matrix.T >= threshold
-                linked &= asking["space"][:, None] == columns["space"]
-                linked &= asking["node"][:, None] != columns["node"]
-                links = linked @ columns["copies"]
-                yield pa.record_batch({"node": asking["node"], "links": links}).filter(links > 0)
-
-    tallies = vectors.mapInArrow(count, _TALLY)
-    return materialize(tallies.groupBy("node").agg(F.sum("links").alias("exact")))
+        for batch in batches:
+            tallies = [
+                _block_tallies(queries.value[space], block, threshold)
+                for space, block in _by_space(batch)
+                if space in queries.value
+            ]
+            if tallies:
+                yield pa.concat_batches(tallies)
+
+    totals = vectors.mapInArrow(count, _TALLY).groupBy("node").agg(F.sum("links").alias("exact"))
+    exact = settle(totals)
+    queries.destroy()
+    return exact
+
+
+def _by_space(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
+    for columns, matrix in by_dimension(batch.sort_by("space")):
+        for start, stop in pairwise(run_offsets(columns["space"])):
+            own = {name: column[start:stop] for name, column in columns.items()}
+            yield int(own["space"][0]), (own, matrix[start:stop])
+
+
+def _block_tallies(queries: Block, others: Block, threshold: float) -> pa.RecordBatch:
+    (asking, directions), (columns, matrix) = queries, others
+    links = np.zeros(len(directions), np.int64)
+    for rows, part in product(slices(len(links), _TILE_ROWS), slices(len(matrix), _TILE_ROWS)):
+        linked = directions[rows] @ matrix[part].T >= threshold
+        linked &= asking["node"][rows, None] != columns["node"][part]
+        found = np.flatnonzero(linked.any(axis=1))
+        links[rows.start + found] += linked[found] @ columns["copies"][part]
+    return pa.record_batch({"node": asking["node"], "links": links}).filter(links > 0)
 
 
 def _dot(left: Column, right: Column) -> Column:

@@ -103,7 +103,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's group of near duplicates within its label, at a cosine of 0.98."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     groups = group_embeddings(vectors, Descent(threshold=0.98))
-    return groups.rows.withColumn("audited_recall", F.lit(groups.recall))
+    return groups.rows.withColumn("audited_recall", F.lit(groups.recall).cast("double"))
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,24 @@ def test_the_search_goes_on_until_the_audit_passes(spark, scattered):
     assert recall(groups, scattered) > 0.9
 
 
+def test_the_audit_draws_on_while_few_of_its_vectors_have_a_link(spark):
+    rng = np.random.default_rng(2)
+    vectors = [*clusters(rng, 1500, 1, 0), *clusters(rng, 15, 2, 0.12)]
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors)]
+    settings, audit = Descent(trees=1, cell_size=16, max_passes=0), Audit(sample=4, attempts=1)
+    with pytest.warns(UserWarning, match="recall"):
+        groups = group_embeddings(documents(spark, rows, VECTORS), settings, audit)
+    assert groups.recall == pytest.approx(recall(groups, rows))
+
+
+def test_recall_is_null_when_there_is_no_link_to_find(spark, tmp_path):
+    rows = [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0), (3, [0.0, 1.0], 0), (4, [1.0, 0.01], 1)]
+    pq.write_table(arrow_table(rows, VECTORS), table_path(str(tmp_path), "embeddings"))
+    found = embedding_duplicates(spark, str(tmp_path))
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert_same_rows(found, [(*row, None) for row in compare_all(rows)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     groups = group_embeddings(documents(spark, [], VECTORS))
-    assert (tuples(groups.rows), groups.recall) == ([], 1.0)
+    assert (tuples(groups.rows), groups.recall) == ([], None)
