@@ -9,6 +9,7 @@ shortest code wins.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +28,9 @@ UNDETERMINED = "und"
 # What precedes a text. UTF-8 never uses this byte.
 _START = 0xFF
 
+# What one unfamiliar word may cost, so that it does not decide about a very short text.
+_SLACK_BITS = 64
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -84,18 +88,30 @@ class LanguageModel:
         return map_texts(docs.select("doc_id", "text"), columns, schema)
 
     def keep_identified(
-        self, docs: DataFrame, min_score: float = 0.5, max_bits_per_byte: float = 8.0
+        self,
+        docs: DataFrame,
+        min_score: float = 0.5,
+        max_bits_per_byte: float = 8.0,
+        min_saving: float | None = None,
     ) -> DataFrame:
-        """The rows, unchanged, that are in a learned language.
+        """The rows, unchanged, that a learned language fits.
 
         A text is rejected if it is ``und``, if no language reaches ``min_score``, or if even the
         best needs more than ``max_bits_per_byte``: by default, if it cannot compress it at all.
+
+        Those limits let an unlearned language in a learned script pass. To reject it, a text can be
+        required to save ``min_saving`` times as many bits a byte as the labelled texts of its best
+        language do. A close relative of a learned language may pass even then.
         """
         classifier = self.classifier
 
         def accept(texts: Ragged) -> np.ndarray:
-            _, scores, rates = classifier.get().classify(texts)
-            return (scores >= min_score) & (rates <= max_bits_per_byte)
+            winners, scores, rates = classifier.get().classify(texts)
+            fits = (scores >= min_score) & (rates <= max_bits_per_byte)
+            if min_saving is not None:
+                limits = 8 - min_saving * (8 - classifier.get().usual_rates[winners])
+                fits &= (rates - limits) * texts.lengths <= _SLACK_BITS
+            return fits
 
         return filter_texts(docs, accept)
 
@@ -177,6 +193,11 @@ class _ContextTree:
         chances[uncoded] /= 256 - len(self._depths[0].grams)
         return -np.log2(chances)
 
+    def usual_rate(self) -> float:
+        """The bits per byte of the texts that the tree was grown from."""
+        longest = self._depths[-1]
+        return np.average(self.bits(longest.grams), weights=longest.counts)
+
 
 class _Classifier:
     """The context trees of all languages, grown from each one's grams and their counts."""
@@ -185,6 +206,11 @@ class _Classifier:
         self._order = order
         self._trees = [_ContextTree(grams, counts, order) for grams, counts in statistics]
 
+    @cached_property
+    def usual_rates(self) -> np.ndarray:
+        """The usual bits per byte for each language number. ``und`` has none."""
+        return np.array([*(tree.usual_rate() for tree in self._trees), np.nan])
+
     def classify(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's language number, score and bits per byte. The last number is ``und``."""
         winners = np.full(len(texts), len(self._trees))

@@ -21,10 +21,14 @@ from cartreel.llm.tables import read_corpus_table, tokenizer_file
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the rows are labelled with, and drop texts in none of them.
 
-    A row needs no label to stay. Texts that are null or have no letter go, and so does everything
+    A row without a label stays if its text saves half the bits that labelled texts do. A label is
+    trusted unless the text fits no language at all, so a wrongly labelled text in an unlearned
+    Latin-script language can pass. Texts that are null or have no letter go, and so does everything
     if no row is labelled.
     """
-    return LanguageModel.fit(docs).keep_identified(docs)
+    model, labelled = LanguageModel.fit(docs), F.col("lang").isNotNull()
+    recognized = model.keep_identified(docs.where(~labelled), min_saving=0.5)
+    return model.keep_identified(docs.where(labelled)).union(recognized)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from cartreel.llm.language_id import LanguageModel
 from cartreel.sources.scratch import materialize
 from cartreel.sources.tables import table_path
 from tests.llm.corpora import documents, odd_rows, prose, utf8
@@ -61,6 +62,17 @@ def test_an_item_is_found_after_fifty_bytes_were_cut_from_its_middle(spark, tmp_
     assert_same_rows(corpus_pipeline.drop_benchmark_leaks(spark, cut, folder), [clean])
 
 
+def test_an_unlearned_language_in_the_same_letters_is_dropped(spark, tmp_path):
+    # Made up for the test: a language that shares its letters and a few words with the learned one.
+    foreign = " ".join(w[::-1] if i % 3 else w for i, w in enumerate(prose(5, 60).split()))
+    labelled = [(1, prose(1, 3000), "ka"), (2, f"{prose(2, 9)} 4711 0815 2342", "ka")]
+    known = [*labelled, (3, prose(3, 40), None), (4, "o", None)]
+    docs = documents(spark, [*known, (5, foreign, None)], "doc_id bigint, text string, lang string")
+    assert LanguageModel.fit(docs).keep_identified(docs).count() == 5
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert_same_rows(kept.select("doc_id", "text", "lang"), known)
+
+
 def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, tmp_path):
     folder, rows = write_folder(tmp_path, []), odd_rows(5000)
     docs = materialize(documents(spark, as_documents(rows), DOCUMENTS))
