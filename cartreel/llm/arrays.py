@@ -49,6 +49,11 @@ class Ragged:
         views = pa.LargeListViewArray.from_arrays(starts, lengths, values)
         return Ragged.from_lengths(views.flatten().to_numpy(), lengths)
 
+    @staticmethod
+    def concatenate(parts: Sequence[Ragged]) -> Ragged:
+        values = np.concatenate([part.values for part in parts])
+        return Ragged.from_lengths(values, np.concatenate([part.lengths for part in parts]))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -96,13 +96,13 @@ class NgramModel:
         hot_pairs = settle(totals.where(F.col("count") >= floor), f"{folder}/pairs")
 
         model = NgramModel._open(spark, folder, settings, lexicon)
-        counts = parcels.send(texts, model.shards.count_trigrams)
-        counts = counts.union(parcels.send(hot_pairs, model.shards.reserve_pairs))
+        counts = parcels.send(texts, model.shards.count_trigrams, count)
+        counts = counts.union(parcels.send(hot_pairs, model.shards.reserve_pairs, count))
         rare_words = words.where(~_is_frequent(settings))
         if not rare_words.isEmpty():
             rare_pairs = texts.mapInArrow(partial(_rare_pairs, lexicon), _RARE_PAIRS)
             noted = rare_pairs.join(rare_words.hint("merge"), "hash")
-            counts = counts.union(parcels.send(noted, model.shards.note_counts))
+            counts = counts.union(parcels.send(noted, model.shards.note_counts, count))
         filled = parcels.receive(counts, _GRAM, model.shards.write, _SHARDS, combine=_add_up_grams)
         unused = spark.range(count).toDF("shard").join(settle(filled), "shard", "left_anti")
         settle(unused.mapInArrow(model.shards.write_empty, _SHARDS))
@@ -149,8 +149,9 @@ class NgramModel:
             yield Mail(sums, bucket_of(sums["row"], buckets))
 
         key = RowKey.of(docs)
-        questions = parcels.send(spread(key.distinct(docs).drop("doc_id")), shards.ask)
-        answers = parcels.relay(questions, _GRAM, answer, divisible=True)
+        texts = spread(key.distinct(docs).drop("doc_id"))
+        questions = parcels.send(texts, shards.ask, shards.count)
+        answers = parcels.relay(questions, _GRAM, answer, buckets, divisible=True)
         scores = settle(parcels.receive(answers, _SUBTOTAL, _total, _SCORES))
         scored = key.add(docs).drop("text").join(scores, "row").drop("row")
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
@@ -310,12 +311,14 @@ def _rare_pairs(lexicon: PerWorker, batches: Batches) -> Batches:
         yield pa.record_batch({"context": context, "hash": word})
 
 
-def _add_up_grams(grams: np.ndarray) -> np.ndarray:
+def _add_up_grams(arrived: Delivery) -> Delivery:
+    grams = arrived.records
     words = np.column_stack([grams["context"], grams["word"], grams["older"]])
     distinct, codes = Ragged(words.ravel(), 3 * np.arange(len(grams) + 1)).distinct()
     context, word, older = distinct.values.reshape(-1, 3).T
     counts = np.bincount(codes, grams["value"])
-    return records(_GRAM, context=context, word=word, older=older, value=counts)
+    sums = records(_GRAM, context=context, word=word, older=older, value=counts)
+    return arrived._replace(records=sums)
 
 
 def _sum_by_row(rows: np.ndarray, *amounts: np.ndarray | None) -> np.ndarray:

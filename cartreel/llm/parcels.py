@@ -3,15 +3,18 @@
 A job with a record for every word of a corpus would spend most of its time and disk on row
 overhead. Instead, each task packs the records for one *bucket* into a compressed parcel, and Spark
 shuffles the parcels. Callers choose enough buckets for each to fit in memory.
+
+A task's buffer fills only so many parcels well. Where there are more than ``FAN_OUT`` buckets, a
+parcel is addressed to a *span* of them, and every further shuffle narrows the spans by that factor.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial
 from itertools import groupby, pairwise, repeat
-from operator import add, itemgetter
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,15 +28,23 @@ from cartreel.llm.arrays import Ragged, run_offsets, scramble
 from cartreel.llm.corpus import Batches
 from cartreel.llm.planes import byte_planes, from_byte_planes
 
-_PARCELS = "bucket bigint, planes binary, content binary"
+FAN_OUT = 512
+
+_PARCELS = "bucket bigint, width bigint, planes binary, content binary"
 _BUFFER_BYTES = 16 << 20
 
+# Beyond this many tasks, a task works through several buckets in turn.
+_MOST_TASKS = 1 << 17
+
 # From this length on, a plane repays an entropy table of its own.
 _LONG_PLANE = 1024
 
 
 class Mail(NamedTuple):
-    """A structured array of records, the bucket of each, and optionally a text for each."""
+    """A structured array of records, the bucket of each, and optionally a text for each.
+
+    Those for one bucket arrive together and in their order.
+    """
 
     records: np.ndarray
     buckets: np.ndarray
@@ -47,9 +58,28 @@ class Delivery(NamedTuple):
     records: np.ndarray
     content: np.ndarray
 
+    @property
+    def nbytes(self) -> int:
+        return self.records.nbytes + self.content.nbytes
+
+
+class Parcels(NamedTuple):
+    """Posted parcels that have not been shuffled yet, and how many buckets they are bound for."""
 
-# A bucket, its compressed records and their compressed texts.
-_Parcel = tuple[int, bytes, bytes]
+    rows: DataFrame
+    buckets: int
+
+    def union(self, other: Parcels) -> Parcels:
+        return self._replace(rows=self.rows.union(other.rows))
+
+
+class _Parcel(NamedTuple):
+    """A bucket or the number of a span, the size of a record, and compressed records and texts."""
+
+    bucket: int
+    width: int
+    planes: bytes
+    content: bytes
 
 
 def bucket_of(keys: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
@@ -58,43 +88,48 @@ def bucket_of(keys: np.ndarray, buckets: int | np.ndarray) -> np.ndarray:
 
 
 def past_relay(buckets: np.ndarray) -> np.ndarray:
-    """Addresses for records that the next ``relay`` should pass on to these buckets unopened."""
+    """Addresses for records that the next ``relay`` should pass on to these buckets unanswered."""
     return ~buckets
 
 
-def send(rows: DataFrame, address: Callable[[Batches], Iterable[Mail]]) -> DataFrame:
+def send(rows: DataFrame, address: Callable[[Batches], Iterable[Mail]], buckets: int) -> Parcels:
     """The parcels of the records that ``address`` makes of each partition."""
-    return rows.mapInArrow(lambda batches: _post(address(batches)), _PARCELS)
+    span = _spans(buckets)[0]
+    posted = rows.mapInArrow(lambda batches: _post(address(batches), span), _PARCELS)
+    return Parcels(posted, buckets)
 
 
 def relay(
-    parcels: DataFrame,
+    parcels: Parcels,
     dtype: np.dtype,
     answer: Callable[[Delivery], Iterable[Mail]],
+    buckets: int,
     divisible: bool = False,
-) -> DataFrame:
-    """Shuffle parcels, and post what ``answer`` makes of each bucket's records.
+) -> Parcels:
+    """Shuffle parcels, and post to new ``buckets`` what ``answer`` makes of each one's records.
 
     A ``divisible`` bucket may be answered in parts, which lets Spark split one that is hot.
     """
 
-    def mail(batches: Batches) -> Iterator[Mail | pa.RecordBatch]:
+    def mail(batches: Batches) -> Iterator[Mail]:
         for bucket, arrived in _by_bucket(batches):
             if bucket < 0:
-                yield _parcel_rows([(~bucket, planes, content) for _, planes, content in arrived])
+                for parcel in arrived:
+                    passing = _open(parcel, np.dtype((np.void, parcel.width))).records
+                    yield Mail(passing, np.full(len(passing), ~bucket))
             else:
                 for delivery in _unpack(arrived, dtype, divisible):
                     yield from answer(delivery)
 
-    return _shuffle(parcels, divisible).mapInArrow(lambda batches: _post(mail(batches)), _PARCELS)
+    return send(_deliver(parcels, divisible), mail, buckets)
 
 
 def receive(
-    parcels: DataFrame,
+    parcels: Parcels,
     dtype: np.dtype,
     summarize: Callable[[Delivery], pa.RecordBatch],
     schema: str,
-    combine: Callable[[np.ndarray], np.ndarray] | None = None,
+    combine: Callable[[Delivery], Delivery] | None = None,
 ) -> DataFrame:
     """Shuffle parcels, and return the rows that ``summarize`` makes of each bucket's records.
 
@@ -107,52 +142,95 @@ def receive(
             parts = _unpack(arrived, dtype, divisible=combine is not None)
             yield summarize(_combined(parts, combine) if combine else next(parts))
 
-    return _shuffle(parcels, divisible=False).mapInArrow(rows, schema)
-
-
-def _shuffle(parcels: DataFrame, divisible: bool) -> DataFrame:
-    bucket = F.col("bucket")
-    dealt = parcels.hint("rebalance", bucket) if divisible else parcels.repartition(bucket)
+    return _deliver(parcels, divisible=False).mapInArrow(rows, schema)
+
+
+def _spans(buckets: int) -> list[int]:
+    """How many buckets a parcel is addressed to in each shuffle, down to one in the last."""
+    spans = [-(-buckets // FAN_OUT)]
+    while spans[-1] > 1:
+        spans.append(-(-spans[-1] // FAN_OUT))
+    return spans
+
+
+def _deliver(parcels: Parcels, divisible: bool) -> DataFrame:
+    """The parcels in order of their buckets, in tasks whose number grows with the buckets."""
+    rows, bucket = parcels.rows, F.col("bucket")
+    for wide, narrow in pairwise(_spans(parcels.buckets)):
+        arrived = rows.hint("rebalance", bucket).sortWithinPartitions(bucket)
+        rows = arrived.mapInArrow(partial(_forward, wide=wide, narrow=narrow), _PARCELS)
+    if divisible:
+        dealt = rows.hint("rebalance", bucket)
+    elif parcels.buckets > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        dealt = rows.repartitionById(min(parcels.buckets, _MOST_TASKS), bucket.cast("int"))
+    else:
+        dealt = rows.repartition(bucket)
     return dealt.sortWithinPartitions(bucket)
 
 
 def _by_bucket(batches: Batches) -> Iterator[tuple[int, Iterator[_Parcel]]]:
-    rows = (tuple(v.as_py() for v in row) for batch in batches for row in zip(*batch.columns))
-    return groupby(rows, itemgetter(0))
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    parcels = (_Parcel(*(value.as_py() for value in row)) for row in rows)
+    return groupby(parcels, attrgetter("bucket"))
+
+
+def _envelope(width: int) -> np.dtype:
+    """A record bound for a span: how far its bucket lies beyond the last, and its text's length."""
+    return np.dtype([("gap", "<u4"), ("length", "<u4"), ("record", (np.void, width))])
+
+
+def _forward(batches: Batches, wide: int, narrow: int) -> Batches:
+    """Pack the records of parcels for ``wide`` spans into parcels for ``narrow`` ones."""
+
+    def mail(parcel: _Parcel) -> Mail:
+        _, envelopes, content = _open(parcel, _envelope(parcel.width))
+        buckets = parcel.bucket * wide + np.cumsum(envelopes["gap"], dtype=np.int64)
+        texts = Ragged.from_lengths(content, envelopes["length"])
+        return Mail(np.ascontiguousarray(envelopes["record"]), buckets, texts)
+
+    return _post((mail(parcel) for _, group in _by_bucket(batches) for parcel in group), narrow)
 
 
-def _post(mail: Iterable[Mail | pa.RecordBatch]) -> Batches:
-    """Gather records of each type until they make large parcels. Ready parcels pass through."""
+def _post(mail: Iterable[Mail], span: int) -> Batches:
+    """Gather records of each type until they make large parcels."""
     waiting: dict[np.dtype, list[Mail]] = defaultdict(list)
     sizes: dict[np.dtype, int] = defaultdict(int)
     for item in mail:
-        if isinstance(item, pa.RecordBatch):
-            yield item
-        elif len(item.records):
+        if len(item.records):
             dtype = item.records.dtype
             waiting[dtype].append(item)
             sizes[dtype] += item.records.nbytes + (len(item.texts.values) if item.texts else 0)
             if sizes[dtype] >= _BUFFER_BYTES:
                 del sizes[dtype]
-                yield _pack(waiting.pop(dtype))
-    yield from map(_pack, waiting.values())
+                yield _pack(waiting.pop(dtype), span)
+    yield from (_pack(items, span) for items in waiting.values())
 
 
-def _pack(mail: list[Mail]) -> pa.RecordBatch:
-    records = _concatenate([item.records for item in mail])
+def _pack(mail: list[Mail], span: int) -> pa.RecordBatch:
     buckets = np.concatenate([item.buckets for item in mail])
     order = stable_order(buckets - buckets.min())
-    bounds = run_offsets(buckets[order])
+    records, buckets = _concatenate([item.records for item in mail]).take(order), buckets[order]
+    texts = mail[0].texts and Ragged.concatenate([item.texts for item in mail]).take(order)
+    width, bounds = records.itemsize, run_offsets(buckets // span)
+    firsts = bounds[:-1]
+    if span > 1:
+        envelopes = np.zeros(len(records), _envelope(width))
+        envelopes["record"] = records.view((np.void, width))
+        envelopes["length"] = texts.lengths if texts else 0
+        envelopes["gap"][1:] = np.diff(buckets)
+        envelopes["gap"][firsts] = buckets[firsts] % span
+        records = envelopes
     compressor = zstandard.ZstdCompressor(level=1)
-    contents = repeat(b"")
-    if mail[0].texts:
-        texts = reduce(add, (item.texts for item in mail)).take(order).merge(bounds)
-        contents = (compressor.compress(texts[number]) for number in range(len(texts)))
-    parcels = []
-    for (start, stop), content in zip(pairwise(bounds), contents):
-        planes = byte_planes(records.take(order[start:stop]))
-        parcels.append((buckets[order[start]], _compress(planes, compressor), content))
-    return _parcel_rows(parcels)
+    planes = [_compress(byte_planes(records[a:b]), compressor) for a, b in pairwise(bounds)]
+    contents = texts.merge(bounds).to_bytes() if texts else repeat(b"", len(planes))
+    return pa.record_batch(
+        {
+            "bucket": pa.array(buckets[firsts] // span, pa.int64()),
+            "width": np.full(len(planes), width),
+            "planes": planes,
+            "content": [content and compressor.compress(content) for content in contents],
+        }
+    )
 
 
 def _compress(planes: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
@@ -163,41 +241,40 @@ def _compress(planes: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes
     return b"".join([*blocks, frame.flush()])
 
 
-def _parcel_rows(parcels: list[_Parcel]) -> pa.RecordBatch:
-    buckets, planes, contents = map(list, zip(*parcels))
-    return pa.record_batch(
-        {"bucket": pa.array(buckets, pa.int64()), "planes": planes, "content": contents}
-    )
+def _open(parcel: _Parcel, dtype: np.dtype) -> Delivery:
+    planes = np.frombuffer(zstandard.decompress(parcel.planes), np.uint8)
+    content = np.frombuffer(parcel.content and zstandard.decompress(parcel.content), np.uint8)
+    return Delivery(parcel.bucket, from_byte_planes(planes, dtype), content)
 
 
 def _unpack(arrived: Iterator[_Parcel], dtype: np.dtype, divisible: bool) -> Iterator[Delivery]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    parts, contents, size = [], [], 0
-
-    def deliver(bucket: int) -> Delivery:
-        delivery = Delivery(bucket, _concatenate(parts), np.frombuffer(b"".join(contents), "u1"))
-        del parts[:], contents[:]
-        return delivery
-
-    for bucket, planes, content in arrived:
-        parts.append(from_byte_planes(np.frombuffer(decompress(planes), "u1"), dtype))
-        contents.append(content and decompress(content))
-        size += parts[-1].nbytes + len(contents[-1])
+    parts, size = [], 0
+    for parcel in arrived:
+        parts.append(_open(parcel, dtype))
+        size += parts[-1].nbytes
         if divisible and size >= _BUFFER_BYTES:
             size = 0
-            yield deliver(bucket)
+            yield _drain(parts)
     if parts:
-        yield deliver(bucket)
+        yield _drain(parts)
 
 
-def _combined(parts: Iterator[Delivery], combine: Callable[[np.ndarray], np.ndarray]) -> Delivery:
+def _combined(parts: Iterator[Delivery], combine: Callable[[Delivery], Delivery]) -> Delivery:
     held, limit = [], 4 * _BUFFER_BYTES
     for part in parts:
-        held.append(part.records)
-        if sum(records.nbytes for records in held) > limit:
-            held = [combine(_concatenate(held))]
+        held.append(part)
+        if sum(delivery.nbytes for delivery in held) > limit:
+            held = [combine(_drain(held))]
             limit = max(limit, 2 * held[0].nbytes)
-    return part._replace(records=_concatenate(held))
+    return _drain(held)
+
+
+def _drain(parts: list[Delivery]) -> Delivery:
+    """Join deliveries to one bucket, and empty their list so that their memory is freed."""
+    records = _concatenate([part.records for part in parts])
+    whole = Delivery(parts[0].bucket, records, np.concatenate([part.content for part in parts]))
+    parts.clear()
+    return whole
 
 
 def _concatenate(parts: list[np.ndarray]) -> np.ndarray:

@@ -147,8 +147,8 @@ def _candidate_runs(texts: DataFrame, length: int, bucket_bytes: int) -> DataFra
         shared = _with_groups(arrived.records)
         yield Mail(shared, bucket_of(shared["row"], buckets))
 
-    sightings = parcels.send(spread(texts.drop("order")), sight)
-    grouped = parcels.relay(sightings, _SIGHTING, assign_groups)
+    sightings = parcels.send(spread(texts.drop("order")), sight, buckets)
+    grouped = parcels.relay(sightings, _SIGHTING, assign_groups, buckets)
     return parcels.receive(grouped, _SIGHTING, partial(_runs_by_row, length=length), _CANDIDATES)
 
 
@@ -212,8 +212,8 @@ def _match_snippets(
         spans = Snippets(arrived.records, contents, length).repeated_spans()
         yield Mail(spans, bucket_of(spans["row"], buckets))
 
-    snippets = parcels.send(texts.join(candidates.drop("load"), "row"), deal)
-    return parcels.receive(parcels.relay(snippets, PLACE, match), SPAN, _merge, _SPANS)
+    snippets = parcels.send(texts.join(candidates.drop("load"), "row"), deal, buckets)
+    return parcels.receive(parcels.relay(snippets, PLACE, match, buckets), SPAN, _merge, _SPANS)
 
 
 def _cut_snippets(batches: Batches, length: int) -> Iterator[tuple[Snippets, np.ndarray]]:

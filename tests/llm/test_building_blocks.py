@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartreel.llm import parcels
-from cartreel.llm.arrays import Ragged, factorize, records
+from cartreel.llm.arrays import Ragged, factorize, records, scramble
 from cartreel.llm.corpus import RowKey, whole_groups
 from cartreel.llm.pieces import PieceCache
 from cartreel.llm.splitting import (
@@ -86,7 +86,9 @@ def test_row_keys_differ_unless_rows_repeat(spark):
     assert RowKey.of(docs).distinct(docs.select("doc_id", "text")).count() == 5
 
 
-def test_parcels_reach_their_buckets_through_a_relay_or_past_it(spark):
+@pytest.mark.parametrize("fan_out", [2, parcels.FAN_OUT])
+def test_parcels_reach_their_buckets_through_a_relay_or_past_it(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     dtype = np.dtype([("value", "<i8")])
 
     def address(batches):
@@ -103,6 +105,40 @@ def test_parcels_reach_their_buckets_through_a_relay_or_past_it(spark):
         values = arrived.records["value"]
         return pa.record_batch({"bucket": [arrived.bucket], "total": [values.sum()]})
 
-    relayed = parcels.relay(parcels.send(spark.range(30_000), address), dtype, negate)
+    relayed = parcels.relay(parcels.send(spark.range(30_000), address, 5), dtype, negate, 3)
     found = dict(tuples(parcels.receive(relayed, dtype, total, "bucket bigint, total bigint")))
     assert found == {b: sum(-v if v % 2 else v for v in range(b, 30_000, 3)) for b in range(3)}
+
+
+def test_texts_stay_with_their_records_and_tasks_grow_with_the_buckets(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    dtype = np.dtype([("value", "<i8")])
+
+    def address(batches):
+        for batch in batches:
+            values = batch["id"].to_numpy()
+            texts = ragged([f"{value},".encode() for value in values])
+            yield parcels.Mail(records(dtype, value=values), values % 20, texts)
+
+    def compare(arrived):
+        values = arrived.records["value"]
+        same = arrived.content.tobytes().decode() == "".join(f"{value}," for value in values)
+        return pa.record_batch({"bucket": [arrived.bucket], "total": [values.sum() * same]})
+
+    posted = parcels.send(spark.range(5000), address, 20)
+    found = parcels.receive(posted, dtype, compare, "bucket bigint, total bigint")
+    assert dict(tuples(found)) == {b: sum(range(b, 5000, 20)) for b in range(20)}
+    assert found.rdd.getNumPartitions() == 20
+
+
+def test_parcels_stay_compact_however_many_buckets_there_are():
+    words = scramble(np.random.default_rng(0).zipf(1.3, (3, 500_000))) >> np.uint64(24)
+    dtype = np.dtype([("context", "<u8"), ("word", "<u8"), ("older", "<u8"), ("count", "<i8")])
+    trigrams = records(dtype, context=words[0], word=words[1], older=words[2], count=1)
+
+    def packed_bytes(buckets):
+        mail = parcels.Mail(trigrams, parcels.bucket_of(words[0] + words[1] % 4, buckets))
+        return sum(batch.nbytes for batch in parcels._post([mail], parcels._spans(buckets)[0]))
+
+    sizes = [packed_bytes(buckets) for buckets in (60, 6000, 120_000, 12_000_000)]
+    assert max(sizes) < 1.5 * min(sizes)
