@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartreel.llm.byte_bpe import encode_texts
+from cartreel.llm.collocations import mine_collocations
 from cartreel.llm.decontamination import find_contamination
 from cartreel.llm.embedding_dedup import group_embeddings
 from cartreel.llm.language_id import LanguageModel
+from cartreel.llm.licenses import scan_licenses, summarize_licenses
 from cartreel.llm.neighbor_graph import Descent
 from cartreel.llm.ngram_model import NgramModel
 from cartreel.llm.repeats import find_repeats
@@ -125,3 +127,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select(
         "doc_id", _held_out(4).alias("held_out"), "lang_pred", "score", "bits_per_byte"
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names by a fixed phrase, or whose notice it holds."""
+    return summarize_licenses(scan_licenses(_documents(spark, data_dir), containment=0.8))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that stick together most firmly."""
+    docs = _documents(spark, data_dir)
+    return mine_collocations(docs, max_words=3, min_count=10, subsumption=0.5, top=2000)

@@ -26,13 +26,17 @@ def lower_ascii(texts: Ragged) -> Ragged:
 def split_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     """All runs of bytes other than ASCII white space, and the offsets of each text's words."""
     content = texts.values
-    solid = (content != _BLANK) & (content - np.uint8(ord("\t")) > 4)
-    joined = np.zeros(len(content) + 1, bool)
+    words, starts = marked_runs(texts, (content != _BLANK) & (content - np.uint8(ord("\t")) > 4))
+    return words, np.searchsorted(starts, texts.offsets)
+
+
+def marked_runs(texts: Ragged, solid: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The maximal runs of the bytes that ``solid`` marks, and where in the batch each starts."""
+    joined = np.zeros(len(solid) + 1, bool)
     joined[1:-1] = solid[1:] & solid[:-1]
     joined[texts.offsets] = False
     starts, lasts = np.flatnonzero(solid & ~joined[:-1]), np.flatnonzero(solid & ~joined[1:])
-    words = Ragged.from_lengths(content[solid], lasts + 1 - starts)
-    return words, np.searchsorted(starts, texts.offsets)
+    return Ragged.from_lengths(texts.values[solid], lasts + 1 - starts), starts
 
 
 def character_classes(matching: Callable[[str, str], str]) -> np.ndarray:

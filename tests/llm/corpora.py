@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -65,6 +66,12 @@ def sample_rows(*columns: str, scale: str = "sf0.001") -> list[tuple]:
     return tuples(pq.read_table(path, columns=list(columns or ("doc_id", "text"))))
 
 
+def documents_sql(statement: str, scale: str) -> pa.Table:
+    connection = duckdb.connect()
+    connection.read_parquet(table_path(data_dir(scale), "documents")).create_view("documents")
+    return connection.sql(statement).to_arrow_table()
+
+
 def documents(spark: SparkSession, rows, schema: str = "doc_id bigint, text string") -> DataFrame:
     """A frame of the rows, with the ``CLASHING`` columns added."""
     return frame(spark, rows, schema).withColumns({name: F.lit("mine") for name in CLASHING})
