@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartreel.operators.catalog import clean_films, malformed_rows
 from cartreel.operators.joins import spread
 from cartreel.session import concurrently
-from cartreel.sources.csv_feeds import CsvDialect, Path
+from cartreel.sources.csv_feeds import CsvDialect, Path, with_record_numbers
 from cartreel.sources.inputs import CSV_READERS
 from cartreel.sources.scratch import scratch_scope, store
 
@@ -32,20 +32,25 @@ def load_csv(
 ) -> DataFrame:
     """Parse CSV files once into ``status=accepted`` and ``status=quarantined`` of a new folder.
 
-    Returns all stored records with their ``source_file`` and whether they are ``usable``.
+    Returns all stored records with their ``ORIGIN`` and whether they are ``usable``.
     """
     usable = F.expr(" and ".join(f"{column} is not null" for column in REQUIRED[table]))
     with scratch_scope(spark):
-        records = (
-            CSV_READERS[table](spark, path, dialect)
-            .drop("source_offset", "source_position")
-            .withColumn("status", F.when(usable, "accepted").otherwise("quarantined"))
-        )
+        status = F.when(usable, "accepted").otherwise("quarantined")
+        records = CSV_READERS[table](spark, path, dialect).withColumn("status", status)
         records.write.partitionBy("status").parquet(output_dir)
     stored = spark.read.schema(records.schema).parquet(output_dir)
     return stored.withColumn("usable", F.col("status") == "accepted").drop("status")
 
 
+def rejections(loaded: DataFrame, table: str) -> DataFrame:
+    """For the sender of a load: each quarantined record's file, number and ``missing`` columns."""
+    missing = (F.when(F.col(column).isNull(), column) for column in REQUIRED[table])
+    quarantined = with_record_numbers(loaded).where("not usable")
+    listed = F.array_compact(F.array(*missing)).alias("missing")
+    return quarantined.select("source_file", "source_record", listed)
+
+
 def store_clean_catalog(metadata: DataFrame, output_dir: str) -> DataFrame:
     """Write the clean ``films`` and a ``quarantine`` of rows without an id; return the films."""
     films, _ = concurrently(

@@ -1,6 +1,6 @@
 """The film catalog in DuckDB SQL. Names that start with ``WITH_`` are shared clauses."""
 
-_ID = r"try_cast(regexp_extract(catalog_id, '^ *([+-]?[0-9]+)(\.0)? *$', 1) AS BIGINT)"
+CATALOG_ID = r"try_cast(regexp_extract(catalog_id, '^ *([+-]?[0-9]+)(\.0)? *$', 1) AS BIGINT)"
 _NAME = """(''[^'']*''|"[^"]*")"""
 _ENTRY = rf"\{{''id'': \d+, ''name'': {_NAME}\}}"
 
@@ -8,8 +8,8 @@ WITH_USABLE = """
 usable AS (FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating))"""
 
 WITH_FILMS = rf"""
-identified AS (SELECT * REPLACE ({_ID} AS catalog_id) FROM film_metadata),
-links AS (SELECT item_id, {_ID} AS catalog_id FROM film_links),
+identified AS (SELECT * REPLACE ({CATALOG_ID} AS catalog_id) FROM film_metadata),
+links AS (SELECT item_id, {CATALOG_ID} AS catalog_id FROM film_links),
 clean AS MATERIALIZED (
     SELECT catalog_id, row_no, title, overview, tagline,
            coalesce(overview || coalesce(tagline, ''), '') AS description,
@@ -42,7 +42,8 @@ resolved AS MATERIALIZED (
 
 WITH_EDITED = f"""
 winners AS (
-    FROM (SELECT * REPLACE ({_ID} AS catalog_id) FROM film_edits) WHERE catalog_id IS NOT NULL
+    FROM (SELECT * REPLACE ({CATALOG_ID} AS catalog_id) FROM film_edits)
+    WHERE catalog_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY catalog_id ORDER BY edited_at DESC, edit_id DESC) = 1
 ),
 edited AS (

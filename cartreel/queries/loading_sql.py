@@ -1,5 +1,8 @@
-"""The input profile in DuckDB SQL."""
+"""Profiles of the inputs in DuckDB SQL."""
 
+from cartreel.queries.baskets_sql import WITH_BASKETS
+from cartreel.queries.catalog_sql import CATALOG_ID
+from cartreel.sources.csv_feeds import CATALOG_TEXTS
 from cartreel.sources.tables import SCHEMAS
 
 
@@ -18,3 +21,44 @@ INPUT_NULL_PROFILE = "UNION ALL".join(
     for table in ("purchases", "film_metadata", "film_links", "ratings")
     for declaration in SCHEMAS[table].split(", ")
 )
+
+
+def _text(column: str) -> str:
+    return f"nullif(nullif({column}, ''), 'NA')"
+
+
+def _number(column: str) -> str:
+    return f"CASE WHEN isfinite({column}) THEN {column} END"
+
+
+# What each feed's loader makes of the rows of a table, without any detour through CSV.
+_READ_BACK = {
+    ("purchases", "dated"): {
+        "member_id": "member_id",
+        "purchase_date": "purchase_date",
+        "item": _text("item"),
+    },
+    ("metadata", "film_metadata"): {
+        "id_text": _text("catalog_id"),
+        "catalog_id": CATALOG_ID,
+        **{name: _text(name) for name in CATALOG_TEXTS},
+        **{name: _number(name) for name in ("vote_count", "vote_average")},
+    },
+    ("links", "film_links"): {"item_id": "item_id", "catalog_id": CATALOG_ID},
+    ("ratings", "ratings"): {
+        "user_id": "user_id",
+        "item_id": "item_id",
+        "rating": _number("rating"),
+    },
+}
+
+EXPORT_FEEDS_JOB = f"WITH {WITH_BASKETS}" + "UNION ALL".join(
+    f"""
+SELECT '{feed}' AS feed, unnest(['lf', 'crlf']) AS line_end, '{name}' AS column_name,
+       count(*) AS records, count(v) AS n_values, count(DISTINCT v) AS n_distinct,
+       coalesce(sum(length(v::TEXT)) FILTER (typeof(v) = 'VARCHAR'), 0)::BIGINT AS n_chars
+FROM (SELECT {value} AS v FROM {table})
+"""
+    for (feed, table), columns in _READ_BACK.items()
+    for name, value in columns.items()
+)

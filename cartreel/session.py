@@ -41,6 +41,16 @@ def build_session(
     return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def with_settings(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings. Jobs that run in this one are not affected."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **changes}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest stored size of a table that a join may copy to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(10 * 1024 * 1024)))

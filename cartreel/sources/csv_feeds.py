@@ -1,7 +1,13 @@
 """Typed readers for delivered CSV files whose columns may come in any order.
 
 Spark's CSV reader binds columns by position. Each file's header is therefore read into a table of
-positions and joined to the file's records, so one scan serves every layout.
+layouts and joined to the file's records, so one scan serves every order of columns.
+
+Records are always ended at LF, since the parser would rewrite the line breaks inside fields if it
+ended them at CRLF. Files are then routed by their own line end. An LF file needs nothing more. A
+CRLF file loses the CR that is left on an unquoted last field. Only the rare CRLF file in which a
+quoted field ends in a CR of its own is beyond Spark's parser, and goes to Python's instead. Every
+file is parsed once.
 """
 
 from __future__ import annotations
@@ -10,20 +16,33 @@ import csv
 import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain, dropwhile, groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartreel.functions.parsing import DATE_FORMATS, parse_date, safe_double, safe_int
 from cartreel.operators.joins import lookup
-from cartreel.sources.files import locate_in_task
+from cartreel.sources.csv_layouts import Path, among, file_layouts, lines_by_file
 from cartreel.sources.scratch import materialize
 
-# A file, a folder, a glob pattern, or a list of those.
-Path = str | list[str]
-
 CATALOG_TEXTS = ("title", "overview", "tagline", "genres", "release_date")
+_VOTES = ("vote_count", "vote_average")
+
+# The feed that delivers each table, and the name that each column has in its header.
+FEED_OF = {
+    "purchases": "purchases",
+    "film_metadata": "metadata",
+    "film_links": "links",
+    "ratings": "ratings",
+}
+HEADERS = {
+    "purchases": {"member_id": "Member_number", "purchase_date": "Date", "item": "itemDescription"},
+    "film_metadata": {"catalog_id": "id"} | {name: name for name in CATALOG_TEXTS + _VOTES},
+    "film_links": {"item_id": "movieId", "catalog_id": "tmdbId"},
+    "ratings": {"user_id": "userId", "item_id": "movieId", "rating": "rating"},
+}
 
 # Where a record came from. Sorting by these columns restores the order of delivery.
 ORIGIN = ("source_file", "source_offset", "source_position")
@@ -52,131 +71,130 @@ def read_fields(
     spark: SparkSession, path: Path, names: Sequence[str], dialect: CsvDialect = CsvDialect()
 ) -> DataFrame:
     """The named fields of every record as text, null where absent, and the ``ORIGIN`` columns."""
-    layouts = materialize(_layouts(list_files(spark, path), names))
-    width, any_crlf = layouts.agg(F.max(F.array_max("positions")), F.bool_or("crlf")).first()
-    width = width or 1
-    records = lookup(_records(spark, path, width, dialect, "\n"), layouts, ["source_file"], "left")
-
-    # Records were ended at LF, since the parser would rewrite the line breaks inside fields if it
-    # ended them at CRLF. That leaves the CR on an unquoted last field. A quoted field may end in a
-    # CR of its own, and only a second reading can tell which records have one.
-    stray = "crlf" if dialect.multiline else "true"
-    if dialect.multiline and any_crlf:
-        own = _records(spark, path, width, dialect, "\r\n").selectExpr(*ORIGIN, "final_cr own_cr")
-        records = lookup(records, materialize(own.dropna()), ORIGIN, "left")
-        stray = "crlf and not own_cr <=> final_cr"
-    fields = ", ".join(
-        f"if(final_cr = {i} and {stray}, left(c{i}, length(c{i}) - 1), c{i})" for i in range(width)
-    )
-    records = records.selectExpr(*ORIGIN, "positions", f"array({fields}) as fields")
-
-    def field(index: int) -> Column:
-        text = F.get("fields", F.col("positions")[index] - 1)
-        return F.when(~text.isin(*dialect.null_values), text)
+    layouts = file_layouts(spark, path, names, dialect.multiline)
+    is_tricky = (F.col("quoted_cr") | (F.col("lead") > 0)) & dialect.multiline
+    width, any_tricky = layouts.agg(F.max(F.array_max("positions")), F.bool_or(is_tricky)).first()
+    tricky = among(layouts, is_tricky) if any_tricky else F.lit(False)
+
+    def named(records: DataFrame, stray_cr: Column) -> DataFrame:
+        places = (F.col("positions")[index] - 1 for index in range(len(names)))
+        texts = (F.get("fields", place).alias(name) for name, place in zip(names, places))
+        return (
+            lookup(records, layouts, ["source_file"])
+            .select(*ORIGIN, stray_cr.alias("_stray_cr"), *texts)
+            .withColumns({name: _without_stray_cr(F.col(name)) for name in names})
+            .withColumns({n: F.when(~F.col(n).isin(*dialect.null_values), F.col(n)) for n in names})
+            .drop("_stray_cr")
+        )
 
-    return records.select(*ORIGIN, *(field(i).alias(name) for i, name in enumerate(names)))
+    plain = _parse(spark, path, ~tricky, width or 1, dialect.multiline)
+    records = named(plain, F.col("crlf") | (not dialect.multiline))
+    if not any_tricky:
+        return records
+    exact = materialize(_parse_in_python(lines_by_file(spark, path, tricky), width or 1), spark)
+    return records.union(named(exact, F.lit(False)))
 
 
-def _layouts(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """For each file, whether its header ends in CRLF, and the position of each name in it.
+def with_record_numbers(records: DataFrame) -> DataFrame:
+    """Add ``source_record``, from 1 within each file, to all stored records of some files.
 
-    Positions count from 1, and are 0 for a missing name.
+    Positions run on without a gap within each split of a file, so only the splits are sorted.
     """
+    split, position, count = ORIGIN[:2], F.col("source_position"), F.col("n")
+    splits = records.groupBy(*split).agg(F.min(position).alias("first"), F.count("*").alias("n"))
+    earlier = F.sum(count).over(Window.partitionBy("source_file").orderBy("source_offset")) - count
+    shifts = materialize(splits.select(*split, (earlier + 1 - F.col("first")).alias("shift")))
+    numbered = lookup(records, shifts, split).withColumn("source_record", position + F.col("shift"))
+    return numbered.drop("shift", *ORIGIN[1:])
 
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = [_first_line(uri) for uri in batch["source_file"].to_pylist()]
-            headers = (next(csv.reader([line])) for line in lines)
-            found = [[own.index(n) + 1 if n in own else 0 for n in names] for own in headers]
-            yield pa.record_batch(
-                {
-                    "source_file": batch["source_file"],
-                    "crlf": [line.endswith("\r\n") for line in lines],
-                    "positions": pa.array(found, pa.list_(pa.int32())),
-                }
-            )
-
-    return files.mapInArrow(inspect, "source_file string, crlf boolean, positions array<int>")
-
-
-def _first_line(uri: str) -> str:
-    """A file's first line that is not blank, with its line end. No more of the file is read."""
-    system, path = locate_in_task(uri)
-    with system.open_input_stream(path) as stream:
-        lines = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="")
-        return next((line for line in lines if line.strip()), "")
 
-
-def _records(
-    spark: SparkSession, path: Path, width: int, dialect: CsvDialect, line_end: str
+def _parse(
+    spark: SparkSession, path: Path, files: Column, width: int, multiline: bool
 ) -> DataFrame:
-    """Each record's ``ORIGIN``, and its first ``width`` fields as ``c0``, ``c1`` and so on.
-
-    ``final_cr`` is the number of the last field with any text, if that ends in a CR.
-    """
-    cases = " ".join(
-        f"when c{i} is not null then if(endswith(c{i}, '\\r'), {i}, null)"
-        for i in reversed(range(width + 1))
-    )
+    """The ``ORIGIN`` of the records of some files, and their first ``width`` ``fields``."""
     # The last declared column stays unread: with a pruned schema the parser pads short records
     # instead of sending each through its much slower path for malformed ones.
-    schema = ", ".join(f"c{i} string" for i in range(width + 2))
+    *columns, unread = (f"c{place}" for place in range(width + 2))
+    is_blank_line = F.col("c0").eqNullSafe("\r") & F.coalesce(*columns[1:]).isNull()
     return (
-        spark.read.schema(schema)
-        .options(header=True, multiLine=dialect.multiline, escape='"', lineSep=line_end)
-        .csv(path)
-        .where("not (c0 <=> '\\r' and c1 is null)")
+        spark.read.schema(", ".join(f"{column} string" for column in [*columns, unread]))
+        .csv(path, header=True, multiLine=multiline, escape='"', lineSep="\n")
+        .where(files & ~is_blank_line)
         .selectExpr(
             "_metadata.file_path as source_file",
             "_metadata.file_block_start as source_offset",
             "monotonically_increasing_id() as source_position",
-            f"case {cases} end as final_cr",
-            *(f"c{i}" for i in range(width)),
+            f"array({', '.join(columns)}) as fields",
         )
     )
 
 
+def _parse_in_python(lines: DataFrame, width: int) -> DataFrame:
+    """Like ``_parse``, for ``lines_by_file``."""
+
+    def as_stream(batch: pa.RecordBatch) -> io.StringIO:
+        text = b"\n".join([*batch["line"].to_pylist(), b""])
+        return io.StringIO(text.decode(errors="replace"), newline="")
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for file, own in groupby(batches, lambda batch: batch["source_file"][0]):
+            rows = filter(None, csv.reader(chain.from_iterable(map(as_stream, own))))
+            records = islice(dropwhile(lambda row: ",".join(row).isspace(), rows), 1, None)
+            for portion in batched(enumerate(records), 10_000):
+                fields = [[text or None for text in record[:width]] for _, record in portion]
+                origin = pa.repeat(file, len(fields)), [0] * len(fields), [n for n, _ in portion]
+                columns = [*origin, pa.array(fields, pa.list_(pa.string()))]
+                yield pa.record_batch(columns, [*ORIGIN, "fields"])
+
+    schema = "source_file string, source_offset long, source_position long, fields array<string>"
+    return lines.withColumn("line", F.col("line").cast("binary")).mapInArrow(parse, schema)
+
+
+def _without_stray_cr(text: Column) -> Column:
+    shortened = F.nullif(F.left(text, F.length(text) - 1), F.lit(""))
+    return F.when(F.col("_stray_cr") & text.endswith("\r"), shortened).otherwise(text)
+
+
+def _read_feed(spark: SparkSession, path: Path, table: str, dialect: CsvDialect) -> DataFrame:
+    """The fields of a table's feed as text, under the names of the table's columns."""
+    header = HEADERS[table]
+    return read_fields(spark, path, list(header.values()), dialect).toDF(*ORIGIN, *header)
+
+
+def _as_integers(records: DataFrame, *names: str) -> DataFrame:
+    return records.withColumns({name: safe_int(F.col(name)) for name in names})
+
+
 def read_purchases(
     spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()
 ) -> DataFrame:
     """Purchases as ``member_id, purchase_date, item``. Names are never trimmed."""
-    return read_fields(spark, path, ["Member_number", "Date", "itemDescription"], dialect).select(
-        *ORIGIN,
-        safe_int(F.col("Member_number")).alias("member_id"),
-        parse_date(F.col("Date"), dialect.date_formats).alias("purchase_date"),
-        F.col("itemDescription").alias("item"),
-    )
+    records = _as_integers(_read_feed(spark, path, "purchases", dialect), "member_id")
+    day = parse_date(F.col("purchase_date"), dialect.date_formats)
+    return records.withColumn("purchase_date", day)
 
 
 def read_catalog(spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """Film metadata with its texts unchanged; ``catalog_id`` is null if ``id_text`` is no id."""
-    votes = ("vote_count", "vote_average")
-    return read_fields(spark, path, ["id", *CATALOG_TEXTS, *votes], dialect).select(
+    return _read_feed(spark, path, "film_metadata", dialect).select(
         *ORIGIN,
-        F.col("id").alias("id_text"),
-        safe_int(F.col("id")).alias("catalog_id"),
+        F.col("catalog_id").alias("id_text"),
+        safe_int(F.col("catalog_id")).alias("catalog_id"),
         *CATALOG_TEXTS,
-        *(safe_double(F.col(name)).alias(name) for name in votes),
+        *(safe_double(F.col(name)).alias(name) for name in _VOTES),
     )
 
 
 def read_links(spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """The crosswalk from the ``item_id`` of ratings to the ``catalog_id`` of films."""
-    return read_fields(spark, path, ["movieId", "tmdbId"], dialect).select(
-        *ORIGIN,
-        safe_int(F.col("movieId")).alias("item_id"),
-        safe_int(F.col("tmdbId")).alias("catalog_id"),
-    )
+    return _as_integers(_read_feed(spark, path, "film_links", dialect), "item_id", "catalog_id")
 
 
 def read_ratings(spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """Ratings as ``user_id, item_id, rating``."""
-    return read_fields(spark, path, ["userId", "movieId", "rating"], dialect).select(
-        *ORIGIN,
-        safe_int(F.col("userId")).alias("user_id"),
-        safe_int(F.col("movieId")).alias("item_id"),
-        safe_double(F.col("rating")).alias("rating"),
-    )
+    records = _as_integers(_read_feed(spark, path, "ratings", dialect), "user_id", "item_id")
+    return records.withColumn("rating", safe_double(F.col("rating")))
 
 
 def read_requests(spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()) -> DataFrame:
@@ -192,7 +210,7 @@ def read_requests(spark: SparkSession, path: Path, dialect: CsvDialect = CsvDial
 def read_pairs(spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """Pairs to be scored as ``user_id, item_id``."""
     ids = ["user_id", "item_id"]
-    return read_fields(spark, path, ids, dialect).withColumns({c: safe_int(F.col(c)) for c in ids})
+    return _as_integers(read_fields(spark, path, ids, dialect), *ids)
 
 
 def read_words(spark: SparkSession, path: Path, dialect: CsvDialect = CsvDialect()) -> DataFrame:
