@@ -1,185 +1,226 @@
-"""Alternating least squares for ids of any type and for very uneven data.
+"""Weighted alternating least squares for very uneven data, and for several models at once.
 
-MLlib's ALS takes 32-bit ids and keeps all cells of an id in one task. Each id therefore gets one or
-more small numbers, its *slots*, and a heavy id's cells are dealt out among them. The last
-iteration is exact for whole ids: normal equations are sums, so they are formed slot by slot, added
-up by id, and solved. If every id has one slot, that is just what MLlib's own last iteration does.
+Users and items are each dealt into blocks, and the cells are arranged once. A half-step is then a
+single shuffle: every block solves its ids and mails their vectors to the blocks that need them.
+
+A *heavy* id has too many cells for one block. Its cells stay with the blocks of their other ends,
+which mail it their part of its normal equations (Chen et al., 2015, call this a hybrid cut). Those
+parts are added up by id in every half-step, so the model is the same however the cells are dealt.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cartreel.functions.arrays import zeros
-from cartreel.kernels.layout import as_matrix, from_matrix
+from cartreel.kernels import factor_blocks
+from cartreel.kernels.factor_blocks import PACKETS, Block, Packet, Tag, from_table, to_table
+from cartreel.kernels.layout import from_matrix
+from cartreel.kernels.objectives import VECTOR, Objective
 from cartreel.operators.joins import lookup
 from cartreel.operators.rating_model import KINDS
-from cartreel.session import concurrently
-from cartreel.sources.scratch import materialize
+from cartreel.operators.tiles import deal_evenly
+from cartreel.session import cores, task_entries
+from cartreel.sources.scratch import materialize, new_folder
 
-# These sizes shape the model, so they are constants and not settings of the cluster.
-_CELLS_PER_SLOT = 2_000_000
-_FEWEST_BLOCKS = 4
-_MOST_CELLS_PER_BLOCK = 20_000_000
+_FITTED = "fit int, id bigint, weight double, bias double, factors array<double>"
 
-# Slots are numbered within this many hash buckets. ALS places a slot by its remainder, so a prime
-# spreads the slots of one id over its blocks.
-_BUCKETS = 4099
-_PRODUCTS_PER_STEP = 1 << 20
+# A block is sent at most this many numbers for each entry that a task may hold.
+_NUMBERS_PER_ENTRY = 8
 
+# A block with less work than so many numbers would not repay starting its task.
+_FEWEST_NUMBERS = 1 << 20
 
-def with_slots(cells: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """Store cells, which are distinct in ``user_id, item_id``, with their slots ``user, item``.
+# After so many iterations the mail is stored, which cuts its lineage.
+_ITERATIONS_PER_JOB = 10
 
-    ``occurrences`` has both ids of every cell at least once, and is read to size their slots. A
-    cell is ``split`` if one of its ids has several.
-    """
-    numbered = concurrently(
-        cells.sparkSession, *(partial(_number_ids, occurrences, f"{kind}_id") for kind in KINDS)
-    )
-    cells = cells.withColumn("split", F.lit(False))
-    for kind, ids in zip(KINDS, numbered):
-        way = f"pmod(xxhash64('{kind}', user_id, item_id), ways)"
-        slot, split = F.expr(f"int(first_slot + {_BUCKETS} * {way})"), F.expr("split or ways > 1")
-        cells = lookup(cells, ids, [f"{kind}_id"]).withColumns({kind: slot, "split": split})
-        cells = cells.drop("first_slot", "ways")
-    return materialize(cells)
-
-
-def factorize(cells: DataFrame, users: DataFrame, items: DataFrame, als: ALS) -> list[DataFrame]:
-    """Store ``users`` and ``items``, which list each ``id``, with ``factors`` that fit the cells.
-
-    Cells have their slots, a ``value`` and its weight ``n``. The items are solved last, so theirs
-    are the exact least-squares factors given those of the users. An explicit fit of values whose
-    mean size exceeds 1 is made in units of that size, so the penalty keeps pace with any scale.
-    """
-    cells = materialize(cells.select(*KINDS, "user_id", "item_id", "split", "n", "value"))
-    size, unit, split = cells.agg(F.count("*"), F.avg(F.abs("value")), F.bool_or("split")).first()
-    if size == 0:
-        return [side.withColumn("factors", zeros(als.getRank())) for side in (users, items)]
-    unit = 1.0 if als.getImplicitPrefs() else max(unit, 1.0)
-
-    # MLlib ends each iteration with its users, so the items take that role.
-    start = als.copy().setParams(userCol="item", itemCol="user", ratingCol="scaled")
-    start.setNumBlocks(_block_count(size)).setMaxIter(max(als.getMaxIter() - split, 1))
-    # It knows no weights, so a cell is repeated; as often as a slot holds, if its ids are split.
-    scaled = (F.col("value") / unit).cast("float")
-    repeats = F.array_repeat(scaled, F.least("n", F.lit(_CELLS_PER_SLOT)).cast("int"))
-    learned = start.fit(cells.select(*KINDS, F.explode(repeats).alias("scaled")))
-
-    def by_slot(kind: str) -> DataFrame:
-        found = learned.itemFactors if kind == "user" else learned.userFactors
-        factors = F.transform("features", lambda x: x.cast("double") * math.sqrt(unit))
-        return found.select(F.col("id").alias(kind), factors.alias("factors"))
-
-    def adopt(side: DataFrame, kind: str) -> DataFrame:
-        slots = cells.select(F.col(f"{kind}_id").alias("id"), kind).distinct()
-        return materialize(side.join(slots.join(by_slot(kind), kind).drop(kind), "id"))
-
-    if not split:
-        spark = cells.sparkSession
-        return concurrently(spark, partial(adopt, users, "user"), partial(adopt, items, "item"))
-    users = _solve_side(cells, users, "user", materialize(by_slot("item")), als, unit)
-    fixed = users.select(F.col("id").alias("user_id"), "factors")
-    return [users, _solve_side(cells, items, "item", fixed, als, unit)]
-
-
-def _block_count(cells: int) -> int:
-    """Blocks fix the random start, so their number depends on the data and not on the cluster.
-
-    Every two blocks exchange a message in each iteration, hence the square root.
+# A heavy id's moments are added up from at least so many blocks at a time.
+_LEAST_FAN_IN = 256
+
+
+def factorize(
+    cells: DataFrame,
+    size: int,
+    objectives: Sequence[Objective],
+    iterations: int,
+    tolerance: float | None = None,
+) -> list[DataFrame]:
+    """The stored users and items, with a row ``fit, id, weight, bias, factors`` per objective.
+
+    There are at most ``size`` cells. They are distinct in the integers ``user_id, item_id``, and
+    have a positive ``weight``, a ``value`` and a ``fold``. ``fit`` numbers the objectives, each of
+    which lists the ids that it has any cells of, with their total weight.
+
+    The items are solved last. With a ``tolerance``, the ``iterations`` are repeated until solving
+    the users once more would lower the loss by no more than that share.
     """
-    return max(_FEWEST_BLOCKS, math.isqrt(cells) // 200, math.ceil(cells / _MOST_CELLS_PER_BLOCK))
-
-
-def _number_ids(occurrences: DataFrame, key: str) -> DataFrame:
-    """Give each id ``ways`` slots, which start at ``first_slot`` and lie ``_BUCKETS`` apart."""
-    bucket, ways = F.pmod(F.xxhash64(key), F.lit(_BUCKETS)), F.col("ways")
-    taken = F.sum(ways).over(Window.partitionBy(bucket).orderBy(key)) - ways
-    sized = occurrences.groupBy(key).agg(F.ceil(F.count("*") / _CELLS_PER_SLOT).alias("ways"))
-    return materialize(sized.withColumn("first_slot", bucket + _BUCKETS * taken))
-
-
-def _solve_side(
-    cells: DataFrame, side: DataFrame, kind: str, fixed: DataFrame, als: ALS, unit: float
-) -> DataFrame:
-    """Store one side with its best factors, given a stored key and ``factors`` of the other."""
-    rank, n, value = als.getRank(), F.col("n").cast("double"), F.col("value")
-    weight, target, unseen = n, n * value, np.zeros((rank, rank))
-    if als.getImplicitPrefs():
-        # Every pair counts once as a zero, and a cell adds its confidence that it is a one.
-        weight = als.getAlpha() * value
-        target, unseen = weight + 1, _gram_matrix(fixed, rank)
-    penalty = als.getRegParam() * unit * np.eye(rank)
-
-    def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(_PRODUCTS_PER_STEP // rank**2, 1)
-        for part in (b[at : at + step] for b in batches for at in range(0, len(b), step)):
-            x, (ids, firsts) = as_matrix(part["factors"]).T.copy(), _runs(part["id"])
-            scaled = np.vstack([x * part["weight"].to_numpy(), part["target"].to_numpy()])
-            sums = np.add.reduceat(x[:, None] * scaled, firsts, axis=2).transpose(2, 0, 1)
-            counts = np.add.reduceat(part["n"].to_numpy(), firsts)
-            sums[:, :, :rank] += counts[:, None, None] * penalty
-            yield pa.record_batch({"id": ids, "sums": from_matrix(sums.reshape(len(ids), -1))})
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _add_up_by_id(batches):
-            sums = as_matrix(batch["sums"]).reshape(-1, rank, rank + 1)
-            solved = np.linalg.solve(sums[:, :, :rank] + unseen, sums[:, :, rank:])
-            yield pa.record_batch({"id": batch["id"], "factors": from_matrix(solved[:, :, 0])})
-
-    key, id_type = F.col(f"{kind}_id").alias("id"), dict(side.dtypes)["id"]
-    solved = (
-        lookup(cells, fixed, fixed.columns[:1])
-        .select(kind, key, "factors", "n", weight.alias("weight"), target.alias("target"))
-        .repartition(kind)
-        .sortWithinPartitions(kind)
-        .mapInArrow(form, f"id {id_type}, sums array<double>")
-        .repartition("id")
-        .sortWithinPartitions("id")
-        .mapInArrow(solve, f"id {id_type}, factors array<double>")
-    )
-    return materialize(side.join(solved, "id"))
-
-
-def _runs(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The id of each run of equal ones, and where it starts."""
-    encoded = pc.run_end_encode(ids)
-    return encoded.values, np.append(0, encoded.run_ends.to_numpy()[:-1])
-
-
-def _add_up_by_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row of ``sums`` for each id of sorted batches, whose last id may go on in the next."""
-    last = None
-    for batch in filter(len, batches):
-        batch = batch if last is None else pa.concat_batches([last.cast(batch.schema), batch])
-        ids, firsts = _runs(batch["id"])
-        sums = from_matrix(np.add.reduceat(as_matrix(batch["sums"]), firsts))
-        totals = pa.record_batch({"id": ids, "sums": sums})
-        last = totals[-1:]
-        if len(totals) > 1:
-            yield totals[:-1]
-    if last is not None:
-        yield last
-
-
-def _gram_matrix(side: DataFrame, rank: int) -> np.ndarray:
-    """The sum of the outer products of all ``factors``."""
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            x = as_matrix(batch["factors"])
-            yield pa.record_batch({"cell": np.arange(rank * rank), "part": (x.T @ x).ravel()})
-
-    parts = side.select("factors").mapInArrow(multiply, "cell bigint, part double")
-    cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
-    return cells["total"].to_numpy().reshape(rank, rank)
+    spark, folder = cells.sparkSession, new_folder(cells.sparkSession, "factors")
+    if not size:
+        return [materialize(spark.createDataFrame([], _FITTED)) for _ in KINDS]
+    blocks = _Blocks.of(cells, size, objectives)
+    mail = blocks.iterate(blocks.start(), iterations)
+    while tolerance is not None:
+        mail = materialize(mail)
+        reached, reachable = _loss(mail, "item"), _loss(blocks.step("user", mail, True), "user")
+        if not reached - reachable > tolerance * reached:
+            break
+        mail = blocks.iterate(mail, iterations)
+    blocks.fitted(mail).write.partitionBy("side").parquet(folder)
+    sides = (spark.read.schema(_FITTED).parquet(f"{folder}/side={side}") for side in range(2))
+    return [side.where("weight > 0") for side in sides]
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """The ``stored`` packets of ``count`` blocks of users and as many of items."""
+
+    stored: DataFrame
+    count: int
+    objectives: Sequence[Objective]
+    has_heavy_ids: bool
+
+    @classmethod
+    def of(cls, cells: DataFrame, size: int, objectives: Sequence[Objective]) -> _Blocks:
+        spark, widths = cells.sparkSession, [objective.width for objective in objectives]
+        capacity = max(_NUMBERS_PER_ENTRY * task_entries(spark) // sum(widths), 2)
+        busy = min(cores(spark), math.ceil(size * sum(widths) / _FEWEST_NUMBERS))
+        count = max(math.ceil(size / capacity), busy)
+        cells, has_heavy_ids = _mark_heavy(cells, size, capacity // 2)
+
+        def block_of(kind: str) -> str:
+            return f"int(pmod(xxhash64({kind}_id), {count}))"
+
+        # A block keeps all cells of its light ids, and those between two heavy ones.
+        ends = ", ".join(
+            f"{side}, {block_of(own)}, bigint({own}_id), {block_of(other)}, bigint({other}_id), "
+            f"{other}_heavy and not {own}_heavy, {other}_heavy or not {own}_heavy"
+            for side, (own, other) in enumerate([KINDS, KINDS[::-1]])
+        )
+        kept = cells.selectExpr(
+            f"stack(2, {ends}) as (side, block, id, other_block, other, guest, kept)",
+            *("weight", "value", "fold"),
+        ).where("kept")
+
+        def arrange(own: pa.Table) -> pa.Table:
+            packets = to_table(factor_blocks.arrange(own, max(widths)))
+            sides = own["side"][0].as_py() ^ (packets["tag"].to_numpy() == Tag.WANTS)
+            return packets.append_column("side", pa.array(sides, pa.int32()))
+
+        grouped = deal_evenly(kept, "block", count).groupBy("block", "side")
+        stored = materialize(grouped.applyInArrow(arrange, f"{PACKETS}, side int"))
+        return cls(stored, count, objectives, has_heavy_ids)
+
+    def start(self) -> DataFrame:
+        """The mail of items that have their starting vectors."""
+        objectives, count = self.objectives, self.count
+
+        def begin(stored: pa.Table) -> pa.Table:
+            block = Block(stored, objectives)
+            block.start()
+            return to_table(block.mail(count))
+
+        return self._side("item").applyInArrow(begin, PACKETS)
+
+    def iterate(self, mail: DataFrame, iterations: int) -> DataFrame:
+        """The items' mail after some more iterations, with the results of the last."""
+        for done in range(iterations):
+            if done and done % _ITERATIONS_PER_JOB == 0:
+                mail = materialize(mail)
+            for kind in KINDS:
+                mail = self.step(kind, mail, report=done == iterations - 1)
+        return mail
+
+    def step(self, kind: str, mail: DataFrame, report: bool) -> DataFrame:
+        """Solve one side. The items pass on any results of the users along with their own."""
+        objectives, count, side = self.objectives, self.count, KINDS.index(kind)
+
+        def solve(stored: pa.Table, received: pa.Table) -> pa.Table:
+            packets = from_table(received)
+            sent = list(packets[Tag.RESULT]) if kind == "item" else []
+            if len(stored):
+                block = Block(stored, objectives)
+                block.solve(kind, packets)
+                sent += [*block.mail(count), *(block.results(side) if report else ())]
+            return to_table(sent)
+
+        delivered = self._by_block(self._condensed(mail))
+        return self._side(kind).cogroup(delivered).applyInArrow(solve, PACKETS)
+
+    def fitted(self, mail: DataFrame) -> DataFrame:
+        """The results in the mail as rows, each with the number of its ``side``."""
+        objectives = self.objectives
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _, *columns = factor_blocks.spans([len(objectives), *(o.width for o in objectives)])
+            for result in (each for batch in batches for each in from_table(batch)[Tag.RESULT]):
+                for fit, objective in enumerate(objectives):
+                    biases, factors = objective.finish(result.payload[:, columns[fit]])
+                    yield pa.record_batch(
+                        {
+                            "fit": np.full(len(biases), fit, np.int32),
+                            "id": result.ids,
+                            "weight": result.payload[:, fit],
+                            "bias": biases,
+                            "factors": from_matrix(factors),
+                            "side": np.full(len(biases), result.peer, np.int32),
+                        }
+                    )
+
+        return mail.where(_is(Tag.RESULT)).mapInArrow(unpack, f"{_FITTED}, side int")
+
+    def _by_block(self, packets: DataFrame) -> GroupedData:
+        return deal_evenly(packets, "block", self.count).groupBy("block")
+
+    def _side(self, kind: str) -> GroupedData:
+        """Every half-step has this same exchange, so Spark runs it once for a whole job."""
+        own = self.stored.where(F.col("side") == KINDS.index(kind)).drop("side")
+        return self._by_block(own.toDF(*own.columns))
+
+    def _condensed(self, mail: DataFrame) -> DataFrame:
+        """Add up moments in a tree if a heavy id has more senders than its block can listen to."""
+        size = sum((VECTOR + objective.width) ** 2 for objective in self.objectives)
+        fan_in = max(_NUMBERS_PER_ENTRY * task_entries(mail.sparkSession) // size, _LEAST_FAN_IN)
+
+        def add_up(sent: pa.Table) -> pa.Table:
+            packets = from_table(sent)[Tag.MOMENTS]
+            return to_table([Packet(*packets[0][:3], *factor_blocks.add_up(packets, size))])
+
+        senders = self.count if self.has_heavy_ids else 0
+        if senders <= fan_in:
+            return mail
+        mail = materialize(mail)
+        moments = mail.where(_is(Tag.MOMENTS))
+        while senders > fan_in:
+            relayed = moments.withColumn("peer", F.expr(f"int(peer div {fan_in})"))
+            moments = relayed.groupBy("block", "peer").applyInArrow(add_up, PACKETS)
+            senders = math.ceil(senders / fan_in)
+        return mail.where(~_is(Tag.MOMENTS)).union(moments)
+
+
+def _mark_heavy(cells: DataFrame, size: int, limit: int) -> tuple[DataFrame, bool]:
+    """Add whether each end has over ``limit`` cells, as ``KIND_heavy``, and tell if any has."""
+    if size <= limit:
+        return cells.withColumns({f"{kind}_heavy": F.lit(False) for kind in KINDS}), False
+    cells = materialize(cells)
+    ends = cells.selectExpr("stack(2, 'user', bigint(user_id), 'item', bigint(item_id)) (kind, id)")
+    heavy = materialize(ends.groupBy("kind", "id").count().where(F.col("count") > limit))
+    for kind in KINDS:
+        own = heavy.where(F.col("kind") == kind).selectExpr(f"id {kind}_id", f"true {kind}_heavy")
+        cells = lookup(cells, own, [f"{kind}_id"], "left").fillna({f"{kind}_heavy": False})
+    return cells, not heavy.isEmpty()
+
+
+def _is(tag: Tag) -> Column:
+    return F.col("tag") == int(tag)
+
+
+def _loss(mail: DataFrame, kind: str) -> float:
+    """The loss as it stood when the side with these results was solved."""
+    results = mail.where(_is(Tag.RESULT) & (F.col("peer") == KINDS.index(kind)))
+    return results.agg(F.sum("loss")).first()[0]

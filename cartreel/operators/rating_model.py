@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from cartreel.functions.arrays import dot
 from cartreel.functions.parsing import finite
 from cartreel.operators.joins import lookup
 from cartreel.session import concurrently
-from cartreel.sources.scratch import store
+from cartreel.sources.buckets import BucketedTable, write_bucketed
+from cartreel.sources.scratch import materialize
 from cartreel.sources.versions import Versions
 
 KINDS = ("user", "item")
@@ -24,6 +26,10 @@ class ModelSettings:
     """How a model is fitted. With ``rank=0`` it has biases only.
 
     A bias is a mean damped by that many extra ratings at the overall mean (Koren, 2010).
+
+    A ``joint`` fit instead learns the biases with the factors. Each rating adds to its loss the
+    squared error, and ``regularization`` times the squares of its user's and item's values. The
+    ``iterations`` are repeated until neither side could lower that loss by the share ``tolerance``.
     """
 
     rank: int = 8
@@ -35,6 +41,12 @@ class ModelSettings:
     bias_passes: int = 1
     lowest: float = 1.0
     highest: float = 5.0
+    joint: bool = False
+    tolerance: float = 0.002
+
+    def baseline(self, mean: float | None) -> float:
+        """The mean, or the middle of the scale for a model that has seen no ratings."""
+        return (self.lowest + self.highest) / 2 if mean is None else mean
 
     def damping(self, kind: str) -> float:
         return self.user_damping if kind == "user" else self.item_damping
@@ -66,8 +78,7 @@ class RatingModel:
     @property
     def baseline(self) -> float:
         """The estimate for an unknown user and an unknown item, before clipping."""
-        middle = (self.settings.lowest + self.settings.highest) / 2
-        return middle if self.mean is None else self.mean
+        return self.settings.baseline(self.mean)
 
     def side(self, kind: str) -> DataFrame:
         return self.users if kind == "user" else self.items
@@ -104,18 +115,37 @@ class RatingModel:
         """Publish this as the newest version under ``path``, and return it as read from there."""
         spark = self.users.sparkSession
         with Versions(spark, path).write(label) as draft:
-            concurrently(
-                spark,
-                lambda: store(self.users, f"{draft.path}/user"),
-                lambda: store(self.items, f"{draft.path}/item"),
-            )
+            sides = ((self.side(kind), f"{draft.path}/{kind}") for kind in KINDS)
+            concurrently(spark, *(partial(write_bucketed, *side, "id") for side in sides))
             draft.notes = {"mean": self.mean, "settings": asdict(self.settings)}
         return self.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
         """The newest finished version under ``path``."""
+        return PublishedModel(spark, path).whole()
+
+
+class PublishedModel:
+    """The version of a model that is the newest finished one when it is opened."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
         versions = Versions(spark, path)
-        folder, notes = versions.latest(), versions.latest_notes()
-        users, items = (spark.read.schema(SIDE_SCHEMA).parquet(f"{folder}/{k}") for k in KINDS)
-        return cls(notes["mean"], users, items, ModelSettings(**notes["settings"]))
+        self._spark, self._folder, self._notes = spark, versions.latest(), versions.latest_notes()
+
+    def whole(self) -> RatingModel:
+        reader = self._spark.read.schema(SIDE_SCHEMA)
+        return self._with_sides(*(reader.parquet(f"{self._folder}/{kind}") for kind in KINDS))
+
+    def part_for(self, user_ids: DataFrame, item_ids: DataFrame) -> RatingModel:
+        """The model of some users and items alone, fetched without shuffling the stored sides."""
+
+        def fetch(kind: str, ids: DataFrame) -> DataFrame:
+            return materialize(BucketedTable.open(self._spark, f"{self._folder}/{kind}").fetch(ids))
+
+        jobs = (partial(fetch, kind, ids) for kind, ids in zip(KINDS, (user_ids, item_ids)))
+        return self._with_sides(*concurrently(self._spark, *jobs))
+
+    def _with_sides(self, users: DataFrame, items: DataFrame) -> RatingModel:
+        settings = ModelSettings(**self._notes["settings"])
+        return RatingModel(self._notes["mean"], users, items, settings)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartreel.functions.arrays import pick
+from cartreel.kernels.postings import Floors, Scores
 from cartreel.session import cores, task_entries
 
 Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
@@ -24,16 +26,28 @@ Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 _TASKS_PER_CORE = 16
 
 
+class Tile(NamedTuple):
+    """Sparse queries and targets, and a way to get the scores between their rows in portions.
+
+    ``scores`` is told how to raise the floors from partial scores, and may leave out lower ones.
+    """
+
+    queries: pa.Table
+    targets: pa.Table
+    scores: Callable[[Floors], Iterator[Scores]]
+
+
+TileKernel = Callable[[Tile], Iterator[pa.Table]]
+
+
 def count_entries(rows: DataFrame, array: str) -> int:
     """The total length of an array column, which is how tiles are sized."""
     return rows.agg(F.sum(F.size(array))).first()[0] or 0
 
 
-def cut_into_blocks(
-    spark: SparkSession, entries: int, key: str, fewest: int = 1
-) -> tuple[int, Column]:
+def cut_into_blocks(spark: SparkSession, entries: int, key: str) -> tuple[int, Column]:
     """How many blocks so many target entries need, and the block of each ``key``."""
-    count = max(fewest, math.ceil(entries / task_entries(spark)))
+    count = max(1, math.ceil(entries / task_entries(spark)))
     return count, F.pmod(F.xxhash64(key, F.lit("block")), F.lit(count))
 
 
@@ -42,14 +56,19 @@ def tile_count(spark: SparkSession, entries: int) -> int:
     return max(cores(spark), math.ceil(entries / task_entries(spark)))
 
 
+def deal_evenly(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Partition by an ``int`` column that numbers ``count`` pieces of work from 0.
+
+    Hashing would put several pieces in one task and none in another, and adaptive execution would
+    merge pieces that are small in bytes but large in work.
+    """
+    return rows.repartitionById(min(count, _TASKS_PER_CORE * cores(rows.sparkSession)), number)
+
+
 def per_tile(
     rows: DataFrame, tiles: int, work: Callable[[pa.Table], Iterator[pa.Table]], schema: str
 ) -> DataFrame:
-    """Run ``work`` on the rows of each ``tile``, numbered from 0, with tiles dealt out evenly.
-
-    Hashing would put several tiles in one task and none in another, and adaptive execution would
-    merge tiles that are small in bytes but large in work.
-    """
+    """Run ``work`` on the rows of each ``tile``, numbered from 0, with tiles dealt out evenly."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in work(pa.Table.from_batches(batches).combine_chunks()):
@@ -57,13 +76,9 @@ def per_tile(
 
     # Spark takes quadratic time to convert a run of null lists to Arrow, so they are sent empty.
     lists = [name for name, data_type in rows.dtypes if data_type.startswith("array")]
-    return (
-        rows.withColumns({name: F.coalesce(name, F.array()) for name in lists})
-        .withColumn("tile", F.col("tile").cast("int"))
-        .repartitionById(min(tiles, _TASKS_PER_CORE * cores(rows.sparkSession)), "tile")
-        .groupBy("tile")
-        .applyInArrow(run, schema)
-    )
+    filled = rows.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    dealt = deal_evenly(filled.withColumn("tile", F.col("tile").cast("int")), "tile", tiles)
+    return dealt.groupBy("tile").applyInArrow(run, schema)
 
 
 def score_tiles(

@@ -1,26 +1,28 @@
 """Fitting the rating model, and keeping a fitted one current.
 
-Biases come first. ALS, which has none, then factorizes what they leave unexplained.
+Any number of models, such as the folds of a validation, are fitted in the same passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartreel.functions.arrays import zeros
+from cartreel.functions.arrays import dot, zeros
 from cartreel.kernels.layout import as_matrix, from_matrix
-from cartreel.operators.factorization import factorize, with_slots
+from cartreel.kernels.objectives import DampedBiases, JointBiases, Objective
+from cartreel.operators.factorization import factorize
 from cartreel.operators.joins import lookup, repeated_lookup
 from cartreel.operators.rating_model import (
+    KINDS,
     PAIR,
     SIDE_SCHEMA,
     ModelSettings,
@@ -32,49 +34,105 @@ from cartreel.sources.scratch import materialize
 # How firmly each earlier rating holds an id's factors in place when training continues.
 INERTIA = 0.5
 
+# The largest mean size of ratings that the penalties are meant for.
+_USUAL_MAGNITUDE = 5.0
 
-def pair_totals(ratings: DataFrame) -> DataFrame:
-    """A stored row per user and item with the number ``n`` and ``total`` of its usable ratings.
 
-    The ids are numbered here too, so that fits on any part of the rows can share that work.
-    """
-    usable = usable_ratings(ratings)
-    totals = usable.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    return with_slots(totals, usable)
+class Fit(NamedTuple):
+    """A model to be fitted: its settings, and the fold whose ratings it must not see."""
+
+    settings: ModelSettings
+    held_out: int | None = None
+
+
+@dataclass(frozen=True)
+class FittedModels:
+    """Models that were fitted together. The stored sides have a ``fit`` number before each id."""
+
+    fits: Sequence[Fit]
+    means: Sequence[float | None]
+    sides: Sequence[DataFrame]
+
+    def model(self, number: int) -> RatingModel:
+        sides = (side.where(F.col("fit") == number).drop("fit") for side in self.sides)
+        return RatingModel(self.means[number], *sides, self.fits[number].settings)
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``est`` of the model that a pair's ``fit`` names, and its ``bias_est``.
+
+        Both are clipped to the scale of the first model. The terms of an unknown id are 0.
+        """
+        baselines = [fit.settings.baseline(mean) for fit, mean in zip(self.fits, self.means)]
+        biased, clip = F.lit(baselines)[F.col("fit")], self.fits[0].settings.clip
+        for kind, side in zip(KINDS, self.sides):
+            own = side.selectExpr("fit", f"id {kind}_id", f"bias {kind}_bias", f"factors {kind}")
+            pairs = lookup(pairs, own, ["fit", f"{kind}_id"], "left")
+            biased += F.zeroifnull(f"{kind}_bias")
+        interaction = F.zeroifnull(dot(*map(F.col, KINDS)))
+        parts = pairs.withColumns({"bias_est": biased, "est": biased + interaction}).drop(*KINDS)
+        return parts.withColumns({name: clip(F.col(name)) for name in ("bias_est", "est")})
 
 
 def fit_biases(ratings: DataFrame, settings: ModelSettings = ModelSettings()) -> RatingModel:
     """The model without factors."""
     each = usable_ratings(ratings).selectExpr(*PAIR, "1L as n", "rating as total")
-    return fit_totals(each, replace(settings, rank=0))
+    mean, users, items = _biases(each, settings)
+    sides = (side.withColumn("factors", zeros(0)) for side in (materialize(users), items))
+    return RatingModel(mean, *sides, replace(settings, rank=0, joint=False))
 
 
 def fit_rating_model(ratings: DataFrame, settings: ModelSettings = ModelSettings()) -> RatingModel:
     """The model of all usable ratings. Up to rounding, it depends on nothing but the arguments."""
-    return fit_totals(pair_totals(ratings), settings)
+    return fit_together(ratings, [Fit(settings)]).model(0)
 
 
-def fit_totals(totals: DataFrame, settings: ModelSettings) -> RatingModel:
-    """Fit on ``pair_totals``, which several fits can share.
+def fit_together(
+    ratings: DataFrame, fits: Sequence[Fit], fold: Column | None = None
+) -> FittedModels:
+    """Fit several models for the shuffles of one. Each equals the model fitted by itself.
 
-    Every rating counts, in the biases and in the factors, even where a pair was rated repeatedly.
+    ``fold`` is a function of the user and the item with few values. Every rating counts, even where
+    a pair was rated repeatedly. If any model needs more iterations than another, all get them.
     """
-    mean, users, items = _biases(totals, settings)
-    users = materialize(users)
-    if settings.rank == 0:
-        sides = (side.withColumn("factors", zeros(0)) for side in (users, items))
-        return RatingModel(mean, *sides, settings)
-    als = ALS(
-        rank=settings.rank,
-        regParam=settings.regularization,
-        maxIter=settings.iterations,
-        seed=settings.seed,
+    usable = usable_ratings(ratings).withColumn("fold", F.lit(0) if fold is None else fold)
+    sums = F.count("*"), F.sum("rating"), F.sum(F.abs("rating"))
+    folds = {number: totals for number, *totals in usable.groupBy("fold").agg(*sums).collect()}
+    means, objectives = [], []
+    for fit in fits:
+        seen = [totals for number, totals in folds.items() if number != fit.held_out]
+        n, total, magnitude = map(sum, zip((0, 0.0, 0.0), *seen))
+        means.append(total / n if n else None)
+        objectives.append(_objective(fit, means[-1] or 0.0, magnitude / max(n, 1)))
+
+    cells = usable.groupBy(*PAIR, "fold").agg(
+        F.count("*").cast("double").alias("weight"), F.avg("rating").alias("value")
     )
-    cells = totals
-    for kind, side in (("user", users), ("item", items)):
-        cells = lookup(cells, side.selectExpr(f"id {kind}_id", f"bias {kind}_bias"), [f"{kind}_id"])
-    residuals = cells.withColumn("value", F.expr("total / n - user_bias - item_bias") - F.lit(mean))
-    return RatingModel(mean, *factorize(residuals, users, items, als), settings)
+    settings, size = [fit.settings for fit in fits], sum(n for n, *_ in folds.values())
+    # Each pass of the biases takes an iteration, and the first has no item biases to start from.
+    iterations = max(max(each.iterations - 1, 1) + each.bias_passes for each in settings)
+    tolerance = min((each.tolerance for each in settings if each.joint), default=None)
+    sides = [
+        side.selectExpr("fit", "id", "bigint(rint(weight)) as n_ratings", "bias", "factors")
+        for side in factorize(cells, size, objectives, iterations, tolerance)
+    ]
+    return FittedModels(fits, means, sides)
+
+
+def _objective(fit: Fit, mean: float, magnitude: float) -> Objective:
+    """Ratings far beyond the scale are fitted in larger units, so that the penalty keeps pace."""
+    settings = fit.settings
+    shared = {
+        "rank": settings.rank,
+        "regularization": settings.regularization,
+        "seed": settings.seed,
+        "held_out": fit.held_out,
+        "mean": mean,
+        "unit": max(magnitude / _USUAL_MAGNITUDE, 1.0),
+    }
+    if settings.joint:
+        return JointBiases(**shared)
+    dampings = {f"{kind}_damping": settings.damping(kind) for kind in KINDS}
+    return DampedBiases(passes=settings.bias_passes, **dampings, **shared)
 
 
 def _biases(totals: DataFrame, settings: ModelSettings) -> tuple[float, DataFrame, DataFrame]:

@@ -20,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Like ``qualified`` without escaping, as Spark's catalog takes a location."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def locate_in_task(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a ``qualified`` URI, for code that has no session."""
     return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from cartreel.queries import ratings_sql, recommendations_sql
+from cartreel.queries.catalog_sql import WITH_USABLE
 from tests.support import assert_same_rows, sql_connection, tuples
+from tests.test_factorization import joint_losses
 
 needs = pytest.mark.needs
 MODEL = "train_rating_model"
@@ -28,6 +30,17 @@ def test_factors_cut_the_training_error(with_model):
     assert rmse < 0.95 * bias_rmse
 
 
+@needs("train_joint_rating_model")
+def test_the_joint_model_has_settled_and_halves_the_error_of_the_biases(tables, result):
+    model = result("train_joint_rating_model")
+    connection = sql_connection(tables).register("model", model)
+    [(rmse, bias_rmse)] = connection.sql(ratings_sql.TRAINING_ERRORS_FROM_MODEL).fetchall()
+    assert rmse <= bias_rmse / 2 and {len(factors) for factors in model["factors"]} == {100}
+    ratings = connection.sql(f"WITH {WITH_USABLE} FROM usable").fetchall()
+    loss, *reachable = joint_losses(tuples(model), ratings)
+    assert min(reachable) >= 0.997 * loss
+
+
 @pytest.mark.parametrize("name", [pytest.param(n, marks=needs(MODEL, n)) for n in FROM_MODEL])
 def test_result_follows_from_the_trained_model(with_model, result, name):
     expected = with_model(FROM_MODEL[name])

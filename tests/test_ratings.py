@@ -8,18 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartreel.operators import evaluation, factorization
+from cartreel.operators import evaluation
 from cartreel.operators.evaluation import rating_errors, split_by_time
 from cartreel.operators.rating_model import SIDE_SCHEMA, ModelSettings, RatingModel
-from cartreel.operators.training import (
-    continue_training,
-    fit_biases,
-    fit_rating_model,
-    fit_totals,
-    pair_totals,
-)
+from cartreel.operators.training import continue_training, fit_biases, fit_rating_model
 from cartreel.plans import model_upkeep
 from cartreel.queries.ratings import warm_start_rating_model
+from cartreel.session import TASK_ENTRIES, with_settings
 from tests.films import planted_ratings
 from tests.support import assert_same_rows, frame, tuples, write_tables
 
@@ -87,8 +82,10 @@ def test_a_model_without_ratings_is_empty_but_still_answers(spark):
     assert tuples(model.predict(frame(spark, [(1, 1)], "score_pairs")).select("est")) == [(3.0,)]
 
 
-def test_a_wild_rating_leaves_the_factors_finite(spark):
-    model = fit_rating_model(frame(spark, [*FEW, (1, 103, 1e200)], "ratings"))
+@pytest.mark.parametrize("joint", [False, True])
+def test_a_wild_rating_leaves_the_factors_finite(spark, joint):
+    ratings = frame(spark, [*FEW, (1, 103, 1e200)], "ratings")
+    model = fit_rating_model(ratings, ModelSettings(joint=joint))
     assert np.isfinite(tuples(model.rows().select("factors"))).all()
 
 
@@ -117,19 +114,9 @@ def test_the_model_does_not_depend_on_the_size_of_tasks(cramped, earlier_model):
     assert_same_rows(fit_rating_model(training).rows(), earlier_model.rows(), 1e-5)
 
 
-def test_splitting_heavy_ids_costs_little_accuracy(planted, earlier_model, monkeypatch):
-    monkeypatch.setattr(factorization, "_CELLS_PER_SLOT", 60)
-    training, test = split_by_time(planted, CUTOFF)
-    split = fit_rating_model(training)
-    assert split.items.agg(F.max("n_ratings")).first()[0] > 60
-    assert split.rows().count() == earlier_model.rows().count()
-    assert rmse_of(split, test) < 1.1 * rmse_of(earlier_model, test)
-
-
-def test_even_split_items_get_the_least_squares_factors_of_all_their_rows(spark, monkeypatch):
-    monkeypatch.setattr(factorization, "_CELLS_PER_SLOT", 25)
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+def test_even_heavy_items_get_the_least_squares_factors_of_all_their_rows(spark):
+    small = {TASK_ENTRIES: "150", "spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
+    session = with_settings(spark, small)
     ratings = PLANTED + [(user, item, 1.0, None) for user, item, *_ in PLANTED[::7]] * 3
     model = fit_rating_model(frame(session, ratings, "ratings"))
     learned = {row[:2]: row[4:] for row in tuples(model.rows())}
@@ -141,12 +128,6 @@ def test_even_split_items_get_the_least_squares_factors_of_all_their_rows(spark,
         np.testing.assert_allclose(factors, np.linalg.solve(x.T @ x + penalty, x.T @ y), atol=1e-9)
 
 
-def test_the_last_iteration_is_the_same_whoever_runs_it(spark):
-    totals = pair_totals(frame(spark, PLANTED + PLANTED[::7] * 3, "ratings"))
-    own = fit_totals(totals.withColumn("split", F.lit(True)), ModelSettings())
-    assert_same_rows(own.rows(), fit_totals(totals, ModelSettings()).rows(), 1e-5)
-
-
 def test_ratings_on_a_far_larger_scale_are_fitted_as_they_are(spark):
     ratings = frame(spark, [(*row[:2], 100 * row[2]) for row in PLANTED], "ratings")
     estimates = fit_rating_model(ratings).predict(ratings)
