@@ -7,7 +7,7 @@ of both vectors can still reach it (Bayardo, Ma and Srikant, 2007; Anastasiu and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from cartreel.kernels.layout import runs, stable_order, strips
 _COMMON_SHARE = 1 / 32
 
 # Far above any rounding error in a bound, and far below any threshold.
-_SLACK = 1e-6
+SLACK = 1e-6
 
 
 class Entries(NamedTuple):
@@ -33,12 +33,16 @@ class Entries(NamedTuple):
 
 
 class Scores(NamedTuple):
-    """Scores of query rows against target columns, sorted by row and column."""
+    """Scores of query rows against target columns."""
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
+    @staticmethod
+    def joined(parts: Sequence[Scores]) -> Scores:
+        return Scores(*map(np.concatenate, zip(*parts)))
+
     def at(self, index: np.ndarray) -> Scores:
         return Scores(self.rows[index], self.columns[index], self.values[index])
 
@@ -59,12 +63,12 @@ def scores_reaching(asked: Entries, held: Entries, floors_of: Floors) -> Iterato
 
     for start, stop in strips(8 * np.bincount(asked.rows, sizes[asked.codes])):
         strip = rare_asked.at(slice(*np.searchsorted(rare_asked.rows, [start, stop])))
-        partial = _added_up(rare.products(strip, sizes[strip.codes]), width)
-        floors = floors_of(partial, height) - _SLACK
+        partial = added_up(rare.products(strip, sizes[strip.codes]), width)
+        floors = floors_of(partial, height) - SLACK
         ceilings = partial.values + tails.bounds(partial)
         hopeful = partial.at(np.flatnonzero(ceilings >= floors[partial.rows]))
         further = tails.candidates(start, stop, floors)
-        cells = _added_up(Scores(*map(np.concatenate, zip(hopeful, further))), width)
+        cells = added_up(Scores.joined([hopeful, further]), width)
         cells = cells._replace(values=cells.values + tails.scores(cells))
         yield cells.at(cells.values >= floors[cells.rows])
 
@@ -117,7 +121,7 @@ class _Tails:
         """With values of 0, the cells of some rows that common terms alone may lift high enough."""
         span = slice(self._offsets[start], self._offsets[stop])
         asked = self._asked.at(span)
-        needed = np.minimum(floors[asked.rows] / np.maximum(self._asked_rest[span], _SLACK), 2)
+        needed = np.minimum(floors[asked.rows] / np.maximum(self._asked_rest[span], SLACK), 2)
         ends = np.searchsorted(self._keys, 4.0 * asked.codes - needed, "right")
         cells = self._index.products(asked, ends - self._index.starts[asked.codes])
         return cells._replace(values=np.zeros(len(cells.rows)))
@@ -131,8 +135,8 @@ class _Tails:
         return np.bincount(cell, self._asked.weights[entries] * theirs, len(counts))
 
 
-def _added_up(products: Scores, width: int) -> Scores:
-    """One score for each cell that has any products."""
+def added_up(products: Scores, width: int) -> Scores:
+    """One score for each cell that has any products, sorted by row and column."""
     if not len(products.rows):
         return products
     top, bits = products.rows.min(), int(width).bit_length()

@@ -1,13 +1,13 @@
 """Each film's most similar films, exactly.
 
 A plain self-join on terms would make a row for every two films that share a word, which is about a
-quarter of all pairs. Instead whole lists of postings are joined (see ``term_join``), a task adds up
-only the scores that can still enter a list, and only each query's best ones leave it.
+quarter of all pairs. Instead each query first gets a floor that its list is known to reach. It then
+meets only the films that may beat that floor (see ``term_join``), and only its best leave a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal, get_args
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from cartreel.functions.numbers import SCORE_DECIMALS, best_first
 from cartreel.functions.parsing import once
 from cartreel.kernels.layout import as_lists, list_entries, place_in_row
-from cartreel.kernels.postings import Scores, scores_reaching
+from cartreel.kernels.postings import Scores
 from cartreel.kernels.selection import first_of_each, kth_highest
 from cartreel.operators.joins import lookup
+from cartreel.operators.prefix_join import with_floors
 from cartreel.operators.ranking import first_per_group, top_k
-from cartreel.operators.term_join import Side, join_on_terms
+from cartreel.operators.term_join import join_on_terms
 from cartreel.operators.tfidf import (
     CATALOG_ORDER,
     FILM_KEY,
@@ -33,6 +34,7 @@ from cartreel.operators.tfidf import (
     first_copies,
     shared_terms,
 )
+from cartreel.operators.tiles import Tile
 from cartreel.session import concurrently
 from cartreel.sources.scratch import materialize
 
@@ -117,13 +119,13 @@ def varied_neighbor_rows(
     Families that score 0 complete a short list, in the order of their first films.
     """
     vectors = first_copies(shared_terms(model.vectors), 1).join(families, "catalog_id")
-    targets = materialize(vectors.select(*FILM_KEY, "family_id", "signature", "terms", "weights"))
+    targets = materialize(vectors)
     signatures = model.vectors.select("catalog_id", "signature")
     signed = materialize(
         families.join(seeds, "catalog_id", "left_semi").join(signatures, "catalog_id", "left")
     )
     queries = materialize(targets.join(signed, "signature", "left_semi"))
-    matches = _by_signature(_matches_by_tile(queries, targets, k, ["family_id"])[0], queries)
+    matches = _by_signature(_matches_by_tile(queries, targets, k)[0], queries)
     scored = lookup(signed.select("catalog_id", "signature"), matches, ["signature"])
 
     members = model.films.select(*FILM_KEY).join(families, "catalog_id")
@@ -171,8 +173,8 @@ def _zero_scores(films: list[Row]) -> Column:
 
 def _best_matches(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """For queries with distinct signatures, the ordered ``neighbors`` with a positive score."""
-    lists, tiles = _matches_by_tile(queries, targets, k)
-    if tiles > 1:
+    lists, scattered = _matches_by_tile(queries, targets, k)
+    if scattered:
         gathered = lists.repartition("catalog_id").sortWithinPartitions("catalog_id")
         lists = gathered.mapInArrow(partial(_merge_lists, k=k), lists.schema)
     return _by_signature(lists, queries)
@@ -194,7 +196,8 @@ def _merge_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
         rows = owners[origins]
         neighbor_ids, row_nos, scores = (field.to_numpy() for field in films.flatten())
         order = np.lexsort((neighbor_ids, row_nos, -np.round(scores, SCORE_DECIMALS), rows))
-        best = order[place_in_row(rows) < k]
+        order = order[first_of_each(rows, neighbor_ids[order])]
+        best = order[place_in_row(rows[order]) < k]
         neighbors = as_lists(rows[best], films.take(best), len(ids))
         merged = pa.table([ids, neighbors], schema=batch.schema)
         last = merged[-1:]
@@ -202,42 +205,48 @@ def _merge_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
     yield from last.to_batches()
 
 
-def _matches_by_tile(
-    queries: DataFrame, targets: DataFrame, k: int, extra: Sequence[str] = ()
-) -> tuple[DataFrame, int]:
-    """Each query's id and ``k`` best ``neighbors`` per tile, and its number of tiles."""
-    return join_on_terms(
-        queries.select("catalog_id", *extra, "terms", "weights"),
-        targets.select(*FILM_KEY, *extra, "terms", "weights"),
-        partial(_keep_best, k=k),
-        f"catalog_id bigint, neighbors {_LIST_TYPE}",
-    )
+def _matches_by_tile(queries: DataFrame, targets: DataFrame, k: int) -> tuple[DataFrame, bool]:
+    """Each query's id and ``k`` best ``neighbors`` per tile, and whether it may have several."""
+    add_floors = partial(with_floors, k=k, group="catalog_id")
+    if "family_id" in targets.columns:
+        # One of the families that make a floor may be the query's own.
+        add_floors = partial(with_floors, k=k + 1, group="family_id")
+    schema = f"catalog_id bigint, neighbors {_LIST_TYPE}"
+    sides = (side.drop("copy") for side in (queries, targets))
+    return join_on_terms(*sides, add_floors, partial(_keep_best, k=k), schema)
 
 
-def _keep_best(queries: Side, targets: Side, k: int) -> Iterator[pa.Table]:
+def _keep_best(tile: Tile, k: int) -> Iterator[pa.Table]:
     """Where films have a ``family_id``, only the best of each foreign family can be a match."""
-    ids, row_nos = map(targets.column, FILM_KEY)
-    by_family = "family_id" in targets.films.column_names
-
-    def ranked(scores: Scores) -> Scores:
-        rounded = np.round(scores.values, SCORE_DECIMALS)
-        order = np.lexsort((ids[scores.columns], row_nos[scores.columns], -rounded, scores.rows))
-        scores = scores.at(order[rounded[order] >= _SMALLEST_SCORE])
-        if not by_family:
-            return scores
-        families = targets.column("family_id")[scores.columns]
-        best = first_of_each(scores.rows, families)
-        return scores.at(best[families[best] != queries.column("family_id")[scores.rows[best]]])
+    ids, row_nos = (tile.targets[name].to_numpy() for name in FILM_KEY)
+    by_family = "family_id" in tile.targets.column_names
+    groups = tile.targets["family_id"].to_numpy() if by_family else ids
+    tie_ranks = np.argsort(np.lexsort((ids, row_nos)))
+
+    def leading(scores: Scores) -> Scores:
+        eligible = np.round(scores.values, SCORE_DECIMALS) >= _SMALLEST_SCORE
+        if by_family:
+            eligible &= groups[scores.columns] != tile.queries["family_id"].to_numpy()[scores.rows]
+        rows, columns, values = scores = scores.at(eligible)
+        order = np.lexsort((tie_ranks[columns], -np.round(values, SCORE_DECIMALS), rows))
+        order = order[first_of_each(rows[order], groups[columns[order]])]
+        return scores.at(order[place_in_row(rows[order]) < k])
 
     def floors(partial_scores: Scores, height: int) -> np.ndarray:
-        rows, _, values = ranked(partial_scores) if by_family else partial_scores
+        rows, _, values = leading(partial_scores) if by_family else partial_scores
         return kth_highest(rows, values, k, height)
 
-    found = map(ranked, scores_reaching(queries.entries, targets.entries, floors))
-    best = [scores.at(place_in_row(scores.rows) < k) for scores in found]
-    if best:
-        rows, columns, values = map(np.concatenate, zip(*best))
+    held, size = [], 0
+    for scores in tile.scores(floors):
+        held.append(scores)
+        size += len(scores.rows)
+        if size > 2 * k * len(tile.queries):
+            held = [leading(Scores.joined(held))]
+            size = len(held[0].rows)
+    if held:
+        rows, columns, values = leading(Scores.joined(held))
         fields = [ids[columns], row_nos[columns], values]
         neighbors = pa.StructArray.from_arrays(fields, ["neighbor_id", "row_no", "score"])
-        lists = as_lists(rows, neighbors, len(queries.films))
-        yield pa.table({"catalog_id": queries.films["catalog_id"], "neighbors": lists})
+        lists = as_lists(rows, neighbors, len(tile.queries))
+        found = pa.table({"catalog_id": tile.queries["catalog_id"], "neighbors": lists})
+        yield found.take(np.unique(rows))

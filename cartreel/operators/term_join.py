@@ -1,103 +1,94 @@
-"""Bringing together the sparse vectors that share a term, in tiles of bounded size.
+"""Exact scores between sparse unit vectors, in tiles of bounded size.
 
-Queries are cut into shards and targets into blocks. Each side is turned into one list of postings
-per term and part, and the lists meet in an equi-join on the term. A tile is what the join yields
-for one shard and one block. So vectors without a shared term never meet, a term that only one side
-has is not sent on, and a term that every film has weighs no more on one tile than on another.
-
-Targets that are few enough for a single block are copied to each shard instead, as in a broadcast
-join. The tiles hold the same postings either way.
+Targets that are few enough for one task are copied to each shard of the queries, as in a broadcast
+join. Beyond that, vectors meet by the terms of their prefixes (see ``prefix_join``). That would
+cost a very long vector the square of its length, and such a vector shares terms with most others
+anyway, so it is compared with whole blocks of them instead. The scores are the same either way.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartreel.kernels.layout import list_entries, stable_order
-from cartreel.kernels.postings import Entries
+from cartreel.kernels.postings import Floors, Scores, scores_reaching
 from cartreel.kernels.products import coded_entries
-from cartreel.operators.joins import lookup
-from cartreel.operators.tiles import count_entries, cut_into_blocks, per_tile, score_tiles
-from cartreel.session import concurrently, cores, task_entries
-from cartreel.sources.scratch import materialize
+from cartreel.operators.joins import spread
+from cartreel.operators.prefix_join import in_term_order, join_on_prefixes
+from cartreel.operators.tiles import Tile, TileKernel, count_entries, cut_into_blocks, score_tiles
+from cartreel.session import concurrently, task_entries
 
-_VECTOR = ("terms", "weights")
+# A vector with more terms than this is compared block by block.
+LONG_VECTOR = 512
 
+# A query and a target that agree in these are the same vector, and travel together.
+_IDENTITY = ["catalog_id", "signature"]
 
-class Side(NamedTuple):
-    """The films of one side of a tile, without their vectors, and their entries by row."""
 
-    films: pa.Table
-    entries: Entries
+def join_on_terms(
+    queries: DataFrame,
+    targets: DataFrame,
+    add_floors: Callable[[DataFrame], DataFrame],
+    kernel: TileKernel,
+    schema: str,
+) -> tuple[DataFrame, bool]:
+    """The rows of ``kernel`` on every tile, and whether a query may have been in several tiles.
+
+    Both sides are stored, and have the same columns: a unique ``catalog_id``, its ``signature``,
+    ``terms``, ``weights`` and ``doc_freqs``, and any further numbers that the kernel needs.
+
+    Where one tile cannot see all targets, ``add_floors`` gives the queries among vectors from
+    ``in_term_order`` a ``floor``, which all their tiles share. Every score that reaches it is then
+    whole in some tile, and other tiles may repeat the pair with a lower one.
+    """
+    spark = targets.sparkSession
+    load, size = _sizes(queries, targets)
+    if size <= task_entries(spark):
+        unbounded = queries.withColumn("floor", F.lit(0.0))
+        return _block_by_block(unbounded, targets, load, size, kernel, schema), False
 
-    def column(self, name: str) -> np.ndarray:
-        return self.films[name].to_numpy()
+    asking = queries.select(*_IDENTITY, F.lit(True).alias("is_query"))
+    members = spread(targets).join(asking, _IDENTITY, "left").withColumn("is_target", F.lit(True))
+    visitors = queries.join(targets, _IDENTITY, "left_anti").withColumn("is_query", F.lit(True))
+    both = members.unionByName(visitors, allowMissingColumns=True).drop("signature")
+    vectors = add_floors(in_term_order(both.fillna(False, ["is_query", "is_target"])))
 
+    is_long = F.size("weights") > LONG_VECTOR
+    found = [join_on_prefixes(vectors.where(~is_long), kernel, schema)]
+    asked, held = vectors.where("is_query"), vectors.where("is_target")
+    for sides in ((asked.where(is_long), held), (asked.where(~is_long), held.where(is_long))):
+        if all(sizes := _sizes(*sides)):
+            found.append(_block_by_block(*sides, *sizes, kernel, schema))
+    return reduce(DataFrame.unionByName, found), True
 
-TileKernel = Callable[[Side, Side], Iterator[pa.Table]]
 
+def _sizes(*sides: DataFrame) -> list[int]:
+    counts = (partial(count_entries, side, "weights") for side in sides)
+    return concurrently(sides[0].sparkSession, *counts)
 
-def join_on_terms(
-    queries: DataFrame | None, targets: DataFrame, kernel: TileKernel, schema: str
-) -> tuple[DataFrame, int]:
-    """The rows of ``kernel(queries, targets)`` on every tile, and how many tiles a query may be in.
 
-    Both sides are stored, and have a unique ``catalog_id``, ``terms``, ``weights`` and any further
-    numbers that the kernel needs. Two vectors meet in one tile at most. Without ``queries`` the
-    targets are joined with each other, and films from different blocks meet in one order only.
-    """
-    spark, mirrored = targets.sparkSession, queries is None
-    queries = targets if mirrored else queries
-    load, size = concurrently(
-        spark, lambda: count_entries(queries, "weights"), lambda: count_entries(targets, "weights")
-    )
-    if size <= task_entries(spark):
-        asking = queries.withColumns({"query_id": F.col("catalog_id"), "block": F.lit(0)})
-        held = targets.withColumn("block", F.lit(0))
-        rows = score_tiles(asking, held, [load], lambda *tile: kernel(*_whole_sides(*tile)), schema)
-        return rows, 1
-
-    # With this many parts on each side, there is a tile for every core.
-    fewest = math.isqrt(2 * cores(spark))
-    blocks, block = cut_into_blocks(spark, size, "catalog_id", fewest)
-    shards, shard = cut_into_blocks(spark, load, "catalog_id", fewest)
-    asked, held = concurrently(
-        spark,
-        lambda: _posting_lists(queries, shard).toDF("term", "shard", "asked"),
-        lambda: _posting_lists(targets, block).toDF("term", "block", "held"),
-    )
-    met = lookup(asked, held, ["term"]).where("shard <= block" if mirrored else "true")
-    tiles = met.select((F.col("shard") * blocks + F.col("block")).alias("tile"), "asked", "held")
-
-    def work(tile: pa.Table) -> Iterator[pa.Table]:
-        return kernel(_listed_side(tile["asked"]), _listed_side(tile["held"]))
-
-    return per_tile(tiles, shards * blocks, work, schema), blocks
-
-
-def _posting_lists(vectors: DataFrame, part: Column) -> DataFrame:
-    """A stored row for each term and part, with the films that have the term and its weights."""
-    film = vectors.drop(*_VECTOR).columns
-    entry = F.inline(F.arrays_zip(*_VECTOR)).alias("term", "weight")
-    postings = vectors.select(part.alias("part"), *film, entry).groupBy("term", "part")
-    return materialize(postings.agg(F.collect_list(F.struct(*film, "weight")).alias("postings")))
-
-
-def _whole_sides(queries: pa.Table, targets: pa.Table) -> Iterator[Side]:
-    return map(Side, (queries, targets), coded_entries(queries, targets))
-
-
-def _listed_side(lists: pa.ChunkedArray) -> Side:
-    """A side from one list of postings per term."""
-    codes, postings = list_entries(lists)
-    ids = postings.field("catalog_id").to_numpy()
-    _, firsts, rows = np.unique(ids, return_index=True, return_inverse=True)
-    entries = Entries(rows, codes, postings.field("weight").to_numpy())
-    return Side(pa.Table.from_struct_array(postings.take(firsts)), entries.at(stable_order(rows)))
+def _block_by_block(
+    queries: DataFrame, targets: DataFrame, load: int, size: int, kernel: TileKernel, schema: str
+) -> DataFrame:
+    """Score queries with ``load`` entries against every block of targets with ``size`` entries."""
+    blocks, block = cut_into_blocks(targets.sparkSession, size, "catalog_id")
+
+    def score(asking: pa.Table, held: pa.Table) -> Iterator[pa.Table]:
+        def scores(floors_of: Floors) -> Iterator[Scores]:
+            def floors(partial_scores: Scores, height: int) -> np.ndarray:
+                return np.maximum(floors_of(partial_scores, height), asking["floor"][:height])
+
+            return scores_reaching(*coded_entries(asking, held), floors)
+
+        return kernel(Tile(asking, held, scores))
+
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    queries = queries.withColumn("block", every_block).withColumn("query_id", F.col("catalog_id"))
+    unused = ("signature", "doc_freqs", "rests", "packed")
+    sides = (side.drop(*unused) for side in (queries, targets.withColumn("block", block)))
+    return score_tiles(*sides, [load] * blocks, score, schema)

@@ -93,10 +93,9 @@ def unit_vectors(counts: DataFrame, n_films: int) -> DataFrame:
 
 
 def all_terms(vectors: DataFrame) -> DataFrame:
-    """Vectors as parallel lists of ``terms`` and ``weights``, the form that searches take."""
-    return vectors.selectExpr(
-        *FILM_KEY, "signature", "entries.term as terms", "entries.weight as weights"
-    )
+    """Vectors as lists of ``terms``, ``weights`` and ``doc_freqs``, the form that searches take."""
+    lists = (f"entries.{field} as {field}s" for field in ("term", "weight", "doc_freq"))
+    return vectors.selectExpr(*FILM_KEY, "signature", *lists)
 
 
 def shared_terms(vectors: DataFrame) -> DataFrame:
@@ -111,6 +110,7 @@ def shared_terms(vectors: DataFrame) -> DataFrame:
         "signature",
         "array_append(entries.term, '#' || signature) as terms",
         f"array_append(entries.weight, {own}) as weights",
+        "array_append(entries.doc_freq, 1L) as doc_freqs",
     )
 
 
@@ -176,6 +176,18 @@ class TextModel:
     def shape(self) -> DataFrame:
         return matrix_shape(self.films.count(), self.vectors.count(), self.vocabulary)
 
+    def pruned(self, min_doc_freq: int) -> TextModel:
+        """The model of just the terms that so many films have, scaled to unit length again.
+
+        Word pairs stay as they were formed, and every film still counts. Only a whole model knows
+        when a term becomes frequent enough, so ``revise`` that and prune it afterwards.
+        """
+        if min_doc_freq <= 1:
+            return self
+        kept = F.col("doc_freq") >= min_doc_freq
+        vectors = materialize(unit_vectors(self.weights().where(kept), self.films.count()))
+        return TextModel(self.films, self.vocabulary.where(kept), vectors)
+
     def transform(self, films: DataFrame, analyzer: Analyzer) -> DataFrame:
         """Stored vectors for films outside the model. Terms unknown to it are discarded."""
         counts = analyzer.term_counts(materialize(films))
