@@ -3,14 +3,20 @@
 Product names make poor column names: Spark folds their case, and they hold dots and backticks.
 Columns are named by position instead, and a separate table says which product each stands for.
 
-No table can have arbitrarily many columns, so products come in *column groups* of ``GROUP_WIDTH``.
-A row holds the cells of the group in its ``column_group``. Cells in groups for which it has no row
-are 0, and a row of nothing but zeros is in group 0. Mining never takes this route.
+No file should have arbitrarily many columns, so a table is stored as vertical *parts* of
+``PART_WIDTH`` products. Every part has all rows, under the same key. Side by side they are one
+table with a column for each product, and a reader opens only the parts that hold the products it
+wants. Mining never takes this route.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartreel.functions.parsing import once
@@ -18,91 +24,181 @@ from cartreel.operators.baskets import BASKET_KEY, with_parsed_dates
 from cartreel.operators.joins import lookup
 from cartreel.operators.profile import distinct_items
 from cartreel.operators.ranking import number_rows
-from cartreel.sources.scratch import materialize
+from cartreel.session import concurrently
+from cartreel.sources.files import publish_text, read_text
+from cartreel.sources.scratch import materialize, store
 
-GROUP_WIDTH = 1_000
+PART_WIDTH = 1_000
 
+_DESCRIPTION = "table.json"
 
-def product_columns(purchases: DataFrame, group_width: int = GROUP_WIDTH) -> DataFrame:
-    """``position`` (from 0, in order of name), ``column_group``, ``column_name`` and ``item``."""
-    numbered = number_rows(materialize(distinct_items(purchases)), ["item"], "number")
-    return numbered.selectExpr(
-        "int(number - 1) as position",
-        f"int((number - 1) div {group_width}) as column_group",
-        f"concat('product_', (number - 1) % {group_width}) as column_name",
-        "item",
-    )
 
+@dataclass(frozen=True)
+class WideTable:
+    """A stored table of ``width`` products in parts of ``part_width``, with a row ``key``."""
 
-def _cell_names(columns: DataFrame) -> list[str]:
-    """The names of the columns that every group uses for its products, in order."""
-    return [f"product_{place}" for place in range(columns.where("column_group = 0").count())]
+    spark: SparkSession
+    folder: str
+    key: Sequence[str]
+    width: int
+    part_width: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> WideTable:
+        """Fails unless all parts have been written."""
+        return cls(spark, folder, **json.loads(read_text(spark, f"{folder}/{_DESCRIPTION}")))
 
-def _cells(purchases: DataFrame, columns: DataFrame, width: int) -> DataFrame:
-    """Each purchase with the ``column_group`` of its product, and its ``place`` there or null."""
-    rows = with_parsed_dates(purchases).select(*BASKET_KEY, "item")
-    places = columns.selectExpr("item", "column_group", f"position - column_group * {width} place")
-    return lookup(rows, places, ["item"], "left").fillna({"column_group": 0})
+    @property
+    def n_parts(self) -> int:
+        return max(-(-self.width // self.part_width), 1)
+
+    def columns(self) -> DataFrame:
+        """``position`` (from 0, in order of name), ``part``, ``column_name`` and ``item``."""
+        return self.spark.read.parquet(f"{self.folder}/columns")
+
+    def positions(self, number: int) -> range:
+        """The positions of the products in one part."""
+        return range(number * self.part_width, min((number + 1) * self.part_width, self.width))
+
+    def part(self, number: int) -> DataFrame:
+        """All rows with their member, date and key, and the product columns of one part."""
+        return self.spark.read.parquet(self.part_path(number))
 
+    def part_path(self, number: int) -> str:
+        return f"{self.folder}/part-{number:05d}"
 
-def one_hot(purchases: DataFrame, columns: DataFrame) -> DataFrame:
-    """Every purchase row, once, with a 0/1 column per product in place of its name."""
-    names = _cell_names(columns)
-    flags = (f"if(place <=> {i}, 1Y, 0Y) as {name}" for i, name in enumerate(names))
-    return _cells(purchases, columns, len(names)).selectExpr(*BASKET_KEY, *flags, "column_group")
+    def select(self, items: Sequence[str] | None = None) -> DataFrame:
+        """All rows with the columns of the given products, or of all, from just their parts."""
+        wanted = range(self.width)
+        if items is not None:
+            listed = self.columns().where(F.col("item").isin(list(items)))
+            wanted = sorted(row.position for row in listed.collect())
+        first, *others = sorted({position // self.part_width for position in wanted}) or [0]
+        parts = (self.part(n).select(*self.key, *_names(self.positions(n))) for n in others)
+        joined = reduce(lambda left, right: left.join(right, [*self.key]), parts, self.part(first))
+        return joined.select(*BASKET_KEY, *_names(wanted))
 
 
-def basket_matrix(purchases: DataFrame, columns: DataFrame) -> DataFrame:
-    """For each member and date, the number of its purchase rows in a column per product.
+def one_hot(purchases: DataFrame, folder: str, part_width: int = PART_WIDTH) -> WideTable:
+    """Store every purchase row, once, with a 0/1 column per product in place of its name.
 
-    Rows stay sparse through the shuffles and are widened only at the end.
+    Rows may repeat, so their key is a ``row_id`` of its own.
     """
-    names, cell = _cell_names(columns), F.expr("if(place is null, null, struct(place, count))")
-    sparse = (
-        _cells(purchases, columns, len(names))
+    columns = _store_columns(purchases, folder, part_width)
+    rows = _positioned(purchases, columns).withColumn("row_id", F.monotonically_increasing_id())
+    table = WideTable(purchases.sparkSession, folder, ["row_id"], columns.count(), part_width)
+    return _store_parts(table, rows, lambda position: f"if(position <=> {position}, 1Y, 0Y)")
+
+
+def basket_matrix(purchases: DataFrame, folder: str, part_width: int = PART_WIDTH) -> WideTable:
+    """Store, for each member and date, the number of its purchase rows in a column per product.
+
+    Rows stay sparse through the shuffles and are widened only as they are written.
+    """
+    columns = _store_columns(purchases, folder, part_width)
+    cell = F.expr("if(position is null, null, struct(position, count))")
+    rows = (
+        _positioned(purchases, columns)
         .dropna(subset=BASKET_KEY)
-        .groupBy(*BASKET_KEY, "column_group", "place")
+        .groupBy(*BASKET_KEY, "position")
         .count()
-        .groupBy(*BASKET_KEY, "column_group")
+        .groupBy(*BASKET_KEY)
         .agg(F.collect_list(cell).alias("cells"))
         .withColumn("cells", once(F.map_from_entries("cells")))
     )
-    counts = (f"coalesce(cells[{i}], 0L) as {name}" for i, name in enumerate(names))
-    return sparse.selectExpr(*BASKET_KEY, *counts, "column_group")
-
-
-def _positive_cells(wide: DataFrame, columns: DataFrame) -> DataFrame:
-    """Each stored row with the ``position`` and ``count`` of its positive ``cells``."""
-    names = _cell_names(columns)
-    every_place = f"slice(sequence(0, {len(names)}), 1, {len(names)})"
-    cell = f"named_struct('position', column_group * {len(names)} + i, 'count', counts[i])"
-    return (
-        wide.withColumn("counts", F.array(*names).cast("array<bigint>"))
-        .withColumn("places", once(F.expr(f"filter({every_place}, i -> counts[i] > 0)")))
-        .selectExpr(*BASKET_KEY, f"transform(places, i -> {cell}) as cells")
+    table = WideTable(purchases.sparkSession, folder, BASKET_KEY, columns.count(), part_width)
+    return _store_parts(table, rows, lambda position: f"coalesce(cells[{position}], 0L)")
+
+
+def sparse_rows(table: WideTable) -> DataFrame:
+    """Each stored row's ``width``, and the ``positions`` and ``counts`` of its positive cells."""
+    rows = _positive_cells(table)
+    if table.n_parts > 1:
+        cells = F.sort_array(F.flatten(F.collect_list("cells"))).alias("cells")
+        rows = rows.groupBy(*rows.drop("cells").columns).agg(cells)
+    return rows.selectExpr(
+        *BASKET_KEY, f"{table.width} width", "cells.position positions", "cells.count counts"
     )
 
 
-def sparse_rows(wide: DataFrame, columns: DataFrame) -> DataFrame:
-    """Each basket's ``width``, and the ``positions`` and ``counts`` of its positive cells."""
-    cells = F.sort_array(F.flatten(F.collect_list("cells"))).alias("cells")
-    whole = _positive_cells(wide, columns).groupBy(*BASKET_KEY).agg(cells)
-    return whole.selectExpr(
-        *BASKET_KEY, f"{columns.count()} width", "cells.position positions", "cells.count counts"
-    )
+def hot_columns(table: WideTable) -> DataFrame:
+    """Each stored one-hot row as its ``width`` and the position that holds 1, or null."""
 
+    def within(number: int) -> DataFrame:
+        positions = table.positions(number)
+        found = f"array_position(array({', '.join([*_names(positions), '0Y'])}), 1Y)"
+        hot = f"int({positions.start} + nullif({found}, 0) - 1) as hot_column"
+        return table.part(number).selectExpr(*table.key, *BASKET_KEY, hot)
 
-def hot_columns(wide: DataFrame, columns: DataFrame) -> DataFrame:
-    """Each one-hot row as its ``width`` and the position that holds 1, or null."""
-    names = _cell_names(columns)
-    found = f"array_position(array({', '.join([*names, '0Y'])}), 1Y)"
-    hot = f"int(column_group * {len(names)} + nullif({found}, 0) - 1) as hot_column"
-    return wide.selectExpr(*BASKET_KEY, f"{columns.count()} as width", hot)
+    rows = reduce(DataFrame.union, map(within, range(table.n_parts)))
+    if table.n_parts > 1:
+        rows = rows.groupBy(*table.key, *BASKET_KEY).agg(F.max("hot_column").alias("hot_column"))
+    return rows.selectExpr(*BASKET_KEY, f"{table.width} as width", "hot_column")
 
 
-def wide_to_baskets(wide: DataFrame, columns: DataFrame) -> DataFrame:
+def wide_to_baskets(table: WideTable) -> DataFrame:
     """The names of each basket's positive cells as ``items``. Rows of zeros are dropped."""
-    cells = _positive_cells(wide, columns).select(*BASKET_KEY, F.inline("cells"))
-    named = lookup(cells, columns.select("position", "item"), ["position"])
-    return named.groupBy(*BASKET_KEY).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    cells = _positive_cells(table).select(*BASKET_KEY, F.inline("cells"))
+    named = lookup(cells, table.columns().select("position", "item"), ["position"])
+    return named.groupBy(*BASKET_KEY).agg(F.sort_array(F.collect_set("item")).alias("items"))
+
+
+def _names(positions: Sequence[int]) -> list[str]:
+    return [f"product_{position}" for position in positions]
+
+
+def _store_columns(purchases: DataFrame, folder: str, part_width: int) -> DataFrame:
+    numbered = number_rows(materialize(distinct_items(purchases)), ["item"], "number")
+    columns = numbered.selectExpr(
+        "int(number - 1) as position",
+        f"int((number - 1) div {part_width}) as part",
+        "concat('product_', number - 1) as column_name",
+        "item",
+    )
+    return store(columns, f"{folder}/columns")
+
+
+def _positioned(purchases: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each purchase with the ``position`` of its product, or null."""
+    rows = with_parsed_dates(purchases).select(*BASKET_KEY, "item")
+    return lookup(rows, columns.select("item", "position"), ["item"], "left").drop("item")
+
+
+def _store_parts(table: WideTable, rows: DataFrame, cell: Callable[[int], str]) -> WideTable:
+    """Widen sparse rows by the SQL for the ``cell`` at each position, and write the parts."""
+    # Stored once, the rows are formed once and have the same keys in every part.
+    rows = materialize(rows) if table.n_parts > 1 else rows
+    own_key = [name for name in table.key if name not in BASKET_KEY]
+
+    def write(number: int) -> None:
+        positions = table.positions(number)
+        cells = (f"{cell(position)} {name}" for position, name in zip(positions, _names(positions)))
+        rows.selectExpr(*BASKET_KEY, *cells, *own_key).write.parquet(table.part_path(number))
+
+    concurrently(table.spark, *(partial(write, number) for number in range(table.n_parts)))
+    description = {"key": table.key, "width": table.width, "part_width": table.part_width}
+    publish_text(table.spark, table.folder, _DESCRIPTION, json.dumps(description))
+    return table
+
+
+def _positive_cells(table: WideTable) -> DataFrame:
+    """The ``position`` and ``count`` of a row's positive ``cells``, for each part that has any.
+
+    The first part lists every row, so that rows of zeros are not lost.
+    """
+
+    def within(number: int) -> DataFrame:
+        positions = table.positions(number)
+        every_place = f"slice(sequence(0, {len(positions)}), 1, {len(positions)})"
+        cell = f"named_struct('position', {positions.start} + i, 'count', counts[i])"
+        return (
+            table.part(number)
+            .withColumn("counts", F.expr(f"array({', '.join(_names(positions))})"))
+            .withColumn("counts", F.col("counts").cast("array<bigint>"))
+            .withColumn("places", once(F.expr(f"filter({every_place}, i -> counts[i] > 0)")))
+            .where(f"{number} = 0 or size(places) > 0")
+            .selectExpr(*labels, f"transform(places, i -> {cell}) as cells")
+        )
+
+    labels = dict.fromkeys([*BASKET_KEY, *table.key])
+    return reduce(DataFrame.union, map(within, range(table.n_parts)))

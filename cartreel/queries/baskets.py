@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cartreel.operators import baskets, profile, spellings, wide
 from cartreel.operators.ranking import preview
 from cartreel.plans.basket_store import BasketStore
-from cartreel.plans.wide_export import export_wide
 from cartreel.queries.common import periods
 from cartreel.sources.scratch import output_folder, store
 from cartreel.sources.tables import read_table
@@ -60,22 +59,22 @@ def basket_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store purchases with a 0/1 column per product; return each stored row's hot column."""
     purchases = read_table(spark, data_dir, "purchases")
-    return wide.hot_columns(*export_wide(purchases, wide.one_hot, output_folder(spark, "one-hot")))
+    return wide.hot_columns(wide.one_hot(purchases, output_folder(spark, "one-hot")))
 
 
-def _stored_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _stored_matrix(spark: SparkSession, data_dir: str) -> wide.WideTable:
     purchases = read_table(spark, data_dir, "purchases")
-    return export_wide(purchases, wide.basket_matrix, output_folder(spark, "basket-matrix"))
+    return wide.basket_matrix(purchases, output_folder(spark, "basket-matrix"))
 
 
 def basket_count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the basket-by-product matrix of counts; return each stored row's non-zero cells."""
-    return wide.sparse_rows(*_stored_matrix(spark, data_dir))
+    return wide.sparse_rows(_stored_matrix(spark, data_dir))
 
 
 def baskets_from_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets, recovered from the stored matrix and its list of columns."""
-    return wide.wide_to_baskets(*_stored_matrix(spark, data_dir))
+    return wide.wide_to_baskets(_stored_matrix(spark, data_dir))
 
 
 def merge_basket_loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date, datetime
 from itertools import combinations, permutations
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartreel.operators import wide
@@ -22,13 +23,12 @@ from cartreel.operators.profile import buyer_estimates, monthly_buyer_sketches,
 from cartreel.operators.rules import association_rules, non_redundant_rules, rule_report
 from cartreel.plans.basket_store import BasketStore
 from cartreel.plans.itemset_refresh import ItemsetTracker
-from cartreel.plans.wide_export import export_wide
-from cartreel.queries.baskets import approx_product_buyers
+from cartreel.queries.baskets import approx_product_buyers, top_products
 from cartreel.queries.baskets_sql import EXACT_PRODUCT_BUYERS
 from cartreel.queries.rules_sql import FREQUENT_ITEMSETS
 from cartreel.sources.scratch import materialize
 from cartreel.sources.tables import read_table
-from tests.support import assert_same_rows, data_dir, frame, sql_connection, tuples
+from tests.support import assert_same_rows, data_dir, frame, sql_connection, tuples, write_tables
 
 DAY, DAY_TEXT = date(2024, 3, 4), "2024-03-04"
 ITEMSETS = "itemset array<string>, baskets bigint, total bigint"
@@ -87,27 +87,62 @@ def test_null_profile_counts_nan_but_not_blank_text(spark):
 
 def test_the_wide_route_gives_the_same_baskets(spark, tmp_path):
     purchases = frame(spark, ODD_PURCHASES, "purchases")
-    matrix, columns = export_wide(purchases, wide.basket_matrix, str(tmp_path))
-    assert_same_rows(wide.wide_to_baskets(matrix, columns), ODD_BASKETS)
-    assert (1, DAY, 1, 1, 1, 0, 2, 1, 0, 1, 1) in tuples(matrix.drop("column_group"))
-    flags = tuples(wide.one_hot(purchases, columns).drop("column_group"))
+    matrix = wide.basket_matrix(purchases, f"{tmp_path}/matrix")
+    assert_same_rows(wide.wide_to_baskets(matrix), ODD_BASKETS)
+    assert (1, DAY, 1, 1, 1, 0, 2, 1, 0, 1, 1) in tuples(matrix.select())
+    flags = tuples(wide.one_hot(purchases, f"{tmp_path}/flags").select())
     assert Counter(sum(row[2:]) for row in flags) == {1: 12, 0: 2}
 
 
-def test_more_products_than_one_column_group_holds(spark):
+def test_more_products_than_one_part_holds(spark, tmp_path):
     purchases = frame(spark, ODD_PURCHASES, "purchases")
-    columns = materialize(wide.product_columns(purchases, group_width=4))
-    matrix = materialize(wide.basket_matrix(purchases, columns))
-    assert len(matrix.columns) == 2 + 4 + 1
-    assert_same_rows(wide.wide_to_baskets(matrix, columns), ODD_BASKETS)
+    wide.basket_matrix(purchases, f"{tmp_path}/matrix", part_width=4)
+    matrix = wide.WideTable.load(spark, f"{tmp_path}/matrix")
+    assert (1, DAY, 1, 1, 1, 0, 2, 1, 0, 1, 1) in tuples(matrix.select())
+    assert_same_rows(wide.wide_to_baskets(matrix), ODD_BASKETS)
     expected = [(1, 9, [0, 1, 2, 4, 5, 7, 8], [1, 1, 1, 2, 1, 1, 1]), (-5, 9, [], [])]
-    short = wide.sparse_rows(matrix, columns).drop("purchase_date")
+    short = wide.sparse_rows(matrix).drop("purchase_date")
     assert_same_rows(short, [*expected, (2**41, 9, [6], [1])])
+    chosen = matrix.select(["tea", "milk", "unsold"]).drop("purchase_date")
+    assert_same_rows(chosen, [(1, 2, 0), (-5, 0, 0), (2**41, 0, 1)])
+    assert all("part-00001/" in file for file in chosen.inputFiles())
+
+    flags = wide.one_hot(purchases, f"{tmp_path}/flags", part_width=4)
+    assert Counter(sum(row[2:]) for row in tuples(flags.select())) == {1: 12, 0: 2}
     position = {name: place for place, name in enumerate(sorted([*ODD_NAMES, "jam", "tea"]))}
-    hot = wide.hot_columns(wide.one_hot(purchases, columns), columns).drop("purchase_date")
+    hot = wide.hot_columns(flags).drop("purchase_date")
     assert_same_rows(hot, [(member, 9, position.get(item)) for member, _, item in ODD_PURCHASES])
 
 
+def test_thousands_of_products_are_stored_as_a_column_each_and_a_row_per_basket(spark, tmp_path):
+    rows = [(product % 7, DAY_TEXT, f"p{product:04d}") for product in [*range(2500), 1000]]
+    wide.basket_matrix(frame(spark, [*rows, (7, DAY_TEXT, None)], "purchases"), str(tmp_path))
+    parts = [pq.read_table(part).sort_by("member_id") for part in sorted(tmp_path.glob("part-*"))]
+    assert [part["member_id"].to_pylist() for part in parts] == [list(range(8))] * 3
+    stored = [(name, part[name].to_pylist()) for part in parts for name in part.column_names[2:]]
+    columns, counts = pq.read_table(tmp_path / "columns").sort_by("item"), Counter(rows)
+    assert stored == [
+        (name, [counts[member, DAY_TEXT, item] for member in range(8)])
+        for name, item in tuples(columns.select(["column_name", "item"]))
+    ]
+    assert len(dict(stored)) == 2500
+
+
+def test_purchases_without_any_product_give_a_table_of_no_width(spark, tmp_path):
+    purchases = frame(spark, [(1, DAY_TEXT, None)], "purchases")
+    flags = wide.one_hot(purchases, f"{tmp_path}/flags")
+    matrix = wide.basket_matrix(purchases, f"{tmp_path}/matrix")
+    assert tuples(wide.hot_columns(flags)) == [(1, DAY, 0, None)]
+    assert tuples(wide.sparse_rows(matrix)) == [(1, DAY, 0, [], [])]
+
+
+def test_best_sellers_that_tie_are_ranked_by_name(spark, tmp_path):
+    names = [*"kjihgfedc", *["b", "B", "b "] * 2, *["z", None] * 3]
+    folder = write_tables(tmp_path, purchases=[(None, None, name) for name in names])
+    expected = [("z", 3), ("B", 2), ("b", 2), ("b ", 2), *((name, 1) for name in "cdefgh")]
+    assert_same_rows(top_products(spark, folder), [(n, *row) for n, row in enumerate(expected, 1)])
+
+
 def test_thresholds_are_exact_and_checked():
     assert [Thresholds(0.0003, 1).needed(n) for n in (0, 10_000, 10_001)] == [1, 3, 4]
     assert Thresholds(0.07, 1).needed(100) == 7
