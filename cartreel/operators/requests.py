@@ -33,12 +33,14 @@ class TitleSearch:
     """A catalog prepared once to answer any number of request tables.
 
     A request's *seed* is the film that it names, and the seed's *pool* is its nearest films.
-    ``neighbors`` turns a table of seeds, named ``catalog_id``, into their ``neighbor_rows``.
+    Each of the three functions takes a table of keys, which may repeat. ``titles`` and ``details``
+    return stored rows of the ``title_index`` and the ``film_details`` that include those keys.
+    ``neighbors`` turns seeds, named ``catalog_id``, into their ``neighbor_rows``.
     """
 
-    films: DataFrame
-    titles: DataFrame
+    titles: Callable[[DataFrame], DataFrame]
     neighbors: Callable[[DataFrame], DataFrame]
+    details: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def of(
@@ -50,24 +52,18 @@ class TitleSearch:
             lambda: title_index(model.films),
             lambda: NeighborIndex.of(model, pool_size, exclude),
         )
-        return cls(model.films, titles, lambda seeds: neighbor_rows(index.lists(seeds)))
+        return cls.over(model.films, titles, lambda seeds: neighbor_rows(index.lists(seeds)))
 
     @classmethod
-    def of_lists(cls, films: DataFrame, lists: DataFrame, pool_size: int) -> TitleSearch:
-        """A search that only looks up stored ``catalog_id, neighbor_ids, scores``."""
-        entries = F.arrays_zip(
-            F.col("neighbor_ids").alias("neighbor_id"), F.col("scores").alias("score")
-        )
-        pools = lists.select("catalog_id", F.slice(entries, 1, pool_size).alias("neighbors"))
-
-        def look_up(seeds: DataFrame) -> DataFrame:
-            return neighbor_rows(pools.join(seeds.distinct(), "catalog_id", "left_semi"))
-
-        return cls(films, title_index(films), look_up)
+    def over(
+        cls, films: DataFrame, titles: DataFrame, neighbors: Callable[[DataFrame], DataFrame]
+    ) -> TitleSearch:
+        """A search that joins requests to the whole of the stored films and their title index."""
+        return cls(lambda _: titles, neighbors, lambda _: film_details(films))
 
     def seed(self, requests: DataFrame) -> DataFrame:
         """Each request once, stored, with its ``seed_id``; null if the title is unknown."""
-        resolved = resolve_titles(requests, self.titles)
+        resolved = resolve_titles(requests, self.titles(requests.select("title")))
         return materialize(resolved.selectExpr("request_id", "user_id", "catalog_id as seed_id"))
 
     def pools(self, seeded: DataFrame) -> DataFrame:
@@ -76,8 +72,7 @@ class TitleSearch:
         pools = self.neighbors(seeds).selectExpr(
             "catalog_id as seed_id", "rank as text_rank", "neighbor_id as catalog_id", "score"
         )
-        details = self.films.select("catalog_id", "item_id", *DETAILS)
-        return materialize(lookup(pools, details, ["catalog_id"]))
+        return materialize(lookup(pools, self.details(pools.select("catalog_id")), ["catalog_id"]))
 
     def candidates(self, seeded: DataFrame) -> DataFrame:
         """One row per seeded request and film of its pool."""
@@ -90,6 +85,11 @@ class TitleSearch:
         )
 
 
+def film_details(films: DataFrame) -> DataFrame:
+    """What lists show of a film, and the id that it is rated by."""
+    return films.select("catalog_id", "item_id", *DETAILS)
+
+
 def recommend_similar(
     requests: DataFrame, model: TextModel, k: int = LIST_LENGTH, exclude: Exclude = "first"
 ) -> DataFrame:
@@ -105,7 +105,7 @@ def recommend_varied(requests: DataFrame, model: TextModel, k: int = LIST_LENGTH
         lambda: materialize(film_families(model).drop("family_size")),
     )
     neighbors = partial(varied_neighbor_rows, model, families, k=k)
-    return TitleSearch(model.films, titles, neighbors).similar(requests)
+    return TitleSearch.over(model.films, titles, neighbors).similar(requests)
 
 
 def rerank(candidates: DataFrame, ratings: RatingModel, k: int = LIST_LENGTH) -> DataFrame:

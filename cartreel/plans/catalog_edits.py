@@ -91,7 +91,9 @@ class TextIndex:
             fresh = materialize(winners.join(earlier, ["catalog_id", "edit_id"], "left_anti"))
             unlinked = model.films.join(primary_items(links), "catalog_id", "left_anti")
             leaving = fresh.select("catalog_id").union(unlinked.select("catalog_id"))
-            model.revise(leaving, _edited_films(fresh, model.films, links), analyzer, draft.path)
+            # A film that is removed and later brought back regains the place that it first had.
+            unedited = TextModel.load(self.spark, self.versions.folders()[0]).films
+            model.revise(leaving, _edited_films(fresh, unedited, links), analyzer, draft.path)
             draft.notes = {"edited": True}
         return self.model()
 

@@ -18,22 +18,30 @@ class Catalog:
     metadata: DataFrame
     links: DataFrame
     analyzer: Analyzer
+    min_doc_freq: int = 0
 
     def films(self) -> DataFrame:
         return linked_films(self.metadata, self.links)
 
     def text_model(self, folder: str | None = None) -> TextModel:
-        """Fit the text model on the linked films; unlinked ones would change every weight."""
-        return TextModel.fit(self.films(), self.analyzer, folder)
+        """Fit the text model on the linked films; unlinked ones would change every weight.
+
+        The ``folder`` gets the whole model, even if rare terms are pruned from the one returned.
+        """
+        return TextModel.fit(self.films(), self.analyzer, folder).pruned(self.min_doc_freq)
 
 
 @dataclass(frozen=True)
 class CatalogInputs:
-    """Where a catalog lies. Without ``stop_words``, Spark's English list is used."""
+    """Where a catalog lies. Without ``stop_words``, Spark's English list is used.
+
+    Descriptions are compared by the terms that at least ``min_doc_freq`` of them have.
+    """
 
     metadata: Input
     links: Input
     stop_words: Input | None = None
+    min_doc_freq: int = 0
 
     def analyzer(self, spark: SparkSession) -> Analyzer:
         words = read_input(spark, self.stop_words, "stop_words") if self.stop_words else None
@@ -44,4 +52,5 @@ class CatalogInputs:
             read_input(spark, self.metadata, "film_metadata"),
             read_input(spark, self.links, "film_links"),
             self.analyzer(spark),
+            self.min_doc_freq,
         )

@@ -43,7 +43,11 @@ class Versions:
         return len(self._markers)
 
     def __contains__(self, label: str) -> bool:
-        return any(unquote(marker.partition(".")[2]) == label for marker in self._markers)
+        return label in self._labels()
+
+    def index(self, label: str) -> int:
+        """The place among the ``folders`` of the first version with a label."""
+        return self._labels().index(label)
 
     def folders(self) -> list[str]:
         return [f"{self.path}/{marker.partition('.')[0]}" for marker in self._markers]
@@ -79,6 +83,9 @@ class Versions:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.name in in_use]
 
+    def _labels(self) -> list[str]:
+        return [unquote(marker.partition(".")[2]) for marker in self._markers]
+
 
 class AppendTable:
     """A table that takes each labelled batch of rows exactly once."""
