@@ -11,8 +11,8 @@ from cartreel.operators.pairs import count_pairs, pair_rules
 from cartreel.operators.ranking import top_k
 from cartreel.operators.rules import METRICS, SIDES
 from cartreel.plans.basket_store import BasketStore, basket_pieces
-from cartreel.sources.scratch import materialize, store
-from cartreel.sources.versions import MergeTable, Versions, by_month
+from cartreel.sources.scratch import materialize
+from cartreel.sources.versions import LayeredTable, MergeTable, Versions, by_month
 from cartreel.streaming.batches import StreamJob
 
 
@@ -54,8 +54,9 @@ class PairRules(StreamJob):
     """The rules between two products, when baskets arrive in pieces.
 
     A batch is compared with the stored baskets of its own months, and only the baskets that it
-    changes are counted. Pair counts and rules are published before the baskets are merged, so a
-    batch that is handed over again finds either its counts done or its baskets untouched.
+    changes are counted. It writes just the differences that it makes to the pair counts, and the
+    rules. Both are published before the baskets are merged, so a batch that is handed over again
+    finds either its counts done or its baskets untouched.
     """
 
     table = "purchases"
@@ -65,6 +66,8 @@ class PairRules(StreamJob):
         self.thresholds = thresholds
         self.baskets = BasketStore(spark, f"{folder}/baskets")
         self.states = Versions(spark, f"{folder}/states")
+        schema = "left string, right string, together bigint"
+        self.counts = LayeredTable(spark, f"{folder}/counts", schema, ["left", "right"], _added_up)
 
     def process(self, batch: DataFrame, label: str) -> None:
         pieces = materialize(basket_pieces(batch), self.spark)
@@ -75,28 +78,24 @@ class PairRules(StreamJob):
     def result(self) -> DataFrame:
         metrics = ", ".join(f"{name} double" for name in METRICS)
         schema = f"antecedent string, consequent string, baskets bigint, {metrics}"
-        return self._latest("rules", schema)
-
-    def _latest(self, name: str, schema: str) -> DataFrame:
-        paths = [f"{folder}/{name}" for folder in self.states.folders()[-1:]]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*self.states.folders()[-1:])
 
     def _publish(self, effect: DataFrame, label: str) -> None:
-        added = effect.agg(F.sum("weight")).first()[0] or 0
-        total = self.states.latest_notes().get("total", 0) + added
         gained = count_pairs(effect.where("weight > 0"), "items", "items")
         lost = count_pairs(effect.where("weight < 0"), "items", "items")
-        counts = (
-            self._latest("counts", "left string, right string, together bigint")
-            .unionByName(gained)
-            .unionByName(lost.withColumn("together", -F.col("together")))
-            .groupBy("left", "right")
-            .agg(F.sum("together").alias("together"))
-        )
+        changes = gained.unionByName(lost.withColumn("together", -F.col("together")))
+        self.counts.merge(label, _added_up(changes))
+
+        added = effect.agg(F.sum("weight")).first()[0] or 0
+        total = self.states.latest_notes().get("total", 0) + added
+        counts, same = self.counts.read(), F.col("left") == F.col("right")
+        singles = materialize(counts.where(same).selectExpr("left as item", "together as baskets"))
         with self.states.write(label) as draft:
-            counts = store(counts, f"{draft.path}/counts")
-            same = F.col("left") == F.col("right")
-            singles = counts.where(same).selectExpr("left as item", "together as baskets")
             rules = pair_rules(counts.where(~same), singles, singles, total, self.thresholds)
-            rules.select(*SIDES, "baskets", *METRICS).write.parquet(f"{draft.path}/rules")
+            rules.select(*SIDES, "baskets", *METRICS).write.parquet(draft.path)
             draft.notes = {"total": total}
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("left", "right").agg(F.sum("together").alias("together"))
+    return totals.where("together != 0")
