@@ -11,19 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from cartreel.functions.parsing import DATE_FORMATS
 from cartreel.operators.itemsets import Thresholds
 from cartreel.operators.rating_model import ModelSettings, RatingModel
+from cartreel.operators.tfidf import Analyzer
 from cartreel.plans import model_upkeep, serving
 from cartreel.plans.basket_analysis import run_basket_analysis
 from cartreel.plans.catalog_inputs import CatalogInputs
+from cartreel.plans.catalog_update import CatalogStores
+from cartreel.plans.feed_export import export_feeds, verify_exports
 from cartreel.plans.ingest import REQUIRED, load_csv
 from cartreel.plans.intake import Intake
 from cartreel.plans.neighbor_build import NeighborBuild
 from cartreel.plans.recommenders import run_hybrid_recommendations, run_similar_titles
 from cartreel.queries.listing import all_queries
 from cartreel.session import build_session
+from cartreel.sources.csv_export import LINE_ENDS
 from cartreel.sources.csv_feeds import CsvDialect
 from cartreel.sources.inputs import Csv, Input, read_input
 from cartreel.sources.results import FILE_FORMATS, RunOutput
 from cartreel.sources.scratch import outputs_under, scratch_scope
+from cartreel.sources.tables import read_parquet
 
 _SHOWN_ROWS = 20
 
@@ -35,9 +40,10 @@ _TABLE_OF = {
     "ratings": "ratings",
     "requests": "title_requests",
     "pairs": "score_pairs",
+    "stop_words": "stop_words",
 }
 _STORE_HELP = {
-    "neighbors": "output of the neighbors job, in place of --metadata and --links",
+    "neighbors": "output of the neighbors or catalog job, in place of --metadata and --links",
     "model": "output of the train job, in place of --ratings",
 }
 
@@ -54,7 +60,8 @@ def _similar(spark: SparkSession, args: Namespace) -> DataFrame:
     requests = _input(args, "requests")
     if args.neighbors:
         return serving.serve_similar(spark, args.neighbors, requests, _output(args), args.k)
-    return run_similar_titles(spark, _catalog(args), requests, args.output, args.k, args.format)
+    inputs = _catalog_inputs(args)
+    return run_similar_titles(spark, inputs, requests, args.output, args.k, args.format)
 
 
 def _hybrid(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -65,7 +72,7 @@ def _hybrid(spark: SparkSession, args: Namespace) -> DataFrame:
         return serving.serve_hybrid(spark, *stores, requests, _output(args), args.pool_size, args.k)
     return run_hybrid_recommendations(
         spark,
-        _catalog(args),
+        _catalog_inputs(args),
         _input(args, "ratings"),
         requests,
         args.output,
@@ -85,11 +92,26 @@ def _serve(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _neighbors(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build, or go on building, the table of every film's most similar films."""
-    build = NeighborBuild(spark, _catalog(args), args.output, args.k)
+    build = NeighborBuild(spark, _catalog_inputs(args), args.output, args.k)
     build.run()
     return build.result()
 
 
+def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the catalog, its text model and its neighbor lists, for the update job to maintain."""
+    stores = CatalogStores(spark, args.output)
+    stores.build(_catalog_inputs(args).read(spark), args.k)
+    return stores.catalog.films()
+
+
+def _update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply a Parquet table of edits to the stores of the catalog job; report how lists changed."""
+    edits, links = read_parquet(spark, args.edits, "film_edits"), _read(spark, args, "links")
+    analyzer = Analyzer(args.stop_words and _read(spark, args, "stop_words"))
+    stores = CatalogStores(spark, args.stores)
+    return stores.update(args.batch_id, edits, links, analyzer, args.output)
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit the rating model and publish it in the output folder."""
     ratings = _input(args, "ratings")
@@ -120,6 +142,15 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ledger
 
 
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write tables as CSV feeds, beside any earlier export, and show what reading them gives."""
+    tables = {table: _read(spark, args, n) for n, table in _TABLE_OF.items() if vars(args).get(n)}
+    if not tables:
+        raise SystemExit("Name at least one table")
+    export_feeds(tables, args.output, args.line_end)
+    return verify_exports(tables, args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made analysis. The tables and models that it stores go to NAME_files."""
     output = _output(args)
@@ -153,13 +184,15 @@ def _output(args: Namespace) -> RunOutput:
     return RunOutput(args.output, args.format)
 
 
-def _catalog(args: Namespace) -> CatalogInputs:
+def _catalog_inputs(args: Namespace) -> CatalogInputs:
     stop_words = args.stop_words and _input(args, "stop_words")
-    return CatalogInputs(_input(args, "metadata"), _input(args, "links"), stop_words)
+    min_doc_freq = vars(args).get("min_doc_freq", 0)
+    return CatalogInputs(_input(args, "metadata"), _input(args, "links"), stop_words, min_doc_freq)
 
 
 def _model_settings(args: Namespace) -> ModelSettings:
-    return ModelSettings(args.rank, args.regularization, args.iterations, args.seed)
+    tuned = args.rank, args.regularization, args.iterations, args.seed
+    return ModelSettings(*tuned, joint=args.joint)
 
 
 def _add_csv_options(job: ArgumentParser) -> None:
@@ -195,7 +228,11 @@ def build_parser() -> ArgumentParser:
         for name in optional:
             job.add_argument(f"--{name}", metavar="PATH", help=_STORE_HELP.get(name))
         _add_csv_options(job)
+        if run in (_hybrid, _train):
+            job.add_argument("--joint", action="store_true", help="learn biases with the factors")
         if run in (_similar, _hybrid, _neighbors):
+            options["min_doc_freq"] = 0
+        if run in (_similar, _hybrid, _neighbors, _catalog, _update):
             job.add_argument("--stop-words", metavar="PATH", help="in place of the English list")
         for name, default in options.items():
             flag, words = name.replace("_", "-"), name.replace("_", " ")
@@ -213,10 +250,15 @@ def build_parser() -> ArgumentParser:
     command(_hybrid, "requests", optional=sources, k=10, pool_size=25, folds=5, **model)
     command(_serve, *stores, "requests", formats=False, k=10, pool_size=25)
     command(_neighbors, *films, formats=False, k=30)
+    command(_catalog, *films, formats=False, k=30)
+    update = command(_update, "stores", "edits", "links", formats=False)
+    update.add_argument("--batch-id", required=True, help="a batch is applied once per id")
     command(_train, "ratings", formats=False, **model)
     command(_predict, "model", "pairs")
     command(_load, "files", formats=False).add_argument("table", choices=REQUIRED)
     command(_ingest, optional=("purchases", *films, "ratings"), formats=False)
+    export = command(_export, optional=("purchases", *films, "ratings"), formats=False)
+    export.add_argument("--line-end", choices=LINE_ENDS, default="lf", help="of every record")
     command(_query, "data").add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     return parser
 

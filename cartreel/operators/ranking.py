@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,3 +61,39 @@ def total_before(rows: DataFrame, order: Order, weight: Column, name: str) -> Da
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 in a total order."""
     return total_before(rows, order, F.lit(1), name).withColumn(name, F.col(name) + 1)
+
+
+def running_total(
+    rows: DataFrame, by: Sequence[str], order: Order, value: str, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` up to each row of its group, in a total order."""
+    return _running(rows, by, order, F.sum, lambda a, b: F.zeroifnull(a) + b, value, name)
+
+
+def running_min(
+    rows: DataFrame, by: Sequence[str], order: Order, value: str, name: str
+) -> DataFrame:
+    """Add the least ``value`` up to each row of its group, in a total order."""
+    return _running(rows, by, order, F.min, F.least, value, name)
+
+
+def _running(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+    value: str,
+    name: str,
+) -> DataFrame:
+    """A group is cut into ranges, each of which starts from the aggregate of those before it."""
+    ranged = materialize(
+        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    )
+    part, start = [*by, "_range"], Window.unboundedPreceding
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(start, -1)
+    wholes = ranged.groupBy(*part).agg(aggregate(value).alias("_whole"))
+    carried = wholes.select(*part, aggregate("_whole").over(earlier).alias("_carried"))
+    so_far = aggregate(value).over(Window.partitionBy(*part).orderBy(*order).rowsBetween(start, 0))
+    joined = ranged.join(carried, part).withColumn(name, combine(F.col("_carried"), so_far))
+    return joined.select(*rows.columns, name)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartreel.operators import itemsets, pairs, rules
-from cartreel.operators.baskets import CodedBaskets
+from cartreel.operators import itemsets, pairs, rule_tuning, rules
+from cartreel.operators.baskets import CodedBaskets, basket_lines
 from cartreel.operators.completion import completion_quality
 from cartreel.operators.histories import histories
 from cartreel.operators.itemsets import Thresholds
@@ -80,6 +81,22 @@ def non_redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.non_redundant_rules(rules.association_rules(frequent), frequent)
 
 
+def rule_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules are more than chance, allowing for all the rules that could have been found."""
+    products = basket_lines(read_table(spark, data_dir, "purchases")).select("item").distinct()
+    frequent, n_products = concurrently(spark, partial(_itemsets, spark, data_dir), products.count)
+    mined = materialize(rules.association_rules(frequent))
+    judged = rule_tuning.rule_significance(mined, n_products)
+    return judged.select(*SIDES, "baskets", "log10_p", "log10_q", "significant")
+
+
+def tune_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rules each choice of thresholds gives, and how many baskets they would serve."""
+    grid = product((0.0003, 0.001, 0.003), (0.0, 0.05, 0.5), (1.5, 3.0))
+    choices = [Thresholds(s, min_confidence=c, min_lift=lift) for s, c, lift in grid]
+    return rule_tuning.compare_thresholds(_coded_baskets(spark, data_dir).baskets, choices)
+
+
 def append_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all rules and then the confident ones in every file format; read everything back."""
     mined = materialize(rules.association_rules(_itemsets(spark, data_dir)))

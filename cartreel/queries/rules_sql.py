@@ -215,3 +215,60 @@ FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.catalog_id <> b.catalog
 GROUP BY a.catalog_id, b.catalog_id, b.title, a.n, b.n, a.total
 HAVING users >= 5 AND users * a.total >= 3 * a.n * b.n
 """
+
+RULE_SIGNIFICANCE = f"""{_MINED},
+overlaps_from AS (
+    SELECT antecedent, consequent, r.baskets, len(r.itemset) AS k, r.total AS n, left_count AS a,
+           s.baskets AS b, unnest(range(r.baskets, least(left_count, s.baskets) + 1)) AS x
+    FROM rules r JOIN itemsets s ON s.itemset = consequent
+),
+chances AS (
+    SELECT *, lgamma(a + 1) + lgamma(b + 1) + lgamma(n - a + 1) + lgamma(n - b + 1) - lgamma(n + 1)
+        - lgamma(x + 1) - lgamma(a - x + 1) - lgamma(b - x + 1) - lgamma(n - a - b + x + 1) AS log_p
+    FROM overlaps_from
+),
+tested AS (
+    SELECT antecedent, consequent, baskets, k, (SELECT count(*) FROM codes) AS d,
+           (peak + ln(sum(exp(log_p - peak)))) / ln(10) AS log10_p
+    FROM (SELECT *, max(log_p) OVER (PARTITION BY antecedent, consequent) AS peak FROM chances)
+    GROUP BY antecedent, consequent, baskets, k, peak
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY k ORDER BY log10_p) AS place,
+           (lgamma(d + 1) - lgamma(k + 1) - lgamma(d - k + 1)) / ln(10) + log10(2 ** k - 2) AS tests
+    FROM tested
+)
+SELECT antecedent, consequent, baskets, log10_p,
+       least(min(log10_p + tests - log10(place)) OVER (PARTITION BY k ORDER BY place DESC), 0)
+           AS log10_q, log10_q <= log10(0.05) AS significant
+FROM ranked
+"""
+
+TUNE_RULE_THRESHOLDS = f"""{_MINED},
+choices AS MATERIALIZED (
+    SELECT row_number() OVER () AS choice, *
+    FROM unnest([0.0003, 0.001, 0.003]) s(s), unnest([0, 0.05, 0.5]) c(c), unnest([1.5, 3]) l(l)
+),
+chosen AS MATERIALIZED (
+    SELECT choice, antecedent, consequent
+    FROM led r JOIN itemsets b ON b.itemset = consequent JOIN choices
+        ON r.baskets >= s * r.total AND r.baskets >= c * left_count
+        AND r.baskets * r.total >= l * (left_count * b.baskets)
+),
+offers AS MATERIALIZED (
+    SELECT choice, antecedent, list_distinct(flatten(list(consequent))) AS offered
+    FROM chosen GROUP BY ALL
+),
+covered AS (
+    SELECT DISTINCT choice, basket
+    FROM offers JOIN named ON item = antecedent[1] JOIN scoped USING (basket)
+    WHERE list_has_all(items, antecedent) AND NOT list_has_all(items, offered)
+)
+SELECT s::DOUBLE AS min_support, c::DOUBLE AS min_confidence, l::DOUBLE AS min_lift,
+       (SELECT count(*) FROM itemsets WHERE baskets >= s * total) AS itemsets,
+       (SELECT count(*) FROM chosen WHERE choice = o.choice) AS rules,
+       (SELECT count(DISTINCT item) FROM (SELECT choice, unnest(offered) AS item FROM offers)
+        WHERE choice = o.choice) AS products,
+       (SELECT count(*) FROM covered WHERE choice = o.choice) AS covered_baskets
+FROM choices o
+"""

@@ -39,23 +39,30 @@ vectors AS MATERIALIZED ({_vectors("counts", films)})"""
 
 _WITH_VECTORS = f"{WITH_FILMS}, {_model('linked')}"
 
-_WITH_SCORES = f"""{_WITH_VECTORS},
+_SCORES = """
 scores AS (
     SELECT a.catalog_id, b.catalog_id AS neighbor_id, sum(a.weight * b.weight) AS score
     FROM vectors a JOIN vectors b USING (term) GROUP BY ALL
 )"""
 
-WITH_NEIGHBORS = f"""{_WITH_SCORES},
+_WITH_SCORES = f"{_WITH_VECTORS}, {_SCORES}"
+
+
+def _lists(films: str) -> str:
+    return f"""
 all_neighbors AS NOT MATERIALIZED (
     SELECT a.catalog_id,
-           CAST(row_number() OVER (PARTITION BY a.catalog_id
-               ORDER BY round(coalesce(s.score, 0), 9) DESC, b.row_no) - 1 AS INT) AS rank,
+           CAST(row_number() OVER (PARTITION BY a.catalog_id ORDER BY
+               round(coalesce(s.score, 0), 9) DESC, b.row_no, b.catalog_id) - 1 AS INT) AS rank,
            b.catalog_id AS neighbor_id, coalesce(s.score, 0) AS score
-    FROM linked a JOIN linked b ON true
+    FROM {films} a JOIN {films} b ON true
     LEFT JOIN scores s ON s.catalog_id = a.catalog_id AND s.neighbor_id = b.catalog_id
 ),
 neighbors AS MATERIALIZED (FROM all_neighbors WHERE rank BETWEEN 1 AND 30)"""
 
+
+WITH_NEIGHBORS = f"{_WITH_SCORES}, {_lists('linked')}"
+
 TERM_COUNTS = f"WITH {_WITH_VECTORS} FROM counts"
 
 TFIDF_VECTORS = f"WITH {_WITH_VECTORS} FROM vectors"
@@ -69,13 +76,53 @@ SELECT (SELECT count(*) FROM linked) AS films,
 FROM counts
 """
 
-REFRESH_TEXT_INDEX = f"""
-WITH {WITH_FILMS}, {WITH_EDITED},
-revised AS (
-    SELECT catalog_id, coalesce(overview || coalesce(tagline, ''), '') AS description
-    FROM edited SEMI JOIN links USING (catalog_id)
-), {_model("revised")}
-FROM vectors
+_WITH_REVISED = f"""{WITH_FILMS}, {WITH_EDITED},
+revised AS MATERIALIZED (
+    SELECT catalog_id, row_no, coalesce(e.overview || coalesce(e.tagline, ''), '') AS description
+    FROM edited e SEMI JOIN links USING (catalog_id) LEFT JOIN clean USING (catalog_id)
+), {_model("revised")}"""
+
+REFRESH_TEXT_INDEX = f"WITH {_WITH_REVISED} FROM vectors"
+
+CATALOG_UPDATE_JOB = f"""
+SELECT catalog_id, neighbor_id, o.rank AS old_rank, o.score AS old_score,
+       n.rank AS new_rank, n.score AS new_score,
+       CASE WHEN o.rank IS NULL THEN 'entered' WHEN n.rank IS NULL THEN 'left'
+            WHEN o.rank <> n.rank THEN 'moved' ELSE 'stayed' END AS status
+FROM (WITH {WITH_NEIGHBORS} FROM neighbors) o
+FULL JOIN (WITH {_WITH_REVISED}, {_SCORES}, {_lists("revised")} FROM neighbors) n
+    USING (catalog_id, neighbor_id)
+"""
+
+TUNE_TEXT_VOCABULARY = f"""
+WITH {_WITH_VECTORS},
+floors AS (SELECT unnest([0, 2, 5]) AS least),
+pruned AS MATERIALIZED (
+    SELECT least, catalog_id, term,
+           weight / sqrt(sum(weight * weight) OVER (PARTITION BY least, catalog_id)) AS weight
+    FROM vectors JOIN floors ON doc_freq >= least
+),
+listed AS MATERIALIZED (
+    SELECT least, s.catalog_id, neighbor_id
+    FROM (SELECT least, a.catalog_id, b.catalog_id AS neighbor_id, sum(a.weight * b.weight) AS score
+          FROM pruned a JOIN pruned b USING (least, term)
+          WHERE a.catalog_id <> b.catalog_id GROUP BY ALL) s
+    JOIN linked ON linked.catalog_id = neighbor_id
+    QUALIFY row_number() OVER (
+        PARTITION BY least, s.catalog_id ORDER BY round(score, 9) DESC, row_no) <= 10
+),
+sizes AS (
+    SELECT least, count(DISTINCT term) AS terms, count(term) AS entries,
+           (SELECT count(*) FROM linked) - count(DISTINCT catalog_id) AS empty_films
+    FROM floors LEFT JOIN pruned USING (least) GROUP BY least
+)
+SELECT s.least AS min_doc_freq, terms, entries, empty_films, count(l.least) AS neighbors,
+       count(w.least) AS retained, count(*) FILTER (list_has_any(a.genres, b.genres)) AS sharing
+FROM sizes s LEFT JOIN listed l ON l.least = s.least
+LEFT JOIN (FROM listed WHERE least = 0) w
+    ON w.catalog_id = l.catalog_id AND w.neighbor_id = l.neighbor_id
+LEFT JOIN clean a ON a.catalog_id = l.catalog_id LEFT JOIN clean b ON b.catalog_id = l.neighbor_id
+GROUP BY ALL
 """
 
 POSITIVE_SCORES = f"WITH {_WITH_SCORES} FROM scores WHERE catalog_id <> neighbor_id"

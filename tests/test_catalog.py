@@ -159,3 +159,10 @@ def test_the_latest_edit_wins_wherever_batches_are_cut(spark, metadata, tmp_path
     films = CatalogStore(spark, str(tmp_path)).films().select("catalog_id", "title", "edit_id")
     edited = [(2, "newest", 2), (3, None, 8), (77, "same time, later edit", 9)]
     assert_same_rows(films, [*edited, (4, "Twin", None), (5, "Five", None)])
+
+
+def test_linked_ids_keep_repeats_and_drop_whatever_is_no_integer(spark):
+    valid = ["7", "7.0", " 007 ", "+7", "-3", str(2**63 - 1)]
+    junk = [None, "", "7.5", "7e0", "n/a", "1997-08-20", "٧", str(2**63)]
+    links = frame(spark, list(enumerate(valid + junk)), "film_links")
+    assert_same_rows(catalog.linked_ids(links), list(enumerate([7, 7, 7, 7, -3, 2**63 - 1])))
