@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
 
 import numpy as np
@@ -23,11 +25,17 @@ BATCH_BYTES = 4 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, how many jobs need that setting, and what it was before the first.
+_cleaning: dict[SparkSession, tuple[int, str]] = {}
+_cleanup_lock = Lock()
 
-def text_batches(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+
+def text_batches(
+    batches: Batches, batch_bytes: int = BATCH_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """Slices of the rows, each with the UTF-8 bytes of its ``text`` column. Null is empty."""
     for batch in batches:
-        for part in weighted_slices(Ragged.from_binary(batch["text"]).offsets, BATCH_BYTES):
+        for part in weighted_slices(Ragged.from_binary(batch["text"]).offsets, batch_bytes):
             rows = batch[part]
             yield rows, Ragged.from_binary(rows["text"])
 
@@ -122,13 +130,25 @@ def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
 
     Jobs that shuffle the corpus several times thus need the disk space of one shuffle at a time.
     """
-    spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _shuffle_cleanup(rows.sparkSession):
+        return store(rows, path or new_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Spark has this setting only for a whole session, so the last job to leave restores it."""
+    with _cleanup_lock:
+        jobs, before = _cleaning.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _cleaning[spark] = jobs + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return store(rows, path or new_folder(spark, "table"))
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _cleanup_lock:
+            if jobs := _cleaning.pop(spark)[0] - 1:
+                _cleaning[spark] = jobs, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 class PerWorker:
@@ -143,3 +163,7 @@ class PerWorker:
         if "built" not in state:
             state["built"] = self._build(*state["inputs"])
         return state["built"]
+
+    def release(self) -> None:
+        """Free the broadcast, once no job will use the object again."""
+        self._shared.destroy()

@@ -30,6 +30,11 @@ def split_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     return words, np.searchsorted(starts, texts.offsets)
 
 
+def marked_bytes(texts: Ragged, marks: np.ndarray) -> np.ndarray:
+    """For every byte, its entry in a table of 256 marks."""
+    return np.frombuffer(bytearray(texts.values).translate(marks.tobytes()), bool)
+
+
 def marked_runs(texts: Ragged, solid: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """The maximal runs of the bytes that ``solid`` marks, and where in the batch each starts."""
     joined = np.zeros(len(solid) + 1, bool)
