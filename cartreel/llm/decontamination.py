@@ -1,231 +1,103 @@
-"""Finding benchmark items in a corpus, even where a copy has been edited.
+"""Finding benchmark items in a corpus, even where a copy has been edited, shortened or cut.
 
-An item that may have ``k`` errors is split into ``k + 1`` pieces, of which one must occur exactly.
-An automaton finds all piece hits in one pass over the text, and Myers' algorithm verifies them.
-Most hits are chance, so they are first verified on small groups of pieces: a true match has a hit
-for which every enclosing group of ``n`` pieces has under ``n`` errors (Navarro and Baeza-Yates,
-1999). Documents are never shuffled.
+The benchmark is broadcast, and one pass over the texts finds whole items and their parts alike (see
+``item_matcher``). Documents are not shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain, islice, pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cartreel.llm.arrays import Ragged, changes, expand, factorize, slices
-from cartreel.llm.corpus import Batches, PerWorker, filter_texts, text_batches
-from cartreel.llm.edit_distance import WORD_BITS, substring_distance, substring_distances
-from cartreel.operators.joins import spread
+from cartreel.llm.arrays import Ragged
+from cartreel.llm.corpus import Batches, PerWorker, filter_texts, hide_columns, text_batches
+from cartreel.llm.item_matcher import ItemMatcher, Tolerance
+from cartreel.operators.joins import lookup, spread
+from cartreel.sources.scratch import materialize
 
-_MATCHES = "doc_id bigint, item_id bigint, distance bigint, error_budget bigint"
-_ITEMS = "item_id bigint, text string"
-_GROUP_SIZES = (2, 6)
-_HITS_PER_STEP = 1 << 14
+# About 70,000 items of a few sentences, which take a worker 300 MB.
+BLOCK_BYTES = 16 << 20
 
-
-@dataclass(frozen=True)
-class Tolerance:
-    """What counts as a copy of an item.
-
-    Texts are compared as UTF-8, with A to Z in lower case and single blanks between words. A copy
-    may have ``error_rate`` edits per byte of the item, rounded down. Items under ``min_bytes``
-    occur in clean text by chance, and are therefore no evidence.
-    """
-
-    error_rate: float = 0.1
-    min_bytes: int = 16
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.error_rate < 1 or self.min_bytes < 1:
-            raise ValueError(f"Unsupported tolerance: {self}")
+_DETAILS = (
+    "item_id bigint, distance bigint, error_budget bigint, extent string, matched_bytes bigint, "
+    "item_bytes bigint"
+)
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
-    block_bytes: int = 2 << 20,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """``doc_id, item_id, distance, error_budget`` for every row and item that it holds a copy of.
+    """A row for every ``doc_id`` and ``item_id`` of the ``benchmark`` that it holds a copy of.
 
-    ``benchmark`` has ``item_id, text``, and ``distance`` is that of the closest copy. The benchmark
-    is broadcast in blocks of about ``block_bytes``, and the corpus is read once for each block.
+    The best copy is reported. Its ``extent`` is ``whole``, or failing that ``segment`` or
+    ``remnant``. It has ``distance`` edits of an ``error_budget``, and ``matched_bytes`` of the
+    item's ``item_bytes``. Every item is searched however short it is, so judge chance matches by
+    that length. The corpus is read once for each ``block_bytes`` of the benchmark.
 
-    Null and empty texts match nothing on either side. Null ids are passed on. Repeated documents
+    Null and blank texts match nothing on either side. Null ids are passed on. Repeated documents
     are each reported, repeated items once. If either table is empty, there are no rows. Texts of
     any length are searched whole, and other columns are ignored.
     """
-
-    def report(matcher: PerWorker, batches: Batches) -> Batches:
-        for rows, texts in text_batches(batches):
-            owners, details = matcher.get().search(texts)
-            yield pa.record_batch({"doc_id": rows["doc_id"].take(owners), **details})
-
-    texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
-    matchers = _matchers(benchmark, tolerance, block_bytes)
-    parts = [texts.mapInArrow(partial(report, matcher), _MATCHES) for matcher in matchers]
-    return reduce(DataFrame.unionByName, parts)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return _matches(texts, _blocks(benchmark, block_bytes), tolerance)
 
 
 def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
-    block_bytes: int = 2 << 20,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds nothing."""
 
     def is_clean(matcher: PerWorker, texts: Ragged) -> np.ndarray:
-        owners, _ = matcher.get().search(texts, first_only=True)
-        return np.bincount(owners, minlength=len(texts)) == 0
+        return np.bincount(matcher.get().search(texts)[0], minlength=len(texts)) == 0
 
-    for matcher in _matchers(benchmark, tolerance, block_bytes):
-        docs = filter_texts(docs, partial(is_clean, matcher))
-    return docs
+    blocks = _blocks(benchmark, block_bytes)
+    if len(blocks) == 1:
+        return filter_texts(docs, partial(is_clean, _matcher(blocks[0], tolerance)))
+    rows, restore = hide_columns(docs, "text")
+    rows = rows.withColumn("digest", F.sha2(F.col("text").cast("string"), 256))
+    leaks = _matches(rows.select("digest", "text"), blocks, tolerance).select("digest").distinct()
+    return restore(lookup(rows, materialize(leaks), ["digest"], "left_anti"))
 
 
-def with_segments(benchmark: DataFrame, words: int = 13) -> DataFrame:
-    """``item_id, text`` of every item, and of every run of ``words`` words within a longer one.
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    count = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [items.where(block == number) for number in range(count)]
 
-    Searching for these also finds an item that is quoted in part, or has had a passage cut out.
-    Each segment has the error budget of its own length. Clean texts share short phrases with items
-    by chance, so ``words`` should not be much lower than its default.
-    """
-    if words < 1:
-        raise ValueError("A segment needs at least one word")
 
-    def cut(batches: Batches) -> Batches:
-        for rows, texts in text_batches(batches):
-            for item_id, text in zip(rows["item_id"], texts.to_bytes()):
-                if len(parts := text.split()) > words:
-                    runs = [b" ".join(parts[i : i + words]) for i in range(len(parts) - words + 1)]
-                    columns = [pa.repeat(item_id, len(runs)), pa.array(runs).view(pa.string())]
-                    yield pa.record_batch(columns, ["item_id", "text"])
+def _matcher(block: DataFrame, tolerance: Tolerance) -> PerWorker:
+    return PerWorker(block.sparkSession, ItemMatcher, block.toArrow(), tolerance)
 
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    return items.unionByName(items.mapInArrow(cut, _ITEMS))
 
+def _matches(texts: DataFrame, blocks: list[DataFrame], tolerance: Tolerance) -> DataFrame:
+    """The first column of the texts, and the details of each match."""
+    key, texts = texts.schema[0], spread(texts)
+    schema = StructType([key, *StructType.fromDDL(_DETAILS)])
 
-def _matchers(benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> Iterator[PerWorker]:
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = -(-total // block_bytes)
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        table = block.where(F.octet_length("text") >= tolerance.min_bytes).toArrow()
-        yield PerWorker(items.sparkSession, partial(_Matcher, tolerance=tolerance), table)
-
-
-def _normalized(texts: Ragged) -> Ragged:
-    spaced = [b" ".join(text.lower().split()) for text in texts.to_bytes()]
-    return Ragged.from_binary(pa.array(spaced, pa.large_binary()))
-
-
-class _Matcher:
-    """The pieces of a block of items, and an automaton that finds them."""
-
-    def __init__(self, table: pa.Table, tolerance: Tolerance) -> None:
-        items = _normalized(Ragged.from_binary(table["text"].combine_chunks()))
-        usable = np.flatnonzero(items.lengths >= tolerance.min_bytes)
-        self._items, self._ids = items.take(usable), table["item_id"].combine_chunks().take(usable)
-        self._lengths = self._items.lengths
-        self._budgets = (self._lengths * tolerance.error_rate).astype(np.int64)
-        self._item_of, self._number_of = expand(self._budgets + 1)
-        self._stops = self._edge(self._item_of, self._number_of + 1)
-        starts = self._edge(self._item_of, self._number_of)
-        spellings, codes = Ragged.from_lengths(self._items.values, self._stops - starts).distinct()
-        self._pieces_spelt = Ragged.from_lengths(np.argsort(codes), np.bincount(codes))
-        self._automaton = ahocorasick.Automaton()
-        for code, spelling in enumerate(spellings.to_bytes()):
-            self._automaton.add_word(spelling.decode("latin-1"), code)
-        self._automaton.make_automaton()
-
-    def _edge(self, items: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """Where the piece with each number starts within its item."""
-        return numbers * self._lengths[items] // (self._budgets[items] + 1)
-
-    def search(
-        self, batch: Ragged, first_only: bool = False
-    ) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
-        """For every match in a batch, the index of its text and the other columns of its row.
-
-        ``first_only`` leaves a text at its first match, which is enough to tell that it has any.
-        """
-        texts, settled = _normalized(batch), [False] * len(batch)
-        closest: dict[tuple[int, int], int] = {}
-        for pieces, ends in self._hits(texts):
-            origins = ends - self._stops[pieces]
-            for size in _GROUP_SIZES:
-                passed = self._group_matches(texts.values, pieces, origins, size)
-                pieces, origins, ends = pieces[passed], origins[passed], ends[passed]
-            hits = texts.owner(ends - 1), self._item_of[pieces], origins
-            for owner, item, window in self._windows(texts, *hits):
-                if settled[owner]:
-                    continue
-                if limit := closest.get((owner, item), self._budgets[item] + 1):
-                    distance = substring_distance(self._items[item].tobytes(), window)
-                    if distance < limit:
-                        closest[owner, item], settled[owner] = distance, first_only
-        owners, items = np.array(list(closest), np.int64).reshape(-1, 2).T
-        return owners, {
-            "item_id": self._ids.take(items),
-            "distance": np.array(list(closest.values()), np.int64),
-            "error_budget": self._budgets[items],
-        }
-
-    def _hits(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Bounded portions of all exact hits: which piece, and where in the batch it ends."""
-        if not len(self._items):
-            return
-        found = self._automaton.iter(texts.values.tobytes().decode("latin-1"))
-        while len(flat := np.fromiter(chain.from_iterable(islice(found, _HITS_PER_STEP)), int)):
-            lasts, codes = flat[0::2], flat[1::2]
-            firsts = self._pieces_spelt.offsets[codes]
-            hits = Ragged.from_lengths(codes, self._pieces_spelt.offsets[codes + 1] - firsts)
-            for part in slices(hits.offsets[-1], 2 * _HITS_PER_STEP):
-                serials = np.arange(part.start, part.stop)
-                hit = hits.owner(serials)
-                pieces = self._pieces_spelt.values[firsts[hit] + serials - hits.offsets[hit]]
-                yield pieces, lasts[hit] + 1
-
-    def _group_matches(
-        self, content: np.ndarray, pieces: np.ndarray, origins: np.ndarray, size: int
-    ) -> np.ndarray:
-        """Whether the group of ``size`` pieces around each hit has fewer errors than pieces."""
-        if not len(pieces):
-            return np.zeros(0, bool)
-        examples, chosen = factorize(pieces - self._number_of[pieces] % size)
-        items = self._item_of[pieces[examples]]
-        first = self._number_of[pieces[examples]] // size * size
-        members = np.minimum(size, self._budgets[items] + 1 - first)
-        starts = self._edge(items, first)
-        lengths = np.minimum(self._edge(items, first + members) - starts, WORD_BITS)
-        positions = (self._items.offsets[items] + starts)[:, None] + np.arange(lengths.max())
-        patterns = self._items.values.take(positions, mode="clip")
-        width = min(int(lengths.max()) + 2 * (size - 1), len(content))
-        lefts = np.clip(origins + starts[chosen] - (size - 1), 0, len(content) - width)
-        windows = sliding_window_view(content, width)[lefts]
-        return substring_distances(patterns, lengths, chosen, windows) < members[chosen]
-
-    def _windows(
-        self, texts: Ragged, owners: np.ndarray, items: np.ndarray, origins: np.ndarray
-    ) -> Iterator[tuple[int, int, bytes]]:
-        """The stretches of each text in which an item may lie. Overlapping ones are joined."""
-        order = np.lexsort((origins, items, owners))
-        owners, items, origins = owners[order], items[order], origins[order]
-        slack = self._budgets[items]
-        lefts = np.maximum(origins - slack, texts.offsets[owners])
-        rights = np.minimum(origins + self._lengths[items] + slack, texts.offsets[owners + 1])
-        apart = changes(owners, items) | (lefts > np.roll(rights, 1))
-        for first, stop in pairwise([*np.flatnonzero(apart), len(apart)]):
-            window = texts.values[lefts[first] : rights[stop - 1]].tobytes()
-            yield int(owners[first]), int(items[first]), window
+    def report(matcher: PerWorker, batches: Batches) -> Batches:
+        for rows, batch in text_batches(batches):
+            owners, details = matcher.get().search(batch)
+            yield pa.record_batch({key.name: rows[key.name].take(owners), **details})
+
+    def block_after_block() -> Iterator[DataFrame]:
+        for block in blocks:
+            matcher = _matcher(block, tolerance)
+            yield materialize(texts.mapInArrow(partial(report, matcher), schema))
+            matcher.release()
+
+    if len(blocks) == 1:
+        return texts.mapInArrow(partial(report, _matcher(blocks[0], tolerance)), schema)
+    return reduce(DataFrame.union, block_after_block())

@@ -9,6 +9,7 @@ from cartreel.llm.byte_bpe import encode_texts
 from cartreel.llm.collocations import mine_collocations
 from cartreel.llm.decontamination import find_contamination
 from cartreel.llm.embedding_dedup import group_embeddings
+from cartreel.llm.item_matcher import Quotes, Tolerance
 from cartreel.llm.language_id import LanguageModel
 from cartreel.llm.licenses import scan_licenses, summarize_licenses
 from cartreel.llm.neighbor_graph import Descent
@@ -115,9 +116,9 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document that holds a benchmark item with at most a tenth of it edited."""
+    """Every document that holds a benchmark item, or quotes one, with at most a tenth edited."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return find_contamination(_documents(spark, data_dir), benchmark)
+    return find_contamination(_documents(spark, data_dir), benchmark, Tolerance(quotes=Quotes()))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
