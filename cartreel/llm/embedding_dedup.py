@@ -9,15 +9,13 @@ goes on while it falls short.
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartreel.llm.arrays import run_offsets, slices
@@ -31,21 +29,17 @@ from cartreel.sources.scratch import materialize
 _TALLY = "node bigint, links bigint"
 _TILE_ROWS = 2048
 
-# Each block of the audit is so many times the last, while its broadcast stays within these bytes.
-_DRAW_GROWTH = 8
-_DRAW_BYTES = 16 << 20
-
 # Keeps rounding errors out of a proof by the triangle inequality.
 _SAFETY = 1e-9
 
 
 @dataclass(frozen=True)
 class Audit:
-    """The recall to reach on a sample of distinct vectors, each compared with all rows.
+    """The recall to reach on a fixed ``sample`` of distinct vectors, each compared with all rows.
 
-    Only a vector with a true link is evidence. After the first ``sample`` vectors, further blocks
-    are drawn until ``min_linked`` have a link or none is left. So the rarer links are, the more the
-    audit costs: up to all pairs within each label.
+    Links within large groups are easy to find, so the vectors outside them must reach it too. Only
+    a vector with a link is evidence. Up to ``probes`` of those without one are therefore given a
+    made-up neighbor right at the threshold, which the search must find but no result shows.
 
     Every attempt after the first doubles the sets of hyperplanes that seed the lists.
     """
@@ -53,10 +47,10 @@ class Audit:
     min_recall: float = 0.95
     sample: int = 1024
     attempts: int = 5
-    min_linked: int = 100
+    probes: int = 256
 
     def __post_init__(self) -> None:
-        if self.sample < 1:
+        if self.sample < 1 or self.attempts < 1:
             raise ValueError(f"Unsupported audit: {self}")
 
 
@@ -64,12 +58,21 @@ class Audit:
 class EmbeddingGroups:
     """``rows`` has ``vec_id, n_links, component_id, kept``.
 
-    ``recall`` is the mean share of their links that the audited vectors found, copies aside. It is
-    None if no two distinct vectors are linked, which leaves nothing to find.
+    ``recalls`` has the mean share of their links that audited vectors found, copies aside: for
+    those in ``large_groups``, in ``small_groups`` and with ``probes``, where there are any.
     """
 
     rows: DataFrame
-    recall: float | None
+    recalls: dict[str, float]
+
+    @property
+    def recall(self) -> float | None:
+        """The lowest of the recalls, or None if there was nothing to audit."""
+        return min(self.recalls.values(), default=None)
+
+
+class RecallError(RuntimeError):
+    """The search has used up its attempts without passing the audit."""
 
 
 def group_embeddings(
@@ -79,6 +82,7 @@ def group_embeddings(
 
     No link is below the threshold. ``n_links`` counts the other rows linked directly,
     ``component_id`` is the smallest id that links lead to, and rows with that id are ``kept``.
+    Raises ``RecallError`` instead of returning groups that have failed the audit.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Rows with a repeated id are separate vectors, and repeated rows link
@@ -96,18 +100,22 @@ def group_embeddings(
         .withColumn("node", F.col("first.row"))
     )
 
-    graph = NeighborGraph(nodes, settings)
-    sample = _linked_sample(nodes, settings.threshold, audit)
+    spaces = nodes.select("node", "space", "copies", "embedding")
+    drawn = spaces.orderBy(F.xxhash64("node")).limit(audit.sample).toArrow().combine_chunks()
+    exact = _exact_links(spaces, drawn, settings.threshold)
+    alone = drawn.filter(~np.isin(drawn["node"], exact.toArrow()["node"]))
+    probes = _plant_probes(nodes.sparkSession, alone[: audit.probes], settings.threshold)
+    real = nodes.selectExpr("node", "space", "embedding", "false as probe")
+    planted = probes.withColumn("embedding", probes.embedding.cast(dict(real.dtypes)["embedding"]))
+    graph = NeighborGraph(real.unionByName(planted.drop("other")), settings)
     for attempt in range(audit.attempts):
         graph.refine(settings.trees << max(attempt - 1, 0))
         linked = _count_links(nodes, graph, settings.threshold)
-        share = F.least(F.col("links") / F.col("exact"), F.lit(1.0))
-        audited = linked.join(F.broadcast(sample), "node")
-        recall = audited.agg(F.avg(share)).first()[0]
-        if recall is None or recall >= audit.min_recall:
+        recalls = _recalls(linked, exact, graph.lists, probes, settings.max_neighbors)
+        if all(recall >= audit.min_recall for recall in recalls.values()):
             break
     else:
-        warnings.warn(f"The audited recall is only {recall:.3f}", stacklevel=2)
+        raise RecallError(f"The audited recalls stay below {audit.min_recall}: {recalls}")
 
     joined = lookup(rows.select("vec_id", "digest"), linked, ["digest"], "left")
     component = F.coalesce("component_id", "vec_id")
@@ -117,7 +125,7 @@ def group_embeddings(
         component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
-    return EmbeddingGroups(result, recall)
+    return EmbeddingGroups(result, recalls)
 
 
 def _is_usable() -> Column:
@@ -207,20 +215,36 @@ def _tile_tallies(
     return pa.record_batch({"node": nodes, "links": links})
 
 
-def _linked_sample(nodes: DataFrame, threshold: float, audit: Audit) -> DataFrame:
-    """``node, exact``: the true links of enough pseudo-random nodes that have any, or of all."""
-    vectors = nodes.select("node", "space", "copies", "embedding")
-    # This hash of a 64-bit integer is one-to-one, so no block ends within a tie.
-    undrawn = numbered = vectors.withColumn("draw", F.xxhash64("node"))
-    blocks, size, linked = [], audit.sample, 0
-    while True:
-        drawn = undrawn.orderBy("draw").limit(size).toArrow().combine_chunks()
-        blocks.append(_exact_links(vectors, drawn, threshold))
-        linked += blocks[-1].count()
-        if linked >= audit.min_linked or len(drawn) < size:
-            return reduce(DataFrame.unionByName, blocks)
-        undrawn = numbered.where(F.col("draw") > drawn["draw"][-1].as_py())
-        size *= min(max(_DRAW_BYTES // drawn.nbytes, 1), _DRAW_GROWTH)
+def _plant_probes(spark: SparkSession, sources: pa.Table, threshold: float) -> DataFrame:
+    """For each source, as ``other``, a stored probe at the threshold in a random direction."""
+    rng, probes = np.random.default_rng(0), []
+    for columns, units in (block for b in sources.to_batches() for block in by_dimension(b)):
+        if units.shape[1] > 1:
+            aside = rng.standard_normal(units.shape)
+            aside -= units * (aside * units).sum(axis=1, keepdims=True)
+            aside *= math.sqrt(1 - threshold**2) / np.linalg.norm(aside, axis=1, keepdims=True)
+            made = columns["node"], columns["space"], threshold * units + aside
+            probes += zip(*(column.tolist() for column in made))
+    names = ["other", "space", "embedding"]
+    schema = pa.schema(zip(names, [pa.int64(), pa.int64(), pa.list_(pa.float64())]))
+    table = pa.Table.from_pylist([dict(zip(names, probe)) for probe in probes], schema)
+    marks = {"node": F.xxhash64("other", F.lit("probe")), "probe": F.lit(True)}
+    return materialize(spark.createDataFrame(table).coalesce(1).withColumns(marks))
+
+
+def _recalls(
+    linked: DataFrame, exact: DataFrame, lists: DataFrame, probes: DataFrame, large: int
+) -> dict[str, float]:
+    """The audited vectors and the probes are at most a sample, which bounds their broadcasts."""
+    real = linked.join(F.broadcast(exact), "node").selectExpr(
+        f"if(exact >= {large}, 'large_groups', 'small_groups') as kind",
+        "least(links / exact, 1D) as found",
+        "1 as audited",
+    )
+    met = lists.join(F.broadcast(probes.select("node", "other")), ["node", "other"])
+    made_up = met.selectExpr("'probes'", "1D", "0").union(probes.selectExpr("'probes'", "0D", "1"))
+    by_kind = real.union(made_up).groupBy("kind")
+    return dict(by_kind.agg(F.sum("found") / F.sum("audited")).collect())
 
 
 def _exact_links(vectors: DataFrame, drawn: pa.Table, threshold: float) -> DataFrame:

@@ -52,7 +52,8 @@ class NeighborGraph:
     """The lists of stored ``nodes`` (``node, space, embedding``), which meet only within a space.
 
     ``lists`` has ``node, other, cosine, rank, fresh``. ``bridges`` has edges ``node, other`` that
-    connect the ends of every link seen so far, including those for which no list had room.
+    connect the ends of every link seen so far, including those for which no list had room. A node
+    that is a ``probe`` is searched like any other, but connects nothing.
     """
 
     def __init__(self, nodes: DataFrame, settings: Descent) -> None:
@@ -121,7 +122,7 @@ class NeighborGraph:
         settings = self._settings
         last = self.lists.where(F.col("rank") == settings.neighbors)
         floors = last.select("node", F.least("cosine", F.lit(settings.threshold)).alias("floor"))
-        vectors = self._nodes.select("node", "embedding").join(floors, "node", "left")
+        vectors = self._nodes.select("node", "probe", "embedding").join(floors, "node", "left")
 
         def propose(batches: Batches) -> Batches:
             for cells in by_cell(batches):
@@ -159,6 +160,7 @@ def _proposals(
         floors = np.maximum(floors, np.minimum(descending[:, settings.neighbors - 1], weakest_link))
     left, right = np.nonzero(cosines >= floors[:, None])
     values = cosines[left, right]
+    linked &= ~(columns["probe"][:, None] | columns["probe"])
     if linked.any():
         roots = merge_roots(np.arange(len(nodes)), *np.nonzero(linked))
         joined = np.flatnonzero(roots != np.arange(len(nodes)))

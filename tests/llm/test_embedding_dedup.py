@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from cartreel.llm.embedding_dedup import Audit, group_embeddings
+from cartreel.llm.embedding_dedup import Audit, RecallError, group_embeddings
 from cartreel.llm.neighbor_graph import Descent
 from cartreel.llm.queries import embedding_duplicates
 from cartreel.sources.tables import table_path
@@ -76,15 +76,17 @@ def recall(groups, rows):
 
 def test_the_audit_notices_links_that_small_cells_miss(spark, scattered):
     settings = Descent(trees=2, cell_size=16, max_passes=0)
-    with pytest.warns(UserWarning, match="recall"):
-        groups = group_embeddings(documents(spark, scattered, VECTORS), settings, Audit(attempts=1))
-    assert groups.recall == pytest.approx(recall(groups, scattered), abs=0.03)
+    vectors = documents(spark, scattered, VECTORS)
+    groups = group_embeddings(vectors, settings, Audit(min_recall=0))
+    assert groups.recalls["small_groups"] == pytest.approx(recall(groups, scattered), abs=0.03)
     assert groups.recall < 0.9
+    with pytest.raises(RecallError, match="small_groups"):
+        group_embeddings(vectors, settings, Audit(attempts=1))
 
 
 def test_neighbors_of_neighbors_recover_those_links(spark, scattered):
     settings = Descent(trees=2, cell_size=16, max_passes=1)
-    groups = group_embeddings(documents(spark, scattered, VECTORS), settings, Audit(attempts=1))
+    groups = group_embeddings(documents(spark, scattered, VECTORS), settings, Audit(min_recall=0))
     assert recall(groups, scattered) > 0.95
 
 
@@ -94,22 +96,25 @@ def test_the_search_goes_on_until_the_audit_passes(spark, scattered):
     assert recall(groups, scattered) > 0.9
 
 
-def test_the_audit_draws_on_while_few_of_its_vectors_have_a_link(spark):
+def test_neither_a_large_group_nor_rare_links_hide_what_the_search_misses(spark):
     rng = np.random.default_rng(2)
-    vectors = [*clusters(rng, 1500, 1, 0), *clusters(rng, 15, 2, 0.12)]
+    vectors = [*clusters(rng, 15, 2, 0.1), *clusters(rng, 600, 1, 0), *clusters(rng, 1, 300, 0.02)]
     rows = [(number, vector, 0) for number, vector in enumerate(vectors)]
-    settings, audit = Descent(trees=1, cell_size=16, max_passes=0), Audit(sample=4, attempts=1)
-    with pytest.warns(UserWarning, match="recall"):
-        groups = group_embeddings(documents(spark, rows, VECTORS), settings, audit)
-    assert groups.recall == pytest.approx(recall(groups, rows))
+    settings = Descent(trees=2, cell_size=2, max_passes=0, neighbors=1, max_neighbors=2)
+    groups = group_embeddings(documents(spark, rows, VECTORS), settings, Audit(min_recall=0))
+    links = dict(tuples(groups.rows.select("vec_id", "n_links")))
+    assert groups.recalls["large_groups"] > 0.9 > groups.recalls["probes"] > 0.3
+    assert groups.recalls["small_groups"] == pytest.approx(sum(map(links.get, range(30))) / 30)
+    assert not any(map(links.get, range(30, 630)))
 
 
-def test_recall_is_null_when_there_is_no_link_to_find(spark, tmp_path):
-    rows = [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0), (3, [0.0, 1.0], 0), (4, [1.0, 0.01], 1)]
+def test_probes_measure_recall_without_links_and_connect_nothing(spark, tmp_path):
+    ring = [[math.cos(step * math.pi / 10), math.sin(step * math.pi / 10)] for step in range(20)]
+    rows = [*((i, vector, 0) for i, vector in enumerate(ring)), (20, ring[0], 0), (21, [1.0], 0)]
     pq.write_table(arrow_table(rows, VECTORS), table_path(str(tmp_path), "embeddings"))
     found = embedding_duplicates(spark, str(tmp_path))
     assert dict(found.dtypes)["audited_recall"] == "double"
-    assert_same_rows(found, [(*row, None) for row in compare_all(rows)])
+    assert_same_rows(found, [(*row, 1.0) for row in compare_all(rows)])
 
 
 def test_an_empty_table_has_no_groups(spark):
