@@ -6,7 +6,10 @@ one size are placed in a few steps and the result is that of placing them one by
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Sequence
+from operator import neg
 from typing import NamedTuple
 
 # Pairs of a size and the number of items of that size, largest size first.
@@ -71,6 +74,53 @@ def smallest_capacity(histogram: Histogram, bins: int) -> int:
     return too_small + step
 
 
+def evened_out(histogram: Histogram, runs: Sequence[Run], bins: int) -> list[Run]:
+    """A packing after moving items to the emptiest of ``bins`` bins for as long as a gap narrows.
+
+    Best fit leaves all the spare room in its last bins. Afterwards no two loads differ by more than
+    the largest item, and no bin is empty while another has two items.
+    """
+    contents, placing = [_Contents() for _ in range(bins)], iter(runs)
+    for size, count in histogram:
+        while count:
+            run = next(placing)
+            contents[run.bin].add(size, run.items)
+            count -= run.items
+    while True:
+        emptiest, *others = sorted(contents, key=lambda each: each.load)
+        if not any(fuller.give_to(emptiest) for fuller in reversed(others)):
+            break
+    placed = sorted((-size, number) for number in range(bins) for size in contents[number].counts)
+    return [Run(contents[number].counts[-size], number) for size, number in placed]
+
+
+class _Contents:
+    """The items in one bin."""
+
+    def __init__(self) -> None:
+        self.load, self.counts, self._falling = 0, Counter(), []
+
+    def add(self, size: int, count: int) -> None:
+        if size not in self.counts:
+            insort(self._falling, size, key=neg)
+        self.load += size * count
+        self.counts[size] += count
+        if not self.counts[size]:
+            del self.counts[size], self._falling[bisect_left(self._falling, -size, key=neg)]
+
+    def give_to(self, other: _Contents) -> bool:
+        """Hand over items of about half the gap between the two, if any item is below the gap."""
+        gap = self.load - other.load
+        if not self._falling or self._falling[-1] >= gap:
+            return False
+        fitting = bisect_left(self._falling, -(gap // 2), hi=len(self._falling) - 1, key=neg)
+        size = self._falling[fitting]
+        count = min(self.counts[size], max(gap // (2 * size), 1))
+        self.add(size, -count)
+        other.add(size, count)
+        return True
+
+
 class _Node(NamedTuple):
     """A node of the AVL tree of open bins."""
 

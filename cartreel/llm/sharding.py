@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartreel.llm.bin_packing import best_fit_decreasing, smallest_capacity
+from cartreel.llm.bin_packing import best_fit_decreasing, evened_out, smallest_capacity
 from cartreel.llm.corpus import Batches
 from cartreel.operators.joins import lookup
 from cartreel.operators.ranking import number_rows
@@ -31,9 +31,10 @@ def assign_shards(
     """``doc_id, size, shard, slot`` for every row, followed by the named ``keep`` expressions.
 
     Give either a ``capacity`` in bytes, to get as few shards as best fit decreasing finds, or a
-    number of ``shards``, to get the least capacity that they need and thus near-equal sizes. Rows
-    with the same ``group``, by default those with equal texts, share a shard; a group beyond the
-    capacity has one to itself. With very few groups, the last shards may stay empty.
+    number of ``shards``, which are packed at the least capacity that they need and then evened out
+    to within the largest group. Rows with the same ``group``, by default those with equal texts,
+    share a shard; a group beyond the capacity has one to itself. A shard stays empty only if there
+    are fewer groups than shards.
 
     A row's size is the UTF-8 bytes of its text plus one, and a null text is empty. Slots number a
     shard's rows from 0 by ``doc_id``, null ids last; repeated rows get a slot each. Groups of equal
@@ -97,6 +98,8 @@ def _place(groups: DataFrame, shards: int | None, capacity: int | None) -> DataF
     counts = groups.groupBy("bytes").count().toArrow().sort_by([("bytes", "descending")])
     histogram = list(zip(counts["bytes"].to_pylist(), counts["count"].to_pylist()))
     runs = best_fit_decreasing(histogram, capacity or smallest_capacity(histogram, shards))
+    if shards:
+        runs = evened_out(histogram, runs, shards)
     plan = groups.sparkSession.sparkContext.broadcast(
         (np.cumsum([run.items for run in runs]), np.array([run.bin for run in runs], np.int32))
     )

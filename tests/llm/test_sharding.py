@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartreel.llm.bin_packing import best_fit_decreasing, smallest_capacity
+from cartreel.llm.bin_packing import best_fit_decreasing, evened_out, smallest_capacity
 from cartreel.llm.queries import balanced_shards
 from cartreel.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import documents, odd_rows, sample_rows, utf8
@@ -48,6 +48,22 @@ def test_the_smallest_capacity_fits(sizes, bins):
     assert max(pack_one_by_one(sizes, smallest_capacity(histogram(sizes), bins)), default=0) < bins
 
 
+@given(st.lists(st.integers(1, 500) | st.just(7), max_size=80), st.integers(1, 9))
+def test_evened_out_loads_are_within_the_largest_item_and_none_is_empty(sizes, bins):
+    packed = best_fit_decreasing(histogram(sizes), smallest_capacity(histogram(sizes), bins))
+    loads, runs = [0] * bins, evened_out(histogram(sizes), packed, bins)
+    homes = [run.bin for run in runs for _ in range(run.items)]
+    for size, home in zip(sorted(sizes, reverse=True), homes, strict=True):
+        loads[home] += size
+    assert max(loads) - min(loads) <= max(sizes, default=0)
+    assert sum(load > 0 for load in loads) == min(bins, len(sizes))
+
+
+def test_texts_of_equal_size_fill_all_shards(spark):
+    placed = assign_shards(documents(spark, [(i, f"text {i:02d}") for i in range(17)]), shards=8)
+    assert sorted(count for _, count in tuples(placed.groupBy("shard").count())) == [2] * 7 + [3]
+
+
 def test_a_huge_group_does_not_leave_other_shards_empty():
     sizes = [3500] + [10] * 700
     loads = Counter(pack_one_by_one(sizes, smallest_capacity(histogram(sizes), 8)))
