@@ -7,7 +7,8 @@ pairs with a larger difference are discarded and only the survivors are compared
 The table also decides which fingerprints meet in a task. One pivot is zero, and 32 have two bits
 each. Taken relative to the first, the distance to such a pivot changes only with its own two bits.
 So if these pivots form ``radius + 3`` bands, close fingerprints agree on three whole bands, and
-each choice of three bands defines a grid in which they share a cell.
+each choice of three bands defines a grid in which they share a cell. A crowded cell is dealt into
+parts, and every two parts meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ _AGREEING_BANDS = 3
 _BAND_PIVOTS = np.uint64(3) << np.arange(0, 64, 2, dtype=np.uint64)
 _PIVOTS = np.concatenate([np.zeros(1, np.uint64), _BAND_PIVOTS, scramble(np.arange(1, 32))])
 
+# A cell is split beyond about so many fingerprints. A sample tells, and decides only where they go.
+CELL_SIZE = 4096
+_SAMPLED_PER_CELL = 64
+
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row.
@@ -86,7 +91,20 @@ def link_fingerprints(nodes: DataFrame, radius: int) -> DataFrame:
         for batch in whole_groups(batches, "cell"):
             yield _spanning_links(batch["cell"].to_numpy(), batch["node"].to_numpy(), radius)
 
-    cells = nodes.select("node").mapInArrow(place, "cell bigint, node bigint")
+    def placed(some: DataFrame) -> DataFrame:
+        return some.select("node").mapInArrow(place, "cell bigint, node bigint")
+
+    cells, sample = placed(nodes), placed(nodes.sample(_SAMPLED_PER_CELL / CELL_SIZE, seed=0))
+    ways = F.ceil(F.count("*") / _SAMPLED_PER_CELL).alias("ways")
+    crowded = materialize(sample.groupBy("cell").agg(ways).where("ways > 1"))
+    if not crowded.isEmpty():
+        cells = (
+            lookup(cells, crowded, ["cell"], "left")
+            .fillna({"ways": 1})
+            .withColumn("own", F.expr("pmod(xxhash64(node), ways)"))
+            .withColumn("other", F.expr("explode(sequence(0, ways - 1))"))
+            .selectExpr("xxhash64(cell, least(own, other), greatest(own, other)) as cell", "node")
+        )
     swept = cells.repartition("cell").sortWithinPartitions("cell", F.bit_count("node"))
     return swept.mapInArrow(link, "node bigint, other bigint")
 

@@ -87,3 +87,15 @@ def test_an_empty_table_has_no_groups(spark):
 def test_groups_of_the_whole_table(spark):
     expected = [(i, f"{bits:016x}", group) for i, bits, group in compare_all(sample_rows())]
     assert_same_rows(simhash_duplicates(spark, data_dir("sf0.001")), expected)
+
+
+def test_a_crowded_cell_is_split_without_losing_a_link(spark, monkeypatch):
+    monkeypatch.setattr("cartreel.llm.simhash.CELL_SIZE", 64)
+    prints = np.unique(np.random.default_rng(0).integers(0, 1 << 18, 900))
+    nodes = documents(spark, [(node,) for node in prints.tolist()], "old bigint")
+    edges = link_fingerprints(nodes.selectExpr("old as node"), radius=2)
+    assert "ways" in edges._jdf.queryExecution().analyzed().toString()
+    found, ends = np.zeros((len(prints),) * 2, bool), np.searchsorted(prints, tuples(edges)).T
+    found[*ends] = found[*ends[::-1]] = True
+    close = np.bitwise_count(prints[:, None] ^ prints) <= 2
+    assert smallest_reachable(found, prints) == smallest_reachable(close, prints)
