@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a clean training corpus, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last
-return the columns of ``docs``, whatever they are, and an empty table passes through as one.
+return the columns of ``docs``, whatever they are, and an empty table passes through as one. Texts
+of any length are processed whole, and a null id counts as the largest.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 
 from cartreel.llm.byte_bpe import encode_texts
 from cartreel.llm.corpus import settle
-from cartreel.llm.decontamination import drop_contaminated, with_segments
+from cartreel.llm.decontamination import drop_contaminated
+from cartreel.llm.item_matcher import Quotes, Tolerance
 from cartreel.llm.language_id import LanguageModel
 from cartreel.llm.repeats import remove_repeats
 from cartreel.llm.simhash import drop_near_duplicates
 from cartreel.llm.tables import read_corpus_table, tokenizer_file
+from cartreel.sources.files import OwnFolder
+from cartreel.sources.scratch import new_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,23 +27,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row without a label stays if its text saves half the bits that labelled texts do. A label is
     trusted unless the text fits no language at all, so a wrongly labelled text in an unlearned
-    Latin-script language can pass. Texts that are null or have no letter go, and so does everything
-    if no row is labelled.
+    Latin-script language can pass. Texts that are null or have no letter go, and repeated rows
+    share their fate. Rows without any label in a column ``lang`` raise a ``ValueError``.
     """
+    if "lang" not in docs.columns or docs.where("lang is not null").isEmpty():
+        if docs.isEmpty():
+            return docs
+        raise ValueError("No row is labelled with a 'lang' to learn the languages from")
     model, labelled = LanguageModel.fit(docs), F.col("lang").isNotNull()
     recognized = model.keep_identified(docs.where(~labelled), min_saving=0.5)
     return model.keep_identified(docs.where(labelled)).union(recognized)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies and repeated rows, keep the one with the smallest id."""
+    """Of each group of copies, near copies and repeated rows, keep the one with the smallest id.
+
+    Null and blank texts are copies of each other, so one of them stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 bytes that an earlier document has, and drop texts with nothing left.
 
-    ``n_chars`` is counted anew, and is null for a null text.
+    Rows with the same id, repeated ones included, take nothing from each other. Null and empty
+    texts stay. ``n_chars`` is counted anew, and is null for a null text.
     """
     shortened = remove_repeats(docs, min_bytes=50)
     if "n_chars" not in docs.columns:
@@ -50,14 +62,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the folder's ``benchmark``, or 13 words of one in a row.
 
-    Parts count because the stage before may have cut a passage out of an item. Null texts stay.
+    The stage before may have cut a passage out of an item, so what such a cut leaves counts too.
+    Null and empty texts stay, and repeated rows share their fate.
     """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return drop_contaminated(docs, with_segments(benchmark, words=13))
+    return drop_contaminated(docs, benchmark, Tolerance(quotes=Quotes(words=13)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, n_tokens, ids``, and the digest of what the ids decode to. Null texts are empty."""
+    """``doc_id, n_tokens, ids``, and the digest of what the ids decode to.
+
+    Null texts are empty, and repeated rows are each returned.
+    """
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     return encode_texts(docs, ranks, with_decoded=True).select(
         "doc_id",
@@ -77,9 +93,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result for the next to read."""
+    """Apply the stages to the folder's ``documents``, storing each result for the next to read.
+
+    A stage's working tables, and the copy of the corpus that it read, are freed when it is done.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
+    folder, read = new_folder(spark, "stages"), None
     *cleaning, (_, last) = STAGES
-    for _, stage in cleaning:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in cleaning:
+        written = OwnFolder(spark, folder, name)
+        with scratch_scope(spark):
+            docs = settle(stage(spark, docs, sf_dir), written.path)
+        if read:
+            read.remove()
+        read = written
     return last(spark, docs, sf_dir)
