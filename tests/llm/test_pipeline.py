@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from hashlib import sha256
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from cartreel.llm.language_id import LanguageModel
@@ -51,8 +53,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, write_folder(tmp_path, rows)), expected)
 
 
-def test_an_item_is_found_after_fifty_bytes_were_cut_from_its_middle(spark, tmp_path):
-    item = prose(98, 40).replace("é", "e")
+@pytest.mark.parametrize("words", [15, 40])
+def test_an_item_is_found_after_fifty_bytes_were_cut_from_its_middle(spark, tmp_path, words):
+    item = prose(98, words).replace("é", "e")
     start, stop = len(item) // 2 - 25, len(item) // 2 + 25
     clean = (1, f"{prose(1, 30)}:{item[start:stop]}:{prose(2, 30)}")
     folder = write_folder(tmp_path, [], item)
@@ -73,14 +76,30 @@ def test_an_unlearned_language_in_the_same_letters_is_dropped(spark, tmp_path):
     assert_same_rows(kept.select("doc_id", "text", "lang"), known)
 
 
+def test_a_corpus_without_labels_is_refused(spark, tmp_path):
+    docs = documents(spark, [(1, prose(1, 30), None)], "doc_id bigint, text string, lang string")
+    for unlabelled in (docs, docs.drop("lang")):
+        with pytest.raises(ValueError, match="labelled"):
+            corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path))
+
+
 def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, tmp_path):
     folder, rows = write_folder(tmp_path, []), odd_rows(5000)
     docs = materialize(documents(spark, as_documents(rows), DOCUMENTS))
     results = {name: stage(spark, docs, folder) for name, stage in corpus_pipeline.STAGES}
     assert results.pop("byte_bpe").count() == len(rows)
+    # The ids of the rows that each stage drops. Row 5 has no label, and is in no known language.
+    dropped = {
+        "language_id": [0, 1, 2, 5, 9, None],
+        "simhash_near_dedup": [1, 2, 20, 21, None, None],
+        "suffix_array_dedup": [21, None],
+        "benchmark_decontamination": [],
+    }
     for name, result in results.items():
         assert result.dtypes == docs.dtypes
         kept = tuples(result)
+        lost = Counter(row[0] for row in rows) - Counter(row[0] for row in kept)
+        assert lost == Counter(dropped[name]) and len(kept) + lost.total() == len(rows), name
         assert (30, prose(4, 5000)) in [row[:2] for row in kept]
         assert all(set(row[5:]) == {"mine"} for row in kept)
         if name == "suffix_array_dedup":
