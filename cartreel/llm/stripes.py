@@ -18,16 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartreel.kernels.layout import stable_order
 from cartreel.llm import parcels
-from cartreel.llm.arrays import Ragged, changes, factorize, locate, records
+from cartreel.llm.arrays import Ragged, changes, factorize, locate, offsets_of, records, scramble
 from cartreel.llm.corpus import Batches, settle, text_batches
 from cartreel.llm.parcels import Delivery, Mail, bucket_of
-from cartreel.llm.splitting import lower_ascii, marked_runs
+from cartreel.llm.splitting import lower_ascii, marked_bytes, marked_runs
 from cartreel.operators.joins import spread
 from cartreel.session import cores
 
@@ -35,10 +33,16 @@ from cartreel.session import cores
 _PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _WORD_BYTES = ~_PIECE_ENDS & ~np.isin(np.arange(256), list(b" \t"))
 
-# An element's text is its word, preceded by the prefix if the element opens a stripe.
-_ELEMENT = np.dtype([("count", "<i8"), ("prefix_bytes", "<u4"), ("word_bytes", "<u4")])
+# An element's text is its word, preceded by the prefix if the element opens a stripe. Every word is
+# spelt with a blank after it, and the end of a piece is a blank alone.
+_ELEMENT = np.dtype(
+    [("count", "<i8"), ("prefix_bytes", "<u4"), ("word_bytes", "<u4"), ("sliced", "?")]
+)
 _MERGED = "key binary, total bigint, words array<binary>, counts array<bigint>"
-_NO_WORD = Ragged.from_lists([[]], np.uint8)
+_END = Ragged.from_lists([[]], np.uint8)
+
+# Stripes are built for this much text at a time, whose arrays then stay in the processor's cache.
+_BATCH_BYTES = 1 << 20
 
 # Hot prefixes are spotted in a sample, which decides only where elements are sent.
 _SAMPLE = 0.01
@@ -70,109 +74,143 @@ def count_stripes(
 
     def address(batches: Batches) -> Iterator[Mail]:
         for stripes in _local_stripes(batches, max_words):
-            keys = stripes.prefixes.hashes()
-            slices = np.minimum(hot.value.slices(keys), buckets)[stripes.owners]
-            shifts = bucket_of(stripes.vocabulary.hashes()[stripes.words], slices)
-            yield stripes.to_mail((bucket_of(keys, buckets)[stripes.owners] + shifts) % buckets)
+            yield stripes.to_mail(np.minimum(hot.value.slices(stripes.keys), buckets), buckets)
 
     def summarize(arrived: Delivery) -> pa.RecordBatch:
-        stripes = _Stripes.merged(arrived)
-        return stripes.frequent(min_count, hot.value.slices(stripes.prefixes.hashes()) > 1)
+        return _MergedStripes.of(arrived).frequent(min_count)
 
     posted = parcels.send(spread(texts), address, buckets)
     merged = parcels.receive(posted, _ELEMENT, summarize, _MERGED, combine=_merge_so_far)
     stripes = merged.withColumn("key", F.split(F.col("key").cast("string"), " ", 2)).selectExpr(
         "string(unhex(substr(key[0], 2))) as lang",
-        "coalesce(get(key, 1), '') as prefix",
+        "rtrim(key[1]) as prefix",
         "total",
-        "map_from_arrays(cast(words as array<string>), counts) as extensions",
+        "map_from_arrays(transform(words, word -> rtrim(string(word))), counts) as extensions",
     )
     return settle(stripes)
 
 
-class _Stripes(NamedTuple):
+class _LocalStripes(NamedTuple):
+    """The stripes of one batch for one length of prefix. Tokens are words and languages."""
+
+    tokens: Ragged
+    token_hashes: np.ndarray
+    # For each prefix, a row of tokens and a hash of them.
+    prefixes: np.ndarray
+    keys: np.ndarray
+    # For each element, in order of its prefix and then of the hash of its word.
+    owners: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+    def to_mail(self, slices: np.ndarray, buckets: int) -> Mail:
+        """Address the ``slices`` of each prefix, which are ranges of the hashes of the words."""
+        ways, homes = slices[self.owners], bucket_of(self.keys, buckets)[self.owners]
+        cut = np.flatnonzero(ways > 1)
+        shares = (self.token_hashes[self.words[cut]] >> 32).astype(np.int64)
+        homes[cut] = (homes[cut] + (shares * ways[cut] >> 32)) % buckets
+
+        opening, depth = changes(self.owners, homes), self.prefixes.shape[1]
+        heads, bounds = self.prefixes[self.owners[opening]], offsets_of(opening * depth + 1)
+        spelling = np.empty(bounds[-1], np.int32)
+        spelling[bounds[1:] - 1] = self.words
+        spelling[bounds[:-1][opening, None] + np.arange(depth)] = heads
+        lengths = self.tokens.lengths.astype(np.uint32)
+        elements = records(_ELEMENT, count=self.counts, word_bytes=lengths[self.words])
+        elements["prefix_bytes"][opening] = sum(lengths[column] for column in heads.T)
+        elements["sliced"][cut] = True
+        return Mail(elements, homes, self.tokens.take(spelling).merge(bounds))
+
+
+def _local_stripes(batches: Batches, max_words: int) -> Iterator[_LocalStripes]:
+    """The stripes of each batch of texts, for one length of prefix after another."""
+    for rows, texts in text_batches(batches, _BATCH_BYTES):
+        spelt, starts = marked_runs(lower_ascii(texts), marked_bytes(texts, _WORD_BYTES))
+        if not len(spelt):
+            continue
+        firsts = np.searchsorted(starts, texts.offsets)
+        after_end = np.searchsorted(starts, np.flatnonzero(marked_bytes(texts, _PIECE_ENDS)))
+        languages = Ragged.from_binary(rows["lang"])
+        tokens, hashes, codes = _by_hash(Ragged.concatenate([_END, languages, spelt]))
+        end, words = codes[0], codes[1 + len(texts) :]
+        following = np.roll(words, -1)
+        following[np.concatenate([firsts, after_end]) - 1] = end
+
+        first, owners = factorize(codes[1 : 1 + len(texts)])
+        prefixes, owners = codes[1 + first, None], np.repeat(owners, np.diff(firsts))
+        keys, places = hashes[prefixes[:, 0]], np.arange(len(words))
+        while len(words):
+            first, elements = factorize(owners * len(tokens) + words)
+            grown, added, counts = owners[first], words[first], np.bincount(elements)
+            yield _LocalStripes(tokens, hashes, prefixes, keys, grown, added, counts)
+            if prefixes.shape[1] == max_words:
+                break
+            prefixes = np.column_stack([prefixes[grown], added])
+            keys, going_on = scramble(keys)[grown] + hashes[added], words != end
+            owners, places = elements[going_on], places[going_on]
+            words, places = following[places], places + 1
+
+
+def _by_hash(spelt: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """The distinct tokens with their blanks, their ascending hashes, and each token's place."""
+    distinct, codes = spelt.distinct()
+    hashes = distinct.hashes()
+    order, places = np.argsort(hashes), np.empty(len(hashes), np.int32)
+    places[order] = np.arange(len(hashes))
+    return distinct.take(order).terminated(ord(" ")), hashes[order], places[codes]
+
+
+class _MergedStripes(NamedTuple):
     """Distinct prefixes and words, and elements that count a word after a prefix, by prefix."""
 
     prefixes: Ragged
+    sliced: np.ndarray
     vocabulary: Ragged
     owners: np.ndarray
     words: np.ndarray
     counts: np.ndarray
 
     @staticmethod
-    def merged(arrived: Delivery) -> _Stripes:
+    def of(arrived: Delivery) -> _MergedStripes:
         """Add up, element by element, the delivered stripes of each prefix."""
         elements = arrived.records
         sizes = np.column_stack([elements["prefix_bytes"], elements["word_bytes"]])
         texts, opening = Ragged.from_lengths(arrived.content, sizes.ravel()), sizes[:, 0] > 0
         prefixes, heads = texts.take(2 * np.flatnonzero(opening)).distinct()
+        sliced = np.zeros(len(prefixes), bool)
+        sliced[heads] = elements["sliced"][opening]
         vocabulary, words = texts.take(np.arange(1, len(texts), 2)).distinct()
         owners = heads.astype(np.int64)[np.cumsum(opening) - 1]
         first, codes = factorize(owners * len(vocabulary) + words)
         counts = np.bincount(codes, elements["count"]).astype(np.int64)
-        return _Stripes(prefixes, vocabulary, owners[first], words[first], counts)
-
-    def to_mail(self, buckets: np.ndarray) -> Mail:
-        """Address each element. A prefix is spelt out once for each bucket that it goes to."""
-        order = stable_order(buckets)
-        owners, words, buckets = self.owners[order], self.words[order], buckets[order]
-        heads = np.where(changes(owners, buckets), owners, len(self.prefixes))
-        prefixes, spellings = (self.prefixes + _NO_WORD).take(heads), self.vocabulary.take(words)
-        sizes = {"prefix_bytes": prefixes.lengths, "word_bytes": spellings.lengths}
-        elements = records(_ELEMENT, count=self.counts[order], **sizes)
-        return Mail(elements, buckets, _joined(prefixes, spellings, b""))
-
-    def frequent(self, min_count: int, sliced: np.ndarray) -> pa.RecordBatch:
+        return _MergedStripes(prefixes, sliced, vocabulary, owners[first], words[first], counts)
+
+    def frequent(self, min_count: int) -> pa.RecordBatch:
         """The frequent words of the stripes that are frequent, or are slices of a larger one."""
         totals = np.bincount(self.owners, self.counts).astype(np.int64)
-        kept = (self.counts >= min_count) & (self.vocabulary.lengths > 0)[self.words]
-        offsets = np.searchsorted(self.owners[kept], np.arange(len(totals) + 1))
+        kept = (self.counts >= min_count) & (self.vocabulary.lengths > 1)[self.words]
+        listed = np.flatnonzero((totals >= min_count) | self.sliced)
+        offsets = np.searchsorted(self.owners[kept], np.append(listed, len(totals)))
         words = self.vocabulary.to_binary().take(self.words[kept]).cast(pa.binary())
-        columns = {
-            "key": self.prefixes.to_binary(),
-            "total": totals,
-            "words": pa.ListArray.from_arrays(offsets, words),
-            "counts": pa.ListArray.from_arrays(offsets, self.counts[kept]),
-        }
-        return pa.record_batch(columns).filter((totals >= min_count) | sliced)
+        return pa.record_batch(
+            {
+                "key": self.prefixes.to_binary().take(listed),
+                "total": totals[listed],
+                "words": pa.ListArray.from_arrays(offsets, words),
+                "counts": pa.ListArray.from_arrays(offsets, self.counts[kept]),
+            }
+        )
 
 
 def _merge_so_far(arrived: Delivery) -> Delivery:
-    stripes = _Stripes.merged(arrived)
-    mail = stripes.to_mail(np.zeros_like(stripes.owners))
-    return Delivery(arrived.bucket, mail.records, mail.texts.values)
-
-
-def _local_stripes(batches: Batches, max_words: int) -> Iterator[_Stripes]:
-    """The stripes of each batch of texts, for one length of prefix after another."""
-    for rows, texts in text_batches(batches):
-        spelt, starts = marked_runs(lower_ascii(texts), _WORD_BYTES[texts.values])
-        if not len(spelt):
-            continue
-        firsts = np.searchsorted(starts, texts.offsets)
-        after_end = np.searchsorted(starts, np.flatnonzero(_PIECE_ENDS[texts.values]))
-        vocabulary, words = spelt.distinct()
-        end, vocabulary, following = len(vocabulary), vocabulary + _NO_WORD, np.roll(words, -1)
-        following[np.concatenate([firsts, after_end]) - 1] = end
-
-        prefixes, languages = Ragged.from_binary(rows["lang"]).distinct()
-        owners = np.repeat(languages.astype(np.int64), np.diff(firsts))
-        places = np.arange(len(words))
-        for remaining in reversed(range(max_words)):
-            first, elements = factorize(owners * len(vocabulary) + words)
-            yield _Stripes(prefixes, vocabulary, owners[first], words[first], np.bincount(elements))
-            going_on = words != end
-            if not remaining or not going_on.any():
-                break
-            prefixes = _joined(prefixes.take(owners[first]), vocabulary.take(words[first]), b" ")
-            owners, places = elements[going_on], places[going_on]
-            words, places = following[places], places + 1
-
-
-def _joined(left: Ragged, right: Ragged, separator: bytes) -> Ragged:
-    between = pa.scalar(separator, pa.large_binary())
-    joined = pc.binary_join_element_wise(left.to_binary(), right.to_binary(), between)
-    return Ragged.from_binary(joined)
+    """The same stripes with one element for each prefix and word."""
+    prefixes, sliced, vocabulary, owners, words, counts = _MergedStripes.of(arrived)
+    heads = np.where(changes(owners), owners + 1, 0)
+    spelling = np.column_stack([heads, words + 1 + len(prefixes)]).ravel()
+    texts = Ragged.concatenate([_END, prefixes, vocabulary]).take(spelling)
+    sizes = {"prefix_bytes": texts.lengths[0::2], "word_bytes": texts.lengths[1::2]}
+    elements = records(_ELEMENT, count=counts, sliced=sliced[owners], **sizes)
+    return Delivery(arrived.bucket, elements, texts.values)
 
 
 @dataclass(frozen=True)
@@ -197,5 +235,4 @@ class _HotPrefixes:
 def _stripe_lengths(batches: Batches, max_words: int) -> Batches:
     for stripes in _local_stripes(batches, max_words):
         owners, lengths = np.unique(stripes.owners, return_counts=True)
-        keys = stripes.prefixes.take(owners).hashes().view(np.int64)
-        yield pa.record_batch({"key": keys, "elements": lengths})
+        yield pa.record_batch({"key": stripes.keys[owners].view(np.int64), "elements": lengths})

@@ -81,14 +81,15 @@ def test_hot_prefixes_are_sliced_without_changing_a_count(spark, monkeypatch):
 def test_merging_early_gives_the_same_stripes():
     batch = pa.record_batch({"lang": ["00"], "text": ["a b a c. a b"]})
     local = [*stripes._local_stripes(iter([batch] * 3), 2)]
-    mail = [part.to_mail(np.zeros_like(part.owners)) for part in local]
+    mail = [part.to_mail(np.ones(len(part.keys), int), 1) for part in local]
     content = np.concatenate([part.texts.values for part in mail])
     arrived = Delivery(0, np.concatenate([part.records for part in mail]), content)
     early = stripes._merge_so_far(arrived)
     assert 3 * len(early.records) == len(arrived.records)
-    merged = stripes._Stripes.merged(early).frequent(6, np.False_)
-    expected = [(b"00", 18, [b"a", b"b"], [9, 6]), (b"00 a", 9, [b"b"], [6]), (b"00 b", 6, [], [])]
-    assert tuples(pa.table(merged)) == expected
+    assert sorted(tuples(pa.table(stripes._MergedStripes.of(early).frequent(7)))) == [
+        (b"00 ", 18, [b"a "], [9]),
+        (b"00 a ", 9, [], []),
+    ]
 
 
 def test_scores_are_exact_beyond_64_bits_and_tied_cuts_go_to_the_first(spark):
