@@ -6,8 +6,8 @@ layouts and joined to the file's records, so one scan serves every order of colu
 Records are always ended at LF, since the parser would rewrite the line breaks inside fields if it
 ended them at CRLF. Files are then routed by their own line end. An LF file needs nothing more. A
 CRLF file loses the CR that is left on an unquoted last field. Only the rare CRLF file in which a
-quoted field ends in a CR of its own is beyond Spark's parser, and goes to Python's instead. Every
-file is parsed once.
+quoted field ends in a CR of its own is beyond Spark's parser, and goes to Python's instead. A
+huge file whose records turn out to be single lines is split among tasks. Every file is parsed once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import csv
 import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched, chain, dropwhile, groupby, islice
 
 import pyarrow as pa
@@ -52,8 +53,8 @@ ORIGIN = ("source_file", "source_offset", "source_position")
 class CsvDialect:
     """How delivered files are written.
 
-    A file whose fields may hold line breaks must be read by a single task. Turn ``multiline``
-    off for feeds that have none, and large files are split among tasks.
+    A file whose fields hold line breaks must be read by a single task. Turn ``multiline`` off for
+    feeds that have none, and files are split without being searched for them first.
     """
 
     null_values: tuple[str, ...] = ("", "NA")
@@ -73,26 +74,28 @@ def read_fields(
     """The named fields of every record as text, null where absent, and the ``ORIGIN`` columns."""
     layouts = file_layouts(spark, path, names, dialect.multiline)
     is_tricky = (F.col("quoted_cr") | (F.col("lead") > 0)) & dialect.multiline
-    width, any_tricky = layouts.agg(F.max(F.array_max("positions")), F.bool_or(is_tricky)).first()
-    tricky = among(layouts, is_tricky) if any_tricky else F.lit(False)
-
-    def named(records: DataFrame, stray_cr: Column) -> DataFrame:
+    route = F.when(is_tricky, "python").when(F.col("splittable"), "lines").otherwise("whole")
+    width, routes = layouts.agg(F.max(F.array_max("positions")), F.collect_set(route)).first()
+
+    def read(taken: str) -> DataFrame:
+        files = among(layouts, route == taken) if len(routes) > 1 else F.lit(True)
+        if taken == "python":
+            lines, stray_cr = lines_by_file(spark, path, files), F.lit(False)
+            records = materialize(_parse_in_python(lines, width), spark)
+        else:
+            records = _parse(spark, path, files, width or 1, multiline=taken == "whole")
+            stray_cr = F.col("crlf") | (not dialect.multiline)
         places = (F.col("positions")[index] - 1 for index in range(len(names)))
         texts = (F.get("fields", place).alias(name) for name, place in zip(names, places))
         return (
-            lookup(records, layouts, ["source_file"])
+            lookup(records, layouts, ["source_file"], "left")
             .select(*ORIGIN, stray_cr.alias("_stray_cr"), *texts)
             .withColumns({name: _without_stray_cr(F.col(name)) for name in names})
             .withColumns({n: F.when(~F.col(n).isin(*dialect.null_values), F.col(n)) for n in names})
             .drop("_stray_cr")
         )
 
-    plain = _parse(spark, path, ~tricky, width or 1, dialect.multiline)
-    records = named(plain, F.col("crlf") | (not dialect.multiline))
-    if not any_tricky:
-        return records
-    exact = materialize(_parse_in_python(lines_by_file(spark, path, tricky), width or 1), spark)
-    return records.union(named(exact, F.lit(False)))
+    return reduce(DataFrame.union, map(read, sorted(routes) or ["whole"]))
 
 
 def with_record_numbers(records: DataFrame) -> DataFrame:

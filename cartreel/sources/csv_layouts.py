@@ -23,6 +23,9 @@ Path = str | list[str]
 
 SMALL_FILE_BYTES = 1 << 20
 
+# From this size on, it pays to find out whether a file can be split among tasks.
+HUGE_FILE_BYTES = 128 << 20
+
 # So many lines of a large file are read if its first is blank or ends inside quotes.
 _LONG_HEAD_LINES = 256
 
@@ -34,6 +37,7 @@ _TASK_PER_FILE = dict.fromkeys(
 _BLANK_LINES = r"\A\x{FEFF}?(?:\s*\n)?"
 _HEADER = _BLANK_LINES + r'((?:[^"\n]++|(?<![^,\n\x{FEFF}])(?:"[^"]*+")++|")*+)'
 _FIELD = r'((?:"[^"]*+")++|[^,]*+),'
+_WHOLE_RECORD = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+)(?:,|\r?\z))*+\z'
 _CR_BEFORE_QUOTE = '\r"'
 
 
@@ -45,7 +49,8 @@ def file_layouts(
     ``positions`` has the place of each name in its header, from 1, or 0 for a missing name.
     ``crlf`` is whether the header ends in CRLF. ``lead`` counts the lines before it that hold
     nothing but spacing, such as the CR of an empty CRLF line. ``quoted_cr`` marks the CRLF files in
-    which a quoted field may end in a CR of its own, which takes a search of their lines.
+    which a quoted field may end in a CR of its own, and ``splittable`` the huge files whose records
+    are single lines. If fields may be ``multiline``, those two take a search of the lines.
     """
     files = spark.read.text(path, wholetext=True)
     small = files.where(~_is_large()).select(*_file_columns(), F.col("value").alias("head"))
@@ -53,12 +58,7 @@ def file_layouts(
     if (layouts.agg(F.sum("size")).first()[0] or 0) == scanned_bytes(files):
         return layouts
     large = materialize(_described(_heads_of_large_files(spark, path), names, multiline))
-    if multiline:
-        lines = spark.read.text(path, lineSep="\n").where(_is_large() & among(large, F.col("crlf")))
-        found = lines.where(F.col("value").contains(_CR_BEFORE_QUOTE))
-        marked = found.selectExpr("_metadata.file_path as source_file", "true as quoted_cr")
-        large = large.drop("quoted_cr").join(marked.distinct(), "source_file", "left")
-    return materialize(layouts.unionByName(large.fillna({"quoted_cr": False})))
+    return materialize(layouts.unionByName(_searched(spark, path, large) if multiline else large))
 
 
 def among(layouts: DataFrame, condition: Column) -> Column:
@@ -105,6 +105,28 @@ def _heads_of_large_files(spark: SparkSession, path: Path) -> DataFrame:
     return spark.createDataFrame(rows, "source_file string, size bigint, head string")
 
 
+def _searched(spark: SparkSession, path: Path, large: DataFrame) -> DataFrame:
+    """The layouts of large files, with what a search of their lines, in splits, adds."""
+    line, is_huge = F.col("value"), F.col("size") >= HUGE_FILE_BYTES
+    wanted = _is_large() & among(large, F.col("crlf") | is_huge)
+    # Spark's parser for single lines would skip a line of blanks, which is a record.
+    is_blanks = (F.ascii(line) <= ord(" ")) & line.rlike(r"\A(?!\r?\z)[\x00-\x20]*\z")
+    is_odd = is_blanks | (line.contains('"') & ~line.rlike(_WHOLE_RECORD))
+    found = (
+        spark.read.text(path, lineSep="\n")
+        .where(wanted)
+        .select(*_file_columns(), "value")
+        .select("source_file", line.contains(_CR_BEFORE_QUOTE), is_huge & is_odd)
+        .toDF("source_file", "has_cr", "is_odd")
+        .where("has_cr or is_odd")
+        .groupBy("source_file")
+        .agg(F.expr("bool_or(has_cr) as has_cr"), F.expr("bool_or(is_odd) as is_odd"))
+    )
+    marks = {"quoted_cr": F.expr("crlf and has_cr"), "splittable": is_huge & ~F.col("is_odd")}
+    marked = large.join(found, "source_file", "left").fillna(False).withColumns(marks)
+    return marked.select(*large.columns)
+
+
 def _first_lines(lines: DataFrame, count: int) -> dict[tuple[str, int], str]:
     """The first lines of every file, by its name and size.
 
@@ -141,5 +163,6 @@ def _described(heads: DataFrame, names: Sequence[str], multiline: bool) -> DataF
             crlf.alias("crlf"),
             lead.alias("lead"),
             (crlf & head.contains(_CR_BEFORE_QUOTE) & multiline).alias("quoted_cr"),
+            F.lit(not multiline).alias("splittable"),
         )
     )

@@ -141,6 +141,20 @@ def test_only_files_with_a_quoted_final_carriage_return_leave_the_jvm(spark, tmp
         assert_same_rows(routes, expected)
 
 
+def test_a_huge_file_is_split_if_its_records_are_single_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_layouts, "SMALL_FILE_BYTES", 100)
+    monkeypatch.setattr(csv_layouts, "HUGE_FILE_BYTES", 1000)
+    session = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"})
+    plain = csv_text("ab", [(i, ['a,"b"', " tea ", ""][i % 3]) for i in range(600)], "\r\n")
+    endings = ["\r\n", '1,"two\r\nlines"\r\n', '5" x,"two\r\n",5"\r\n', " \r\n"]
+    bodies = [plain.replace("\r", ""), *(plain + ending for ending in endings)]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_bytes(body.encode())
+    found = sorted(tuples(read_fields(session, str(tmp_path), ["a", "b"])))
+    assert [row[3:] for row in found] == [row for b in bodies for row in as_python_reads(b, "ab")]
+    assert {file[-5:] for file, offset, *_ in found if offset} == {"0.csv", "1.csv"}
+
+
 def test_rejected_records_are_numbered_within_their_files(spark, tmp_path):
     files = [
         (1, "links", 'movieId,tmdbId\r\n1,2\r\n\r\n"x\r\ny",3\r\n4,5\r\n,\r\n'),
