@@ -21,6 +21,9 @@ _SQUARES_SLACK = 1e-9
 # A step takes this many times less than a strip may hold, so that its arrays stay in the cache.
 _STEPS_PER_STRIP = 8
 
+# Smaller meetings are not worth searching for a crowd of near copies.
+_CROWD = 8
+
 
 class Postings(NamedTuple):
     """Entries that take part in meetings, which are numbered from 0."""
@@ -31,6 +34,9 @@ class Postings(NamedTuple):
     def at(self, index: np.ndarray | slice) -> Postings:
         return Postings(self.meetings[index], self.entries[index])
 
+    def plus(self, other: Postings) -> Postings:
+        return Postings(*map(np.concatenate, zip(self, other)))
+
     def within(self, start: int, stop: int) -> Postings:
         """Of postings in order of their meetings, those of a range, numbered from its start."""
         chosen = self.at(slice(*np.searchsorted(self.meetings, [start, stop])))
@@ -52,22 +58,47 @@ def meeting_scores(
     two rows share. Later meetings may repeat the pair with a part of its score.
     """
     joiner = _Joiner(vectors, np.maximum(floors - SLACK, 0))
+    asked, held = _without_repeated_crowds(asked, held, joiner.previous)
     asked = asked.at(stable_order(asked.meetings))
     held = held.at(np.argsort(_falling(held.meetings, joiner.rests[held.entries])))
-    both = Postings(*map(np.concatenate, zip(asked, held)))
+    both = asked.plus(held)
     loads = np.bincount(both.meetings, joiner.later[both.entries] + 1)
     for start, stop in strips(_STEPS_PER_STRIP * loads):
         yield from joiner.scores(asked.within(start, stop), held.within(start, stop))
 
 
+def _without_repeated_crowds(
+    asked: Postings, held: Postings, previous: np.ndarray
+) -> tuple[Postings, Postings]:
+    """Keep near copies, which have met at an earlier term, from meeting at every later one too.
+
+    If most held postings of a meeting follow the same term, they get a meeting of their own, with
+    just those askers that do not follow it.
+    """
+    count, base = max(side.meetings.max(initial=0) for side in (asked, held)) + 1, len(previous) + 1
+    sizes = np.bincount(held.meetings, minlength=count)
+    large = held.at((sizes[held.meetings] >= _CROWD) & (previous[held.entries] >= 0))
+    keys, members = np.unique(large.meetings * base + previous[large.entries], return_counts=True)
+    meetings, terms = np.divmod(keys[2 * members > sizes[keys // base]], base)
+    crowd_terms = np.full(count, -2)
+    crowd_terms[meetings] = terms
+    in_crowd = previous[held.entries] == crowd_terms[held.meetings]
+    theirs = crowd_terms[asked.meetings]
+    strangers = asked.at((theirs >= 0) & (previous[asked.entries] != theirs))
+    visitors = strangers._replace(meetings=strangers.meetings + count)
+    return asked.plus(visitors), held._replace(meetings=held.meetings + count * in_crowd)
+
+
 class _Joiner:
+    """For each entry, its rest, how many ``later`` ones its row has, and the ``previous`` term."""
+
     def __init__(self, vectors: Entries, floors: np.ndarray) -> None:
         self._vectors, self._floors, rows = vectors, floors, vectors.rows
         self._n_codes = int(vectors.codes.max()) + 1
         self.rests = rest_norms(rows, vectors.weights)
         self.later = np.cumsum(np.bincount(rows))[rows] - np.arange(len(rows)) - 1
         opens_row = np.roll(self.later, 1) == 0
-        self._previous = np.where(opens_row, -1, np.roll(vectors.codes, 1))
+        self.previous = np.where(opens_row, -1, np.roll(vectors.codes, 1))
 
     def scores(self, asked: Postings, held: Postings) -> Iterator[Scores]:
         rows, _, weights = self._vectors
@@ -112,8 +143,8 @@ class _Joiner:
 
     def _between_rows(self, asked: np.ndarray, held: np.ndarray, values: np.ndarray) -> Scores:
         """Leave out the pairs that also share the term before, and so have met already."""
-        previous, rows = self._previous[asked], self._vectors.rows
-        fresh = (previous < 0) | (previous != self._previous[held])
+        previous, rows = self.previous[asked], self._vectors.rows
+        fresh = (previous < 0) | (previous != self.previous[held])
         return Scores(rows[asked], rows[held], values).at(fresh)
 
 

@@ -207,10 +207,10 @@ def _merge_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
 
 def _matches_by_tile(queries: DataFrame, targets: DataFrame, k: int) -> tuple[DataFrame, bool]:
     """Each query's id and ``k`` best ``neighbors`` per tile, and whether it may have several."""
-    add_floors = partial(with_floors, k=k, group="catalog_id")
+    add_floors = partial(with_floors, k=k)
     if "family_id" in targets.columns:
-        # One of the families that make a floor may be the query's own.
-        add_floors = partial(with_floors, k=k + 1, group="family_id")
+        # A floor counts one film of each family, and one of those may be the query's own.
+        add_floors = partial(with_floors, k=k + 1, counted="catalog_id = family_id")
     schema = f"catalog_id bigint, neighbors {_LIST_TYPE}"
     sides = (side.drop("copy") for side in (queries, targets))
     return join_on_terms(*sides, add_floors, partial(_keep_best, k=k), schema)

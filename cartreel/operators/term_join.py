@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from cartreel.kernels.postings import Floors, Scores, scores_reaching
 from cartreel.kernels.products import coded_entries
-from cartreel.operators.joins import spread
+from cartreel.operators.joins import lookup, spread
 from cartreel.operators.prefix_join import in_term_order, join_on_prefixes
-from cartreel.operators.tiles import Tile, TileKernel, count_entries, cut_into_blocks, score_tiles
+from cartreel.operators.tiles import Tile, TileKernel, count_entries, score_tiles, tile_count
 from cartreel.session import concurrently, task_entries
+from cartreel.sources.scratch import materialize
 
 # A vector with more terms than this is compared block by block.
 LONG_VECTOR = 512
@@ -50,33 +51,44 @@ def join_on_terms(
     load, size = _sizes(queries, targets)
     if size <= task_entries(spark):
         unbounded = queries.withColumn("floor", F.lit(0.0))
-        return _block_by_block(unbounded, targets, load, size, kernel, schema), False
-
-    asking = queries.select(*_IDENTITY, F.lit(True).alias("is_query"))
-    members = spread(targets).join(asking, _IDENTITY, "left").withColumn("is_target", F.lit(True))
-    visitors = queries.join(targets, _IDENTITY, "left_anti").withColumn("is_query", F.lit(True))
-    both = members.unionByName(visitors, allowMissingColumns=True).drop("signature")
-    vectors = add_floors(in_term_order(both.fillna(False, ["is_query", "is_target"])))
+        return _block_by_block(unbounded, targets, load, 1, kernel, schema), False
 
+    vectors = add_floors(in_term_order(_with_roles(queries, targets).drop("signature")))
     is_long = F.size("weights") > LONG_VECTOR
     found = [join_on_prefixes(vectors.where(~is_long), kernel, schema)]
-    asked, held = vectors.where("is_query"), vectors.where("is_target")
+    hashed = vectors.withColumn("terms", F.transform("terms", lambda term: F.xxhash64(term)))
+    asked, held = hashed.where("is_query"), hashed.where("is_target")
     for sides in ((asked.where(is_long), held), (asked.where(~is_long), held.where(is_long))):
-        if all(sizes := _sizes(*sides)):
-            found.append(_block_by_block(*sides, *sizes, kernel, schema))
+        load, size = _sizes(*sides)
+        if load and size:
+            # Whichever side is smaller is the one that is copied to keep all cores busy.
+            blocks = tile_count(spark, size) if load < size else -(-size // task_entries(spark))
+            found.append(_block_by_block(*sides, load, blocks, kernel, schema))
     return reduce(DataFrame.unionByName, found), True
 
 
+def _with_roles(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every vector once, with whether it ``is_query`` and whether it ``is_target``."""
+    members = spread(targets).withColumn("is_target", F.lit(True))
+    if queries is targets:
+        return members.withColumn("is_query", F.lit(True))
+    queries = queries.withColumn("is_query", F.lit(True))
+    asking = materialize(queries.select(*_IDENTITY, "is_query"))
+    members = lookup(members, asking, _IDENTITY, "left")
+    visitors = lookup(queries, materialize(targets.select(*_IDENTITY)), _IDENTITY, "left_anti")
+    return members.unionByName(visitors, allowMissingColumns=True).fillna(False)
+
+
 def _sizes(*sides: DataFrame) -> list[int]:
     counts = (partial(count_entries, side, "weights") for side in sides)
     return concurrently(sides[0].sparkSession, *counts)
 
 
 def _block_by_block(
-    queries: DataFrame, targets: DataFrame, load: int, size: int, kernel: TileKernel, schema: str
+    queries: DataFrame, targets: DataFrame, load: int, blocks: int, kernel: TileKernel, schema: str
 ) -> DataFrame:
-    """Score queries with ``load`` entries against every block of targets with ``size`` entries."""
-    blocks, block = cut_into_blocks(targets.sparkSession, size, "catalog_id")
+    """Score queries with ``load`` entries against each of so many ``blocks`` of targets."""
+    block = F.pmod(F.xxhash64("catalog_id", F.lit("block")), F.lit(blocks))
 
     def score(asking: pa.Table, held: pa.Table) -> Iterator[pa.Table]:
         def scores(floors_of: Floors) -> Iterator[Scores]:

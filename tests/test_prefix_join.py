@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartreel.kernels import layout
 from cartreel.kernels.meetings import Postings, meeting_scores
-from cartreel.kernels.postings import Entries
+from cartreel.kernels.postings import SLACK, Entries
 from cartreel.operators import prefix_join, term_join
 from cartreel.operators.neighbors import NeighborIndex, neighbor_rows
 from cartreel.operators.similarity import similar_pairs
@@ -56,7 +56,7 @@ def ordered(model):
 def test_every_score_that_reaches_its_floor_is_whole_in_some_meeting(seed, height, top, budget):
     rng = np.random.default_rng(seed)
     matrix = rng.random((height, 20)) * (rng.random((height, 20)) < np.linspace(0.05, 1, 20))
-    matrix[::5] = matrix[0]
+    matrix[: height * (seed % 3) // 2, 3:] = matrix[0, 3:]
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     (rows, codes), floors = np.nonzero(matrix), top * rng.random(height)
     everyone, found = Postings(codes, np.arange(len(rows))), defaultdict(float)
@@ -93,9 +93,9 @@ def test_the_lists_are_those_of_comparing_all_films(model, scores, monkeypatch,
 
 
 def test_floors_are_close_to_the_last_score_of_a_list_but_never_above_it(ordered, scores):
-    rows = prefix_join.with_floors(ordered, 10, "catalog_id").select("catalog_id", "floor")
+    rows = prefix_join.with_floors(ordered, 10).select("catalog_id", "floor")
     floors, tenth = np.array(sorted(tuples(rows)))[:, 1], np.sort(scores)[:, -10]
-    assert (floors <= tenth + 1e-9).all() and (floors > 0.3 * tenth).mean() > 0.5
+    assert (floors <= tenth + SLACK).all() and (floors > 0.3 * tenth).mean() > 0.5
 
 
 def test_postings_and_whole_blocks_are_ruled_out_before_the_shuffle(ordered):
