@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ _FITTED = "fit int, id bigint, weight double, bias double, factors array<double>
 # A block is sent at most this many numbers for each entry that a task may hold.
 _NUMBERS_PER_ENTRY = 8
 
-# A block with less work than so many numbers would not repay starting its task.
-_FEWEST_NUMBERS = 1 << 20
+# A small fit gets a block for the root of its work in these units, as mail grows with the blocks.
+_UNIT_OF_WORK = 1 << 20
 
 # After so many iterations the mail is stored, which cuts its lineage.
 _ITERATIONS_PER_JOB = 10
@@ -89,7 +90,7 @@ class _Blocks:
     def of(cls, cells: DataFrame, size: int, objectives: Sequence[Objective]) -> _Blocks:
         spark, widths = cells.sparkSession, [objective.width for objective in objectives]
         capacity = max(_NUMBERS_PER_ENTRY * task_entries(spark) // sum(widths), 2)
-        busy = min(cores(spark), math.ceil(size * sum(widths) / _FEWEST_NUMBERS))
+        busy = min(cores(spark), math.isqrt(size * sum(widths) // _UNIT_OF_WORK) + 1)
         count = max(math.ceil(size / capacity), busy)
         cells, has_heavy_ids = _mark_heavy(cells, size, capacity // 2)
 
@@ -125,7 +126,7 @@ class _Blocks:
             block.start()
             return to_table(block.mail(count))
 
-        return self._side("item").applyInArrow(begin, PACKETS)
+        return self._sides["item"].applyInArrow(begin, PACKETS)
 
     def iterate(self, mail: DataFrame, iterations: int) -> DataFrame:
         """The items' mail after some more iterations, with the results of the last."""
@@ -150,7 +151,7 @@ class _Blocks:
             return to_table(sent)
 
         delivered = self._by_block(self._condensed(mail))
-        return self._side(kind).cogroup(delivered).applyInArrow(solve, PACKETS)
+        return self._sides[kind].cogroup(delivered).applyInArrow(solve, PACKETS)
 
     def fitted(self, mail: DataFrame) -> DataFrame:
         """The results in the mail as rows, each with the number of its ``side``."""
@@ -172,15 +173,18 @@ class _Blocks:
                         }
                     )
 
-        return mail.where(_is(Tag.RESULT)).mapInArrow(unpack, f"{_FITTED}, side int")
+        # In the stage of the last half-step, this would take a second Python worker on every core.
+        results = deal_evenly(mail.where(_is(Tag.RESULT)), "block", self.count)
+        return results.mapInArrow(unpack, f"{_FITTED}, side int")
 
     def _by_block(self, packets: DataFrame) -> GroupedData:
         return deal_evenly(packets, "block", self.count).groupBy("block")
 
-    def _side(self, kind: str) -> GroupedData:
-        """Every half-step has this same exchange, so Spark runs it once for a whole job."""
-        own = self.stored.where(F.col("side") == KINDS.index(kind)).drop("side")
-        return self._by_block(own.toDF(*own.columns))
+    @cached_property
+    def _sides(self) -> dict[str, GroupedData]:
+        """Every half-step has one of these exchanges, so Spark runs each once for a whole job."""
+        own = (self.stored.where(F.col("side") == side).drop("side") for side in range(2))
+        return dict(zip(KINDS, map(self._by_block, own)))
 
     def _condensed(self, mail: DataFrame) -> DataFrame:
         """Add up moments in a tree if a heavy id has more senders than its block can listen to."""
@@ -205,15 +209,16 @@ class _Blocks:
 
 def _mark_heavy(cells: DataFrame, size: int, limit: int) -> tuple[DataFrame, bool]:
     """Add whether each end has over ``limit`` cells, as ``KIND_heavy``, and tell if any has."""
-    if size <= limit:
+    heavy = None
+    if size > limit:
+        ends = cells.selectExpr("stack(2, 0, bigint(user_id), 1, bigint(item_id)) as (side, id)")
+        heavy = materialize(ends.groupBy("side", "id").count().where(F.col("count") > limit))
+    if heavy is None or heavy.isEmpty():
         return cells.withColumns({f"{kind}_heavy": F.lit(False) for kind in KINDS}), False
-    cells = materialize(cells)
-    ends = cells.selectExpr("stack(2, 'user', bigint(user_id), 'item', bigint(item_id)) (kind, id)")
-    heavy = materialize(ends.groupBy("kind", "id").count().where(F.col("count") > limit))
-    for kind in KINDS:
-        own = heavy.where(F.col("kind") == kind).selectExpr(f"id {kind}_id", f"true {kind}_heavy")
+    for side, kind in enumerate(KINDS):
+        own = heavy.where(F.col("side") == side).selectExpr(f"id {kind}_id", f"true {kind}_heavy")
         cells = lookup(cells, own, [f"{kind}_id"], "left").fillna({f"{kind}_heavy": False})
-    return cells, not heavy.isEmpty()
+    return cells, True
 
 
 def _is(tag: Tag) -> Column:
