@@ -66,14 +66,14 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def running_total(
     rows: DataFrame, by: Sequence[str], order: Order, value: str, name: str
 ) -> DataFrame:
-    """Add the sum of ``value`` up to each row of its group, in a total order."""
+    """Add the sum of ``value`` up to each row of its non-null group, in a total order."""
     return _running(rows, by, order, F.sum, lambda a, b: F.zeroifnull(a) + b, value, name)
 
 
 def running_min(
     rows: DataFrame, by: Sequence[str], order: Order, value: str, name: str
 ) -> DataFrame:
-    """Add the least ``value`` up to each row of its group, in a total order."""
+    """Add the least ``value`` up to each row of its non-null group, in a total order."""
     return _running(rows, by, order, F.min, F.least, value, name)
 
 

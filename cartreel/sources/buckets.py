@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartreel.functions.text import sql_strings
 from cartreel.operators.joins import scanned_bytes
 from cartreel.sources import files
+from cartreel.sources.scratch import materialize
 
 BUCKET_BYTES = 64 << 20
 
@@ -30,7 +31,7 @@ def write_bucketed(stored: DataFrame, path: str, key: str) -> None:
 
     Each ``key`` should have few rows. The folder can also be read as plain Parquet.
     """
-    spark = stored.sparkSession
+    spark, stored = stored.sparkSession, stored if stored.inputFiles() else materialize(stored)
     buckets = min(scanned_bytes(stored) // BUCKET_BYTES + 1, _MOST_BUCKETS)
     with _catalog_entry(spark) as name:
         writer = stored.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)

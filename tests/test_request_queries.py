@@ -242,7 +242,7 @@ def test_what_an_analysis_stores_outlasts_the_command(spark, tmp_path):
     for name in ("purchase_one_hot", "tune_rating_model"):
         main(["query", name, f"--data={data}", f"--output={tmp_path}"])
     [wide] = tmp_path.glob("purchase_one_hot_files/*/one-hot")
-    assert spark.read.parquet(f"{wide}/table").first().product_0 == 1
+    assert spark.read.parquet(f"{wide}/part-00000").first().product_0 == 1
     assert spark.read.parquet(f"{wide}/columns").first()["item"] == "tea"
     [model] = tmp_path.glob("tune_rating_model_files/*/model")
     assert RatingModel.load(spark, str(model)).items.count() == 50

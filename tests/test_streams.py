@@ -59,6 +59,14 @@ def test_pieces_of_a_basket_count_once(spark, tmp_path):
     assert_same_rows(found, expected)
 
 
+def test_a_batch_writes_only_the_pair_counts_that_it_changes(spark, tmp_path):
+    first = [(1, "2024-03-04", item) for item in "abcdef"] + [(2, "2024-03-04", "a")]
+    job = PairRules(spark, str(tmp_path))
+    job.replay(frame(spark, rows, "purchases") for rows in (first, [(2, "2024-03-04", "b")]))
+    written = spark.read.parquet(job.counts.versions.latest())
+    assert_same_rows(written, [("a", "b", 1), ("b", "a", 1), ("b", "b", 1)])
+
+
 def test_an_older_rating_never_replaces_a_newer_one(spark, tmp_path):
     first = [(1, 1, 2.0, LATE), (1, 2, 5.0, None), (1, 3, 3.0, EARLY), (None, 1, 3.0, LATE)]
     second = [(1, 1, 5.0, EARLY), (1, 2, 1.0, EARLY), (1, 3, 4.0, EARLY), (1, 3, math.nan, LATE)]
