@@ -1,8 +1,8 @@
 """Phrases whose words stand together far more often than apart.
 
-Everything comes from one table of merged stripes (see ``stripes``). Their elements are the
-candidates, their totals count the parts of a candidate, and their largest elements tell whether a
-candidate is mostly a part of a longer one.
+Everything comes from one table of merged stripes (see ``stripes``). Their totals and elements count
+the candidates and their parts, and a stripe's largest element tells whether its prefix is mostly a
+part of a longer phrase.
 """
 
 from __future__ import annotations
@@ -46,51 +46,63 @@ def mine_collocations(
     if max_words < 2 or min_count < 1:
         raise ValueError("Phrases have at least two words and occur at least once")
     stripes = count_stripes(docs, max_words, min_count, bucket_bytes)
-    totals = materialize(stripes.groupBy("lang", "prefix").agg(F.sum("total").alias("total")))
-    words = totals.where("prefix = ''").selectExpr("lang", "total as n")
-    ranked = _best_of_each_language(_scored(stripes, totals, subsumption), top)
+    counts = materialize(_phrase_counts(stripes))
+    words = counts.where("phrase = ''").selectExpr("lang", "a as n")
+    ranked = _best_of_each_language(_scored(counts, min_count, subsumption), top)
     return lookup(ranked, materialize(words), ["lang"]).select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"
     )
 
 
-def _scored(stripes: DataFrame, totals: DataFrame, subsumption: float) -> DataFrame:
-    """``lang, phrase, a, l, r, score`` for the candidates that no longer one subsumes."""
-    stripes = stripes.where("prefix != '' and size(extensions) > 0")
-    candidates = stripes.select("lang", "prefix", F.explode("extensions").alias("word", "a"))
-    candidates = candidates.selectExpr("lang", "prefix || ' ' || word as phrase", "a")
-    parts = candidates.withColumn("words", F.size(F.split("phrase", " "))).selectExpr(
-        *candidates.columns,
-        """posexplode(flatten(transform(sequence(1, words - 1), k -> array(
-            substring_index(phrase, ' ', k), substring_index(phrase, ' ', k - words)
-        )))) as (place, prefix)""",
-    )
-    counted = lookup(parts, totals, ["lang", "prefix"]).selectExpr(
-        *candidates.columns, "struct(place, total) as part"
-    )
-    extended_right = stripes.selectExpr(
-        "lang", "prefix as phrase", "array_max(map_values(extensions)) as longer"
+def _phrase_counts(stripes: DataFrame) -> DataFrame:
+    """Each frequent ``lang, phrase`` with its count ``a``, and that of its best ``longer`` one."""
+    totals = stripes.groupBy("lang", F.col("prefix").alias("phrase")).agg(
+        F.sum("total").alias("a"), F.max(F.array_max(F.map_values("extensions"))).alias("longer")
     )
-    extended_left = candidates.selectExpr(
-        "lang", "split(phrase, ' ', 2)[1] as phrase", "a as longer"
-    )
-    extended = extended_right.union(extended_left).where(F.col("phrase").contains(" "))
-    gathered = (
-        counted.unionByName(extended, allowMissingColumns=True)
+    elements = stripes.select("lang", "prefix", F.explode("extensions").alias("word", "a"))
+    elements = elements.selectExpr("lang", "ltrim(prefix || ' ' || word) phrase", "a", "null")
+    # A phrase also extends its tail, and a prefix its head, for which there is no stripe to tell.
+    roles = """stack(3,
+        phrase, a, longer,
+        if(words > 2, substring_index(phrase, ' ', 1 - words), null), null, a,
+        if(words > 2 and is_prefix, substring_index(phrase, ' ', words - 1), null), null, a
+    ) as (phrase, a, longer)"""
+    return (
+        totals.withColumn("is_prefix", F.lit(True))
+        .union(elements.withColumn("is_prefix", F.lit(False)))
+        .withColumn("words", _word_count())
+        .selectExpr("lang", roles)
+        .where("phrase is not null")
         .groupBy("lang", "phrase")
-        .agg(
-            F.max("a").alias("a"),
-            F.sort_array(F.collect_list("part"))["total"].alias("parts"),
-            F.max("longer").alias("longer"),
-        )
+        .agg(F.max("a").alias("a"), F.max("longer").alias("longer"))
+    )
+
+
+def _scored(counts: DataFrame, min_count: int, subsumption: float) -> DataFrame:
+    """``lang, phrase, a, l, r, score`` for the candidates that no longer one subsumes."""
+    count, longer = F.col("a"), F.col("longer")
+    subsumed = (longer >= min_count) & ratio_at_least([longer], [count], subsumption)
+    candidates = counts.where((count >= min_count) & (longer.isNull() | ~subsumed))
+    cuts = """flatten(transform(sequence(1, words - 1), k -> array(
+        substring_index(phrase, ' ', k), substring_index(phrase, ' ', k - words))))"""
+    parts = (
+        candidates.withColumn("words", _word_count())
+        .where(F.col("phrase").contains(" "))
+        .selectExpr("lang", "phrase", "a", f"posexplode({cuts}) as (place, part)")
     )
-    subsumed = ratio_at_least([F.col("longer")], [F.col("a")], subsumption)
-    free = gathered.where(F.col("longer").isNull() | ~subsumed)
-    return free.withColumn("cut", once(_weakest_cut(F.col("a"), F.col("parts")))).select(
-        "lang", "phrase", "a", "cut.l", "cut.r", "cut.score"
+    return (
+        lookup(parts, counts.selectExpr("lang", "phrase as part", "a as total"), ["lang", "part"])
+        .groupBy("lang", "phrase", "a")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "total")))["total"].alias("parts"))
+        .withColumn("cut", once(_weakest_cut(count, F.col("parts"))))
+        .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     )
 
 
+def _word_count() -> Column:
+    return F.size(F.split("phrase", " "))
+
+
 def _weakest_cut(count: Column, parts: Column) -> Column:
     """The ``score, k, l, r`` of the weakest cut. ``parts`` lists ``l`` and ``r`` of each cut."""
 

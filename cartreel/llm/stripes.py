@@ -3,7 +3,8 @@
 The *stripe* of a prefix counts the words that follow it. Tasks build the stripes of their own
 texts, so a prefix is sent once and not once for every word after it, and the stripes of a prefix
 are merged element by element. The end of a piece counts as an empty word. A stripe's total is
-therefore the number of times that its prefix occurs, and the empty prefix totals all words.
+therefore the number of times that its prefix occurs, and the empty prefix totals all words. As
+stripes count phrases of two lengths, by totals and by elements, every other length is skipped.
 
 The stripe of a hot prefix is cut into *slices* by a hash of the next word. Each slice is merged by
 another task and holds the exact counts of its words.
@@ -21,8 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartreel.kernels.layout import as_lists
 from cartreel.llm import parcels
-from cartreel.llm.arrays import Ragged, changes, factorize, locate, offsets_of, records, scramble
+from cartreel.llm.arrays import (
+    Ragged,
+    changes,
+    eight_bytes_at,
+    factorize,
+    locate,
+    offsets_of,
+    records,
+    scramble,
+)
 from cartreel.llm.corpus import Batches, settle, text_batches
 from cartreel.llm.parcels import Delivery, Mail, bucket_of
 from cartreel.llm.splitting import lower_ascii, marked_bytes, marked_runs
@@ -42,7 +53,7 @@ _MERGED = "key binary, total bigint, words array<binary>, counts array<bigint>"
 _END = Ragged.from_lists([[]], np.uint8)
 
 # Stripes are built for this much text at a time, whose arrays then stay in the processor's cache.
-_BATCH_BYTES = 1 << 20
+_BATCH_BYTES = 2 << 20
 
 # Hot prefixes are spotted in a sample, which decides only where elements are sent.
 _SAMPLE = 0.01
@@ -55,17 +66,16 @@ _BYTES_PER_SLICE_ELEMENT = 32
 def count_stripes(
     docs: DataFrame, max_words: int = 3, min_count: int = 10, bucket_bytes: int = 4 << 20
 ) -> DataFrame:
-    """The stored stripes ``lang, prefix, total, extensions`` of prefixes under ``max_words``.
+    """Stored stripes ``lang, prefix, total, extensions`` for phrases up to ``max_words``.
 
-    A prefix has its words joined by blanks. ``extensions`` maps the words that follow it at least
-    ``min_count`` times to their counts, and rarer prefixes may be missing. A hot prefix has a row
-    for each slice, and their totals add up. ``bucket_bytes`` is the text whose stripes one task
-    merges, and does not affect the counts.
+    Prefixes have one word fewer, three fewer and so on, or none; their words are joined by blanks.
+    ``extensions`` maps the words that follow at least ``min_count`` times to their counts, and
+    rarer prefixes may be missing. A hot prefix has a row for each slice, and their totals add up.
+    ``bucket_bytes`` is the text whose stripes one task merges, and does not affect the counts.
     """
     spark, language = docs.sparkSession, F.coalesce(F.col("lang").cast("string"), F.lit("und"))
-    # Marked and in hexadecimal, any name of a language can be the first word of a stripe's key.
-    key = F.concat(F.lit("#"), F.hex(language))
-    texts = docs.select(key.alias("lang"), F.col("text").cast("string"))
+    # Encoded, any name of a language can be the first word of a stripe's key.
+    texts = docs.select(F.url_encode(language).alias("lang"), F.col("text").cast("string"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // bucket_bytes + 1, cores(spark))
     most_elements = size * max_words
@@ -77,12 +87,12 @@ def count_stripes(
             yield stripes.to_mail(np.minimum(hot.value.slices(stripes.keys), buckets), buckets)
 
     def summarize(arrived: Delivery) -> pa.RecordBatch:
-        return _MergedStripes.of(arrived).frequent(min_count)
+        return _MergedStripes.of(arrived, min_count).to_rows(min_count)
 
     posted = parcels.send(spread(texts), address, buckets)
     merged = parcels.receive(posted, _ELEMENT, summarize, _MERGED, combine=_merge_so_far)
     stripes = merged.withColumn("key", F.split(F.col("key").cast("string"), " ", 2)).selectExpr(
-        "string(unhex(substr(key[0], 2))) as lang",
+        "url_decode(key[0]) as lang",
         "rtrim(key[1]) as prefix",
         "total",
         "map_from_arrays(transform(words, word -> rtrim(string(word))), counts) as extensions",
@@ -139,11 +149,13 @@ def _local_stripes(batches: Batches, max_words: int) -> Iterator[_LocalStripes]:
         first, owners = factorize(codes[1 : 1 + len(texts)])
         prefixes, owners = codes[1 + first, None], np.repeat(owners, np.diff(firsts))
         keys, places = hashes[prefixes[:, 0]], np.arange(len(words))
-        while len(words):
+        for longer in reversed(range(max_words)):
             first, elements = factorize(owners * len(tokens) + words)
-            grown, added, counts = owners[first], words[first], np.bincount(elements)
-            yield _LocalStripes(tokens, hashes, prefixes, keys, grown, added, counts)
-            if prefixes.shape[1] == max_words:
+            grown, added = owners[first], words[first]
+            if len(words) and (longer % 2 == 0 or longer == max_words - 1):
+                counts = np.bincount(elements)
+                yield _LocalStripes(tokens, hashes, prefixes, keys, grown, added, counts)
+            if not longer:
                 break
             prefixes = np.column_stack([prefixes[grown], added])
             keys, going_on = scramble(keys)[grown] + hashes[added], words != end
@@ -171,35 +183,47 @@ class _MergedStripes(NamedTuple):
     counts: np.ndarray
 
     @staticmethod
-    def of(arrived: Delivery) -> _MergedStripes:
-        """Add up, element by element, the delivered stripes of each prefix."""
+    def of(arrived: Delivery, min_total: int = 0) -> _MergedStripes:
+        """Add up, element by element, all slices and the stripes that may reach a total."""
         elements = arrived.records
         sizes = np.column_stack([elements["prefix_bytes"], elements["word_bytes"]])
         texts, opening = Ragged.from_lengths(arrived.content, sizes.ravel()), sizes[:, 0] > 0
-        prefixes, heads = texts.take(2 * np.flatnonzero(opening)).distinct()
-        sliced = np.zeros(len(prefixes), bool)
-        sliced[heads] = elements["sliced"][opening]
-        vocabulary, words = texts.take(np.arange(1, len(texts), 2)).distinct()
-        owners = heads.astype(np.int64)[np.cumsum(opening) - 1]
+        stripes, heads = np.cumsum(opening) - 1, 2 * np.flatnonzero(opening)
+        sliced, totals = elements["sliced"][opening], np.bincount(stripes, elements["count"])
+
+        # Most prefixes are rare, which the total of all those with the same short hash shows.
+        slots = _short_hashes(texts, heads)
+        hopeful = sliced | (np.bincount(slots, totals)[slots] >= min_total)
+        prefixes, owners = texts.take(heads[hopeful]).distinct()
+        sliced = np.bincount(owners, sliced[hopeful]) > 0
+        kept = np.flatnonzero(hopeful[stripes])
+        owners = owners.astype(np.int64)[np.cumsum(opening[kept]) - 1]
+
+        vocabulary, words = texts.take(2 * kept + 1).distinct()
         first, codes = factorize(owners * len(vocabulary) + words)
-        counts = np.bincount(codes, elements["count"]).astype(np.int64)
+        counts = np.bincount(codes, elements["count"][kept]).astype(np.int64)
         return _MergedStripes(prefixes, sliced, vocabulary, owners[first], words[first], counts)
 
-    def frequent(self, min_count: int) -> pa.RecordBatch:
-        """The frequent words of the stripes that are frequent, or are slices of a larger one."""
-        totals = np.bincount(self.owners, self.counts).astype(np.int64)
+    def to_rows(self, min_count: int) -> pa.RecordBatch:
+        """The totals and frequent words of the slices and of the frequent stripes."""
         kept = (self.counts >= min_count) & (self.vocabulary.lengths > 1)[self.words]
-        listed = np.flatnonzero((totals >= min_count) | self.sliced)
-        offsets = np.searchsorted(self.owners[kept], np.append(listed, len(totals)))
+        totals, owners = np.bincount(self.owners, self.counts).astype(np.int64), self.owners[kept]
         words = self.vocabulary.to_binary().take(self.words[kept]).cast(pa.binary())
-        return pa.record_batch(
-            {
-                "key": self.prefixes.to_binary().take(listed),
-                "total": totals[listed],
-                "words": pa.ListArray.from_arrays(offsets, words),
-                "counts": pa.ListArray.from_arrays(offsets, self.counts[kept]),
-            }
-        )
+        columns = {
+            "key": self.prefixes.to_binary(),
+            "total": totals,
+            "words": as_lists(owners, words, len(totals)),
+            "counts": as_lists(owners, self.counts[kept], len(totals)),
+        }
+        return pa.record_batch(columns).filter(self.sliced | (totals >= min_count))
+
+
+def _short_hashes(texts: Ragged, chosen: np.ndarray) -> np.ndarray:
+    """For some non-empty texts, a number below their count from the bytes at both their ends."""
+    words, starts, stops = eight_bytes_at(texts.values), *texts.offsets[[chosen, chosen + 1]]
+    unused = (8 * np.maximum(8 - (stops - starts), 0)).astype(np.uint64)
+    first, last = (words[at] << unused for at in (starts, np.maximum(stops - 8, starts)))
+    return bucket_of(scramble(first) + last, len(chosen))
 
 
 def _merge_so_far(arrived: Delivery) -> Delivery:

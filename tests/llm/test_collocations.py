@@ -68,14 +68,16 @@ def test_odd_rows_and_languages(any_spark, max_words, min_count, top):
     assert_same_rows(found, count_every_phrase(rows, max_words, min_count, top))
 
 
-def test_hot_prefixes_are_sliced_without_changing_a_count(spark, monkeypatch):
+@pytest.mark.parametrize(("max_words", "prefix"), [(3, "of the"), (4, "the")])
+def test_hot_prefixes_are_sliced_without_changing_a_count(spark, monkeypatch, max_words, prefix):
     monkeypatch.setattr(stripes.parcels, "FAN_OUT", 4)
-    rows = [(i, " the ".join(prose(i % 400, 12).split()), "ka") for i in range(1500)]
+    rows = [(i, " of the ".join(prose(i % 400, 12).split()), "ka") for i in range(1500)]
     docs = documents(spark, rows, LABELLED)
-    hot = stripes.count_stripes(docs, bucket_bytes=8000).where("prefix = 'the'")
+    hot = stripes.count_stripes(docs, max_words, bucket_bytes=8000).where(F.col("prefix") == prefix)
     slices, total = hot.agg(F.count("*"), F.sum("total")).first()
     assert slices > 5 and total == 1500 * 11
-    assert_same_rows(mine_collocations(docs, bucket_bytes=8000), count_every_phrase(rows))
+    found = mine_collocations(docs, max_words, bucket_bytes=8000)
+    assert_same_rows(found, count_every_phrase(rows, max_words))
 
 
 def test_merging_early_gives_the_same_stripes():
@@ -86,7 +88,7 @@ def test_merging_early_gives_the_same_stripes():
     arrived = Delivery(0, np.concatenate([part.records for part in mail]), content)
     early = stripes._merge_so_far(arrived)
     assert 3 * len(early.records) == len(arrived.records)
-    assert sorted(tuples(pa.table(stripes._MergedStripes.of(early).frequent(7)))) == [
+    assert sorted(tuples(pa.table(stripes._MergedStripes.of(early, 7).to_rows(7)))) == [
         (b"00 ", 18, [b"a "], [9]),
         (b"00 a ", 9, [], []),
     ]
