@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.cartreel.broadcastBytes"
@@ -44,10 +46,12 @@ def build_session(
 def with_settings(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
     """A session like this one but for some settings. Jobs that run in this one are not affected."""
     session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **changes}.items():
-        if inherited.get(key) != value:
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder may have left settings of the cluster here, which no session can change.
+        with suppress(AnalysisException):
             session.conf.set(key, value)
+    for key, value in changes.items():
+        session.conf.set(key, value)
     return session
 
 

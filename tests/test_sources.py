@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartreel.queries import loading
+from cartreel.session import with_settings
 from cartreel.sources.csv_feeds import CsvDialect, read_fields, read_ratings
 from cartreel.sources.inputs import Csv, read_input
 from cartreel.sources.results import FILE_FORMATS, read_results, write_results
@@ -206,3 +207,11 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_a_derived_session_keeps_the_settings_of_its_parent(spark):
+    parent = with_settings(spark, {"fs.made.up": "kept"})
+    parent._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "1g")
+    derived = with_settings(parent, {"spark.sql.shuffle.partitions": "77"})
+    assert derived.conf.get("fs.made.up") == "kept"
+    assert [s.conf.get("spark.sql.shuffle.partitions") for s in (derived, parent)] == ["77", "8"]
