@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartreel.functions.arrays import pick
 from cartreel.functions.numbers import exact_product
 from cartreel.kernels.counting import count_together
 from cartreel.operators.baskets import CodedBaskets
@@ -23,8 +22,8 @@ from cartreel.operators.rules import strong_rules
 from cartreel.session import cores, task_entries
 from cartreel.sources.scratch import materialize
 
-# A tile whose two blocks hold more than this many times the usual entries is cut into shards.
-_TILE_OVERLOAD = 4
+# An item that would fill more than this share of a block is hot, and gets a block of its own.
+_HOT_SHARE = 1 / 2
 
 
 def count_pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
@@ -52,24 +51,37 @@ def count_singles(rows: DataFrame, column: str) -> DataFrame:
 def count_pairs_of_long_groups(members: DataFrame, floor: int) -> DataFrame:
     """Both orders of each two different items that share at least ``floor`` groups.
 
-    ``members`` is a stored table of distinct ``group_id, item``; both may be hot. Items are hashed
-    into blocks, and a tile holds the parts of groups that lie in two given blocks, so a long group
-    is split among all tiles. The tiles of a hot item's block are split further by group.
+    ``members`` is a stored table of distinct ``group_id, item``; both may be hot.
+    """
+    totals = count_in_tiles(members, floor).groupBy("left", "right")
+    return totals.agg(F.sum("together").alias("together")).where(F.col("together") >= floor)
+
+
+def count_in_tiles(members: DataFrame, floor: int) -> DataFrame:
+    """``left, right, together``: whole counts from ``floor`` on, and partial ones of hot pairs.
+
+    Items are hashed into blocks, and a tile holds the parts of the groups that reach into both of
+    two blocks, so a long group is split among all tiles. A hot item is a block by itself. Its tile
+    with an ordinary block has no more groups than that block, and so needs no splitting. Only the
+    tile of two hot items is cut into shards by group, each of which counts that one pair.
     """
     spark = members.sparkSession
     budget = task_entries(spark)
     blocks = max(math.isqrt(2 * cores(spark)), math.ceil(members.count() / budget))
-    parts = materialize(
-        members.groupBy("group_id", F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")).agg(
-            F.collect_list("item").alias("items")
-        )
+    hot = materialize(
+        members.groupBy("item")
+        .agg(F.count("*").alias("load"))
+        .where(F.col("load") > budget * _HOT_SHARE)
+        .withColumn("block", blocks + F.monotonically_increasing_id())
     )
-    entries = dict(parts.groupBy("block").agg(F.sum(F.size("items"))).collect())
-    loads = [entries.get(block, 0) for block in range(blocks)]
-    spans = parts.groupBy("group_id").agg(F.collect_list("block").alias("spans"))
-
-    block, other = F.col("block"), F.col("other")
-    shards = F.ceil((pick(loads, block) + pick(loads, other)) / (_TILE_OVERLOAD * budget))
+    home = F.coalesce("block", F.pmod(F.xxhash64("item"), F.lit(blocks))).alias("block")
+    ways = F.coalesce(F.ceil(F.col("load") / budget), F.lit(1)).alias("ways")
+    placed = lookup(members, hot, ["item"], "left").groupBy("group_id", home, ways)
+    parts = materialize(placed.agg(F.collect_list("item").alias("items")))
+    reached = F.struct(F.col("block").alias("other"), F.col("ways").alias("other_ways"))
+    spans = parts.groupBy("group_id").agg(F.collect_list(reached).alias("spans"))
+
+    block, other, shards = F.col("block"), F.col("other"), F.least("ways", "other_ways")
     tile = ["low", "high", "shard"]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +95,8 @@ def count_pairs_of_long_groups(members: DataFrame, floor: int) -> DataFrame:
     element = members.schema["item"].dataType.simpleString()
     return (
         lookup(parts, spans, ["group_id"])
-        .withColumn("other", F.explode("spans"))
+        .select("group_id", "block", "ways", "items", F.inline("spans"))
+        .where((block != other) | (F.size("items") > 1))
         .select(
             F.least(block, other).alias("low"),
             F.greatest(block, other).alias("high"),
@@ -99,9 +112,6 @@ def count_pairs_of_long_groups(members: DataFrame, floor: int) -> DataFrame:
         .groupBy(*tile)
         .applyInArrow(multiply, f"left {element}, right {element}, together bigint")
         .where(F.col("left") != F.col("right"))
-        .groupBy("left", "right")
-        .agg(F.sum("together").alias("together"))
-        .where(F.col("together") >= floor)
     )
 
 

@@ -18,7 +18,12 @@ from cartreel.operators.itemsets import (
     frequent_itemsets,
     mine_itemsets,
 )
-from cartreel.operators.pairs import co_liked_rules, pair_statistics
+from cartreel.operators.pairs import (
+    co_liked_rules,
+    count_in_tiles,
+    count_pairs_of_long_groups,
+    pair_statistics,
+)
 from cartreel.operators.profile import buyer_estimates, monthly_buyer_sketches, null_profile
 from cartreel.operators.rules import association_rules, non_redundant_rules, rule_report
 from cartreel.plans.basket_store import BasketStore
@@ -224,6 +229,20 @@ def test_pair_statistics_cover_products_never_bought_together(spark):
     assert_same_rows(pair_statistics(CodedBaskets.of(purchases_of(spark, baskets))), expected)
 
 
+def test_hot_items_do_not_make_tiles_emit_the_rare_pairs_of_a_long_group(cramped):
+    groups = [{0, 1, 2 + group % 20} for group in range(300)] + [set(range(100))]
+    rows = [(group, item) for group, items in enumerate(groups) for item in items]
+    members = materialize(frame(cramped, rows, "group_id bigint, item bigint"))
+    counts = Counter(pair for items in groups for pair in permutations(items, 2))
+    frequent = {pair: count for pair, count in counts.items() if count >= 5}
+
+    emitted = Counter((left, right) for left, right, _ in tuples(count_in_tiles(members, 5)))
+    assert emitted.keys() == frequent.keys()
+    assert emitted[0, 1] > 1
+    whole = tuples(count_pairs_of_long_groups(members, 5))
+    assert sorted(whole) == sorted((*pair, count) for pair, count in frequent.items())
+
+
 def test_co_liked_rules_with_a_hot_user_and_a_hot_film(any_spark):
     generator = random.Random(4)
     tastes = [{0, *generator.sample(range(12), 2)} for _ in range(250)] + [set(range(60))] * 3
