@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartreel.kernels.postings import Floors, Scores, scores_reaching
@@ -50,21 +51,51 @@ def join_on_terms(
     spark = targets.sparkSession
     load, size = _sizes(queries, targets)
     if size <= task_entries(spark):
-        unbounded = queries.withColumn("floor", F.lit(0.0))
-        return _block_by_block(unbounded, targets, load, 1, kernel, schema), False
+        asking = _playing(queries, asks=True, holds=False).withColumn("floor", F.lit(0.0))
+        held = _playing(targets, asks=False, holds=True)
+        return _block_by_block(asking, held, load, 1, kernel, schema), False
 
     vectors = add_floors(in_term_order(_with_roles(queries, targets).drop("signature")))
     is_long = F.size("weights") > LONG_VECTOR
-    found = [join_on_prefixes(vectors.where(~is_long), kernel, schema)]
-    hashed = vectors.withColumn("terms", F.transform("terms", lambda term: F.xxhash64(term)))
-    asked, held = hashed.where("is_query"), hashed.where("is_target")
-    for sides in ((asked.where(is_long), held), (asked.where(~is_long), held.where(is_long))):
-        load, size = _sizes(*sides)
+    by_prefix, by_block = concurrently(
+        spark,
+        lambda: join_on_prefixes(vectors.where(~is_long), kernel, schema),
+        lambda: list(_join_long_vectors(vectors, is_long, kernel, schema)),
+    )
+    return reduce(DataFrame.unionByName, by_block, by_prefix), True
+
+
+def _join_long_vectors(
+    vectors: DataFrame, is_long: Column, kernel: TileKernel, schema: str
+) -> Iterator[DataFrame]:
+    """The rows of ``kernel`` for all pairs of a query and a target of which either is long.
+
+    The long queries host every vector, and are scored in both directions there. Long targets that
+    do not ask join them if they are the lighter part, and otherwise get a trip of their own.
+    """
+    spark, is_query, is_target = vectors.sparkSession, F.col("is_query"), F.col("is_target")
+    everyone, short_queries = F.lit(True), is_query & ~is_long
+    kinds = everyone, short_queries, is_long & is_query, is_long & ~is_query
+    sizes = vectors.agg(*(F.sum(F.when(kind, F.size("weights"))) for kind in kinds)).first()
+    total, short, asking, silent = (size or 0 for size in sizes)
+    trips = [(everyone, total, is_long, asking + silent)]
+    if silent > asking:
+        trips = [
+            (everyone, total, is_long & is_query, asking),
+            (short_queries, short, is_long & ~is_query, silent),
+        ]
+    for visits, load, stays, size in trips:
         if load and size:
             # Whichever side is smaller is the one that is copied to keep all cores busy.
             blocks = tile_count(spark, size) if load < size else -(-size // task_entries(spark))
-            found.append(_block_by_block(*sides, load, blocks, kernel, schema))
-    return reduce(DataFrame.unionByName, found), True
+            visitors = _playing(vectors.where(visits), asks=short_queries, holds=is_target)
+            hosts = _playing(vectors.where(stays), asks=is_query, holds=is_target)
+            yield _block_by_block(visitors, hosts, load, blocks, kernel, schema)
+
+
+def _playing(vectors: DataFrame, asks: Column | bool, holds: Column | bool) -> DataFrame:
+    """Mark whether each vector ``asks`` the other side of its tile, and ``holds`` for that side."""
+    return vectors.withColumns({"asks": F.lit(asks), "holds": F.lit(holds)})
 
 
 def _with_roles(queries: DataFrame, targets: DataFrame) -> DataFrame:
@@ -85,9 +116,9 @@ def _sizes(*sides: DataFrame) -> list[int]:
 
 
 def _block_by_block(
-    queries: DataFrame, targets: DataFrame, load: int, blocks: int, kernel: TileKernel, schema: str
+    visitors: DataFrame, hosts: DataFrame, load: int, blocks: int, kernel: TileKernel, schema: str
 ) -> DataFrame:
-    """Score queries with ``load`` entries against each of so many ``blocks`` of targets."""
+    """Score visitors with ``load`` entries and each of so many ``blocks`` of hosts, both ways."""
     block = F.pmod(F.xxhash64("catalog_id", F.lit("block")), F.lit(blocks))
 
     def score(asking: pa.Table, held: pa.Table) -> Iterator[pa.Table]:
@@ -99,8 +130,14 @@ def _block_by_block(
 
         return kernel(Tile(asking, held, scores))
 
+    def score_both_ways(*sides: pa.Table) -> Iterator[pa.Table]:
+        for own, other in permutations(sides):
+            asking, held = own.filter(own["asks"]), other.filter(other["holds"])
+            if len(asking) and len(held):
+                yield from score(asking, held)
+
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    queries = queries.withColumn("block", every_block).withColumn("query_id", F.col("catalog_id"))
+    visitors = visitors.withColumn("block", every_block).withColumn("query_id", F.col("catalog_id"))
     unused = ("signature", "doc_freqs", "rests", "packed")
-    sides = (side.drop(*unused) for side in (queries, targets.withColumn("block", block)))
-    return score_tiles(*sides, [load] * blocks, score, schema)
+    sides = (side.drop(*unused) for side in (visitors, hosts.withColumn("block", block)))
+    return score_tiles(*sides, [load] * blocks, score_both_ways, schema)

@@ -1,12 +1,15 @@
 """The search for large catalogs against dense products. The descriptions are made up."""
 
 from collections import defaultdict
+from functools import reduce
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartreel.kernels import layout
@@ -92,6 +95,29 @@ def test_the_lists_are_those_of_comparing_all_films(model, scores, monkeypatch,
     assert_same_rows(neighbor_rows(NeighborIndex.of(model, 10).lists(wanted)), expected)
 
 
+@pytest.mark.parametrize(
+    "asking, trips",
+    [("true", 1), ("catalog_id != 1", 1), ("catalog_id % 2 = 1", 2), ("catalog_id > 1", 1)],
+)
+def test_each_pair_with_a_long_text_is_scored_once_in_few_trips(ordered, scores, asking, trips):
+    def every_score(tile):
+        queries, targets = (side["catalog_id"].to_numpy() for side in tile[:2])
+        for rows, columns, values in tile.scores(lambda _, height: np.zeros(height)):
+            yield pa.table({"a": queries[rows], "b": targets[columns], "score": values})
+
+    vectors = ordered.withColumns({"is_query": F.expr(asking), "floor": F.lit(0.0)})
+    schema, is_long = "a bigint, b bigint, score double", F.col("catalog_id") < 2
+    found = list(term_join._join_long_vectors(vectors, is_long, every_score, schema))
+    expected = [
+        (a, b, scores[a, b].item())
+        for (a,) in tuples(vectors.where("is_query").select("catalog_id"))
+        for b in range(FILMS)
+        if min(a, b) < 2 and scores[a, b] > 0
+    ]
+    assert len(found) == trips
+    assert_same_rows(reduce(DataFrame.union, found), expected)
+
+
 def test_floors_are_close_to_the_last_score_of_a_list_but_never_above_it(ordered, scores):
     rows = prefix_join.with_floors(ordered, 10).select("catalog_id", "floor")
     floors, tenth = np.array(sorted(tuples(rows)))[:, 1], np.sort(scores)[:, -10]
