@@ -62,6 +62,14 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return tagged
 
 
+def order_by(*keys: np.ndarray) -> np.ndarray:
+    """The ``stable_order`` by several integer keys, each of which breaks the ties of the last."""
+    order = stable_order(keys[-1])
+    for key in reversed(keys[:-1]):
+        order = order[stable_order(key[order])]
+    return order
+
+
 def strips(costs: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut a sequence into ranges that cost at most ``STRIP_BUDGET`` or hold a single element."""
     spent = np.concatenate([[0], np.cumsum(costs)])

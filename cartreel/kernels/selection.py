@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from cartreel.kernels.layout import place_in_row
+from cartreel.kernels.layout import order_by, place_in_row
 
 _LANES_PER_RESULT = 8
 
@@ -43,9 +43,15 @@ def kth_highest(rows: np.ndarray, scores: np.ndarray, k: int, height: int) -> np
     return highest
 
 
+def shortfalls(scores: np.ndarray, decimals: int) -> np.ndarray:
+    """How far each rounded score lies below the highest, in units of the last decimal."""
+    units = np.rint(scores * 10.0**decimals).astype(np.int64)
+    return units.max(initial=0) - units
+
+
 def first_of_each(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """In their order, the indices of the first entry of each row and group."""
-    order = np.lexsort((groups, rows))
+    order = order_by(rows, groups)
     rows, groups = rows[order], groups[order]
     repeats = (rows[1:] == rows[:-1]) & (groups[1:] == groups[:-1])
     return np.sort(np.delete(order, 1 + np.flatnonzero(repeats)))

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from cartreel.functions.numbers import SCORE_DECIMALS, best_first
 from cartreel.functions.parsing import once
-from cartreel.kernels.layout import as_lists, list_entries, place_in_row
+from cartreel.kernels.layout import as_lists, list_entries, order_by, place_in_row
 from cartreel.kernels.postings import Scores
-from cartreel.kernels.selection import first_of_each, kth_highest
+from cartreel.kernels.selection import first_of_each, kth_highest, shortfalls
 from cartreel.operators.joins import lookup
 from cartreel.operators.prefix_join import with_floors
 from cartreel.operators.ranking import first_per_group, top_k
@@ -195,7 +195,7 @@ def _merge_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
         origins, films = list_entries(lists["neighbors"])
         rows = owners[origins]
         neighbor_ids, row_nos, scores = (field.to_numpy() for field in films.flatten())
-        order = np.lexsort((neighbor_ids, row_nos, -np.round(scores, SCORE_DECIMALS), rows))
+        order = order_by(rows, shortfalls(scores, SCORE_DECIMALS), row_nos, neighbor_ids)
         order = order[first_of_each(rows, neighbor_ids[order])]
         best = order[place_in_row(rows[order]) < k]
         neighbors = as_lists(rows[best], films.take(best), len(ids))
@@ -228,7 +228,7 @@ def _keep_best(tile: Tile, k: int) -> Iterator[pa.Table]:
         if by_family:
             eligible &= groups[scores.columns] != tile.queries["family_id"].to_numpy()[scores.rows]
         rows, columns, values = scores = scores.at(eligible)
-        order = np.lexsort((tie_ranks[columns], -np.round(values, SCORE_DECIMALS), rows))
+        order = order_by(rows, shortfalls(values, SCORE_DECIMALS), tie_ranks[columns])
         order = order[first_of_each(rows[order], groups[columns[order]])]
         return scores.at(order[place_in_row(rows[order]) < k])
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from cartreel.kernels import counting, layout, postings, products
 from cartreel.kernels.forests import merge_roots
-from cartreel.kernels.selection import best_cells, contenders, kth_highest
+from cartreel.kernels.selection import best_cells, contenders, kth_highest, shortfalls
 
 seeds = st.integers(0, 10**6)
 budgets = st.sampled_from([1, 7, 10**6])
@@ -31,6 +31,22 @@ def sparse_matrix(random: np.random.Generator, height: int) -> np.ndarray:
     return random.random((height, 30)) * (random.random((height, 30)) < 1 / np.arange(1, 31))
 
 
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(0, 3),
+            st.sampled_from([0.25, 0.25 + 1e-12, 0.25 + 1e-9]) | st.floats(0, 1),
+            st.integers(0, 3) | st.integers(-(2**62), 2**62),
+        )
+    )
+)
+def test_integer_keys_rank_like_rounded_scores_with_ties_in_order(cells):
+    table = np.array(cells, [("row", "i8"), ("score", "f8"), ("tie", "i8")])
+    order = layout.order_by(table["row"], shortfalls(table["score"], 9), table["tie"])
+    expected = np.lexsort((table["tie"], -table["score"].round(9), table["row"]))
+    assert order.tolist() == expected.tolist()
+
+
 @given(st.lists(st.tuples(value_sets, value_sets), min_size=1), st.integers(1, 5), budgets)
 def test_count_together(rows, floor, budget):
     table = pa.table([pa.array(side, INT_LISTS) for side in zip(*rows)], names=["left", "right"])
