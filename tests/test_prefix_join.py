@@ -19,7 +19,7 @@ from cartreel.operators import prefix_join, term_join
 from cartreel.operators.neighbors import NeighborIndex, neighbor_rows
 from cartreel.operators.similarity import similar_pairs
 from cartreel.operators.tfidf import Analyzer, TextModel, shared_terms
-from cartreel.session import TASK_ENTRIES, with_settings
+from cartreel.session import SHUFFLE_BYTES, TASK_ENTRIES, with_settings
 from cartreel.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, tuples
 
@@ -133,3 +133,25 @@ def test_postings_and_whole_blocks_are_ruled_out_before_the_shuffle(ordered):
 
     (all_blocks, all_visits), (blocks, visits) = routed(0.0), routed(0.5)
     assert 0 < blocks < all_blocks / 3 and 0 < visits < all_visits / 3
+
+
+def test_tiles_beyond_the_room_of_one_shuffle_are_scored_in_waves(ordered, scores, monkeypatch):
+    def every_score(tile):
+        ids = tile.queries["catalog_id"].to_numpy()
+        for rows, columns, values in tile.scores(None):
+            yield pa.table({"a": ids[rows], "b": ids[columns], "score": values})
+
+    def recording(rows, tiles, *rest):
+        if rows.sparkSession is session:
+            waves.append(tiles)
+        return per_tile(rows, tiles, *rest)
+
+    waves, per_tile = [], prefix_join.per_tile
+    monkeypatch.setattr(prefix_join, "per_tile", recording)
+    session = with_settings(ordered.sparkSession, {SHUFFLE_BYTES: "1", TASK_ENTRIES: "100000"})
+    vectors = materialize(ordered.where("catalog_id > 1").withColumn("floor", F.lit(0.3)), session)
+    found = prefix_join.join_on_prefixes(vectors, every_score, "a bigint, b bigint, score double")
+    cells = zip(*(side.tolist() for side in np.nonzero(scores >= 0.3)))
+    expected = [(*cell, scores[cell].item()) for cell in cells if min(cell) > 1]
+    assert_same_rows(found.where("score >= 0.3").groupBy("a", "b").max("score"), expected)
+    assert waves == [1, 1, 1]
