@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartreel.plans.ingest import load_csv
-from cartreel.session import concurrently
+from cartreel.session import concurrently, cores, with_settings
 from cartreel.sources.csv_feeds import list_files
-from cartreel.sources.files import list_names
+from cartreel.sources.files import has_names, list_names
 from cartreel.sources.inputs import Csv
 from cartreel.sources.scratch import materialize, scratch_scope
 from cartreel.sources.versions import Versions
@@ -29,6 +29,9 @@ _LEDGER = (
 # Spark's readers take a list of paths, so a longer backlog becomes several loads.
 FILES_PER_LOAD = 10_000
 
+# Left alone, Spark starts a task for every path that it lists, whenever a reader is opened.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Intake:
     """The typed tables and the ledger under ``output_dir``.
@@ -78,16 +81,17 @@ class Intake:
 
     def _load_new(self, table: str) -> None:
         feed, loads = self.feeds[table], self._loads(table)
-        more = bool(list_names(self.spark, feed.path))
+        spark = with_settings(self.spark, {_LISTING_TASKS: str(cores(self.spark))})
+        more = has_names(spark, feed.path)
         while more:
-            delivered = list_files(self.spark, feed.path)
+            delivered = list_files(spark, feed.path)
             waiting = delivered.join(self._ledger(table), "source_file", "left_anti")
             chosen = materialize(waiting.orderBy("source_file").limit(FILES_PER_LOAD))
             paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in chosen.collect()]
             if paths:
                 with loads.write(f"load-{len(loads)}") as draft:
                     folder = f"{draft.path}/records"
-                    stored = load_csv(self.spark, paths, table, folder, feed.dialect)
+                    stored = load_csv(spark, paths, table, folder, feed.dialect)
                     _ledger_rows(chosen, stored).write.parquet(f"{draft.path}/ledger")
             more = len(paths) == FILES_PER_LOAD
 

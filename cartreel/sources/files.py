@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyarrow import fs
@@ -33,11 +34,19 @@ def locate_in_task(uri: str) -> tuple[fs.FileSystem, str]:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
+    return sorted(_names(spark, folder))
+
+
+def has_names(spark: SparkSession, folder: str) -> bool:
+    """Whether ``list_names`` would find any, without fetching them all."""
+    return any(_names(spark, folder))
+
+
+def _names(spark: SparkSession, folder: str) -> Iterator[str]:
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    if system.exists(location):
+        names = (status.getPath().getName() for status in system.listStatus(location))
+        yield from (name for name in names if not name.startswith((".", "_")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

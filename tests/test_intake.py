@@ -63,3 +63,20 @@ def test_a_crashed_run_neither_loses_nor_doubles_records(spark, tmp_path, monkey
     shutil.rmtree(max(output.glob("purchases/*/records/status=accepted")))
     with pytest.raises(RuntimeError, match="differ from the ledger"):
         job.verify()
+
+
+def test_listing_takes_no_task_for_each_file(spark, tmp_path):
+    inbox, context = tmp_path / "inbox", spark.sparkContext
+    inbox.mkdir()
+    for number in range(60):
+        (inbox / f"{number}.csv").write_text(PURCHASES)
+    context.setLocalProperty("spark.jobGroup.id", "intake")
+    try:
+        ledger = Intake(spark, {"purchases": Csv(str(inbox))}, str(tmp_path / "out")).run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("intake"))
+    stages = (tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < 30
+    assert tuples(ledger.select("records")) == [(5,)] * 60
