@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from cartreel.kernels.factor_blocks import Packet, Tag, from_table, to_table
 from cartreel.kernels.objectives import DampedBiases, JointBiases, Preferences
 from cartreel.operators import evaluation, factorization
 from cartreel.operators.rating_model import KINDS, ModelSettings
@@ -163,3 +164,13 @@ def test_the_dual_system_has_the_solution_of_the_normal_equations(unit):
     primal = objective.solve("user", rows.mT @ rows, None)
     for found, expected in zip(objective.solve_rows("user", rows, None), primal):
         np.testing.assert_allclose(found, expected, atol=1e-9)
+
+
+def test_packets_are_read_where_they_lie():
+    vectors, no_ids = np.arange(12.0).reshape(3, 4), np.zeros(0, np.int64)
+    table = to_table(Packet(0, 2 - row, Tag.VECTORS, no_ids, vectors[row]) for row in range(3))
+    payloads = [packet.payload for packet in from_table(table[1:])[Tag.VECTORS]]
+    assert np.array_equal(payloads, vectors[:0:-1])
+    stored = np.frombuffer(table["payload"].chunk(0).buffers()[2], np.uint8)
+    assert all(np.shares_memory(payload, stored) for payload in payloads)
+    assert not any(from_table(to_table([])).values())
