@@ -85,7 +85,8 @@ def _scored(counts: DataFrame, min_count: int, subsumption: float) -> DataFrame:
     candidates = counts.where((count >= min_count) & (longer.isNull() | ~subsumed))
     cuts = """flatten(transform(sequence(1, words - 1), k -> array(
         substring_index(phrase, ' ', k), substring_index(phrase, ' ', k - words))))"""
-    parts = (
+    # A large lookup reads its facts twice, first to find hot keys, so the cuts are stored.
+    parts = materialize(
         candidates.withColumn("words", _word_count())
         .where(F.col("phrase").contains(" "))
         .selectExpr("lang", "phrase", "a", f"posexplode({cuts}) as (place, part)")

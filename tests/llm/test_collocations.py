@@ -111,3 +111,18 @@ def test_the_whole_table_matches_its_sql(spark):
     expected = documents_sql(PHRASE_COLLOCATIONS, "sf0.01")
     assert len(expected) > 1000
     assert_same_rows(phrase_collocations(spark, data_dir("sf0.01")).toArrow(), expected)
+
+
+def test_phrases_are_cut_once_however_often_the_lookup_reads_them(cramped, monkeypatch):
+    plans, lookup = [], collocations.lookup
+
+    def recording(facts, *rest):
+        plans.append(facts._jdf.queryExecution().optimizedPlan().toString())
+        return lookup(facts, *rest)
+
+    monkeypatch.setattr(collocations, "lookup", recording)
+    rows = [("en", "new york", 10), ("en", "new", 40), ("en", "york", 10)]
+    counts = frame(cramped, rows, "lang string, phrase string, a bigint, longer bigint")
+    scored = collocations._scored(counts, 10, 0.5)
+    assert tuples(scored) == [("en", "new york", 10, 40, 10, 250_000)]
+    assert plans and not any("Generate" in plan for plan in plans)
