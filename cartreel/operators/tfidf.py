@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartreel.functions.parsing import once
 from cartreel.functions.text import ngrams, sql_strings, tokens
-from cartreel.operators.joins import lookup, partition_by
+from cartreel.operators.joins import fits_broadcast, lookup, partition_by
 from cartreel.operators.ranking import top_k
 from cartreel.session import concurrently
 from cartreel.sources.scratch import materialize, new_folder, store
@@ -71,6 +71,15 @@ def document_frequency(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.count("*").alias("doc_freq"))
 
 
+def _with_doc_freqs(counts: DataFrame, vocabulary: DataFrame, how: str) -> DataFrame:
+    """Add the ``doc_freq`` of each term, and keep the counts of a film together.
+
+    A join by term scatters them. Collected from there, nearly each would travel as a list of one.
+    """
+    joined = lookup(counts, vocabulary, ["term"], how)
+    return joined if fits_broadcast(vocabulary) else joined.repartition("catalog_id")
+
+
 def unit_vectors(counts: DataFrame, n_films: int) -> DataFrame:
     """One row per film from term counts that carry their ``doc_freq``.
 
@@ -160,7 +169,7 @@ class TextModel:
             films.sparkSession, lambda: store(vocabulary, f"{folder}/vocabulary"), films.count
         )
         # Most terms belong to a single film, and leaving them out makes the join much lighter.
-        shared = lookup(counts, vocabulary.where("doc_freq > 1"), ["term"], "left")
+        shared = _with_doc_freqs(counts, vocabulary.where("doc_freq > 1"), "left")
         vectors = unit_vectors(shared.fillna({"doc_freq": 1}), n_films)
         return cls(films, vocabulary, store(vectors, f"{folder}/vectors"))
 
@@ -191,7 +200,7 @@ class TextModel:
     def transform(self, films: DataFrame, analyzer: Analyzer) -> DataFrame:
         """Stored vectors for films outside the model. Terms unknown to it are discarded."""
         counts = analyzer.term_counts(materialize(films))
-        known = lookup(counts, self.vocabulary, ["term"])
+        known = _with_doc_freqs(counts, self.vocabulary, "inner")
         return materialize(unit_vectors(known, self.films.count()))
 
     def revise(
