@@ -25,7 +25,7 @@ from cartreel.kernels.layout import as_lists, list_entries, order_by, place_in_r
 from cartreel.kernels.postings import Scores
 from cartreel.kernels.selection import first_of_each, kth_highest, shortfalls
 from cartreel.kernels.sweeps import Block, Pairing, Shard, Shortlists
-from cartreel.operators.joins import lookup
+from cartreel.operators.joins import fits_broadcast, lookup
 from cartreel.operators.ranking import first_per_group, top_k
 from cartreel.operators.sweep_join import TargetBlocks
 from cartreel.operators.term_join import join_one_block
@@ -88,8 +88,7 @@ class NeighborIndex:
         signed = wanted.select("catalog_id").join(signatures, "catalog_id", "left")
         queries = self.targets.where("copy = 1")
         if seeds is not None:
-            asked = signed.select("signature").distinct()
-            queries = materialize(queries.join(asked, "signature", "left_semi"))
+            queries = _having_signatures(queries, signed)
         matches = _best_matches(queries, self.targets, self.blocks, self.k + 1)
         neighbors = once(self._final_list(F.col("neighbors"))).alias("neighbors")
         return lookup(signed, matches, ["signature"], "left").select("catalog_id", neighbors)
@@ -133,7 +132,7 @@ def varied_neighbor_rows(
     signed = materialize(
         families.join(seeds, "catalog_id", "left_semi").join(signatures, "catalog_id", "left")
     )
-    queries = materialize(targets.join(signed, "signature", "left_semi"))
+    queries = _having_signatures(targets, signed)
     matches = _best_matches(queries, targets, _indexed(targets), k)
     scored = lookup(signed.select("catalog_id", "signature"), matches, ["signature"])
 
@@ -180,6 +179,14 @@ def _zero_scores(films: list[Row]) -> Column:
     return F.expr(f"array({entries})").cast(_LIST_TYPE)
 
 
+def _having_signatures(vectors: DataFrame, signed: DataFrame) -> DataFrame:
+    """The stored vectors with some signatures. They are picked by id, which is lighter to copy."""
+    signatures = signed.select("signature").distinct()
+    asked = materialize(vectors.join(signatures, "signature", "left_semi").select("catalog_id"))
+    chosen = lookup(vectors, asked, ["catalog_id"], "left_semi")
+    return chosen if fits_broadcast(asked) else materialize(chosen)
+
+
 def _indexed(targets: DataFrame) -> TargetBlocks | None:
     return TargetBlocks.of(targets.drop("signature", "copy"))
 
