@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from cartreel.kernels import layout
 from cartreel.kernels.layout import runs, stable_order, strips
 
 # A term is common if more than this share of the targets has it.
@@ -57,7 +58,9 @@ def scores_reaching(asked: Entries, held: Entries, floors_of: Floors) -> Iterato
         return
     height, width = asked.rows[-1] + 1, held.rows[-1] + 1
     sizes = np.bincount(held.codes, minlength=asked.codes.max() + 1)
-    common = sizes > max(width * _COMMON_SHARE, 1)
+    # Common terms are laid out densely. Among long texts there are more than that has room for.
+    crowded_out = np.sort(sizes)[::-1][4 * layout.STRIP_BUDGET // width :].max(initial=1)
+    common = sizes > max(width * _COMMON_SHARE, crowded_out)
     rare_asked, rare = asked.at(~common[asked.codes]), _Index(held.at(~common[held.codes]), sizes)
     tails = _Tails(asked.at(common[asked.codes]), held.at(common[held.codes]), sizes, height, width)
 

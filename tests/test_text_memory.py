@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from cartreel.kernels import layout
-from cartreel.kernels.postings import Scores
+from cartreel.kernels.postings import Entries, Scores, scores_reaching
 from cartreel.operators import neighbors, prefix_join
 from cartreel.operators.tiles import Tile
 
@@ -44,3 +44,19 @@ def test_lists_leave_a_tile_with_many_queries_before_all_are_scored():
     assert lists["catalog_id"].to_pylist() == list(range(count))
     _, listed = layout.list_entries(lists["neighbors"])
     assert np.array_equal(listed.field("neighbor_id"), np.tile(np.arange(k), count))
+
+
+def test_the_common_terms_of_long_texts_are_not_all_laid_out_densely(monkeypatch):
+    monkeypatch.setattr(layout, "STRIP_BUDGET", 50_000)
+    rng, count, length = np.random.default_rng(0), 400, 500
+    codes = np.concatenate([rng.permutation(25 * length)[:length] for _ in range(count)])
+    held = Entries(np.arange(count).repeat(length), codes, np.full(len(codes), length**-0.5))
+    tracemalloc.start()
+    try:
+        (found,) = scores_reaching(held.at(slice(length)), held, lambda _, rows: np.zeros(rows))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    shared = np.bincount(held.rows, np.isin(codes, codes[:length]))
+    assert np.allclose(found.values, shared / length)
+    assert peak < 4 * sum(each.nbytes for each in held)
