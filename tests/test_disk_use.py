@@ -84,3 +84,13 @@ def test_a_fit_beyond_its_room_is_the_same_in_several_jobs(
     assert max(plan.count("solve(") for plan in plans) == steps
     assert len({folder.name for folder in folders}) == waves
     assert not any(folder.exists() for folder in folders)
+
+
+def test_a_finished_fit_leaves_nothing_but_its_model_on_disk(spark):
+    rows = [(user, user % 7, 1.0, user % 5 + 1.0, user % 2) for user in range(60)]
+    with scratch.scratch_scope(spark):
+        scope = Path(scratch.new_folder(spark, "unused").removeprefix("file:")).parent
+        users, _ = factorize(frame(spark, rows, CELLS), len(rows), FOLDS, 1)
+        tables = {file.relative_to(scope).parts[0] for file in scope.rglob("*.parquet")}
+        assert users.count() == len(rows)
+    assert [name.split("-")[1] for name in tables] == ["factors"]
