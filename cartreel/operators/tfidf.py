@@ -128,7 +128,15 @@ def first_copies(vectors: DataFrame, k: int) -> DataFrame:
 
     Later copies tie with these and come after them, so no list of ``k`` films holds one.
     """
-    return materialize(top_k(vectors, ["signature"], CATALOG_ORDER, k, "copy"))
+    if fits_broadcast(vectors):
+        return materialize(top_k(vectors, ["signature"], CATALOG_ORDER, k, "copy"))
+    # Most films have no copy, so the few groups are listed and the vectors stay where they are.
+    leading = top_k(vectors.select(*FILM_KEY, "signature"), ["signature"], CATALOG_ORDER, k + 1)
+    members = F.sort_array(F.collect_list(F.struct("rank", "catalog_id")))["catalog_id"]
+    groups = leading.groupBy("signature").agg(members.alias("members")).where("size(members) > 1")
+    copy = F.expr("int(coalesce(array_position(members, catalog_id), 1))")
+    copies = lookup(vectors, materialize(groups), ["signature"], "left").withColumn("copy", copy)
+    return materialize(copies.where(F.col("copy").between(1, k)).drop("members"))
 
 
 def matrix_shape(n_films: int, n_filled: int, vocabulary: DataFrame) -> DataFrame:
