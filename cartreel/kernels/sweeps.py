@@ -178,7 +178,7 @@ class Pairing:
             if not floors[some].all():
                 floors[some] = np.maximum(floors[some], raised(sums).clip(0) * sure[some])
             bars = np.maximum((floors[some] - unseen[some]) * sure[some] - SLACK, 0)
-            yield start * width + np.flatnonzero(sums > bars.astype(np.float32)[:, None])
+            yield start * width + _few_places(sums > bars.astype(np.float32)[:, None])
 
     def _in_full(self, asked: Entries, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         held, values = self._block.vectors, np.zeros(len(rows))
@@ -257,6 +257,14 @@ def _keys(codes: np.ndarray, rests: np.ndarray) -> np.ndarray:
     return codes.astype(np.int64) * _LEVELS + levels
 
 
+def _few_places(flags: np.ndarray) -> np.ndarray:
+    """``flatnonzero`` for flags that are nearly all false, which are passed eight at a time."""
+    octets = np.packbits(flags)
+    hits = np.flatnonzero(octets != 0)
+    bits = np.flatnonzero(np.unpackbits(octets[hits]))
+    return hits[bits >> 3] << 3 | bits & 7
+
+
 def _gathered(portions: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     """Small portions joined into ones that are worth a step."""
     held, size = [], 0

@@ -78,7 +78,7 @@ class TargetBlocks:
 
 def _least_lanes(spark: SparkSession) -> int:
     """Each lane answers every query, so their number grows with the cluster and not the catalog."""
-    return max(math.isqrt(cores(spark)), 2)
+    return max(math.isqrt(cores(spark) // 2), 2)
 
 
 def _numbered(vectors: DataFrame, count: int) -> DataFrame:
