@@ -2,6 +2,7 @@
 
 import time
 from contextlib import suppress
+from dataclasses import replace
 from pathlib import Path
 from uuid import uuid4
 
@@ -10,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartreel.kernels.objectives import DampedBiases, JointBiases, Preferences
+from cartreel.operators import factorization
 from cartreel.operators.factorization import factorize
 from cartreel.session import SHUFFLE_BYTES, TASK_ENTRIES, with_settings
 from cartreel.sources import scratch
 from cartreel.sources.scratch import materialize
+from tests.shuffles import recorded_shuffles
 from tests.support import assert_same_rows, frame
 
 CELLS = "user_id bigint, item_id bigint, weight double, value double, fold int"
@@ -94,3 +97,19 @@ def test_a_finished_fit_leaves_nothing_but_its_model_on_disk(spark):
         tables = {file.relative_to(scope).parts[0] for file in scope.rglob("*.parquet")}
         assert users.count() == len(rows)
     assert [name.split("-")[1] for name in tables] == ["factors"]
+
+
+def test_more_waves_do_not_shuffle_more(spark):
+    session = with_settings(spark, {"spark.sql.adaptive.enabled": "false", TASK_ENTRIES: "100"})
+    rows = [(cell // 2, cell % 47, 1.0, cell % 5 + 1.0, 0) for cell in range(800)]
+    blocks = factorization._Blocks.of(frame(session, rows, CELLS), 800, [JointBiases(**SHARED)])
+
+    def shuffled(waves):
+        paced = replace(blocks, steps_per_job=1, waves=waves)
+        with recorded_shuffles(session) as shuffles:
+            paced.iterate(paced.start(), 1)
+        return sum(each.size for each in shuffles if "payload" in each.columns)
+
+    # The starting vectors are made anew from the stored items for each wave of the first half-step.
+    start = blocks.stored.where("side = 1").selectExpr("sum(length(ids) + length(payload) + 64)")
+    assert shuffled(4) - shuffled(2) <= 2 * start.first()[0]
