@@ -4,8 +4,9 @@ from functools import partial
 from pathlib import Path
 
 from cartreel.operators.joins import stored_results
+from cartreel.operators.tfidf import Analyzer, TextModel
 from cartreel.sources.scratch import materialize, new_folder, scratch_scope
-from tests.support import tuples
+from tests.support import frame, tuples
 
 
 def tables_in_scope(spark):
@@ -27,3 +28,12 @@ def test_jobs_on_a_large_table_take_turns_and_leave_only_their_results(cramped):
         results = stored_results(table, *(partial(job, table, factor) for factor in (1, 2)))
         assert list(map(tuples, results)) == [[(6,)], [(12,)]]
         assert len(steps) == 2 and not any(step.exists() for step in steps)
+
+
+def test_a_fitted_text_model_leaves_no_term_counts_behind(spark):
+    rows = [(1, 1, "red fox"), (2, 2, "red wine")]
+    films = frame(spark, rows, "catalog_id bigint, row_no bigint, description string")
+    with scratch_scope(spark):
+        assert TextModel.fit(films, Analyzer()).weights().count() == 6
+        names = {table.name for table in tables_in_scope(spark)}
+    assert names == {"films", "vectors", "vocabulary"}
