@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartreel.operators.joins import fits_broadcast
 from cartreel.sources import files
-from cartreel.sources.scratch import materialize
+from cartreel.sources.scratch import freeing_shuffles, materialize
 
 
 @dataclass
@@ -99,7 +99,7 @@ class AppendTable:
 
     def append(self, label: str, rows: DataFrame) -> None:
         if label not in self.versions:
-            with self.versions.write(label) as draft:
+            with self.versions.write(label) as draft, freeing_shuffles(rows.sparkSession):
                 rows.write.parquet(draft.path)
 
 
@@ -251,7 +251,7 @@ class LayeredTable:
         return next((names[i:] for i in starts if sizes[i] <= sum(sizes[i + 1 :])), [])
 
     def _write(self, label: str, rows: DataFrame, replacing: Sequence[str]) -> None:
-        with self.versions.write(label) as draft:
+        with self.versions.write(label) as draft, freeing_shuffles(rows.sparkSession):
             rows.write.parquet(draft.path)
             draft.notes = {name: n for name, n in self._rows_of.items() if name not in replacing}
             if count := self._layers([draft.name]).count():

@@ -8,7 +8,13 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from cartreel.operators.rating_model import RatingModel
-from cartreel.operators.requests import LIST_LENGTH, POOL_SIZE, TitleSearch, pools_as_lists, rerank
+from cartreel.operators.requests import (
+    LIST_LENGTH,
+    POOL_SIZE,
+    TitleSearch,
+    pools_as_lists,
+    rerank_pools,
+)
 from cartreel.operators.tfidf import TextModel
 from cartreel.sources.scratch import materialize
 from cartreel.sources.versions import AppendTable, LayeredTable
@@ -81,5 +87,5 @@ class HybridRecommendations(_RequestJob):
         self.ratings = ratings
 
     def answer(self, seeded: DataFrame) -> DataFrame:
-        lists = rerank(self.search.candidates(seeded), self.ratings)
+        lists = rerank_pools(seeded, self.search.pools(seeded), self.ratings)
         return lists.select("request_id", "rank", "user_id", "catalog_id", "est")

@@ -16,6 +16,7 @@ from cartreel.operators.factorization import factorize
 from cartreel.session import SHUFFLE_BYTES, TASK_ENTRIES, with_settings
 from cartreel.sources import scratch
 from cartreel.sources.scratch import materialize
+from cartreel.sources.versions import AppendTable, LayeredTable
 from tests.shuffles import recorded_shuffles
 from tests.support import assert_same_rows, frame
 
@@ -113,3 +114,26 @@ def test_more_waves_do_not_shuffle_more(spark):
     # The starting vectors are made anew from the stored items for each wave of the first half-step.
     start = blocks.stored.where("side = 1").selectExpr("sum(length(ids) + length(payload) + 64)")
     assert shuffled(4) - shuffled(2) <= 2 * start.first()[0]
+
+
+@pytest.mark.parametrize("layered", [False, True])
+def test_writing_a_batch_frees_the_shuffle_that_led_to_it(spark, tmp_path, layered):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    session, mark, since = with_settings(spark, {}), uuid4().bytes, time.time() - 1
+    session.conf.set(scratch._SHUFFLE_CLEANUP, "false")
+
+    def is_on_disk():
+        for file in (f for root in manager.localDirsString() for f in Path(root).glob("*/*.data")):
+            with suppress(FileNotFoundError):
+                if file.stat().st_mtime > since and mark[2:-2] in file.read_bytes():
+                    return True
+        return False
+
+    rows = materialize(session.range(3).withColumn("mark", F.lit(mark))).repartition(2)
+    place = session, str(tmp_path), "id bigint, mark binary"
+    table = LayeredTable(*place, ["id"], lambda same: same) if layered else AppendTable(*place)
+    (table.merge if layered else table.append)("first", rows)
+    for _ in range(50):
+        if is_on_disk():
+            time.sleep(0.1)
+    assert not is_on_disk() and table.read().count() == 3
