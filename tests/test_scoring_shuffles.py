@@ -1,14 +1,15 @@
 """Large rating models are joined to few rows at a time. All ratings and lists are made up."""
 
+import numpy as np
 import pytest
 
 from cartreel.operators import evaluation, requests
 from cartreel.operators.rating_model import ModelSettings, RatingModel
-from cartreel.operators.training import Fit, FittedModels
+from cartreel.operators.training import INERTIA, Fit, FittedModels, continue_training
 from cartreel.session import BROADCAST_BYTES, with_settings
 from cartreel.sources.scratch import materialize
 from tests.shuffles import recorded_shuffles
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, tuples
 
 SETTINGS = ModelSettings(rank=2)
 
@@ -54,3 +55,26 @@ def test_large_models_are_validated_one_fold_at_a_time(spark, large):
         found = cards(large)
     assert_same_rows(found, cards(spark))
     assert max(each.rows for each in shuffles) == 300
+
+
+def test_continued_training_shuffles_no_matrix_per_id_and_condenses_heavy_ids(large):
+    large.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "150")
+    large.conf.set(BROADCAST_BYTES, "1000000")
+    settings, count = ModelSettings(rank=12), 300
+    factors = "transform(sequence(1, 12), place -> sin(place * id)) factors"
+    stored = materialize(side(large, count).selectExpr("id", "n_ratings", "bias", factors))
+    present = {row[0]: np.array([row[2], *row[3]]) for row in tuples(stored)}
+    heavy = [(0, n % count, n % 5 + 1.0) for n in range(3000)]
+    ratings = frame(large, heavy + [(n, n, 4.0) for n in range(1, count)], "ratings").coalesce(1)
+    with recorded_shuffles(large) as shuffles:
+        model = continue_training(RatingModel(3.0, stored, stored, settings), ratings)
+    assert max(each.size / each.rows for each in shuffles) < 200
+    assert min(each.rows for each in shuffles if "row" in each.columns) < len(heavy) / 3
+
+    items = np.array([present[item] for _, item, _ in heavy])
+    x = np.column_stack([np.ones(len(heavy)), items[:, 1:]])
+    y = np.array([rating for *_, rating in heavy]) - 3.0 - items[:, 0]
+    pull = np.array([settings.user_damping + 1, *[INERTIA] * 12])
+    shrink = np.array([0, *[settings.regularization * len(heavy)] * 12])
+    best = np.linalg.solve(x.T @ x + np.diag(pull + shrink), x.T @ y + pull * present[0]).tolist()
+    assert_same_rows(model.users.where("id = 0"), [(0, len(heavy) + 1, best[0], best[1:])])
