@@ -70,8 +70,11 @@ class TargetBlocks:
 
         def lane(number: int) -> DataFrame:
             blocks = self.stored.where(F.col("number") % lanes == number).selectExpr("data block")
-            tiles = blocks.coalesce(1).crossJoin(shards.hint("shuffle_replicate_nl"))
-            return tiles.select("number", "data", "block").mapInArrow(run, schema)
+            blocks = blocks.coalesce(1).withColumn("place", F.monotonically_increasing_id())
+            tiles = blocks.crossJoin(shards.hint("shuffle_replicate_nl"))
+            # Only the first block brings the shard along to the kernel.
+            shard = F.when(F.col("place") == 0, F.col("data")).alias("data")
+            return tiles.select("number", shard, "block").mapInArrow(run, schema)
 
         return reduce(DataFrame.union, map(lane, range(lanes)))
 
