@@ -59,6 +59,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct(column: pa.ChunkedArray) -> np.ndarray:
+    """The different integers of a column in order, for the memory of a single copy."""
+    values = np.concatenate([np.zeros(0, np.int64), *(part.to_numpy() for part in column.chunks)])
+    values.sort()
+    return values[run_starts(values)]
+
+
 def place_in_row(rows: np.ndarray) -> np.ndarray:
     """For entries sorted by row, how many entries of the same row come before each."""
     sizes = np.bincount(rows)

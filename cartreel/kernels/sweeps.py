@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cartreel.kernels import layout
-from cartreel.kernels.layout import list_entries, order_by, place_in_row, runs, stable_order, strips
+from cartreel.kernels.layout import list_lengths, order_by, place_in_row, runs, stable_order, strips
 from cartreel.kernels.meetings import rest_norms
 from cartreel.kernels.postings import SLACK, Entries, Scores
 from cartreel.kernels.selection import first_of_each, kth_lower_bound, shortfalls
@@ -69,19 +69,21 @@ class Shard(NamedTuple):
     @staticmethod
     def of(table: pa.Table) -> Shard:
         """From lists of integer ``terms``, their ``weights`` and their ``doc_freqs``."""
-        rows, hashes = list_entries(table["terms"])
-        coded = hashes.dictionary_encode()
-        terms, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-        codes = ranks.astype(np.int32)[coded.indices.to_numpy()]
-        order = stable_order(rows * len(terms) + codes)
-        weights, counts = (pc.list_flatten(table[n]).to_numpy()[order] for n in _ENTRY_LISTS[1:])
-        bounds = np.searchsorted(rows, np.arange(len(table) + 1))
-        vectors = Vectors(terms, bounds, codes[order], weights)
-        rests = np.empty(len(rows), np.float32)
-        for start, stop in strips(_STEPS_PER_STRIP * np.diff(bounds)):
-            span = slice(bounds[start], bounds[stop])
-            rarest_first = span.start + order_by(rows[span], counts[span])
-            rests[rarest_first] = rest_norms(rows[span] - start, weights[rarest_first])
+        terms = layout.distinct(pc.list_flatten(table["terms"]))
+        lengths = list_lengths(table["terms"])
+        bounds = np.append(0, np.cumsum(lengths))
+        codes, weights, rests = (np.empty(bounds[-1], kind) for kind in ("i4", "f8", "f4"))
+        for start, stop in strips(_STEPS_PER_STRIP * lengths):
+            span, some = slice(bounds[start], bounds[stop]), table[start:stop]
+            rows = np.arange(stop - start).repeat(lengths[start:stop])
+            hashes, values, counts = (pc.list_flatten(some[n]).to_numpy() for n in _ENTRY_LISTS)
+            met, places = np.unique(hashes, return_inverse=True)
+            places = np.searchsorted(terms, met)[places]
+            order = stable_order(rows * len(terms) + places)
+            codes[span], weights[span] = places[order], values[order]
+            rarest_first = span.start + order_by(rows, counts[order])
+            rests[rarest_first] = rest_norms(rows, weights[rarest_first])
+        vectors = Vectors(terms, bounds, codes, weights)
         return Shard(table.drop_columns(_ENTRY_LISTS), vectors, rests)
 
 

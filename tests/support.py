@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -78,3 +80,13 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     for found, wanted in zip(actual, expected):
         assert _close(found, wanted, tolerance), f"{found} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy take on while they do some work."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

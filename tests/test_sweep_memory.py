@@ -2,9 +2,25 @@
 
 from unittest.mock import patch
 
+import numpy as np
+import pyarrow as pa
+
+from cartreel.kernels.layout import from_matrix
+from cartreel.kernels.sweeps import Shard
 from cartreel.operators.neighbors import NeighborIndex
 from cartreel.operators.tfidf import Analyzer, TextModel
 from tests.shuffles import large_catalog
+from tests.support import peak_bytes
+
+ENTRIES = 1_000_000
+
+
+def vectors(count=ENTRIES // 40, length=40, terms=2500):
+    draws = np.random.default_rng(0).integers(terms, size=(count, length))
+    films, weights = np.arange(count), np.full((count, length), length**-0.5)
+    lists = {"terms": draws * length + np.arange(length), "weights": weights, "doc_freqs": draws}
+    labels = {"catalog_id": films, "row_no": films, "signature": films.astype(str)}
+    return pa.table(labels | {name: from_matrix(values) for name, values in lists.items()})
 
 
 def test_a_task_is_sent_its_shard_once_and_not_with_every_block(spark):
@@ -19,3 +35,8 @@ def test_a_task_is_sent_its_shard_once_and_not_with_every_block(spark):
     counts = "count(distinct number)", "count(data)", "count(block)"
     shards, copies, blocks = tiles.selectExpr(*counts).first()
     assert copies == 2 * shards < blocks == shards * index.blocks.count
+
+
+def test_a_shard_is_built_in_little_more_memory_than_it_takes():
+    table = vectors()
+    assert peak_bytes(lambda: Shard.of(table)) < 28 * ENTRIES
