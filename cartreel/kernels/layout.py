@@ -31,6 +31,12 @@ def binary_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def as_binary(data: pa.Buffer) -> pa.Array:
+    """Some bytes as a single binary value, without a copy."""
+    bounds = pa.py_buffer(np.array([0, data.size], np.int32))
+    return pa.Array.from_buffers(pa.binary(), 1, [None, bounds, data])
+
+
 def as_matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Non-empty lists of equal length as the rows of a matrix."""
     return pc.list_flatten(column).to_numpy().reshape(len(column), -1)

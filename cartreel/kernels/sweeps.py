@@ -112,10 +112,17 @@ def to_bytes(side: Shard | Block) -> pa.Buffer:
     labels, vectors, *arrays = side
     parts = [labels.to_struct_array().combine_chunks(), *vectors, *arrays]
     lists = {str(n): pa.ListArray.from_arrays([0, len(part)], part) for n, part in enumerate(parts)}
-    batch, sink = pa.record_batch(lists), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema) as writer:
-        writer.write(batch)
-    return sink.getvalue()
+    batch = pa.record_batch(lists)
+
+    def write(sink: pa.NativeFile) -> pa.NativeFile:
+        with pa.ipc.new_stream(sink, batch.schema) as writer:
+            writer.write(batch)
+        return sink
+
+    # A buffer that grows as it is written would reserve up to twice as much.
+    data = pa.allocate_buffer(write(pa.MockOutputStream()).size())
+    write(pa.FixedSizeBufferWriter(data))
+    return data
 
 
 def from_bytes[Side: (Shard, Block)](kind: type[Side], data: pa.Buffer) -> Side:

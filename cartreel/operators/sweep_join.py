@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartreel.kernels.layout import as_binary
 from cartreel.kernels.sweeps import Block, Shard, from_bytes, to_bytes
 from cartreel.operators.tiles import count_entries, deal_evenly
 from cartreel.session import cores, task_entries
@@ -94,7 +95,7 @@ def _numbered(vectors: DataFrame, count: int) -> DataFrame:
 def _packed(dealt: DataFrame, kind: type[Shard | Block]) -> DataFrame:
     def pack(part: pa.Table) -> pa.Table:
         data = to_bytes(kind.of(part.drop_columns("number")))
-        return pa.table({"number": part["number"][:1], "data": [data.to_pybytes()]})
+        return pa.table({"number": part["number"][:1], "data": as_binary(data)})
 
     return dealt.groupBy("number").applyInArrow(pack, "number int, data binary")
 

@@ -1,12 +1,13 @@
 """What a task of the search block by block holds at once. All vectors are made up."""
 
-from unittest.mock import patch
+from unittest.mock import MagicMock, patch
 
 import numpy as np
 import pyarrow as pa
 
 from cartreel.kernels.layout import from_matrix
-from cartreel.kernels.sweeps import Shard
+from cartreel.kernels.sweeps import Shard, from_bytes
+from cartreel.operators import sweep_join
 from cartreel.operators.neighbors import NeighborIndex
 from cartreel.operators.tfidf import Analyzer, TextModel
 from tests.shuffles import large_catalog
@@ -40,3 +41,13 @@ def test_a_task_is_sent_its_shard_once_and_not_with_every_block(spark):
 def test_a_shard_is_built_in_little_more_memory_than_it_takes():
     table = vectors()
     assert peak_bytes(lambda: Shard.of(table)) < 28 * ENTRIES
+
+
+def test_packing_a_shard_makes_no_second_copy_of_its_bytes():
+    shard, dealt, kind, packed = Shard.of(vectors()), MagicMock(), MagicMock(), []
+    kind.of.return_value = shard
+    sweep_join._packed(dealt, kind)
+    pack, _ = dealt.groupBy().applyInArrow.call_args.args
+    assert peak_bytes(lambda: packed.append(pack(pa.table({"number": [0]})))) < 8 * ENTRIES
+    restored = from_bytes(Shard, packed[0]["data"][0].as_buffer())
+    assert all(map(np.array_equal, restored.vectors, shard.vectors))
