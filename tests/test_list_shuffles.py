@@ -1,9 +1,12 @@
 """What is shuffled once neighbor lists are found. The catalog is made up."""
 
+from cartreel.operators.genres import genre_agreement
 from cartreel.operators.neighbors import varied_neighbor_rows
 from cartreel.operators.tfidf import Analyzer, TextModel
+from cartreel.session import BROADCAST_BYTES, with_settings
 from cartreel.sources.scratch import materialize
 from tests.shuffles import FILMS, large_catalog, recorded_shuffles
+from tests.support import tuples
 
 
 def test_full_lists_of_families_travel_once_and_without_fillers(spark):
@@ -14,3 +17,14 @@ def test_full_lists_of_families_travel_once_and_without_fillers(spark):
     assert rows.where("score > 0 and catalog_id div 5 != neighbor_id div 5").count() == FILMS * k
     listed = (each for each in shuffles if {"catalog_id", "neighbor_id"} <= set(each.columns))
     assert sum(each.rows for each in listed) == FILMS * k * lanes
+
+
+def test_judging_lists_by_genre_computes_them_once(spark):
+    session = with_settings(spark, {"spark.sql.adaptive.enabled": "false", BROADCAST_BYTES: "-1"})
+    films = session.range(60).selectExpr("id catalog_id", "array('Any', string(id % 2)) genres")
+    listed = "film catalog_id", "1 rank", "(film + 2) % 60 neighbor_id", "0.5D score"
+    neighbors = session.range(60).toDF("film").repartition("film").selectExpr(*listed)
+    with recorded_shuffles(session) as shuffles:
+        agreement = materialize(genre_agreement(neighbors, films))
+    assert tuples(agreement) == [(1, 60, 60, 1.0, 0.5)]
+    assert [each.rows for each in shuffles if each.columns == ["film"]] == [60]
