@@ -54,10 +54,6 @@ class Vectors(NamedTuple):
     codes: np.ndarray
     weights: np.ndarray
 
-    @property
-    def rows(self) -> np.ndarray:
-        return np.arange(len(self.bounds) - 1).repeat(np.diff(self.bounds))
-
 
 class Shard(NamedTuple):
     """Queries: their other columns as ``labels``, and the rest of each entry."""
@@ -100,12 +96,18 @@ class Block(NamedTuple):
     @staticmethod
     def of(table: pa.Table) -> Block:
         labels, vectors, rests = Shard.of(table)
-        keys = _keys(vectors.codes, np.minimum(rests, 1))
-        order, starts = stable_order(keys), np.append(0, np.cumsum(np.bincount(vectors.codes)))
-        keys = keys.astype(np.min_scalar_type(-_LEVELS * len(starts)))
-        holders = vectors.rows.astype(np.min_scalar_type(len(labels)))
-        postings = (each[order] for each in (keys, holders, vectors.weights.astype(np.float32)))
-        return Block(labels, vectors, starts.astype(np.int32), *postings)
+        starts = np.append(0, np.cumsum(np.bincount(vectors.codes))).astype(np.int32)
+        keys = np.empty(len(rests), np.min_scalar_type(-_LEVELS * len(starts)))
+        lengths = np.diff(vectors.bounds)
+        for start, stop in strips(_STEPS_PER_STRIP * lengths):
+            span = slice(vectors.bounds[start], vectors.bounds[stop])
+            keys[span] = _keys(vectors.codes[span], np.minimum(rests[span], 1))
+        del rests
+        order = stable_order(keys)
+        keys.sort()
+        rows = np.arange(len(labels), dtype=np.min_scalar_type(len(labels)))
+        holders, weights = rows.repeat(lengths)[order], vectors.weights.astype(np.float32)[order]
+        return Block(labels, vectors, starts, keys, holders, weights)
 
 
 def to_bytes(side: Shard | Block) -> pa.Buffer:

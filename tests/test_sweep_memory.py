@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from cartreel.kernels.layout import from_matrix
-from cartreel.kernels.sweeps import Shard, from_bytes
+from cartreel.kernels.sweeps import Block, Shard, from_bytes
 from cartreel.operators import sweep_join
 from cartreel.operators.neighbors import NeighborIndex
 from cartreel.operators.tfidf import Analyzer, TextModel
@@ -51,3 +51,8 @@ def test_packing_a_shard_makes_no_second_copy_of_its_bytes():
     assert peak_bytes(lambda: packed.append(pack(pa.table({"number": [0]})))) < 8 * ENTRIES
     restored = from_bytes(Shard, packed[0]["data"][0].as_buffer())
     assert all(map(np.array_equal, restored.vectors, shard.vectors))
+
+
+def test_a_block_is_indexed_without_wide_copies_of_its_postings():
+    table = vectors()
+    assert peak_bytes(lambda: Block.of(table)) < 42 * ENTRIES
