@@ -241,10 +241,10 @@ class Shortlists:
         for scores in pairing.scores(floors, None if barred is None else wanted, raised):
             self._offer(scores.at(np.round(scores.values, self._decimals) > 0), targets)
 
-    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, target and score of all that is listed, in order."""
-        filled = self._values > 0
-        return np.nonzero(filled)[0], self._targets[filled], self._values[filled]
+    def entries(self, some: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row among ``some``, target and score of all that is listed for them, in order."""
+        filled = self._values[some] > 0
+        return np.nonzero(filled)[0], self._targets[some][filled], self._values[some][filled]
 
     def _offer(self, scores: Scores, targets: np.ndarray) -> None:
         touched, slots = np.unique(scores.rows, return_inverse=True)

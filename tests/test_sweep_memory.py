@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from cartreel.kernels.layout import from_matrix
 from cartreel.kernels.sweeps import Block, Shard, from_bytes
-from cartreel.operators import sweep_join
+from cartreel.operators import neighbors, sweep_join
 from cartreel.operators.neighbors import NeighborIndex
 from cartreel.operators.tfidf import Analyzer, TextModel
 from tests.shuffles import large_catalog
@@ -56,3 +56,13 @@ def test_packing_a_shard_makes_no_second_copy_of_its_bytes():
 def test_a_block_is_indexed_without_wide_copies_of_its_postings():
     table = vectors()
     assert peak_bytes(lambda: Block.of(table)) < 42 * ENTRIES
+
+
+def test_the_lists_of_a_large_shard_leave_it_in_portions():
+    count, k = 12_000, 30
+    shard, block = Shard.of(vectors(count, 2, 1)), Block.of(vectors(k + 1, 2, 1))
+    parts = list(neighbors._sweep_best(shard, iter([block]), k))
+    lists = pa.concat_tables(parts)
+    assert max(map(len, parts)) < count / 2
+    assert lists["signature"].equals(shard.labels["signature"])
+    assert lists["neighbor_id"].to_pylist() == [list(range(k))] * count
