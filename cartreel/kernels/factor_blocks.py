@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cartreel.kernels import layout
 from cartreel.kernels.objectives import ONE, VALUE, VECTOR, Objective, moments_of
@@ -103,22 +104,24 @@ def arrange(cells: pa.Table, width: int) -> Iterator[Packet]:
     Cells have ``block, id, other, other_block, weight, value, fold``, and are marked ``guest`` if
     the block also keeps them for their other end. ``width`` is that of the widest vector.
     """
-    block, columns = cells["block"][0].as_py(), {n: cells[n].to_numpy() for n in cells.schema.names}
-    packed = np.zeros(len(cells), _CELL)
-    for name in _CELL.names[1:]:
-        packed[name] = columns[name]
-
-    others, firsts, codes = np.unique(columns["other"], return_index=True, return_inverse=True)
-    homes = columns["other_block"][firsts]
-    packed["other"] = layout.stable_order(layout.stable_order(homes))[codes]
-    for ids, slab in _slabs(columns["id"], packed, width):
+    block, others = cells["block"][0].as_py(), layout.distinct(cells["other"])
+    codes = pc.index_in(cells["other"], pa.array(others)).to_numpy()
+    homes, packed = np.zeros(len(others), np.int32), np.zeros(len(cells), _CELL)
+    homes[codes] = cells["other_block"].to_numpy()
+    places, batches = layout.stable_order(layout.stable_order(homes)), cells.to_batches()
+    for batch, span in zip(batches, spans(map(len, batches))):
+        packed["other"][span] = places[codes[span]]
+        for name in _CELL.names[1:]:
+            packed[name][span] = batch[name].to_numpy()
+    for ids, slab in _slabs(cells["id"].to_numpy(), packed, width):
         yield Packet(block, block, Tag.CELLS, ids, slab)
     for home, wanted in _grouped(homes):
         yield Packet(home, block, Tag.WANTS, others[wanted], _NO_IDS)
 
-    packed["other"], guests = columns["id"], np.flatnonzero(columns["guest"])
-    for home, own in _grouped(columns["other_block"][guests]):
-        for ids, slab in _slabs(columns["other"][guests[own]], packed[guests[own]], width):
+    guests = np.flatnonzero(cells["guest"].to_numpy())
+    packed["other"][guests] = cells["id"].filter(cells["guest"]).to_numpy()
+    for home, own in _grouped(homes[codes[guests]]):
+        for ids, slab in _slabs(others[codes[guests[own]]], packed[guests[own]], width):
             yield Packet(block, home, Tag.GUESTS, ids, slab)
 
 
@@ -239,7 +242,8 @@ def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def _slabs(owners: np.ndarray, cells: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Ids with about as many cells each, and those cells as a matrix, padded on the right."""
     order = layout.stable_order(owners)
-    ids, starts, counts = np.unique(owners[order], return_index=True, return_counts=True)
+    starts = layout.run_starts(owners[order])
+    ids, counts = owners[order[starts]], np.diff(starts, append=len(owners))
     for _, members in _grouped(np.ceil(np.log(counts) / np.log(_PADDING)).astype(np.int64)):
         steps, size = np.arange(counts[members].max()), VECTOR + width
         for start, stop in layout.strips(np.full(len(members), 2 * size * max(len(steps), size))):

@@ -19,7 +19,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,9 @@ _MOST_STEPS_PER_JOB = 20
 # A heavy id's moments are added up from at least so many blocks at a time.
 _LEAST_FAN_IN = 256
 
+# A block's arranged cells leave its task in portions of so many packets.
+_PACKETS_PER_BATCH = 32
+
 
 def factorize(
     cells: DataFrame,
@@ -128,10 +131,12 @@ class _Blocks:
             *("weight", "value", "fold"),
         ).where("kept")
 
-        def arrange(own: pa.Table) -> pa.Table:
-            packets = to_table(factor_blocks.arrange(own, max(widths)))
-            sides = own["side"][0].as_py() ^ (packets["tag"].to_numpy() == Tag.WANTS)
-            return packets.append_column("side", pa.array(sides, pa.int32()))
+        def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = pa.Table.from_batches(batches)
+            for some in batched(factor_blocks.arrange(own, max(widths)), _PACKETS_PER_BATCH):
+                packets = to_table(some)
+                sides = own["side"][0].as_py() ^ (packets["tag"].to_numpy() == Tag.WANTS)
+                yield from packets.append_column("side", pa.array(sides, pa.int32())).to_batches()
 
         grouped = deal_evenly(kept, "block", count).groupBy("block", "side")
         tables = [LatestTable(spark, "cells"), LatestTable(spark), LatestTable(spark)]
