@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cartreel.functions.numbers import SCORE_DECIMALS, best_first
 from cartreel.functions.parsing import once
-from cartreel.kernels.layout import as_lists, list_entries, order_by, place_in_row, strips
+from cartreel.kernels.layout import as_lists, list_entries, order_by, place_in_row
 from cartreel.kernels.postings import Scores
 from cartreel.kernels.selection import first_of_each, kth_highest, shortfalls
 from cartreel.kernels.sweeps import Block, Pairing, Shard, Shortlists
@@ -54,8 +54,8 @@ _SMALLEST_SCORE = 10.0**-SCORE_DECIMALS
 # A tile hands its lists over whenever they hold more scores than this, however many queries it has.
 _HELD_SCORES = 250_000
 
-# On its way out of a task, a match takes the memory of about so many numbers.
-_COPIES_PER_MATCH = 8
+# Matches are copied on their way out of a task, so a shard's lists leave it so many at a time.
+_MATCHES_PER_PORTION = 125_000
 
 
 @dataclass(frozen=True)
@@ -225,9 +225,10 @@ def _sweep_best(shard: Shard, blocks: Iterator[Block], k: int) -> Iterator[pa.Ta
     for block in blocks:
         films = block.labels.select([*FILM_KEY, "family_id" if by_family else "catalog_id"])
         lists.search(Pairing(shard, block), Shortlists.targets(*films.columns), barred)
-    for start, stop in strips(np.full(len(shard.labels), k * _COPIES_PER_MATCH)):
-        rows, films, scores = lists.entries(slice(start, stop))
-        signatures = shard.labels["signature"][start:stop]
+    step = max(_MATCHES_PER_PORTION // k, 1)
+    for some in (slice(start, start + step) for start in range(0, len(shard.labels), step)):
+        rows, films, scores = lists.entries(some)
+        signatures = shard.labels["signature"][some]
         yield _field_lists(signatures, rows, [films["id"], films["order"], scores])
 
 
